@@ -1,8 +1,10 @@
-"""Cutting lineage on shared storage, size-checked broadcasts and overlapping independent writes."""
+"""Cutting lineage on shared storage, size-checked broadcasts, and overlapping independent work."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,20 +31,31 @@ def shared_folder(spark: SparkSession) -> str:
     data with the first lost executor, so there the setting is required.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="millrace-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    folder = Folder(spark, f"{shared_folder(spark)}/millrace-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.uri
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss.
+
+    They are kept as a Parquet table. Unlike with ``DataFrame.checkpoint``, later steps can then
+    skip columns, and joins are planned by the true size instead of an estimate.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -61,6 +76,15 @@ def checkpoint_measured(rows: DataFrame, **figures: Column) -> Measured:
     return Measured(saved, observed.pop("_count"), observed)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs; Spark recomputes what gets lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their known ``count`` allows; otherwise the join shuffles."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

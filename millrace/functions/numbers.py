@@ -8,13 +8,29 @@ from pyspark.sql.types import DecimalType
 
 from millrace.functions.columns import ColumnOrName, as_column
 
+_MONEY = DecimalType(18, 2)
+
+
+def whole_cents(amount: ColumnOrName) -> Column:
+    """The amount as a whole number of cents, halves away from zero; NaN becomes null.
+
+    Spark converts a double to a decimal through its text, which is slow. That is needed only
+    where floating point could round the wrong way: next to half a cent, and for huge amounts.
+    """
+    amount = as_column(amount)
+    scaled = amount.cast("double") * 100
+    nearest = F.rint(scaled)
+    beyond_doubt = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49)
+    exact = amount.cast(_MONEY) * 100
+    return F.when(beyond_doubt, nearest.cast("bigint")).otherwise(exact.cast("bigint"))
+
 
 def cents(amount: ColumnOrName) -> Column:
     """The amount as a decimal with two places, halves away from zero; NaN becomes null.
 
     Sums of these are exact, so they do not depend on the order in which tasks finish.
     """
-    return as_column(amount).cast(DecimalType(18, 2))
+    return (whole_cents(amount) * F.lit(Decimal("0.01"))).cast(_MONEY)
 
 
 def real_number(value: ColumnOrName) -> Column:

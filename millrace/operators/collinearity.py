@@ -22,23 +22,36 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every pair of features, over the rows where both are present.
 
     ``feature_a`` comes before ``feature_b`` in ``features``. The coefficient is null if either is
-    constant on those rows. One scan serves all pairs, and only their moments are shuffled.
+    constant on those rows. Rows are summed per pattern of missing features, and each pair then
+    adds up the patterns that have both, so the table is not repeated once per pair.
     """
-    pairs = list(combinations(features, 2))
-
-    def entry(at: int, first: str, second: str) -> Column:
-        return F.struct(F.lit(at).alias("at"), F.col(first).alias("a"), F.col(second).alias("b"))
-
-    entries = F.array(*(entry(at, *pair) for at, pair in enumerate(pairs)))
-    present = _numbers(rows, features).select(F.inline(entries)).dropna()
-    spread = F.stddev_pop("a") * F.stddev_pop("b")
-    moments = present.groupBy("at").agg(
-        F.count("*").alias("pair_rows"),
-        F.try_divide(F.covar_pop("a", "b"), spread).alias("correlation"),
+    patterns = _sums_by_pattern(_numbers(rows, features))
+    pairs = (
+        patterns.select("*", F.posexplode("products").alias("first", "with_later"))
+        .select("*", F.posexplode("with_later").alias("gap", "product"))
+        .where((F.col("gap") > 0) & F.isnotnull("product"))
+        .selectExpr("first", "first + gap AS second", "n", "product", "sums")
+    )
+    count = F.sum("n")
+
+    def moments(position: str) -> tuple[Column, Column]:
+        """A feature's sum, and the root of its squared deviations unless it is constant."""
+        own = F.col("sums")[F.col(position)]
+        total = F.sum(own["total"])
+        varies = F.min(own["low"]) < F.max(own["high"])
+        return total, F.when(varies, F.sqrt(F.sum(own["squares"]) - total * total / count))
+
+    (total_a, spread_a), (total_b, spread_b) = moments("first"), moments("second")
+    coefficient = F.try_divide(F.sum("product") - total_a * total_b / count, spread_a * spread_b)
+    measured = pairs.groupBy("first", "second").agg(
+        count.alias("pair_rows"), coefficient.alias("correlation")
     )
-    listed = [(at, *pair) for at, pair in enumerate(pairs)]
-    names = small_table(rows.sparkSession, listed, "at int, feature_a string, feature_b string")
-    return names.join(moments, "at", "left").drop("at").fillna({"pair_rows": 0})
+    listed = [(*first, *second) for first, second in combinations(enumerate(features), 2)]
+    names = small_table(
+        rows.sparkSession, listed, "first int, feature_a string, second int, feature_b string"
+    )
+    every_pair = names.join(measured, ["first", "second"], "left")
+    return every_pair.drop("first", "second").fillna({"pair_rows": 0})
 
 
 def flag_correlated(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -67,13 +80,38 @@ def select_by_inflation(rows: DataFrame, features: Sequence[str], limit: float =
         outcome[dropped] = (removal, factors[dropped])
         remaining.remove(dropped)
     report = [(features[at], *result) for at, result in outcome.items()]
-    return small_table(rows.sparkSession, report, "feature string, dropped_in_round int, vif double")
+    columns = "feature string, dropped_in_round int, vif double"
+    return small_table(rows.sparkSession, report, columns)
 
 
 def _numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select([real_number(feature).alias(feature) for feature in features])
 
 
+def _sums_by_pattern(numbers: DataFrame) -> DataFrame:
+    """Per set of present columns: the ``n`` rows, each column's ``sums``, and the ``products``.
+
+    ``products`` has, for each column, its sums of products with itself and all later columns.
+    Values are first shifted by their column's mean, so that large sums do not cancel out.
+    """
+    names = numbers.columns
+    means = numbers.agg(*map(F.avg, names)).first()
+    shifted = [F.col(name) - (mean or 0.0) for name, mean in zip(names, means)]
+    sums = [
+        F.struct(
+            F.sum(value).alias("total"),
+            F.sum(value * value).alias("squares"),
+            F.min(name).alias("low"),
+            F.max(name).alias("high"),
+        )
+        for name, value in zip(names, shifted)
+    ]
+    products = [F.array(*(F.sum(a * b) for b in shifted[at:])) for at, a in enumerate(shifted)]
+    return numbers.groupBy(*map(F.isnull, names)).agg(
+        F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products")
+    )
+
+
 def _sums_of_products(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     pairs = combinations_with_replacement(features, 2)
     sums = _numbers(rows, features).dropna().agg(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs))

@@ -1,4 +1,4 @@
-"""Declared data tests. A rule picks what is wrong in a table, and a test turns that into a verdict."""
+"""Declared data tests: a rule picks what is wrong in a table, and a test gives the verdict."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.execution import run_together
+from millrace.operators.joins import distinct_keys
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def accepted_values(column: str, values: Sequence[object]) -> Rule:
 
 def relationship(column: str, parents: DataFrame, key: str) -> Rule:
     """The rows whose non-null value is the ``key`` of no row in ``parents``."""
-    known = parents.select(F.col(key).alias(column)).distinct()
+    known = distinct_keys(parents, [key]).toDF(column)
     return lambda rows: rows.where(F.isnotnull(column)).join(known, column, "left_anti")
 
 

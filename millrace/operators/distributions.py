@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from millrace.execution import broadcast_if_small, checkpoint_measured, small_table
-from millrace.functions.columns import each_matching
-from millrace.functions.numbers import cents, floor_divide, real_number, rounded_ratio
+from millrace.functions.numbers import floor_divide, real_number, rounded_ratio, whole_cents
 from millrace.operators.joins import join_null_safe
 from millrace.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
+from millrace.operators.shaping import by_each_match
 
 _SMALLEST_DENSITY = 1e-30
 
@@ -36,18 +36,19 @@ def histogram(rows: DataFrame, amount: str, bins: int, scopes: Mapping[str, Colu
     Amounts are rounded to cents and binned in exact arithmetic, so one that lies on an edge
     always opens the upper bin. The largest amount closes the last bin.
     """
-    values = rows.select(each_matching(scopes).alias("scope"), cents(amount).alias("x")).dropna()
+    scoped = by_each_match(rows, scopes, "scope").select("scope", whole_cents(amount).alias("x"))
     low, width = F.col("low"), F.col("width")
     extent = [F.min("x").alias("low"), (F.max("x") - F.min("x")).alias("width")]
-    spans = checkpoint_measured(values.groupBy("scope").agg(*extent))
+    spans = checkpoint_measured(scoped.groupBy("scope").agg(*extent).dropna())
 
-    position = F.least(floor_divide((F.col("x") - low) * bins, width), F.lit(bins - 1))
-    bin_no = F.when(width > 0, position).otherwise(0).cast("int").alias("bin_no")
-    binned = values.join(broadcast_if_small(spans.rows, spans.count), "scope")
+    position = floor_divide((F.col("x") - low) * bins, F.greatest(width, F.lit(1)))
+    bin_no = F.when(position == bins, bins - 1).otherwise(position).cast("int").alias("bin_no")
+    binned = scoped.join(broadcast_if_small(spans.rows, spans.count), "scope")
     counts = binned.groupBy("scope", bin_no).agg(F.count("*").alias("row_count"))
 
     all_bins = spans.rows.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    edge = rounded_ratio(low * bins + F.col("bin_no") * width, F.lit(bins), DecimalType(22, 4))
+    scaled_edge = low.cast("decimal(20)") * bins + F.col("bin_no") * width
+    edge = rounded_ratio(scaled_edge, F.lit(bins * 100), DecimalType(22, 4))
     filled = all_bins.join(counts, ["scope", "bin_no"], "left").fillna({"row_count": 0})
     return filled.select("scope", "bin_no", edge.alias("lower_edge"), "row_count")
 

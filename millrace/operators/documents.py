@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.strings import parse_digits
+from millrace.operators.shaping import with_costly_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -25,40 +26,33 @@ def decode_objects(
     they can be.
     """
     fields = T.StructType.fromDDL(schema)
-    untyped = T.StructType([T.StructField(key, T.VariantType()) for key in [*fields.names, _SEAL]])
+    untyped = T.StructType([T.StructField(key, T.VariantType()) for key in fields.names])
     members = F.col(name)
     typed = [_typed(members[f.name], f.dataType, quoted_integers).alias(f.name) for f in fields]
-    parsed = _parse(rows, text, untyped, name)
-    return parsed.withColumn(name, F.when(members.isNotNull(), F.struct(*typed)))
+    parsed = _parse(rows, text, untyped.add(_SEAL, T.StringType()), name)
+    return with_costly_column(parsed, name, F.when(members.isNotNull(), F.struct(*typed)))
 
 
 def decode_members(rows: DataFrame, text: str, name: str = "members") -> DataFrame:
-    """Add the non-null top-level members as an array of ``key`` and ``value``, both text.
+    """Add the top-level members as a map of text to text; null if the text is no object.
 
-    It needs no schema: a value that is not text is given as its JSON. Null if the text is no
-    object.
+    It needs no schema: a value that is neither text nor null is given as its JSON.
     """
-
-    def as_text(entry: Column) -> Column:
-        return F.struct(entry.key.alias("key"), entry.value.try_cast("string").alias("value"))
-
-    entries = F.transform(F.map_entries(name), as_text)
+    # Read straight as text, a number would pass through a double and could lose digits.
     parsed = _parse(rows, text, T.MapType(T.StringType(), T.VariantType()), name)
-    return parsed.withColumn(name, F.filter(entries, lambda entry: entry.value.isNotNull()))
+    return parsed.withColumn(name, F.transform_values(name, lambda _, value: value.cast("string")))
 
 
 def _parse(rows: DataFrame, text: str, shape: T.DataType, name: str) -> DataFrame:
     """Parse ``[text, seal]``. The seal comes out second only if the text is one whole value.
 
-    The seal is a hash of the text, so the text cannot hold it. The result passes through a
-    generator, which keeps Spark from copying the parse into every filter on it.
+    The seal is a hash of the text, so the text cannot hold it.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON)
-    intact = F.get(name, 1)[_SEAL].try_cast("string") == seal
-    once = rows.withColumn(name, F.explode_outer(F.array(parsed)))
-    return once.withColumn(name, F.when(intact, F.get(name, 0)))
+    parsed = with_costly_column(rows, name, F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON))
+    intact = F.get(name, 1)[_SEAL].cast("string") == seal
+    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
 
 
 def _typed(member: Column, data_type: T.DataType, quoted_integers: bool) -> Column:

@@ -22,20 +22,22 @@ def all_paths(links: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     and each boolean column in ``flags`` is true if it is on every link. A step doubles the known
     length: a path of more than n links is one of exactly n, continued by one of at most n.
     """
-    single = links.where(F.col("parent_id") != F.col("child_id")).select(
+    new_paths = links.where(F.col("parent_id") != F.col("child_id")).select(
         F.array("parent_id", "child_id").alias("path"),
         "parent_id",
         "child_id",
         F.lit(1).alias("distance"),
         *flags,
     )
-    step = checkpoint_measured(single, longest=F.max("distance"))
-    paths, known_length = step.rows, 1
-    while step.figures["longest"] == known_length:
-        heads = step.rows.where(F.col("distance") == known_length)
-        step = checkpoint_measured(_continued(heads, paths, flags), longest=F.max("distance"))
-        paths, known_length = paths.unionByName(step.rows), known_length * 2
-    return paths
+    found, known_length = [], 1
+    while True:
+        longest = F.col("distance") == known_length
+        step = checkpoint_measured(new_paths, heads=F.count_if(longest))
+        found.append(step.rows)
+        if not step.figures["heads"]:
+            return union_all(found)
+        heads = broadcast_if_small(step.rows.where(longest), step.figures["heads"] * known_length)
+        new_paths, known_length = _continued(heads, union_all(found), flags), known_length * 2
 
 
 def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -99,5 +101,6 @@ def _continued(heads: DataFrame, tails: DataFrame, flags: Sequence[str]) -> Data
 
 def _extended(steps: list[DataFrame], step: DataFrame) -> list[DataFrame]:
     """The results so far and one more, merged now and then so that their union stays short."""
-    steps = [*steps, step]
-    return steps if len(steps) < _STEPS_PER_MERGE else [checkpoint(union_all(steps).hint("rebalance"))]
+    if len(steps) >= _STEPS_PER_MERGE:
+        steps = [checkpoint(union_all(steps).hint("rebalance"))]
+    return [*steps, step]

@@ -44,9 +44,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, as a join side against which Spark can still split a hot key.
+
+    After a plain ``distinct`` the join would reuse that shuffle, and Spark never splits a join
+    whose partitions an aggregation depends on. Grouping by a struct keeps the two apart.
+    """
+    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: Mapping[str, str], flag: str) -> DataFrame:
     """Add whether each row has a partner in ``others``; many partners do not multiply it."""
-    keys = others.select(*on.values()).distinct().withColumn(flag, F.lit(True))
+    keys = distinct_keys(others, list(on.values())).withColumn(flag, F.lit(True))
     return denormalize(rows, Lookup(keys, on)).fillna({flag: False})
 
 
@@ -56,13 +65,13 @@ def as_of_join(
     """Give each event the greatest ``state`` among its key's versions at or before its time.
 
     ``state`` is a struct column of ``versions`` that starts with their sequence number; it is
-    null for an event that comes before them all. Events are never paired with versions. Both are
-    sorted together one ``unit`` of time per key at a time, so a busy key spreads over many tasks,
-    and each such slot starts from the state that the earlier ones ended with.
+    null for an event that comes before them all. Events are never paired with versions. Their
+    distinct times are sorted in among the versions, one ``unit`` of time per key at a time, so a
+    busy key spreads over many tasks. Each such slot starts from the state the earlier ones left.
     """
-    timeline = union_superset(
-        [versions.select(key, time, state).dropna(), events.withColumn("_event", F.lit(True))]
-    ).withColumn("_slot", truncate(time, unit))
+    asked = events.select(key, time).dropna().distinct().withColumn("_asked", F.lit(True))
+    timeline = union_superset([versions.select(key, time, state).dropna(), asked])
+    timeline = timeline.withColumn("_slot", truncate(time, unit))
 
     earlier_slots = Window.partitionBy(key).orderBy("_slot")
     opening_state = F.max(state).over(earlier_slots.rowsBetween(Window.unboundedPreceding, -1))
@@ -74,7 +83,8 @@ def as_of_join(
     )
 
     # Nulls sort first: an opening before everything, and a version before an event of its time.
-    so_far = Window.partitionBy(key, "_slot").orderBy(time, "_event")
+    so_far = Window.partitionBy(key, "_slot").orderBy(time, "_asked")
     current = F.max(state).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    stated = union_superset([timeline, openings]).withColumn(state, current)
-    return stated.where("_event").select(*events.columns, state)
+    answers = union_superset([timeline, openings]).withColumn(state, current).where("_asked")
+    stated = events.join(answers.select(key, time, state), [key, time], "left")
+    return stated.select(*events.columns, state)

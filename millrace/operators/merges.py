@@ -1,7 +1,7 @@
 """Merging a source into a target, as functions from two tables to the new target.
 
-Keys are compared with SQL equality, so a key with a null in it matches nothing. The target is
-only ever the streamed side of a join: against a small source it is not shuffled at all.
+Keys are compared with SQL equality, so a key with a null in it matches nothing. Against a small
+source, which Spark broadcasts by its size, the target's rows are not shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import all_of, is_true
 from millrace.functions.predicates import complete
+from millrace.operators.joins import distinct_keys
 
 SCHEMA_POLICIES = ("ignore", "append_new_columns", "sync_all_columns", "fail")
 
@@ -30,8 +31,7 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     For a target and a source that is the target with its matches deleted; the other way around
     it is what the source would insert.
     """
-    known = others.select(*keys).distinct()
-    return rows.join(known, list(keys), "left_anti").select(rows.columns)
+    return rows.join(distinct_keys(others, keys), list(keys), "left_anti").select(rows.columns)
 
 
 def newer_than(source: DataFrame, target: DataFrame, time: str) -> DataFrame:
@@ -77,7 +77,7 @@ def upsert(
     nothing says which row should win.
     """
     keyed = _once_per_key(source.where(complete(keys)), keys)
-    stored = target.select(F.struct("*").alias("target"))
+    stored = target.where(complete(keys)).select(F.struct("*").alias("target"))
     match = all_of(F.col("target")[key] == F.col(key) for key in keys) & F.expr(also_matching)
 
     def merged(name: str) -> Column:
@@ -88,7 +88,9 @@ def upsert(
 
     updated = stored.join(keyed, match, "left").select(*map(merged, target.columns))
     inserted = keyed.join(stored, match, "left_anti").select("source.*")
-    return updated.unionByName(inserted).unionByName(source.where(~complete(keys)))
+    # Rows without a key go around the joins, where they would all land in one task.
+    keyless = target.unionByName(source).where(~complete(keys))
+    return updated.unionByName(inserted).unionByName(keyless)
 
 
 def evolve_schema(target: StructType, source: StructType, policy: str) -> StructType:

@@ -48,7 +48,7 @@ def with_next(
     order: Sequence[ColumnOrName],
     column: str,
     name: str,
-    block_rows: int = 10_000,
+    block_rows: int = 1_000,
 ) -> DataFrame:
     """Add the value of ``column`` in the next row of the same key; null for a key's last row.
 

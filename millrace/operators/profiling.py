@@ -1,16 +1,19 @@
 """First looks at a table: what its columns hold, and how its numbers are spread."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from millrace.execution import small_table
-from millrace.functions.columns import each_matching, named
+from millrace.execution import checkpoint, small_table
+from millrace.functions.columns import named
 from millrace.functions.numbers import percent, real_number
 from millrace.operators.latest import top_per_key
 from millrace.operators.quantiles import QUARTILES, exact_quantiles
+from millrace.operators.shaping import by_each_match
+from millrace.operators.unions import union_all
 
 WHOLE_ROW = "*"
 
@@ -20,68 +23,42 @@ _SKETCH_BITS = 15
 _RANK_ACCURACY = 10_000
 
 
-def value_counts(rows: DataFrame) -> DataFrame:
-    """How many ``copies`` each ``value`` (as text) has in each column, numbered from 1.
+def column_figures(rows: DataFrame) -> DataFrame:
+    """Exact counts of distinct, null and repeated values per column, numbered from 1.
 
-    All columns share one scan and one shuffle. Values are grouped in their own type, in one
-    slot per type, and turned into text only once they are distinct. NaN counts as null.
+    Values are grouped in their own type, and all columns of a type share one scan and shuffle.
+    NaN counts as null. ``max_length`` is the length of a text column's longest value.
     """
-    types = list(dict.fromkeys(field.dataType for field in rows.schema))
-    slots = [f"slot_{at}" for at in range(len(types))]
+    figures = []
+    for values in _values_by_type(rows):
+        is_text = values.schema["value"].dataType == StringType()
+        length = F.length("value") if is_text else F.lit(None).cast("int")
+        counted = values.groupBy("column_no", "value").count()
+        figures.append(counted.select("column_no", F.isnull("value"), length, "count"))
+    listed = [(number, *column) for number, column in enumerate(rows.dtypes, start=1)]
+    return _summarized(figures, listed)
 
-    def entry(number: int, field: StructField) -> Column:
-        values = [_value(field) if t == field.dataType else F.lit(None).cast(t) for t in types]
-        filled = [value.alias(slot) for value, slot in zip(values, slots)]
-        return F.struct(F.lit(number).alias("column_no"), *filled)
 
-    entries = [entry(number, field) for number, field in enumerate(rows.schema, start=1)]
-    counted = rows.select(F.inline(F.array(*entries))).groupBy("column_no", *slots).count()
-    text = F.coalesce(*(F.col(slot).cast("string") for slot in slots))
-    return counted.select("column_no", text.alias("value"), F.col("count").alias("copies"))
-
-
-def row_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``. NaN counts as null."""
-    values = [_value(field).alias(field.name) for field in rows.schema]
-    return rows.groupBy(*values).agg(F.count("*").alias("copies"))
+def row_figures(rows: DataFrame) -> DataFrame:
+    """``column_figures`` for the whole row as one value, which is never null and named ``*``."""
+    counted = rows.groupBy(*map(_value, rows.schema)).agg(F.count("*").alias("_copies"))
+    figures = counted.select(F.lit(0), F.lit(False), F.lit(None).cast("int"), "_copies")
+    return _summarized([figures], [(0, WHOLE_ROW, None)])
 
 
 def profile(rows: DataFrame, samples: int = 5) -> DataFrame:
-    """Distinct values, nulls, repeats, type and the most common values of every column.
-
-    A further row named ``*`` treats the whole row as one value, and so counts repeated rows.
-    """
-    counts = value_counts(rows)
-    whole = row_copies(rows).select(F.lit(0), F.lit(WHOLE_ROW), "copies")
-    copies, is_null = F.col("copies"), F.col("value").isNull()
-    nulls = F.sum(F.when(is_null, copies).otherwise(0))
-    figures = (
-        counts.union(whole)
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("distinct_values"),
-            nulls.alias("null_count"),
-            percent(nulls, F.sum(copies)).alias("null_pct"),
-            F.sum(F.when(copies > 1, copies)).alias("rows_in_repeats"),
-            F.sum(copies - 1).alias("surplus_rows"),
-        )
-    )
-    common = top_per_key(counts, ["column_no"], [is_null, copies.desc(), F.col("value")], samples)
-    examples = common.groupBy("column_no").agg(F.collect_list("value").alias("examples"))
-
-    listed = [(number, *column) for number, column in enumerate([(WHOLE_ROW, None), *rows.dtypes])]
-    columns = small_table(rows.sparkSession, listed, "column_no int, name string, data_type string")
-    sample_values = F.sort_array(F.coalesce("examples", F.array()))
-    return (
-        columns.join(figures, "column_no", "left")
-        .join(examples, "column_no", "left")
-        .fillna(0, ["distinct_values", "null_count", "rows_in_repeats", "surplus_rows"])
-        .select(
-            F.col("name").alias("column_name"),
-            *figures.columns[1:],
-            "data_type",
-            F.when(F.col("column_no") > 0, sample_values).alias("sample_values"),
-        )
+    """Distinct values, nulls, repeats, type and examples of every column and of whole rows."""
+    figures = checkpoint(column_figures(rows).unionByName(row_figures(rows)))
+    sample_values = F.when(F.col("column_no") > 0, F.coalesce("examples", F.array()))
+    return figures.join(_examples(rows, figures, samples), "column_no", "left").select(
+        "column_name",
+        "distinct_values",
+        "null_count",
+        "null_pct",
+        "rows_in_repeats",
+        "surplus_rows",
+        "data_type",
+        sample_values.alias("sample_values"),
     )
 
 
@@ -90,7 +67,7 @@ def describe(rows: DataFrame, columns: Sequence[str], scopes: Mapping[str, Colum
 
     A scope is a named subset of the rows. Null and NaN are ignored column by column.
     """
-    values = rows.select(each_matching(scopes).alias("scope"), *columns).select(
+    values = by_each_match(rows, scopes, "scope").select(
         "scope", F.posexplode(F.array(*map(real_number, columns))).alias("at", "value")
     )
     keys = ["scope", "at"]
@@ -132,6 +109,57 @@ def approximate_profile(
     )
 
 
+def _values_by_type(rows: DataFrame) -> list[DataFrame]:
+    """For each type among the columns, their cells as ``column_no`` and ``value``."""
+    cells = defaultdict(list)
+    for number, field in enumerate(rows.schema, start=1):
+        cell = F.struct(F.lit(number).alias("column_no"), _value(field).alias("value"))
+        cells[field.dataType].append(cell)
+    return [rows.select(F.inline(F.array(*of_type))) for of_type in cells.values()]
+
+
+def _summarized(counted: Sequence[DataFrame], columns: Sequence[tuple]) -> DataFrame:
+    """Sum up one row per distinct value, for ``columns`` given as number, name and type."""
+    distinct = union_all(part.toDF("column_no", "is_null", "length", "copies") for part in counted)
+    copies = F.col("copies")
+    nulls = F.sum(F.when(F.col("is_null"), copies).otherwise(0))
+    counts = {
+        "distinct_values": F.count_if(~F.col("is_null")),
+        "null_count": nulls,
+        "rows_in_repeats": F.sum(F.when(copies > 1, copies)),
+        "surplus_rows": F.sum(copies - 1),
+    }
+    figures = distinct.groupBy("column_no").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        percent(nulls, F.sum(copies)).alias("null_pct"),
+        F.max("length").alias("max_length"),
+    )
+    names = small_table(
+        distinct.sparkSession, columns, "column_no int, column_name string, data_type string"
+    )
+    return names.join(figures, "column_no", "left").fillna(0, list(counts))
+
+
+def _examples(rows: DataFrame, figures: DataFrame, samples: int) -> DataFrame:
+    """As text, the distinct values of each column that have the smallest hashes.
+
+    Knowing a column's distinct count tells how small those hashes will be, so all but a few
+    hundred candidates are dropped in the scan. ``figures`` has one row per column.
+    """
+    candidates_share = F.try_divide(F.lit(100 * samples), "distinct_values").alias("share")
+    shares = F.broadcast(figures.select("column_no", candidates_share))
+    lot = F.xxhash64("value") / 2.0**64 + 0.5
+    candidates = union_all(
+        values.join(shares, "column_no")
+        .where(F.isnotnull("value") & (lot <= F.col("share")))
+        .distinct()
+        .select("column_no", lot.alias("lot"), F.col("value").cast("string"))
+        for values in _values_by_type(rows)
+    )
+    drawn = top_per_key(candidates, ["column_no"], [F.col("lot"), F.col("value")], samples)
+    return drawn.groupBy("column_no").agg(F.sort_array(F.collect_list("value")).alias("examples"))
+
+
 def _value(field: StructField) -> Column:
     value = named(field.name)
     if isinstance(field.dataType, (FloatType, DoubleType)):

@@ -6,6 +6,7 @@ rank, and further passes split just those until each is a single value. That tak
 millions of rows and three for trillions, and no scan shuffles more than counts.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -37,8 +38,7 @@ def exact_quantiles(
     Each further pass cuts a range into at most ``splits`` pieces.
     """
     values = rows.select(*by, real_number(value).alias("_value")).dropna(subset=["_value"])
-    magnitude = F.rint(F.log1p(F.abs("_value")) * _CELLS_PER_LOG_UNIT)
-    values = values.withColumn("_cell", F.signum("_value") * magnitude)
+    values = values.withColumn("_cell", _cell(F.col("_value")))
     positions = {name: (F.col("_total") - 1) * p for name, p in probabilities.items()}
     wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
 
@@ -69,6 +69,12 @@ def column_quantiles(
     return {column: known.get(column, Row(**dict.fromkeys(probabilities))) for column in columns}
 
 
+def _cell(value: Column) -> Column:
+    """A number shared by the values of one sign and nearly one magnitude; zero has its own."""
+    magnitude = F.coalesce(F.rint(F.log(F.abs(value)) * _CELLS_PER_LOG_UNIT), F.lit(0))
+    return F.when(F.abs(value) == math.inf, value).otherwise(3 * magnitude + F.signum(value))
+
+
 def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The first ranges: their extremes, their size, and how many values come before them."""
     group = Window.partitionBy(*by)

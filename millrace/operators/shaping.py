@@ -19,6 +19,8 @@ def conform(rows: DataFrame, schema: StructType, lenient: bool = False) -> DataF
 
     A value that does not convert fails the job, or becomes null if ``lenient``.
     """
+    if rows.schema.toNullable() == schema.toNullable():
+        return rows
     present = {name.lower() for name in rows.columns}
     columns = []
     for field in schema.toNullable():
@@ -28,6 +30,14 @@ def conform(rows: DataFrame, schema: StructType, lenient: bool = False) -> DataF
     return rows.select(columns)
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however many filters use it.
+
+    Spark copies an ordinary column's expression into each filter on it, but not a generator's.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def by_each(rows: DataFrame, groupings: Mapping[str, Column], name: str, value: str) -> DataFrame:
     """Repeat every row once per grouping, with that grouping's ``name`` and ``value``.
 
@@ -36,3 +46,12 @@ def by_each(rows: DataFrame, groupings: Mapping[str, Column], name: str, value:
     """
     pairs = [F.struct(F.lit(key).alias(name), by.alias(value)) for key, by in groupings.items()]
     return rows.select("*", F.inline(F.array(*pairs)))
+
+
+def by_each_match(rows: DataFrame, conditions: Mapping[str, Column], name: str) -> DataFrame:
+    """Repeat every row once per condition it meets, with that condition's ``name``.
+
+    It lets overlapping subsets or several rules be evaluated in a single scan.
+    """
+    met = F.array(*(F.when(condition, F.lit(key)) for key, condition in conditions.items()))
+    return rows.withColumn(name, F.explode(met)).where(F.isnotnull(name))

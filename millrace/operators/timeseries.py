@@ -36,6 +36,7 @@ def spanning_calendar(
 
 def fill_days(daily: DataFrame, day: str) -> DataFrame:
     """Complete a table of one row per day with the days in its gaps, whose figures are 0."""
+    daily = checkpoint(daily)
     return spanning_calendar(daily, day).join(daily, day, "left").fillna(0)
 
 

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +35,15 @@ class ValueFunction:
 class GroupFunction:
     """Adds the column ``name``, computed by ``function`` from all rows that share the ``keys``.
 
-    The function receives a group as a pandas frame of the ``inputs`` and returns one result per
-    row of it. Rows that are equal in all inputs arrive folded into one, with their number in the
-    column ``copies``, and share its result. So the frame grows with the variety of the inputs,
-    not with the group, and a group with a third of the table is as cheap as any other.
+    The function receives a group as an Arrow table of the ``inputs``, and returns one result per
+    row of it, as an Arrow array, a pandas series or a list. Rows that are equal in all inputs
+    arrive folded into one, with their number in the column ``copies``, and share its result. So
+    the table grows with the variety of the inputs, not with the size of the group.
     """
 
     name: str
     result_type: str
-    function: Callable[[pd.DataFrame], pd.Series]
+    function: Callable[[pa.Table], Any]
     keys: Sequence[str]
     inputs: Sequence[str]
 
@@ -55,10 +54,10 @@ class GroupFunction:
         function, arrow_type = self.function, to_arrow_type(result.dataType)
 
         def apply(group: pa.Table) -> pa.Table:
-            frame = group.to_pandas(types_mapper=pd.ArrowDtype)
-            results = pd.Series(function(frame), index=frame.index)
-            return group.append_column(result.name, pa.array(results, arrow_type))
+            (results,) = pa.table({result.name: function(group)}).columns
+            return group.append_column(result.name, results.cast(arrow_type))
 
-        applied = folded.groupBy(*self.keys).applyInArrow(apply, StructType([*folded.schema, result]))
+        schema = StructType([*folded.schema, result])
+        applied = folded.groupBy(*self.keys).applyInArrow(apply, schema)
         saved = checkpoint_measured(applied.drop("copies"))
         return join_null_safe(rows, broadcast_if_small(saved.rows, saved.count), columns)

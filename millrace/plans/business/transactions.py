@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from millrace.execution import cached
 from millrace.operators.joins import as_of_join
 from millrace.plans.business.messages import (
     PROFILE_FIELDS,
@@ -16,7 +17,7 @@ from millrace.plans.business.messages import (
 )
 from millrace.streaming.changelog import ChangelogTable
 from millrace.streaming.running import CATCH_UP, Pace, each_batch, run_streams
-from millrace.streaming.sinks import FileSink
+from millrace.streaming.sinks import FileSink, append_batch
 from millrace.streaming.topics import stream_table
 from millrace.workspace import Workspace
 
@@ -69,7 +70,7 @@ def business_transactions_enriched(
     def enrich(transactions: DataFrame, label: str) -> None:
         current = profiles.current().select("business_id", *PROFILE_FIELDS)
         joined = transactions.join(current, "business_id")
-        output.append(joined.select(*TRANSACTION_FIELDS, *PROFILE_FIELDS), label)
+        append_batch(output, joined.select(*TRANSACTION_FIELDS, *PROFILE_FIELDS), label)
 
     streams = {
         "profiles": _profile_stream(messages, profiles),
@@ -93,32 +94,36 @@ def business_transactions_live_join(
     messages = stream_table(spark, data_dir, TABLE, pace)
     profiles = _profile_table(workspace, "live_profiles", messages)
     output = workspace.table("live_transactions")
-    version = F.struct(*PROFILE_ORDER, "deleted", *PROFILE_FIELDS)
-
-    def enriched(batch: DataFrame) -> DataFrame:
-        arriving = profile_changes(batch).withColumn("arrived", version)
-        met = as_of_join(valid_transactions(batch), arriving, "business_id", "sent_at", "arrived")
-        stored = profiles.latest().select("business_id", version.alias("stored"))
-        profile = F.greatest("arrived", "stored")
-        return (
-            met.join(stored, "business_id", "left")
-            .where(~profile["deleted"])
-            .select(
-                *TRANSACTION_FIELDS,
-                profile["msg_offset"].alias("profile_offset"),
-                *(profile[field].alias(field) for field in PROFILE_FIELDS),
-            )
-        )
 
     def process(batch: DataFrame, label: str) -> None:
-        # In this order a replayed batch still finds the profiles as they were before it.
-        output.append(enriched(batch), label)
-        profiles.merge(profile_changes(batch), label)
+        with cached(valid_transactions(batch)) as sales, cached(profile_changes(batch)) as changes:
+            # In this order a replayed batch still finds the profiles as they were before it.
+            append_batch(output, _with_profile_at_turn(sales, changes, profiles.latest()), label)
+            profiles.merge(changes, label)
 
     run_streams(workspace, {"live_transactions": each_batch(messages, process)}, pace)
     return output.read()
 
 
+def _with_profile_at_turn(
+    transactions: DataFrame, arriving: DataFrame, stored: DataFrame
+) -> DataFrame:
+    version = F.struct(*PROFILE_ORDER, "deleted", *PROFILE_FIELDS)
+    versions = arriving.withColumn("arrived", version)
+    profile = F.col("profile")
+    return (
+        as_of_join(transactions, versions, "business_id", "sent_at", "arrived")
+        .join(stored.select("business_id", version.alias("stored")), "business_id", "left")
+        .withColumn("profile", F.greatest("arrived", "stored"))
+        .where(~profile["deleted"])
+        .select(
+            *TRANSACTION_FIELDS,
+            profile["msg_offset"].alias("profile_offset"),
+            *(profile[field].alias(field) for field in PROFILE_FIELDS),
+        )
+    )
+
+
 def _profile_table(workspace: Workspace, name: str, messages: DataFrame) -> ChangelogTable:
     schema = profile_changes(messages).schema
     return ChangelogTable(workspace.table(name), schema, ["business_id"], PROFILE_ORDER)

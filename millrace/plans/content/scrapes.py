@@ -11,6 +11,7 @@ from millrace.functions.markup import cell_text, element_text, row_cells, table_
 from millrace.functions.predicates import involving
 from millrace.functions.strings import parse_decimal
 from millrace.operators.incremental import IncrementalTable, deliveries_after
+from millrace.operators.shaping import with_costly_column
 from millrace.operators.timeseries import pivot_latest
 from millrace.sources.cursor import Cursor
 from millrace.sources.parquet import clustered, read_table, write_parquet
@@ -32,13 +33,13 @@ def team_matches_extract(
     ``row_no`` is the position of the table row in its page. Every row also carries the dates of
     the team's first and last match.
     """
+    pages = _pages(spark, data_dir, "matches")
+    rows = pages.select("scrape_id", F.posexplode(table_rows("html")).alias("at", "row"))
     table = (
-        _pages(spark, data_dir, "matches")
-        .select("scrape_id", F.posexplode(table_rows("html")).alias("at", "row"))
-        .select("scrape_id", (F.col("at") + 1).alias("row_no"), row_cells("row").alias("cells"))
+        with_costly_column(rows, "cells", row_cells("row"))
         .where(F.size("cells") >= len(_MATCH_CELLS))
         .withColumns({name: cell_text(F.get("cells", at)) for at, name in enumerate(_MATCH_CELLS)})
-        .withColumn("match_date", parse_date("date", "dd-MM-yyyy"))
+        .withColumns({"row_no": F.col("at") + 1, "match_date": parse_date("date", "dd-MM-yyyy")})
         .select("scrape_id", "row_no", "match_date", "home_team", "score", "away_team")
     )
     matches = checkpoint(table.where(involving(team, ["home_team", "away_team"])))

@@ -1,5 +1,5 @@
 WITH lists AS (
-    SELECT response_id, post_id, list_name, json_extract(doc, '$.' || list_name || '[*]') AS items
+    SELECT response_id, post_id, list_name, coalesce((doc -> list_name) -> '$[*]', []) AS items
     FROM (SELECT *, unnest(['categories', 'tags', 'companies', 'vsitems', 'external_scripts'])
                         AS list_name
           FROM {{decodable_responses}} WHERE endpoint = 'posts')

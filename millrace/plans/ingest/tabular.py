@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import small_table
-from millrace.operators.profiling import value_counts
+from millrace.operators.profiling import column_figures
 from millrace.sources.delimited import read_csv
 from millrace.sources.seeds import kind_of, read_seed
 from millrace.sources.sheets import promote_header
@@ -42,21 +41,11 @@ def seed_load(
     ``column_types`` overrides the inferred types, for instance to keep leading zeros.
     """
     stored = Workspace(spark, output_dir).reload(table, read_seed(spark, delivery, column_types))
-    figures = (
-        value_counts(stored)
-        .groupBy("column_no")
-        .agg(
-            F.sum(F.when(F.isnull("value"), F.col("copies"))).alias("null_count"),
-            F.count("value").alias("distinct_values"),
-            F.max(F.length("value")).alias("max_length"),
-        )
+    kinds = F.lit([kind_of(field.dataType) for field in stored.schema])
+    kind = F.element_at(kinds, F.col("column_no")).alias("kind")
+    return column_figures(stored).select(
+        "column_name", "column_no", kind, "null_count", "distinct_values", "max_length"
     )
-    listed = [(f.name, at, kind_of(f.dataType)) for at, f in enumerate(stored.schema, start=1)]
-    columns = small_table(spark, listed, "column_name string, column_no int, kind string")
-    counts = ["null_count", "distinct_values"]
-    text_length = F.when(F.col("kind") == "text", F.col("max_length")).alias("max_length")
-    described = columns.join(figures, "column_no", "left").fillna(0, counts)
-    return described.select(*columns.columns, *counts, text_length)
 
 
 def sheet_ingest(grid: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:

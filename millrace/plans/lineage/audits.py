@@ -9,7 +9,7 @@ from millrace.operators.unions import union_superset
 from millrace.plans.lineage import rules
 from millrace.plans.lineage.coverage import coverage, models_with_tests
 from millrace.plans.lineage.resources import edges_of, links_of, paths_of, read_resources
-from millrace.sources.parquet import replace_partitions, write_parquet
+from millrace.sources.parquet import clustered, replace_partitions, write_parquet
 from millrace.workspace import Workspace
 
 RULE_NAMES = (
@@ -48,7 +48,8 @@ def lineage_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the resources with too many direct dependants or sources, and list those."""
-    return rules.fanouts(links_of(read_resources(spark, data_dir)))
+    resources = read_resources(spark, data_dir)
+    return rules.fanouts(resources, links_of(resources))
 
 
 def lineage_node_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def lineage_audit_run(
 
     findings = rules.mark_exceptions(_all_findings(resources, links, paths, models), exceptions)
     findings = workspace.store("all_findings", findings)
-    remaining = findings.where(~F.col("excepted")).drop("excepted")
+    remaining = clustered(findings.where(~F.col("excepted")).drop("excepted"), ["rule_name"])
     replace_partitions(remaining, workspace.path("findings"), "rule_name", RULE_NAMES)
 
     counts = findings.groupBy("rule_name").agg(
@@ -136,7 +137,7 @@ def _all_findings(
     return union_superset(
         [
             rules.layering_breaks(links),
-            rules.fanouts(links),
+            rules.fanouts(resources, links),
             rules.faulty_resources(resources, links),
             rules.misplaced_files(resources, paths),
             *(rows.withColumn("rule_name", F.lit(name)) for name, rows in single_rules.items()),

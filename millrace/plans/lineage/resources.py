@@ -84,6 +84,12 @@ def links_of(resources: DataFrame) -> DataFrame:
     return children.join(parents, "parent_id")
 
 
+def with_has_children(rows: DataFrame, resource: str, resources: DataFrame) -> DataFrame:
+    """Add whether a link leads out of the resource in that column, without building the links."""
+    named_parents = resources.where(~of_type("test")).select(F.explode("parents").alias("named"))
+    return flag_matches(rows, named_parents, {resource: "named"}, "has_children")
+
+
 def paths_of(resources: DataFrame, links: DataFrame) -> DataFrame:
     """Every path along links, and each resource other than a test as a path of its own.
 

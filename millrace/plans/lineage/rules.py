@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.execution import broadcast_if_small, checkpoint_measured
-from millrace.functions.columns import each_matching, is_true
+from millrace.functions.columns import is_true
 from millrace.functions.strings import matches_wildcards
 from millrace.operators.joins import flag_matches
 from millrace.operators.nesting import collect_sorted
+from millrace.operators.shaping import by_each_match
 from millrace.operators.unions import union_tagged
-from millrace.plans.lineage.resources import LAYER_PREFIXES, of_type
+from millrace.plans.lineage.resources import LAYER_PREFIXES, of_type, with_has_children
 
 # From how many related resources each fan-out rule is broken, and from how many links a chain of
 # views is too long.
@@ -39,14 +40,14 @@ def layering_breaks(links: DataFrame) -> DataFrame:
         "exposure_on_view": from_model & F.col("parent_is_view") & (child_type == "exposure"),
     }
     flagged = links.withColumn("mixed_parents", mixed)
-    return flagged.select(each_matching(broken).alias("rule_name"), "parent_id", "child_id")
+    return by_each_match(flagged, broken, "rule_name").select("rule_name", "parent_id", "child_id")
 
 
-def fanouts(links: DataFrame) -> DataFrame:
+def fanouts(resources: DataFrame, links: DataFrame) -> DataFrame:
     """The resources with too many leaf models, models or sources around them, and their names."""
     from_source, into_model = F.col("parent_type") == "source", F.col("child_type") == "model"
     counts_for = {
-        "model_fanout": into_model & ~F.col("child_has_children"),
+        "model_fanout": into_model & ~F.col("has_children"),
         "source_fanout": from_source & into_model,
         "multiple_sources_joined": from_source,
     }
@@ -54,11 +55,8 @@ def fanouts(links: DataFrame) -> DataFrame:
     looks_up = rule == "multiple_sources_joined"
     owner = F.when(looks_up, F.col("child_id")).otherwise(F.col("parent_id"))
     related = F.when(looks_up, F.col("parent_name")).otherwise(F.col("child_name"))
-    relations = (
-        flag_matches(links, links, {"child_id": "parent_id"}, "child_has_children")
-        .withColumn("rule_name", each_matching(counts_for))
-        .withColumn("resource_id", owner)
-    )
+    flagged = with_has_children(links, "child_id", resources)
+    relations = by_each_match(flagged, counts_for, "rule_name").withColumn("resource_id", owner)
     listed = collect_sorted(relations, ["rule_name", "resource_id"], related, "names")
     threshold = F.coalesce(*(F.when(rule == name, n) for name, n in FANOUT_THRESHOLDS.items()))
     return listed.where(F.size("names") >= threshold).select(
@@ -73,7 +71,7 @@ def faulty_resources(resources: DataFrame, links: DataFrame) -> DataFrame:
     """Models without parents, description or a fitting name, and sources that nothing reads."""
     checked = resources.where(of_type("model", "source"))
     checked = flag_matches(checked, links, {"resource_id": "child_id"}, "has_parents")
-    checked = flag_matches(checked, links, {"resource_id": "parent_id"}, "has_children")
+    checked = with_has_children(checked, "resource_id", resources)
     in_layer = [F.when(F.col("layer") == name, F.lit(own)) for name, own in LAYER_PREFIXES.items()]
     allowed = F.coalesce(*in_layer)
     broken = {
@@ -83,7 +81,7 @@ def faulty_resources(resources: DataFrame, links: DataFrame) -> DataFrame:
         "naming_violation": of_type("model") & ~F.array_contains(allowed, F.col("prefix")),
     }
     advice = F.when(F.col("rule_name") == "naming_violation", F.array_join(allowed, ", "))
-    return checked.withColumn("rule_name", each_matching(broken)).select(
+    return by_each_match(checked, broken, "rule_name").select(
         "rule_name", "resource_id", "layer", advice.alias("allowed_prefixes")
     )
 

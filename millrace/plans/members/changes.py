@@ -83,11 +83,9 @@ def member_changes_export(
     workspace = Workspace(spark, output_dir)
     cursor = Cursor(spark, workspace.position("member_exports"))
     week = F.col("poll_week")
+    exported = F.struct("after_row.last_name", "after_row.email", "after_row.club_status")
     log = read_table(spark, data_dir, "member_changes").withColumns(
-        {
-            "poll_week": period_start("changed_at", "week"),
-            "after_row": F.struct("after_row.last_name", "after_row.email", "after_row.club_status"),
-        }
+        {"poll_week": period_start("changed_at", "week"), "after_row": exported}
     )
     if today is not None:
         log = log.where(week < period_start(F.lit(today), "week"))

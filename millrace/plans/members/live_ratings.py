@@ -13,6 +13,7 @@ from millrace.operators.ordering import top_k
 from millrace.plans.members.changes import member_replica
 from millrace.streaming.deliveries import first_deliveries
 from millrace.streaming.running import CATCH_UP, BatchHandler, Pace, each_batch, run_streams
+from millrace.streaming.sinks import append_batch
 from millrace.streaming.tallies import add_to_tally, median_of_tally, window_start
 from millrace.streaming.topics import stream_table
 from millrace.workspace import Workspace
@@ -139,7 +140,8 @@ class _RatingsFeed:
         table = self._workspace.table(name)
 
         def store(batch: DataFrame, label: str) -> None:
-            table.append(derive(self._enriched(first_deliveries(batch, table, "rating_id"))), label)
+            fresh = first_deliveries(batch, table, "rating_id")
+            append_batch(table, derive(self._enriched(fresh)), label)
             if then is not None:
                 then(table.read([label]), label)
 

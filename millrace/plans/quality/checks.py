@@ -89,7 +89,7 @@ def source_freshness(
     as_of: datetime = datetime(2024, 4, 15, 6),
     sources: Mapping[str, WatchedSource] = WATCHED_SOURCES,
 ) -> DataFrame:
-    """Judge by its newest row how stale each source is at the time ``as_of``."""
+    """Tell by its newest row how stale each source is at the time ``as_of``."""
 
     def judged(source: WatchedSource) -> DataFrame:
         rows = read_table(spark, data_dir, source.table).where(source.where)

@@ -10,6 +10,7 @@ from millrace.plans.sales.facts import order_wide_table, sales_fact_build, sales
 from millrace.plans.sales.orders import (
     catalog_columns,
     model_build,
+    order_date_dimension,
     order_surrogate_keys,
     repeat_transaction_series,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "customer_orders_json",
     "customer_rfm",
     "model_build",
+    "order_date_dimension",
     "order_surrogate_keys",
     "order_wide_table",
     "repeat_transaction_series",

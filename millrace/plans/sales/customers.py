@@ -94,6 +94,6 @@ def _order_records(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_orderkey").alias("order_id"),
         F.to_date("o_orderdate").alias("order_date"),
         cents("o_totalprice").alias("total"),
-    )
+    ).alias("record")
     orders = read_table(spark, data_dir, "orders").where(F.isnotnull("o_custkey"))
-    return orders.select(F.col("o_custkey").alias("c_custkey"), "o_orderkey", record.alias("record"))
+    return orders.select(F.col("o_custkey").alias("c_custkey"), "o_orderkey", record)

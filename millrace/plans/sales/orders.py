@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quote_name
+from millrace.functions.dates import day_key, month_key, period_end, period_start
 from millrace.operators.data_tests import DataTest, not_null, unique
 from millrace.operators.joins import Lookup, denormalize
 from millrace.operators.models import Model, build_models
 from millrace.operators.nesting import collect_sorted
 from millrace.operators.ordering import sequence_key
+from millrace.operators.timeseries import fill_days
 from millrace.sources.catalog import create_view, describe_schema, external_table
 from millrace.sources.parquet import read_table, table_path
 from millrace.workspace import Workspace
@@ -22,6 +24,21 @@ def order_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_key(narrow, order, "surrogate_key").select("o_orderkey", "surrogate_key")
 
 
+def order_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every day from the first order to the last, with its keys, periods and order count."""
+    orders = read_table(spark, data_dir, "orders")
+    daily = orders.groupBy(F.to_date("o_orderdate").alias("day")).agg(F.count("*").alias("orders"))
+    return fill_days(daily, "day").select(
+        day_key("day").alias("day_key"),
+        "day",
+        month_key("day").alias("month_key"),
+        F.year("day").alias("year"),
+        period_start("day", "week").alias("week_start"),
+        period_end("day", "quarter").alias("quarter_end"),
+        "orders",
+    )
+
+
 def repeat_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated transactions of each country and channel in date order.
 

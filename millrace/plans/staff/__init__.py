@@ -18,6 +18,7 @@ from millrace.plans.staff.lake import (
     department_history_load,
     employee_lakehouse_load,
     employee_mart_refresh,
+    lakehouse_load,
     pay_history_load,
 )
 from millrace.plans.staff.privacy import protect_id_numbers
@@ -37,6 +38,7 @@ __all__ = [
     "incremental_delete_insert",
     "incremental_insert_overwrite",
     "incremental_upsert",
+    "lakehouse_load",
     "median_imputation",
     "missing_value_cleanup",
     "pay_history_load",

@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,9 @@ def _initials(title: str | None) -> str | None:
     return "".join(word[0] for word in re.findall("[A-Za-z]+", title)).upper()
 
 
-def _hours_below_top(colleagues: pd.DataFrame) -> pd.Series:
-    return colleagues["vacationhours"].max() - colleagues["vacationhours"]
+def _hours_below_top(colleagues: pa.Table) -> pa.ChunkedArray:
+    hours = colleagues["vacationhours"]
+    return pc.subtract_checked(pc.max(hours), hours)
 
 
 USER_FUNCTIONS = (

@@ -1,9 +1,12 @@
 """The staff tables on their way from staging through the curated layer to monthly marts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import checkpoint_measured
+from millrace.execution import checkpoint_measured, small_table
 from millrace.operators.lakehouse import Lakehouse, LoadSpec
 from millrace.operators.ordering import sequence_key
 from millrace.plans.staff.extracts import EMPLOYEE, TABLE
@@ -29,6 +32,26 @@ _DEPARTMENT_COLUMNS = (
 )
 
 
+def lakehouse_load(
+    spark: SparkSession,
+    staging_path: str,
+    lake_dir: str,
+    run_date: date,
+    keys: Sequence[str],
+    modified: str = "modifieddate",
+    tie_breakers: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """Run one day's load of any staged table into its lake folder, and report what it found.
+
+    This is the job to schedule daily. The jobs for the single tables run the same load for every
+    extract that is due.
+    """
+    spec = LoadSpec(keys, modified, tie_breakers)
+    report = Lakehouse(spark, lake_dir).load(staging_path, spec, run_date)
+    columns = "run_date date, staged_rows bigint, distinct_keys bigint, set_aside bigint"
+    return small_table(spark, [report], columns)
+
+
 def employee_lakehouse_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import each_matching
 from millrace.functions.numbers import percent
 from millrace.functions.predicates import complete
 from millrace.operators.outliers import count_outliers, iqr_bounds, sigma_bounds
+from millrace.operators.shaping import by_each_match
 from millrace.plans.vehicles.pricing import MEASURES, read_priced_sales
 
 
@@ -27,10 +27,9 @@ def dealer_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_priced_sales(spark, data_dir)
     (fences,) = iqr_bounds(sales, ["deviation"])
     (three_sigmas,) = sigma_bounds(sales, ["deviation"])
-    method = each_matching({"iqr": fences.exceeded(), "zscore": three_sigmas.exceeded()})
+    methods = {"iqr": fences.exceeded(), "zscore": three_sigmas.exceeded()}
     return (
-        sales.where(F.isnotnull("dealer_origin"))
-        .select(method.alias("method"), "dealer_origin")
+        by_each_match(sales.where(F.isnotnull("dealer_origin")), methods, "method")
         .groupBy("method", "dealer_origin")
         .agg(F.count("*").alias("anomalies"))
     )

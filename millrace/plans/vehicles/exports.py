@@ -38,7 +38,7 @@ def vehicle_trimmed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_sales_clean_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Drop the sales priced far above list, and export daily totals by model and by group as CSV."""
+    """Drop the sales priced far above list, and export daily CSV totals by model and by group."""
     workspace = Workspace(spark, output_dir)
     kept, kept_pct = _trimmed_breakdowns(spark, data_dir)
     logger.info("trimming kept %s percent of the sales", kept_pct)

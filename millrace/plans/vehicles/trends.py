@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import checkpoint
 from millrace.functions.dates import month_key
 from millrace.operators.distributions import box_stats, kernel_density
 from millrace.operators.timeseries import fill_days, resample_sum
@@ -49,7 +48,7 @@ def holiday_sales_calendar(
         .groupBy(F.col("purchase_date").alias("calendar_date"))
         .agg(F.count("*").alias("sale_count"), F.sum("total").alias("total_sum"))
     )
-    return fill_days(checkpoint(daily), "calendar_date").select(
+    return fill_days(daily, "calendar_date").select(
         day,
         month_key(day).alias("month_key"),
         day.isin(*holidays).alias("is_holiday"),

@@ -15,6 +15,8 @@ from millrace.sources.folders import Folder
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left unset, this makes the parser swallow NUL characters in quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -59,8 +59,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     """
     table = Folder(rows.sparkSession, path)
     files_before = {f"{column}={value}": table.names(f"{column}={value}") for value in values}
-    writer = clustered(rows, [column]).write.partitionBy(column)
-    writer.options(partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
+    writer = rows.write.partitionBy(column).options(partitionOverwriteMode="dynamic")
+    writer.parquet(path, mode="overwrite")
     for partition, files in files_before.items():
         # Every write names its files anew, so the same names mean that no rows came.
         if table.names(partition) == files:

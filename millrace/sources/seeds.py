@@ -31,7 +31,7 @@ def read_seed(
     raw = read_csv(spark, path, empty_is_null=True)
     texts = raw.select(
         [
-            F.when(F.lower(named(name)) != "null", named(name)).alias(name.lstrip("\ufeff"))
+            F.when(~_spells_null(named(name)), named(name)).alias(name.lstrip("\ufeff"))
             for name in raw.columns
         ]
     )
@@ -51,8 +51,9 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
     if not texts.columns:
         return {}
     values = texts.select(F.posexplode(F.array(*map(named, texts.columns))).alias("at", "text"))
-    evidence = values.dropna().groupBy("at").agg(*_evidence(F.col("text")))
-    inferred = {texts.columns[row.at]: _first_fitting_type(row) for row in evidence.collect()}
+    judged = values.dropna().withColumn("kind", _kind(F.col("text")))
+    evidence = judged.groupBy("at").agg(*_evidence(F.col("text")))
+    inferred = {texts.columns[row.at]: _common_type(row) for row in evidence.collect()}
     return dict.fromkeys(texts.columns, "bigint") | inferred
 
 
@@ -64,26 +65,38 @@ def kind_of(data_type: T.DataType) -> str:
     return kinds.get(data_type.simpleString(), "text")
 
 
-def _evidence(text: Column) -> list[Column]:
-    fits = [
-        F.every(text.rlike(rf"\A(?:{spelling})\z") & text.try_cast(target).isNotNull()).alias(kind)
-        for kind, (spelling, target) in _KINDS.items()
+def _spells_null(text: Column) -> Column:
+    return (F.octet_length(text) == len("null")) & (F.lower(text) == "null")
+
+
+def _kind(text: Column) -> Column:
+    """No two kinds share a spelling, so a value has exactly one."""
+    fitting = [
+        F.when(text.rlike(rf"\A(?:{spelling})\z") & text.try_cast(target).isNotNull(), at)
+        for at, (spelling, target) in enumerate(_KINDS.values())
     ]
-    point = F.instr(text, ".")
+    return F.coalesce(*fitting, F.lit(len(_KINDS)))
+
+
+def _evidence(text: Column) -> list[Column]:
+    number = F.when(F.col("kind") == 0, text)
+    point = F.instr(number, ".")
     return [
-        *fits,
-        F.some(text.contains("e") | text.contains("E")).alias("exponent"),
-        F.max(F.length(F.substring_index(text, ".", 1))).alias("digits"),
-        F.max(F.when(point > 0, F.length(text) - point).otherwise(0)).alias("scale"),
+        F.min("kind").alias("first_kind"),
+        F.max("kind").alias("last_kind"),
+        F.some(number.contains("e") | number.contains("E")).alias("exponent"),
+        F.max(F.when(point > 0, point - 1).otherwise(F.length(number))).alias("digits"),
+        F.max(F.when(point > 0, F.length(number) - point).otherwise(0)).alias("scale"),
     ]
 
 
-def _first_fitting_type(evidence: Row) -> str:
-    if not evidence.number:
-        return next((target for kind, (_, target) in _KINDS.items() if evidence[kind]), "string")
+def _common_type(evidence: Row) -> str:
+    if evidence.first_kind != evidence.last_kind:
+        return "string"
+    stored_as = [*(target for _, target in _KINDS.values()), "string"][evidence.first_kind]
+    if stored_as != "double" or evidence.exponent:
+        return stored_as
     precision = evidence.digits + evidence.scale
-    if evidence.exponent or precision > _DECIMAL_DIGITS:
-        return "double"
     if evidence.scale == 0 and precision <= _BIGINT_DIGITS:
         return "bigint"
-    return f"decimal({precision},{evidence.scale})"
+    return f"decimal({precision},{evidence.scale})" if precision <= _DECIMAL_DIGITS else "double"

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from millrace.execution import run_together
-from millrace.functions.columns import named
+from millrace.execution import cached, run_together
 from millrace.operators.documents import decode_members
+from millrace.operators.shaping import conform
 from millrace.sources.delimited import WRITE_OPTIONS, read_csv
 from millrace.sources.folders import Folder
 from millrace.sources.json_files import EXACT_TIMES, read_json
@@ -21,6 +21,8 @@ from millrace.sources.versioned import VersionedTable
 
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_TIMES, "csv": WRITE_OPTIONS}
 _READERS = {"parquet": read_parquet, "json": read_json, "csv": read_csv}
+_MERGED = "merged-"
+_PART = "_merged_part"
 
 ORIGIN = "_origin"
 
@@ -46,8 +48,26 @@ class FileSink:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all completed batches."""
-        rows = _READERS[self.format](spark, self.path, schema=schema)
-        return rows.select(*map(named, schema.names))
+        declared = schema
+        if self.format == "csv":
+            # In a stream's output Spark would look for declared partition columns in the header.
+            declared = StructType([f for f in schema if f.name not in self.partition_by])
+        return conform(_READERS[self.format](spark, self.path, schema=declared), schema)
+
+
+def append_batch(table: VersionedTable, rows: DataFrame, label: str, merge_every: int = 64) -> None:
+    """Append a stream's batch once, as the part ``label``.
+
+    Every ``merge_every`` batches the earlier ones are packed into one part of well-sized files,
+    so that a stream which runs for months does not leave a folder per batch.
+    """
+    if table.holds(label):
+        return
+    batches = [part for part in table.parts if not part.startswith(_MERGED)]
+    if len(batches) >= merge_every:
+        packed = table.read(batches).hint("rebalance").withColumn(_PART, F.lit(_MERGED + label))
+        table.replace_parts(packed, _PART, batches, table.label)
+    table.append(rows, label)
 
 
 class TopicTables:
@@ -76,16 +96,14 @@ class TopicTables:
 
     def append(self, messages: DataFrame, label: str) -> None:
         """Store a batch of ``topic`` and ``payload``. Each table takes a label only once."""
-        decoded = decode_members(messages, "payload").withColumn("members", _as_columns("members"))
-        origin = [column for column in messages.columns if column != "payload"]
-        decoded = decoded.select(
-            F.struct(*origin).alias(ORIGIN),
+        decoded = decode_members(messages, "payload").select(
+            F.struct(*messages.drop("payload").columns).alias(ORIGIN),
             "members",
             F.when(F.isnull("members"), F.col("payload")).alias("payload"),
-        ).persist()
-        try:
+        )
+        with cached(decoded):
             objects = decoded.where(F.isnotnull("members"))
-            arrived = self._columns_by_topic(objects)
+            arrived = self._members_by_topic(objects)
             run_together(
                 self._spark,
                 lambda topic: self._append_topic(objects, topic, arrived[topic], label),
@@ -93,37 +111,33 @@ class TopicTables:
             )
             others = decoded.where(F.isnull("members")).select(f"{ORIGIN}.*", "payload")
             if not others.isEmpty():
-                self.set_aside.append(others, label)
-        finally:
-            decoded.unpersist()
+                append_batch(self.set_aside, others, label)
 
-    def _columns_by_topic(self, objects: DataFrame) -> dict[str, list[str]]:
-        pairs = objects.select(f"{ORIGIN}.topic", F.explode_outer("members.key")).distinct()
-        found = pairs.take(self._max_columns + 1)
+    def _members_by_topic(self, objects: DataFrame) -> dict[str, list[str]]:
+        """The names, as spelled, of the members that have a value in some message of each topic."""
+        members = objects.select(f"{ORIGIN}.topic", F.explode_outer("members"))
+        filled = members.select("topic", F.when(F.isnotnull("value"), F.col("key"))).distinct()
+        found = filled.take(self._max_columns + 1)
         if len(found) > self._max_columns:
             raise ValueError(f"the batch needs more than {self._max_columns} columns")
-        columns = {topic: [] for topic, _ in found}
+        names = {topic: [] for topic, _ in found}
         for topic, name in found:
             if name is not None:
-                columns[topic].append(name)
-        return columns
+                names[topic].append(name)
+        return names
 
     def _append_topic(self, objects: DataFrame, topic: str, arrived: list[str], label: str) -> None:
         table = self.table(topic)
         known = table.read([]).drop(ORIGIN).columns if table.exists() else []
-        columns = [_member(name) for name in dict.fromkeys([*known, *sorted(arrived)])]
-        table.append(objects.where(F.col(ORIGIN).topic == topic).select(ORIGIN, *columns), label)
-
-
-def _as_columns(members: str) -> Column:
-    def renamed(member: Column) -> Column:
-        name = F.regexp_replace(F.lower(member.key), rf"\A(_*{re.escape(ORIGIN)})\z", "_$1")
-        return member.withField("key", name)
-
-    return F.transform(members, renamed)
-
-
-def _member(name: str) -> Column:
-    """The member's value; of names that differ only in case the last one counts."""
-    matching = F.filter("members", lambda member: member.key == name)
-    return F.try_element_at(matching, F.lit(-1))["value"].alias(name)
+        spellings = {column: [] for column in known}
+        for member in sorted(arrived):
+            spellings.setdefault(_column_name(member), []).append(F.col("members")[member])
+        absent = F.lit(None).cast("string")
+        columns = [F.coalesce(*values, absent).alias(name) for name, values in spellings.items()]
+        rows = objects.where(F.col(ORIGIN).topic == topic).select(ORIGIN, *columns)
+        append_batch(table, rows, label)
+
+
+def _column_name(member: str) -> str:
+    name = member.lower()
+    return f"_{name}" if re.fullmatch(f"_*{ORIGIN}", name) else name

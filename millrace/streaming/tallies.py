@@ -27,7 +27,7 @@ def add_to_tally(tally: VersionedTable, rows: DataFrame, label: str) -> None:
 
 
 def median_of_tally(tally: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The ``total`` count and exact ``median`` per group, from a tally of a value on a short scale."""
+    """The ``total`` count and exact ``median`` per group, from a tally of a few values."""
     group = Window.partitionBy(*by)
     through = F.sum("tally").over(group.orderBy(value))
     ranked = tally.withColumn("_excess", 2 * through - F.sum("tally").over(group))

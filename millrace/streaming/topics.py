@@ -18,7 +18,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CAT
     """An input table as a stream of its files, present and future."""
     folder, _, leaf = table_path(data_dir, name).rpartition("/")
     # Spark streams a folder or a pattern, and only a pattern can also stand for a single file.
-    return _files(spark, read_table(spark, data_dir, name).schema, pace).load(f"{folder}/{{{leaf}}}")
+    pattern = f"{folder}/{{{leaf}}}"
+    return _files(spark, read_table(spark, data_dir, name).schema, pace).load(pattern)
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,12 @@
 """Where a job keeps its tables, exports and stream positions."""
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.execution import shared_folder
+from millrace.execution import scratch_folder
 from millrace.functions.columns import named
 from millrace.sources.catalog import create_schema
 from millrace.sources.folders import Folder
@@ -26,10 +25,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None, schema: str | None = None):
         self.spark = spark
         self._schema = schema
-        if root is None:
-            root = f"{shared_folder(spark).rstrip('/')}/millrace-{uuid.uuid4().hex}"
-            Folder(spark, root).create_until_exit()
-        self.root = Folder(spark, root).uri
+        self.root = scratch_folder(spark) if root is None else Folder(spark, root).uri
 
     def path(self, *names: str) -> str:
         """The location of a folder inside the workspace."""

@@ -1,12 +1,16 @@
-"""Comparing results as multisets of rows, and running SQL over a data folder."""
+"""Helpers for looking at results, files and plans."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -18,6 +22,33 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_records(path: str | Path) -> list[dict]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return pq.read_table(path, partitioning=None).to_pylist()
+
+
+def files_under(folder: str | Path, pattern: str = "part-*") -> set[Path]:
+    """The data files anywhere below a folder, given as a path or a file address."""
+    return set(Path(str(folder).removeprefix("file:")).rglob(pattern))
+
+
+def column(rows: DataFrame, value: Column | str) -> list:
+    """The value for each row, in the order of the rows."""
+    return [result for (result,) in rows.select(value).collect()]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from a computation that fails once it is run."""
+    return rows.repartition(2).where(F.raise_error(F.rand().cast("string")).isNull())
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as nested tuples, in an order that depends only on their values."""
     if isinstance(table, DataFrame):
@@ -39,6 +70,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns, the types and the rows of the SQL's result."""
     result, expected = actual.toArrow(), run_sql(data_dir, sql)
     assert _columns(result) == _columns(expected), f"{_columns(result)} != {_columns(expected)}"
+    assert expected.num_rows, "an empty result shows nothing"
     assert_rows(result, expected)
 
 
