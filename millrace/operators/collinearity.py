@@ -25,7 +25,8 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     constant on those rows. Rows are summed per pattern of missing features, and each pair then
     adds up the patterns that have both, so the table is not repeated once per pair.
     """
-    patterns = _sums_by_pattern(_numbers(rows, features))
+    # Centring keeps the large sums below from cancelling each other out.
+    patterns = _sums_by_pattern(_centred(_numbers(rows, features)))
     pairs = (
         patterns.select("*", F.posexplode("products").alias("first", "with_later"))
         .select("*", F.posexplode("with_later").alias("gap", "product"))
@@ -60,14 +61,17 @@ def flag_correlated(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
     return pairs.withColumn("drop_b", F.bool_or(too_close).over(Window.partitionBy("feature_b")))
 
 
-def select_by_inflation(rows: DataFrame, features: Sequence[str], limit: float = 10) -> DataFrame:
+def select_by_inflation(
+    rows: DataFrame, features: Sequence[str], limit: float = 10, centred: bool = False
+) -> DataFrame:
     """Drop the feature with the largest variance inflation factor until none exceeds ``limit``.
 
-    Fits have no intercept, use the rows where all features are present, and break ties towards
-    the earlier feature. They all follow from the sums of products of the features, so the table
-    is scanned once however many are dropped. ``vif`` is the factor at removal or at the end.
+    Fits use the rows where all features are present, and have no intercept unless ``centred``.
+    They all follow from the sums of products of the features, so dropping one costs no further
+    scan. Of tied features the earlier goes. ``vif`` is the factor at removal or at the end.
     """
-    products = _sums_of_products(rows, features)
+    numbers = _numbers(rows, features).dropna()
+    products = _sums_of_products(_centred(numbers) if centred else numbers)
     remaining = [at for at in range(len(features)) if products[at, at] > 0]
     outcome = dict.fromkeys(range(len(features)), (None, None))
     for removal in range(1, len(remaining) + 1):
@@ -88,33 +92,36 @@ def _numbers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select([real_number(feature).alias(feature) for feature in features])
 
 
+def _centred(numbers: DataFrame) -> DataFrame:
+    means = dict(zip(numbers.columns, numbers.agg(*map(F.avg, numbers.columns)).first()))
+    return numbers.withColumns({name: F.col(name) - (mean or 0.0) for name, mean in means.items()})
+
+
 def _sums_by_pattern(numbers: DataFrame) -> DataFrame:
     """Per set of present columns: the ``n`` rows, each column's ``sums``, and the ``products``.
 
     ``products`` has, for each column, its sums of products with itself and all later columns.
-    Values are first shifted by their column's mean, so that large sums do not cancel out.
     """
-    names = numbers.columns
-    means = numbers.agg(*map(F.avg, names)).first()
-    shifted = [F.col(name) - (mean or 0.0) for name, mean in zip(names, means)]
+    values = [F.col(name) for name in numbers.columns]
     sums = [
         F.struct(
             F.sum(value).alias("total"),
             F.sum(value * value).alias("squares"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
         )
-        for name, value in zip(names, shifted)
+        for value in values
     ]
-    products = [F.array(*(F.sum(a * b) for b in shifted[at:])) for at, a in enumerate(shifted)]
-    return numbers.groupBy(*map(F.isnull, names)).agg(
+    products = [F.array(*(F.sum(a * b) for b in values[at:])) for at, a in enumerate(values)]
+    return numbers.groupBy(*map(F.isnull, values)).agg(
         F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products")
     )
 
 
-def _sums_of_products(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+def _sums_of_products(numbers: DataFrame) -> np.ndarray:
+    features = numbers.columns
     pairs = combinations_with_replacement(features, 2)
-    sums = _numbers(rows, features).dropna().agg(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs))
+    sums = numbers.agg(*(F.sum(F.col(a) * F.col(b)) for a, b in pairs))
     upper = np.zeros((len(features), len(features)))
     upper[np.triu_indices(len(features))] = [total or 0.0 for total in sums.first()]
     if not np.isfinite(upper).all():

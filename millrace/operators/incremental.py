@@ -22,12 +22,16 @@ _MONTH = "month-"
 _UNDATED = "undated"
 
 
+def delivered_after(day: ColumnOrName, loaded: str | None) -> Column:
+    """The date is later than the ISO date ``loaded``; any date is if nothing has been loaded."""
+    day = as_column(day)
+    return day.isNotNull() if loaded is None else day > date.fromisoformat(loaded)
+
+
 def delivery_dates(rows: DataFrame, day: ColumnOrName, after: str | None = None) -> list[date]:
-    """The distinct non-null dates in ``day`` that are later than the ISO date ``after``."""
-    days = rows.select(as_column(day).alias("day")).dropna()
-    if after is not None:
-        days = days.where(F.col("day") > date.fromisoformat(after))
-    return sorted(row.day for row in days.distinct().collect())
+    """The distinct dates in ``day`` that are later than the ISO date ``after``, in order."""
+    days = rows.where(delivered_after(day, after)).select(day).distinct()
+    return sorted(delivered for (delivered,) in days.collect())
 
 
 def deliveries_after(
@@ -110,7 +114,12 @@ class IncrementalTable:
     def apply_changes(
         self, changes: DataFrame, keys: Sequence[str], is_delete: Column, run: date | None = None
     ) -> None:
-        """Replace the rows of each changed key, or remove them if one of its changes deletes."""
+        """Replace the rows of each changed key, or remove them if one of its changes deletes.
+
+        Without changes the table is left untouched.
+        """
+        if self.storage.exists() and changes.isEmpty():
+            return
         merged = merges.apply_changes(*self._aligned(changes), keys, is_delete)
         self.storage.replace(merged, _label(run))
 

@@ -19,13 +19,14 @@ def csv_to_parquet_landing(
     columns: str,
     output_dir: str | None = None,
     delimiter: str = ",",
+    splittable: bool = False,
 ) -> DataFrame:
     """Convert delivered CSV files into the typed Parquet table ``raw/TABLE``, replacing it.
 
     ``columns`` declares the schema, as in ``"id bigint, name string"``. Files that are not CSV
     are refused before anything is written.
     """
-    rows = read_csv(spark, delivery, columns, sep=delimiter)
+    rows = read_csv(spark, delivery, columns, sep=delimiter, splittable=splittable)
     return Workspace(spark, output_dir).store(f"raw/{table}", rows)
 
 

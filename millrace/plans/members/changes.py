@@ -8,7 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.dates import period_start
 from millrace.functions.strings import parse_digits, quote_literal
-from millrace.operators.incremental import IncrementalTable, deliveries_after, delivery_dates
+from millrace.operators.incremental import (
+    IncrementalTable,
+    delivered_after,
+    deliveries_after,
+    delivery_dates,
+)
 from millrace.operators.latest import latest_with_ties
 from millrace.sources.cursor import Cursor
 from millrace.sources.json_files import read_json, write_json
@@ -119,7 +124,8 @@ def member_change_merge(
         "after_row.club_status",
         period_start("changed_at", "week").alias("week"),
     )
-    flagged = changes.where(F.col("change_flag").isin(*capture.OPERATIONS)).distinct()
+    pending = changes.where(delivered_after("week", table.storage.label))
+    flagged = pending.where(F.col("change_flag").isin(*capture.OPERATIONS)).distinct()
     winners = latest_with_ties(flagged, ["member_id", "week"], "changed_at")
     batches = Workspace(spark).store("winners", winners, ["week"])
     is_delete = F.col("change_flag") == capture.DELETE

@@ -60,7 +60,7 @@ def payment_timestamps(
 
 
 def payments_batch_landing(
-    spark: SparkSession, lake_dir: str, output_dir: str | None = None
+    spark: SparkSession, lake_dir: str, output_dir: str | None = None, splittable: bool = False
 ) -> DataFrame:
     """Append each new CSV delivery to the landing table, with every value as the text it came as.
 
@@ -71,7 +71,8 @@ def payments_batch_landing(
     for delivery in Folder(spark, lake_dir).names():
         if delivery.startswith(("_", ".")) or landing.holds(delivery):
             continue
-        rows = read_csv(spark, f"{lake_dir}/{delivery}", LANDING_SCHEMA, empty_is_null=True)
+        files = f"{lake_dir}/{delivery}"
+        rows = read_csv(spark, files, LANDING_SCHEMA, splittable=splittable, empty_is_null=True)
         landing.append(rows, delivery)
         logger.info("landed the delivery %s", delivery)
     return landing.read_or_empty(LANDING_SCHEMA)

@@ -38,7 +38,7 @@ def payments_nested(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def fraud_warehouse_run(
-    spark: SparkSession, delivery_dir: str, output_dir: str | None = None
+    spark: SparkSession, delivery_dir: str, output_dir: str | None = None, splittable: bool = False
 ) -> DataFrame:
     """Load delivered CSV, rebuild both layouts, and answer the daily fraud report from each.
 
@@ -46,7 +46,8 @@ def fraud_warehouse_run(
     table, so a difference between them shows that a layout lost or repeated rows.
     """
     workspace = Workspace(spark, output_dir)
-    tidy = _publish_tidy(workspace.store("payments", read_csv(spark, delivery_dir, SCHEMA)))
+    delivered = read_csv(spark, delivery_dir, SCHEMA, splittable=splittable)
+    tidy = _publish_tidy(workspace.store("payments", delivered))
     flat, nested = run_together(
         spark, lambda store: store(tidy, workspace), [_store_partitioned, _store_nested]
     )

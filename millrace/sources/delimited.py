@@ -49,22 +49,22 @@ def read_csv(
     *,
     sep: str = ",",
     header: bool = True,
-    multiline: bool = True,
+    splittable: bool = False,
     empty_is_null: bool = False,
     infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV files with a declared schema, or else with text or inferred columns.
 
     Files that are not named as CSV are refused. So are, once the rows are read, headers that
-    differ from the schema and values that do not fit it. Pass ``multiline=False`` if no field
-    holds a line break, so that large files can be split between tasks.
+    differ from the schema and values that do not fit it. Pass ``splittable`` if no field holds a
+    line break, so that a large file can be shared between tasks.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
     rows = reader.options(
         **_DIALECT,
         sep=sep,
         header=header,
-        multiLine=multiline,
+        multiLine=not splittable,
         nullValue="" if empty_is_null else _UNUSED_TEXT,
         inferSchema=infer_types,
         enforceSchema=False,

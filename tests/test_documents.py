@@ -106,11 +106,12 @@ def test_posts_are_cleaned_and_the_rest_quarantined(spark, rough_tables, output)
 
 
 def test_comments_are_flattened_to_plain_text(spark, rough_tables):
-    def total(page: dict) -> int | None:
-        return int(page["total"]) if str(page.get("total")).isdigit() else None
+    def cleaned(page: dict, comment: dict) -> tuple:
+        total = int(page["total"]) if str(page.get("total")).isdigit() else None
+        return comment["id"], total, plain_text(comment["content"])
 
     expected = [
-        (row["response_id"], at, row["post_id"], item["id"], total(page), plain_text(item["content"]))
+        (row["response_id"], at, row["post_id"], *cleaned(page, item))
         for row, page in responses(rough_tables, "comments")
         for at, item in enumerate((page or {}).get("comments") or [])
         if item.get("id") is not None and item.get("content") is not None

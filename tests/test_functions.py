@@ -20,8 +20,8 @@ def texts(frame):
 
 
 def test_date_diff_counts_boundaries_not_elapsed_time(frame):
-    turn_of_year = (datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1))
-    times = frame("a timestamp_ntz, b timestamp_ntz", turn_of_year, turn_of_year[::-1], (None, None))
+    new_year = (datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1))
+    times = frame("a timestamp_ntz, b timestamp_ntz", new_year, new_year[::-1], (None, None))
     crossed = F.array(*(dates.date_diff("a", "b", unit) for unit in dates.UNITS if unit != "week"))
     assert column(times, crossed) == [[1] * 9, [-1] * 9, [None] * 9]
 
@@ -79,12 +79,14 @@ def test_ratios_are_rounded_only_once(frame):
 
 
 def test_text_helpers(texts):
-    assert column(texts("\n a\xa0b\u3000c \t", "", None), strings.word_count("text")) == [3, 0, None]
+    spaced = texts("\n a\xa0b\u3000c \t", "", None)
+    assert column(spaced, strings.word_count("text")) == [3, 0, None]
     assert column(texts("\n a b\xa0"), strings.strip("text")) == ["a b"]
     assert column(texts("O'Hara", None), strings.quote_literal("text")) == ["'O''Hara'", None]
     assert column(texts("a]b"), strings.quote_bracketed("text")) == ["[a]]b]"]
     assert column(texts("a/b/c.sql", "c.sql"), strings.directory("text")) == ["a/b/", ""]
-    assert column(texts("007", "+7", "\u0667", ""), strings.parse_digits("text")) == [7] + [None] * 3
+    digits = texts("007", "+7", "\N{ARABIC-INDIC DIGIT SEVEN}", "")
+    assert column(digits, strings.parse_digits("text")) == [7] + [None] * 3
     prices = texts(" 4,310.50\n", "-.5", "1e3", "N/A", "NaN", "")
     assert column(prices, strings.parse_decimal("text")) == [4310.5, -0.5] + [None] * 4
 
@@ -107,8 +109,8 @@ def test_a_backslash_in_a_wildcard_pattern_is_plain(texts):
 
 def test_joined_lists(frame):
     rows = frame("g int, text string, at int", (1, "b", 1), (1, "a", 3), (1, "b", 2), (2, None, 1))
-    joined = rows.groupBy("g").agg(lists.join_distinct("text"), lists.join_ordered("text", "at", "|"))
-    assert_rows(joined, [(1, "a,b", "b|b|a"), (2, None, None)])
+    joined = [lists.join_distinct("text"), lists.join_ordered("text", "at", "|")]
+    assert_rows(rows.groupBy("g").agg(*joined), [(1, "a,b", "b|b|a"), (2, None, None)])
 
 
 def test_strip_tags_stops_at_line_feeds(texts):
@@ -137,7 +139,8 @@ def test_unclosed_tags_take_linear_time(texts):
 
 
 def test_table_cells_survive_untidy_markup(texts):
-    page = '<track><TR a="1>2"><th>h</th><TD>\n<b>A</b> &amp; B </TD><td></td></tr><td>no<tr><td>x<td>y'
+    page = '<track><TR a="1>2"><th>h</th><TD>\n<b>A</b> &amp; B </TD><td></td></tr>'
+    page += "<td>outside<tr><td>x<td>y"
     cells = F.transform(
         markup.table_rows("text"), lambda row: F.transform(markup.row_cells(row), markup.cell_text)
     )

@@ -56,16 +56,18 @@ def test_levels_are_null_on_and_below_cycles(links, frame):
 
     def level(node: int) -> int | None:
         arriving = [path for path in PATHS if path[-1] == node]
-        return None if any(path[0] in on_cycle for path in arriving) else max(map(len, arriving)) - 1
+        below_cycle = any(path[0] in on_cycle for path in arriving)
+        return None if below_cycle else max(map(len, arriving)) - 1
 
     nodes = frame("node int", *((node,) for node in NODES))
     assert_rows(graph.levels(nodes, links), [(node, level(node)) for node in NODES])
 
 
 def test_exceptions_match_their_own_rule_and_null(frame):
-    findings = frame("rule_name string, id string", ("a", "x1"), ("a", "y"), ("a", None), ("b", "x1"))
-    marked = mark_exceptions(findings, frame(EXCEPTION_SCHEMA, ("a", "id", "x_"), ("a", "id", "x%")))
-    assert_rows(marked, [("a", "x1", True), ("a", "y", False), ("a", None, True), ("b", "x1", False)])
+    expected = [("a", "x1", True), ("a", "y", False), ("a", None, True), ("b", "x1", False)]
+    findings = frame("rule_name string, id string", *(row[:2] for row in expected))
+    exceptions = frame(EXCEPTION_SCHEMA, ("a", "id", "x_"), ("a", "id", "x%"))
+    assert_rows(mark_exceptions(findings, exceptions), expected)
     with pytest.raises(Exception, match="no text column typo"):
         mark_exceptions(findings, frame(EXCEPTION_SCHEMA, ("a", "typo", "%"))).collect()
 

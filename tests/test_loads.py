@@ -39,7 +39,8 @@ def test_upsert_updates_chosen_columns_and_never_matches_null(frame):
 
 
 def test_upsert_inserts_where_the_extra_condition_fails(frame):
-    target, source = frame(PEOPLE, (1, "a", 10), (2, "b", 20)), frame(PEOPLE, (1, "x", 1), (2, "y", 2))
+    target = frame(PEOPLE, (1, "a", 10), (2, "b", 20))
+    source = frame(PEOPLE, (1, "x", 1), (2, "y", 2))
     merged = merges.upsert(target, source, ["id"], also_matching="target.age > 15")
     assert_rows(merged, [(1, "a", 10), (1, "x", 1), (2, "y", 2)])
 
@@ -75,6 +76,18 @@ def test_appending_rewrites_nothing_and_repeats_harmlessly(frame, storage, outpu
     assert {file.as_uri() for file in first_files} <= set(table.read().inputFiles())
 
 
+def test_changes_apply_once_and_an_empty_batch_writes_nothing(frame, storage, output):
+    table, is_delete = IncrementalTable(storage), F.col("name") == "gone"
+    table.apply_changes(frame(PEOPLE, (1, "a", 1), (2, "b", 1), (3, "c", 1)), ["id"], is_delete)
+    changes = frame(PEOPLE, (1, "x", 2), (1, "y", 2), (2, "z", 2), (2, "gone", 2))
+    for _ in range(2):
+        table.apply_changes(changes, ["id"], is_delete)
+    assert_rows(table.read(), [(1, "x", 2), (1, "y", 2), (3, "c", 1)])
+    files = files_under(output)
+    table.apply_changes(frame(PEOPLE), ["id"], is_delete)
+    assert files_under(output) == files
+
+
 def test_a_slice_rewrites_only_its_months(frame, storage):
     def rows(*days):
         return frame("at timestamp_ntz", *((day and datetime(2024, *day),) for day in days))
@@ -153,7 +166,8 @@ def test_a_lake_load_reports_sets_aside_and_survives_a_stop(spark, frame, tmp_pa
         stopped.setattr(Lakehouse, "refresh_mart", None)
         lake.load(staging, spec, FEB)
     lake.catch_up(staging, spec)
-    assert_rows(spark.read.parquet(lake.mart_path).select("month_key", "name"), [(202402, "recent")])
+    mart = spark.read.parquet(lake.mart_path)
+    assert_rows(mart.select("month_key", "name"), [(202402, "recent")])
 
 
 @pytest.mark.parametrize(
@@ -186,7 +200,7 @@ def test_the_second_store_gets_each_quote_once(spark, small_tables, output):
     assert_rows(spark.read.json(f"{output}/quote_feed", history.schema), history)
 
 
-def test_an_export_is_ordered_and_not_repeated_after_a_stop(spark, small_tables, output, monkeypatch):
+def test_exports_are_ordered_and_survive_a_stop(spark, small_tables, output, monkeypatch):
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(Cursor, "save", None)
         members.member_changes_export(spark, small_tables, output)

@@ -33,10 +33,10 @@ def test_sequence_keys_have_no_gaps_across_ranges(frame, settings):
 def test_the_next_value_is_found_across_blocks(frame, settings):
     settings(MANY_TASKS)
     sizes = {"hot": 40, "lone": 1, None: 8}
-    rows = frame("k string, x int", *((key, x) for key, size in sizes.items() for x in range(size)))
+    rows = [(key, x) for key, size in sizes.items() for x in range(size)]
     assert_rows(
-        with_next(rows, ["k"], ["x"], "x", "following", block_rows=7),
-        [(key, x, x + 1 if x + 1 < size else None) for key, size in sizes.items() for x in range(size)],
+        with_next(frame("k string, x int", *rows), ["k"], ["x"], "x", "following", block_rows=7),
+        [(key, x, x + 1 if x + 1 < sizes[key] else None) for key, x in rows],
     )
 
 
@@ -58,7 +58,8 @@ def test_json_arrays_are_ordered_across_pages(frame):
 
 
 def test_a_hot_group_is_nested_in_parts_without_loss(frame):
-    rows = frame("day int, kind string, x int", *[(None, "copy", 0)] * 600, (1, "a", 1), (1, "b", 2))
+    copies = [(None, "copy", 0)] * 600
+    rows = frame("day int, kind string, x int", *copies, (1, "a", 1), (1, "b", 2))
     nested = nest(rows, {"kinds": ["day"], "items": ["kind"]}, max_rows=100)
     assert_rows(nested.where("day = 1"), [(1, 0, [("a", [(1,)]), ("b", [(2,)])])])
     assert max(column(nested, F.size(F.flatten("kinds.items")))) < 150
@@ -74,14 +75,16 @@ def test_nested_payments_unfold_to_the_tidy_rows(spark, rough_tables):
 def test_as_of_join_agrees_with_a_search(frame):
     chance = random.Random(5)
 
-    def stamp() -> tuple:
-        return chance.choice([1, 1, 2, 3]), datetime(2024, 1, 1) + timedelta(minutes=20) * step()
+    def stamp() -> tuple[int, datetime]:
+        minutes = chance.randrange(0, 800, 20)
+        return chance.choice([1, 1, 2, 3]), datetime(2024, 1, 1) + timedelta(minutes=minutes)
 
-    def step() -> int:
-        return chance.randrange(40)
+    def searched(key: int | None, at: datetime) -> int | None:
+        earlier = [state["seq"] for k, since, state in versions if k == key and since <= at]
+        return max(earlier, default=None)
 
     versions = [(*stamp(), {"seq": seq}) for seq in range(30)]
-    events = [stamp() for _ in range(200)] + [(None, datetime(2025, 1, 1)), (9, datetime(2025, 1, 1))]
+    events = [stamp() for _ in range(200)] + [(key, datetime(2025, 1, 1)) for key in (None, 9)]
     joined = as_of_join(
         frame("k int, at timestamp_ntz", *events),
         frame("k int, at timestamp_ntz, state struct<seq: int>", *versions),
@@ -89,11 +92,8 @@ def test_as_of_join_agrees_with_a_search(frame):
         "at",
         "state",
     )
-    searched = [
-        (key, at, max((s["seq"] for k, since, s in versions if k == key and since <= at), default=None))
-        for key, at in events
-    ]
-    assert_rows(joined.select("k", "at", "state.seq"), searched)
+    expected = [(*event, searched(*event)) for event in events]
+    assert_rows(joined.select("k", "at", "state.seq"), expected)
 
 
 def test_date_spines(spark):
@@ -130,7 +130,8 @@ def test_a_group_function_sees_every_row_through_its_copies(frame, monkeypatch,
         total = pc.sum(pc.multiply(group["x"], group["copies"])).as_py()
         return group.to_pandas()["x"] / total
 
-    rows = frame("k string, x bigint", ("a", 1), ("a", 1), ("a", 2), (None, 2**60 + 1), (None, None))
+    beyond_doubles = (None, 2**60 + 1)
+    rows = frame("k string, x bigint", ("a", 1), ("a", 1), ("a", 2), beyond_doubles, (None, None))
     shared = GroupFunction("share", "double", share_of_total, ["k"], ["x"])(rows)
     named = ValueFunction("label", "string", lambda key: key or "none", "k")(shared)
     assert_rows(

@@ -154,6 +154,13 @@ def test_inflation_factors_agree_with_fits_on_the_rows(spark, rough_tables, all_
     assert_rows(payments.payments_vif_selection(spark, rough_tables), expected)
 
 
+def test_centred_factors_allow_an_intercept(frame):
+    table = pd.DataFrame(np.random.default_rng(7).normal(50, 1, (40, 3)), columns=["a", "b", "c"])
+    rows = frame("a double, b double, c double", *table.itertuples(index=False))
+    factors = select_by_inflation(rows, rows.columns, centred=True)
+    assert_rows(factors, brute_force_inflation(table - table.mean()))
+
+
 def test_a_copied_feature_is_infinite_and_a_zero_feature_stays(frame):
     rows = frame("a int, twin int, zero int, b int", (1, 3, 0, 0), (2, 6, 0, 0), (0, 0, 0, 5))
     assert_rows(
