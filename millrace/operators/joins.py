@@ -14,6 +14,8 @@ from millrace.functions.columns import all_of
 from millrace.functions.dates import truncate
 from millrace.operators.unions import union_superset
 
+_FROM_START = Window.unboundedPreceding
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -65,26 +67,19 @@ def as_of_join(
     """Give each event the greatest ``state`` among its key's versions at or before its time.
 
     ``state`` is a struct column of ``versions`` that starts with their sequence number; it is
-    null for an event that comes before them all. Events are never paired with versions. Their
-    distinct times are sorted in among the versions, one ``unit`` of time per key at a time, so a
-    busy key spreads over many tasks. Each such slot starts from the state the earlier ones left.
+    null for an event that comes before them all. Events are never paired with versions. Instead
+    the distinct times of both are sorted, one ``unit`` of time per key at a time, so a busy key
+    spreads over many tasks. Each such slot starts from the state that the earlier ones left.
     """
-    asked = events.select(key, time).dropna().distinct().withColumn("_asked", F.lit(True))
-    timeline = union_superset([versions.select(key, time, state).dropna(), asked])
-    timeline = timeline.withColumn("_slot", truncate(time, unit))
-
-    earlier_slots = Window.partitionBy(key).orderBy("_slot")
-    opening_state = F.max(state).over(earlier_slots.rowsBetween(Window.unboundedPreceding, -1))
-    openings = (
-        timeline.groupBy(key, "_slot")
-        .agg(F.max(state).alias(state))
-        .withColumn(state, opening_state)
-        .dropna(subset=[state])
-    )
-
-    # Nulls sort first: an opening before everything, and a version before an event of its time.
-    so_far = Window.partitionBy(key, "_slot").orderBy(time, "_asked")
-    current = F.max(state).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    answers = union_superset([timeline, openings]).withColumn(state, current).where("_asked")
-    stated = events.join(answers.select(key, time, state), [key, time], "left")
-    return stated.select(*events.columns, state)
+    both = union_superset([versions.select(key, time, state), events.select(key, time)])
+    newest = F.max(state).alias(state)
+    timeline = both.groupBy(key, time).agg(newest).withColumn("_slot", truncate(time, unit))
+
+    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(_FROM_START, -1)
+    per_slot = timeline.groupBy(key, "_slot").agg(newest)
+    openings = per_slot.withColumn(state, F.max(state).over(earlier_slots)).dropna()
+
+    # An opening has no time, so it sorts first in its slot and matches no event.
+    so_far = Window.partitionBy(key, "_slot").orderBy(time).rowsBetween(_FROM_START, 0)
+    states = union_superset([timeline, openings]).withColumn(state, F.max(state).over(so_far))
+    return events.join(states, [key, time], "left").select(*events.columns, state)
