@@ -46,18 +46,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss.
-
-    They are kept as a Parquet table. Unlike with ``DataFrame.checkpoint``, later steps can then
-    skip columns, and joins are planned by the true size instead of an estimate.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows, with their count and other figures taken while they were written."""
@@ -66,14 +54,48 @@ class Measured:
     count: int
     figures: dict[str, Any]
 
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if there are few enough."""
+        return broadcast_if_small(self.rows, self.count)
+
+
+class Checkpoints:
+    """The results of a loop's steps, all with the same columns, kept in the shared folder.
+
+    There they are safe from executor loss. They are Parquet tables, so unlike with
+    ``DataFrame.checkpoint`` later steps can skip columns, and joins are planned by true sizes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark)
+        self._reader = spark.read
+        self._paths: list[str] = []
+        self._count = 0
+
+    def add(self, rows: DataFrame, **figures: Column) -> Measured:
+        """Write ``rows``, and evaluate the aggregates in ``figures`` in the same pass."""
+        path, observation = f"{self._folder}/{len(self._paths)}", Observation()
+        aggregates = [figure.alias(name) for name, figure in figures.items()]
+        rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
+        observed = observation.get
+        self._paths.append(path)
+        self._count += observed["_count"]
+        self._reader = self._reader.schema(rows.schema)
+        return Measured(self._reader.parquet(path), observed.pop("_count"), observed)
+
+    def all(self) -> Measured:
+        """The rows of all steps so far, as a single scan however many steps there were."""
+        return Measured(self._reader.parquet(*self._paths), self._count, {})
+
 
 def checkpoint_measured(rows: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint ``rows`` and evaluate the aggregates in ``figures`` in the same pass."""
-    observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    saved = checkpoint(rows.observe(observation, F.count("*").alias("_count"), *aggregates))
-    observed = observation.get
-    return Measured(saved, observed.pop("_count"), observed)
+    """Compute ``rows`` once into the shared folder, counting them and taking ``figures``."""
+    return Checkpoints(rows.sparkSession).add(rows, **figures)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, and continue from there."""
+    return checkpoint_measured(rows).rows
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from millrace.execution import broadcast_if_small, checkpoint_measured, small_table
+from millrace.execution import checkpoint_measured, small_table
 from millrace.functions.numbers import floor_divide, real_number, rounded_ratio, whole_cents
 from millrace.operators.joins import join_null_safe
 from millrace.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
@@ -43,7 +43,7 @@ def histogram(rows: DataFrame, amount: str, bins: int, scopes: Mapping[str, Colu
 
     position = floor_divide((F.col("x") - low) * bins, F.greatest(width, F.lit(1)))
     bin_no = F.when(position == bins, bins - 1).otherwise(position).cast("int").alias("bin_no")
-    binned = scoped.join(broadcast_if_small(spans.rows, spans.count), "scope")
+    binned = scoped.join(spans.for_join(), "scope")
     counts = binned.groupBy("scope", bin_no).agg(F.count("*").alias("row_count"))
 
     all_bins = spans.rows.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -100,7 +100,7 @@ def box_stats(rows: DataFrame, value: str, by: Sequence[str], reach: float = 1.5
     boxes = checkpoint_measured(exact_quantiles(values, value, by))
     slack = reach * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - slack, F.col("q3") + slack)
-    boxed = join_null_safe(values, broadcast_if_small(boxes.rows, boxes.count), by)
+    boxed = join_null_safe(values, boxes.for_join(), by)
     return boxed.groupBy(*by, *QUARTILES).agg(
         F.min(F.when(inside, F.col(value))).alias("whisker_low"),
         F.max(F.when(inside, F.col(value))).alias("whisker_high"),

@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import broadcast_if_small, checkpoint, checkpoint_measured
+from millrace.execution import Checkpoints, broadcast_if_small
 from millrace.operators.unions import union_all
 
-_STEPS_PER_MERGE = 32
-
 
 def all_paths(links: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     """One row per path of at least one link that visits no node twice.
@@ -29,15 +27,15 @@ def all_paths(links: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
         F.lit(1).alias("distance"),
         *flags,
     )
-    found, known_length = [], 1
+    found, known_length = Checkpoints(links.sparkSession), 1
     while True:
         longest = F.col("distance") == known_length
-        step = checkpoint_measured(new_paths, heads=F.count_if(longest))
-        found.append(step.rows)
+        step = found.add(new_paths, heads=F.count_if(longest))
+        paths = found.all().rows
         if not step.figures["heads"]:
-            return union_all(found)
+            return paths
         heads = broadcast_if_small(step.rows.where(longest), step.figures["heads"] * known_length)
-        new_paths, known_length = _continued(heads, union_all(found), flags), known_length * 2
+        new_paths, known_length = _continued(heads, paths, flags), known_length * 2
 
 
 def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -47,17 +45,15 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     and each combination of them is a search of its own.
     """
     carried = [column for column in starts.columns if column != "node"]
-    frontier = checkpoint_measured(starts.distinct().withColumn("steps", F.lit(0)))
-    visited, visited_count = [frontier.rows], frontier.count
+    visited = Checkpoints(links.sparkSession)
+    frontier = visited.add(starts.distinct().withColumn("steps", F.lit(0)))
     while frontier.count:
-        current = broadcast_if_small(frontier.rows, frontier.count)
-        reached = links.join(current, F.col("parent_id") == F.col("node")).select(
+        reached = links.join(frontier.for_join(), F.col("parent_id") == F.col("node")).select(
             F.col("child_id").alias("node"), *carried, (F.col("steps") + 1).alias("steps")
         )
-        seen = broadcast_if_small(union_all(visited), visited_count)
-        frontier = checkpoint_measured(reached.distinct().join(seen, starts.columns, "left_anti"))
-        visited, visited_count = _extended(visited, frontier.rows), visited_count + frontier.count
-    return union_all(visited)
+        new = reached.distinct().join(visited.all().for_join(), starts.columns, "left_anti")
+        frontier = visited.add(new)
+    return visited.all().rows
 
 
 def levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -66,19 +62,18 @@ def levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     A step drops the links out of nodes that have no link coming in any more, so a node's level is
     the number of steps that it keeps one. Nodes on or below a cycle always do and get null.
     """
-    waiting = checkpoint_measured(links.select("parent_id", "child_id", F.lit(1).alias("level")))
-    steps = [waiting.rows]
-    while waiting.count:
-        blocked = waiting.rows.select(F.col("child_id").alias("parent_id"))
-        kept = waiting.rows.join(broadcast_if_small(blocked, waiting.count), "parent_id", "semi")
-        remaining = checkpoint_measured(kept.withColumn("level", F.col("level") + 1))
-        if remaining.count == waiting.count:
-            break
-        waiting, steps = remaining, _extended(steps, remaining.rows)
+    steps = Checkpoints(links.sparkSession)
+    waiting = steps.add(links.select("parent_id", "child_id", F.lit(1).alias("level")))
+    previous_count = None
+    while waiting.count not in (0, previous_count):
+        blocked = waiting.for_join().select(F.col("child_id").alias("parent_id"))
+        kept = waiting.rows.join(blocked, "parent_id", "left_semi")
+        previous_count = waiting.count
+        waiting = steps.add(kept.withColumn("level", F.col("level") + 1))
 
     evidence = [
         nodes.select("node", F.lit(0).alias("level")),
-        union_all(steps).select(F.col("child_id").alias("node"), "level"),
+        steps.all().rows.select(F.col("child_id").alias("node"), "level"),
         waiting.rows.select(F.col("child_id").alias("node"), F.lit(None).alias("level")),
     ]
     level = F.when(F.every(F.isnotnull("level")), F.max("level"))
@@ -97,10 +92,3 @@ def _continued(heads: DataFrame, tails: DataFrame, flags: Sequence[str]) -> Data
         (F.col("head.distance") + F.col("tail.distance")).alias("distance"),
         *((F.col(f"head.{flag}") & F.col(f"tail.{flag}")).alias(flag) for flag in flags),
     )
-
-
-def _extended(steps: list[DataFrame], step: DataFrame) -> list[DataFrame]:
-    """The results so far and one more, merged now and then so that their union stays short."""
-    if len(steps) >= _STEPS_PER_MERGE:
-        steps = [checkpoint(union_all(steps).hint("rebalance"))]
-    return [*steps, step]

@@ -1,22 +1,26 @@
 """Incremental loads into a stored table.
 
 The first load creates the table. Every load is stored whole or not at all, and writes no more
-than its strategy requires: appends add files, a slice rewrites its months, and only keyed merges
-rewrite the table.
+than its strategy requires: appends add files, a slice rewrites its months, and a keyed merge
+rewrites the table or the ranges of ids that it touches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, as_column
 from millrace.functions.dates import moment, period_start
+from millrace.functions.numbers import floor_divide
 from millrace.operators import merges
 from millrace.operators.shaping import conform
 from millrace.sources.versioned import VersionedTable
 
+Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 _LONG_AGO = date(1900, 1, 1)
 _MONTH = "month-"
 _UNDATED = "undated"
@@ -54,11 +58,22 @@ class IncrementalTable:
 
     ``run`` is the date of a load. It is stored with the rows, so that a stopped sequence of loads
     can resume. ``on_schema_change`` is a policy of ``merges.evolve_schema``.
+
+    With ``ids_per_part``, keyed merges keep the table in ranges of the first key column, a whole
+    number, and rewrite only the ranges that the source touches. That pays where changes cluster,
+    as on recent ids. Changes spread over all ids touch every range, and then one plain rewrite
+    without the shuffle into ranges is cheaper.
     """
 
-    def __init__(self, storage: VersionedTable, on_schema_change: str = "ignore"):
+    def __init__(
+        self,
+        storage: VersionedTable,
+        on_schema_change: str = "ignore",
+        ids_per_part: int | None = None,
+    ):
         self.storage = storage
         self._on_schema_change = on_schema_change
+        self._ids_per_part = ids_per_part
 
     @property
     def loaded(self) -> bool:
@@ -103,13 +118,13 @@ class IncrementalTable:
         run: date | None = None,
     ) -> None:
         """Update matched rows and insert the others. A repeated source key fails the load."""
-        self.storage.replace(merges.upsert(*self._aligned(source), keys, update), _label(run))
+        self._merge(source, keys, partial(merges.upsert, update=update), run)
 
     def delete_insert(
         self, source: DataFrame, keys: Sequence[str], run: date | None = None
     ) -> None:
         """Replace all stored rows that share a key with the source by the source's rows."""
-        self.storage.replace(merges.delete_insert(*self._aligned(source), keys), _label(run))
+        self._merge(source, keys, merges.delete_insert, run)
 
     def apply_changes(
         self, changes: DataFrame, keys: Sequence[str], is_delete: Column, run: date | None = None
@@ -120,8 +135,7 @@ class IncrementalTable:
         """
         if self.storage.exists() and changes.isEmpty():
             return
-        merged = merges.apply_changes(*self._aligned(changes), keys, is_delete)
-        self.storage.replace(merged, _label(run))
+        self._merge(changes, keys, partial(merges.apply_changes, is_delete=is_delete), run)
 
     def overwrite_since(
         self, source: DataFrame, time: str, start: date, run: date | None = None
@@ -131,16 +145,42 @@ class IncrementalTable:
         The table is kept in monthly parts, and months before the slice are not even read.
         """
         target, rows = self._aligned(source)
-        rewritten = list(self.storage.parts)
+        kept = [part for part in self.storage.parts if _ends_before(part, start)]
         if self.loaded:
-            if self._stored_files_fit(rows):
-                rewritten = [part for part in rewritten if _may_reach(part, start)]
-                target = conform(self.storage.read(rewritten), rows.schema)
+            target, kept = self._outside(kept, target)
             rows = merges.insert_overwrite(target, rows, F.col(time) >= moment(start))
         month = F.concat(F.lit(_MONTH), period_start(time, "month").cast("string"))
-        parted = rows.withColumn("_part", F.coalesce(month, F.lit(_UNDATED)))
-        gathered = parted.hint("rebalance", "_part")
-        self.storage.replace_parts(gathered, "_part", rewritten, _label(run))
+        self._store_in_parts(rows, F.coalesce(month, F.lit(_UNDATED)), kept, run)
+
+    def _merge(
+        self, source: DataFrame, keys: Sequence[str], merge: Merge, run: date | None
+    ) -> None:
+        target, source = self._aligned(source)
+        if self._ids_per_part is None:
+            self.storage.replace(merge(target, source, keys), _label(run))
+            return
+        prefix = f"ids-{self._ids_per_part}-"
+        id_range = floor_divide(F.coalesce(keys[0], F.lit(0)), self._ids_per_part)
+        part = F.concat(F.lit(prefix), id_range.cast("string"))
+        touched = {name for (name,) in source.select(part).distinct().collect()}
+        ranges = {name for name in self.storage.parts if name.startswith(prefix)}
+        # Rows that were stored some other way may belong in any range.
+        untouched = ranges - touched if ranges == set(self.storage.parts) else []
+        target, kept = self._outside(untouched, target)
+        self._store_in_parts(merge(target, source, keys), part, kept, run)
+
+    def _outside(self, parts: Iterable[str], target: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The rows to rewrite and the parts to keep, if ``parts`` are to stay where they can."""
+        kept = set(parts)
+        if not kept or not self._stored_files_fit(target):
+            return target, set()
+        return conform(self.storage.read(self.storage.parts.keys() - kept), target.schema), kept
+
+    def _store_in_parts(
+        self, rows: DataFrame, part: Column, kept: Iterable[str], run: date | None
+    ) -> None:
+        gathered = rows.withColumn("_part", part).hint("rebalance", "_part")
+        self.storage.replace_parts(gathered, "_part", self.storage.parts.keys() - kept, _label(run))
 
     def _aligned(self, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows and the source, both in the columns that the table is to have."""
@@ -153,11 +193,9 @@ class IncrementalTable:
         return not self.storage.exists() or set(self.storage.read([]).dtypes) <= set(rows.dtypes)
 
 
-def _may_reach(part: str, start: date) -> bool:
-    """Whether a stored part can hold rows from ``start`` on."""
-    if part.startswith(_MONTH):
-        return part.removeprefix(_MONTH) >= start.replace(day=1).isoformat()
-    return part != _UNDATED
+def _ends_before(part: str, start: date) -> bool:
+    """Whether a stored part is known to hold no rows from ``start`` on."""
+    return part == _UNDATED or (part.startswith(_MONTH) and part < f"{_MONTH}{start:%Y-%m}")
 
 
 def _label(run: date | None) -> str | None:

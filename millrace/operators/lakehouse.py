@@ -27,6 +27,7 @@ class LoadSpec:
 
     ``renames`` apply first, and ``columns`` are those to keep, by default all. Of several staged
     rows for a key the latest ``modified`` wins, then the greatest ``tie_breakers``.
+    ``ids_per_part`` limits what a load rewrites, as in ``IncrementalTable``.
     """
 
     keys: Sequence[str]
@@ -36,6 +37,7 @@ class LoadSpec:
     renames: Mapping[str, str] = field(default_factory=dict)
     extract_date: str = "extract_date"
     lookback_days: int = 2
+    ids_per_part: int | None = None
 
 
 class LoadReport(NamedTuple):
@@ -111,7 +113,7 @@ class Lakehouse:
             latest = latest_per_key(rows, spec.keys, [spec.modified, *spec.tie_breakers])
             return latest.withColumn("curated_date", F.lit(run_date))
 
-        table = IncrementalTable(self.curated, on_schema_change="append_new_columns")
+        table = IncrementalTable(self.curated, "append_new_columns", spec.ids_per_part)
         if table.loaded:
             # A key's latest row is recent whenever any of its rows is, so the filter can go first.
             recent = within_lookback(spec.modified, run_date, spec.lookback_days)

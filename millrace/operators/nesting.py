@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import broadcast_if_small, checkpoint_measured
+from millrace.execution import checkpoint_measured
 from millrace.functions.lists import join_ordered
 from millrace.functions.numbers import floor_divide
 from millrace.operators.joins import join_null_safe
@@ -59,7 +59,7 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> D
     dealt = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
         "_card", F.xxhash64(F.monotonically_increasing_id())
     )
-    sized = join_null_safe(dealt, broadcast_if_small(large.rows, large.count), keys, "left")
+    sized = join_null_safe(dealt, large.for_join(), keys, "left")
     part_no = F.coalesce(F.pmod("_card", "_parts"), F.lit(0)).cast("int")
     return sized.select(*rows.columns, part_no.alias("part_no"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from millrace.execution import checkpoint, small_table
+from millrace.execution import Measured, checkpoint_measured, small_table
 from millrace.functions.columns import named
 from millrace.functions.numbers import percent, real_number
 from millrace.operators.latest import top_per_key
@@ -48,9 +48,9 @@ def row_figures(rows: DataFrame) -> DataFrame:
 
 def profile(rows: DataFrame, samples: int = 5) -> DataFrame:
     """Distinct values, nulls, repeats, type and examples of every column and of whole rows."""
-    figures = checkpoint(column_figures(rows).unionByName(row_figures(rows)))
+    figures = checkpoint_measured(column_figures(rows).unionByName(row_figures(rows)))
     sample_values = F.when(F.col("column_no") > 0, F.coalesce("examples", F.array()))
-    return figures.join(_examples(rows, figures, samples), "column_no", "left").select(
+    return figures.rows.join(_examples(rows, figures, samples), "column_no", "left").select(
         "column_name",
         "distinct_values",
         "null_count",
@@ -140,14 +140,14 @@ def _summarized(counted: Sequence[DataFrame], columns: Sequence[tuple]) -> DataF
     return names.join(figures, "column_no", "left").fillna(0, list(counts))
 
 
-def _examples(rows: DataFrame, figures: DataFrame, samples: int) -> DataFrame:
+def _examples(rows: DataFrame, figures: Measured, samples: int) -> DataFrame:
     """As text, the distinct values of each column that have the smallest hashes.
 
     Knowing a column's distinct count tells how small those hashes will be, so all but a few
-    hundred candidates are dropped in the scan. ``figures`` has one row per column.
+    hundred candidates are dropped in the scan.
     """
     candidates_share = F.try_divide(F.lit(100 * samples), "distinct_values").alias("share")
-    shares = F.broadcast(figures.select("column_no", candidates_share))
+    shares = figures.for_join().select("column_no", candidates_share)
     lot = F.xxhash64("value") / 2.0**64 + 0.5
     candidates = union_all(
         values.join(shares, "column_no")

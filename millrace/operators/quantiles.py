@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import Measured, broadcast_if_small, checkpoint_measured
+from millrace.execution import Measured, checkpoint_measured
 from millrace.functions.columns import any_of
 from millrace.functions.numbers import real_number
 from millrace.operators.joins import join_null_safe
@@ -86,7 +86,7 @@ def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _split_ranges(values: DataFrame, by: Sequence[str], saved: Measured, splits: int) -> DataFrame:
     """Cut each range of several values into equal pieces, or into its values if they are few."""
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    unsettled = broadcast_if_small(saved.rows.where(low < high), saved.count)
+    unsettled = saved.for_join().where(low < high)
     inside = join_null_safe(values, unsettled, [*by, "_cell"]).where(value.between(low, high))
     equal_width = F.rint((value - low) / (high - low) * splits)
     piece = F.when(F.col("_rows") <= splits, value).otherwise(equal_width).alias("_piece")

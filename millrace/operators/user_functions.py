@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from millrace.execution import broadcast_if_small, checkpoint_measured
+from millrace.execution import checkpoint_measured
 from millrace.operators.joins import join_null_safe
 
 
@@ -60,4 +60,4 @@ class GroupFunction:
         schema = StructType([*folded.schema, result])
         applied = folded.groupBy(*self.keys).applyInArrow(apply, schema)
         saved = checkpoint_measured(applied.drop("copies"))
-        return join_null_safe(rows, broadcast_if_small(saved.rows, saved.count), columns)
+        return join_null_safe(rows, saved.for_join(), columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import broadcast_if_small, checkpoint, checkpoint_measured
+from millrace.execution import checkpoint, checkpoint_measured
 from millrace.functions.images import binarize
 from millrace.sources.blobs import list_labelled_files, read_blobs
 from millrace.workspace import Workspace
@@ -28,7 +28,7 @@ def labelled_file_index(spark: SparkSession, root: str, output_dir: str | None =
     files = checkpoint(list_labelled_files(spark, root).hint("rebalance"))
     keys = ["split_name", "category"]
     classes = checkpoint_measured(files.groupBy(keys).agg(F.count("*").alias("class_files")))
-    counted = files.join(broadcast_if_small(classes.rows, classes.count), keys)
+    counted = files.join(classes.for_join(), keys)
     index = counted.select(*files.columns, "class_files")
     return Workspace(spark, output_dir).store("file_index", index)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import checkpoint, small_table
+from millrace.execution import checkpoint, run_together, small_table
 from millrace.operators.graph import all_paths, distances
 from millrace.operators.unions import union_superset
 from millrace.plans.lineage import rules
@@ -97,10 +97,11 @@ def lineage_audit_run(
     if exceptions is None:
         exceptions = small_table(spark, ACCEPTED_EXCEPTIONS, EXCEPTION_SCHEMA)
     resources = workspace.store("resources", read_resources(spark, data_dir))
-    write_parquet(edges_of(resources), workspace.path("edges"))
-    links = workspace.store("links", links_of(resources))
+    derived = {"edges": edges_of, "links": links_of, "model_tests": models_with_tests}
+    _, links, models = run_together(
+        spark, lambda name: workspace.store(name, derived[name](resources)), derived
+    )
     paths = workspace.store("paths", paths_of(resources, links))
-    models = workspace.store("model_tests", models_with_tests(resources))
     write_parquet(coverage(models), workspace.path("coverage"))
 
     findings = rules.mark_exceptions(_all_findings(resources, links, paths, models), exceptions)

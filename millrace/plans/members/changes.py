@@ -8,12 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.functions.dates import period_start
 from millrace.functions.strings import parse_digits, quote_literal
-from millrace.operators.incremental import (
-    IncrementalTable,
-    delivered_after,
-    deliveries_after,
-    delivery_dates,
-)
+from millrace.operators.incremental import IncrementalTable, delivered_after, deliveries_after
 from millrace.operators.latest import latest_with_ties
 from millrace.sources.cursor import Cursor
 from millrace.sources.json_files import read_json, write_json
@@ -89,48 +84,43 @@ def member_changes_export(
     cursor = Cursor(spark, workspace.position("member_exports"))
     week = F.col("poll_week")
     exported = F.struct("after_row.last_name", "after_row.email", "after_row.club_status")
-    log = read_table(spark, data_dir, "member_changes").withColumns(
-        {"poll_week": period_start("changed_at", "week"), "after_row": exported}
-    )
-    if today is not None:
-        log = log.where(week < period_start(F.lit(today), "week"))
-    polls = delivery_dates(log, week, after=cursor.load())
+    log = _weekly_log(spark, data_dir, cursor.load(), today).withColumn("after_row", exported)
+    last_poll = log.agg(F.max(week)).first()[0]
 
-    net = capture.net_changes(log.where(week.isin(polls)), ["poll_week", "member_id"], "log_pos")
+    net = capture.net_changes(log, ["poll_week", "member_id"], "log_pos")
     folder = workspace.path("member_exports")
     newest_first = net.orderBy(week, F.desc("change_version"))
     write_json(newest_first, folder, ["poll_week"], keep_other_partitions=True)
-    if polls:
-        cursor.save(polls[-1].isoformat())
+    if last_poll is not None:
+        cursor.save(last_poll.isoformat())
     return read_json(spark, folder, net.schema).select(net.columns)
 
 
 def member_change_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Apply the change log to a stored table in weekly batches.
 
     Within a batch a member's newest changes win, all of them if they share the time, and a delete
-    among those removes the member. Weeks without changes do not touch the table. The winners of
-    all weeks are picked in one pass over the log, before the batches are applied in order.
+    among those removes the member. The winners of all pending weeks are picked in one pass over
+    the log, before the batches are applied in order. ``today`` holds back its unfinished week.
     """
     table = IncrementalTable(Workspace(spark, output_dir).table("merged_members"))
-    changes = read_table(spark, data_dir, "member_changes").select(
+    log = _weekly_log(spark, data_dir, table.storage.label, today)
+    flagged = log.where(F.col("op").isin(*capture.OPERATIONS)).select(
         "log_pos",
         "member_id",
         F.col("op").alias("change_flag"),
         "changed_at",
         "after_row.email",
         "after_row.club_status",
-        period_start("changed_at", "week").alias("week"),
+        "poll_week",
     )
-    pending = changes.where(delivered_after("week", table.storage.label))
-    flagged = pending.where(F.col("change_flag").isin(*capture.OPERATIONS)).distinct()
-    winners = latest_with_ties(flagged, ["member_id", "week"], "changed_at")
-    batches = Workspace(spark).store("winners", winners, ["week"])
+    winners = latest_with_ties(flagged.distinct(), ["member_id", "poll_week"], "changed_at")
+    batches = Workspace(spark).store("winners", winners, ["poll_week"])
     is_delete = F.col("change_flag") == capture.DELETE
-    for run, batch in deliveries_after(batches, "week", table.storage.label):
-        table.apply_changes(batch.drop("week"), ["member_id"], is_delete, run)
+    for run, batch in deliveries_after(batches, "poll_week", table.storage.label):
+        table.apply_changes(batch.drop("poll_week"), ["member_id"], is_delete, run)
     return table.read()
 
 
@@ -155,3 +145,14 @@ def portable_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         quote_literal("last_name").alias("name_literal"),
         (F.col("club_status") == "platinum").cast("string").alias("is_platinum"),
     )
+
+
+def _weekly_log(
+    spark: SparkSession, data_dir: str, last_week: str | None, today: date | None
+) -> DataFrame:
+    """The changes of the weeks after ``last_week`` and before today's, with their Monday."""
+    week = period_start("changed_at", "week")
+    log = read_table(spark, data_dir, "member_changes").where(delivered_after(week, last_week))
+    if today is not None:
+        log = log.where(week < period_start(F.lit(today), "week"))
+    return log.withColumn("poll_week", week)

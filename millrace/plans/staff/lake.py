@@ -40,13 +40,14 @@ def lakehouse_load(
     keys: Sequence[str],
     modified: str = "modifieddate",
     tie_breakers: Sequence[str] = ("row_id",),
+    ids_per_part: int | None = None,
 ) -> DataFrame:
     """Run one day's load of any staged table into its lake folder, and report what it found.
 
     This is the job to schedule daily. The jobs for the single tables run the same load for every
     extract that is due.
     """
-    spec = LoadSpec(keys, modified, tie_breakers)
+    spec = LoadSpec(keys, modified, tie_breakers, ids_per_part=ids_per_part)
     report = Lakehouse(spark, lake_dir).load(staging_path, spec, run_date)
     columns = "run_date date, staged_rows bigint, distinct_keys bigint, set_aside bigint"
     return small_table(spark, [report], columns)

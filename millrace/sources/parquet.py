@@ -17,6 +17,8 @@ def read_parquet(
     spark: SparkSession, *paths: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """All the files in one scan. A ``schema`` picks its columns by name, in any case."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*paths)
 

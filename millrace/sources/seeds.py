@@ -17,6 +17,7 @@ _KINDS = {
     "datetime": (_DATE + r"[ T]\d\d:\d\d:\d\d(\.\d{1,6})?", "timestamp_ntz"),
     "boolean": (r"(?i)true|false", "boolean"),
 }
+_NUMBER = list(_KINDS).index("number")
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
 
@@ -70,7 +71,7 @@ def _spells_null(text: Column) -> Column:
 
 
 def _kind(text: Column) -> Column:
-    """No two kinds share a spelling, so a value has exactly one."""
+    """The position of the one kind that the value is spelled as; text comes after them all."""
     fitting = [
         F.when(text.rlike(rf"\A(?:{spelling})\z") & text.try_cast(target).isNotNull(), at)
         for at, (spelling, target) in enumerate(_KINDS.values())
@@ -79,7 +80,7 @@ def _kind(text: Column) -> Column:
 
 
 def _evidence(text: Column) -> list[Column]:
-    number = F.when(F.col("kind") == 0, text)
+    number = F.when(F.col("kind") == _NUMBER, text)
     point = F.instr(number, ".")
     return [
         F.min("kind").alias("first_kind"),
@@ -93,9 +94,9 @@ def _evidence(text: Column) -> list[Column]:
 def _common_type(evidence: Row) -> str:
     if evidence.first_kind != evidence.last_kind:
         return "string"
-    stored_as = [*(target for _, target in _KINDS.values()), "string"][evidence.first_kind]
-    if stored_as != "double" or evidence.exponent:
-        return stored_as
+    targets = [*(target for _, target in _KINDS.values()), "string"]
+    if evidence.first_kind != _NUMBER or evidence.exponent:
+        return targets[evidence.first_kind]
     precision = evidence.digits + evidence.scale
     if evidence.scale == 0 and precision <= _BIGINT_DIGITS:
         return "bigint"

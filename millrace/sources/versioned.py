@@ -73,7 +73,7 @@ class VersionedTable:
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The table, or no rows of the given schema before the first write."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.exists() else read_parquet(self.spark, schema=schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.latest import latest_per_key
+from millrace.sources.parquet import read_parquet
 from millrace.sources.versioned import VersionedTable
 
 
@@ -39,27 +40,29 @@ class ChangelogTable:
         if self.storage.holds(label):
             return
         net = latest_per_key(changes, self._keys, self._order_by)
-        if len(self.storage.parts) < self._fold_every:
+        parts = list(self.storage.parts.values())
+        if len(parts) < self._fold_every:
             self.storage.append(net, label)
         else:
-            self.storage.replace(self._folded(net), label)
+            recent = self._read(parts[1:]).unionByName(net)
+            self.storage.replace(self._folded(self._read(parts[:1]), recent), label)
 
     def latest(self) -> DataFrame:
         """The deciding change of every key ever seen, deletes included."""
-        if len(self.storage.parts) > 1:
-            return self._folded()
-        return self.storage.read_or_empty(self._schema)
+        # The parts are listed once, since the stream that keeps the table may fold it meanwhile.
+        parts = list(self.storage.parts.values())
+        main = self._read(parts[:1])
+        return self._folded(main, self._read(parts[1:])) if len(parts) > 1 else main
 
     def current(self) -> DataFrame:
         """The rows of the keys that are not deleted, as the table stands now."""
         return self.latest().where(~F.col("deleted")).drop("deleted")
 
-    def _folded(self, incoming: DataFrame | None = None) -> DataFrame:
+    def _read(self, locations: Sequence[str]) -> DataFrame:
+        return read_parquet(self.storage.spark, *locations, schema=self._schema)
+
+    def _folded(self, main: DataFrame, recent: DataFrame) -> DataFrame:
         """Only the main part's rows whose key changed since take part in the aggregation."""
-        oldest, *newer = self.storage.parts
-        main, recent = self.storage.read([oldest]), self.storage.read(newer)
-        if incoming is not None:
-            recent = recent.unionByName(incoming)
         changed = recent.select(self._keys)
         contested = main.join(changed, self._keys, "left_semi").unionByName(recent)
         winners = latest_per_key(contested, self._keys, self._order_by)

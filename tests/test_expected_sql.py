@@ -1,5 +1,7 @@
 """Every job that has a statement in SQL returns exactly that, on rough data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.cli import jobs
@@ -10,6 +12,20 @@ JOBS = jobs()
 STATEMENTS = expected_sql()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_tables):
+    """The selected jobs, started a few at a time: on small data one leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, rough_tables), rough_tables, STATEMENTS[name])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_sql(spark, rough_tables, name):
-    assert_matches_sql(JOBS[name](spark, rough_tables), rough_tables, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

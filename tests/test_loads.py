@@ -18,7 +18,7 @@ from millrace.plans.staff.incremental import compare_schema_policies
 from millrace.sources.cursor import Cursor
 from millrace.sources.parquet import read_table
 from millrace.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, files_under
+from tests.support import assert_matches_sql, assert_rows, column, files_under
 
 PEOPLE = "id int, name string, age int"
 JAN, FEB, MAR, APR = (date(2024, month, 15) for month in range(1, 5))
@@ -88,6 +88,18 @@ def test_changes_apply_once_and_an_empty_batch_writes_nothing(frame, storage, ou
     assert files_under(output) == files
 
 
+def test_a_merge_rewrites_only_the_id_ranges_it_touches(frame, storage):
+    table = IncrementalTable(storage, ids_per_part=10)
+    table.full_refresh(frame(PEOPLE, (1, "a", 1), (11, "b", 1), (12, "c", 1), (21, "d", 1)))
+    table.upsert(frame(PEOPLE, (31, "e", 1)), ["id"])
+    lowest_ids = storage.parts["ids-10-0"]
+    table.apply_changes(frame(PEOPLE, (11, "x", 2), (21, "gone", 2)), ["id"], F.expr("id = 21"))
+    assert storage.parts["ids-10-0"] == lowest_ids
+    table.append(frame(PEOPLE, (2, "f", 3)))
+    table.delete_insert(frame(PEOPLE, (31, "y", 3)), ["id"])
+    assert sorted(column(table.read(), "name")) == ["a", "c", "f", "x", "y"]
+
+
 def test_a_slice_rewrites_only_its_months(frame, storage):
     def rows(*days):
         return frame("at timestamp_ntz", *((day and datetime(2024, *day),) for day in days))
