@@ -1,10 +1,11 @@
 """Finding features that say the same thing: pairwise correlation and variance inflation."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,43 +17,38 @@ from millrace.functions.numbers import real_number
 # squares is a perfect fit, and factors this close in relative terms are tied.
 _PERFECT_FIT = 1e-12
 _TIED = 1e-9
+_PAIR_SUMS = """
+    pair bigint, n double,
+    a double, aa double, low_a double, high_a double,
+    b double, bb double, low_b double, high_b double,
+    ab double"""
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every pair of features, over the rows where both are present.
 
     ``feature_a`` comes before ``feature_b`` in ``features``. The coefficient is null if either is
-    constant on those rows. Rows are summed per pattern of missing features, and each pair then
-    adds up the patterns that have both, so the table is not repeated once per pair.
+    constant on those rows. Each task reduces its rows to a few sums per pair, and only those are
+    shuffled.
     """
     # Centring keeps the large sums below from cancelling each other out.
-    patterns = _sums_by_pattern(_centred(_numbers(rows, features)))
-    pairs = (
-        patterns.select("*", F.posexplode("products").alias("first", "with_later"))
-        .select("*", F.posexplode("with_later").alias("gap", "product"))
-        .where((F.col("gap") > 0) & F.isnotnull("product"))
-        .selectExpr("first", "first + gap AS second", "n", "product", "sums")
-    )
+    sums = _centred(_numbers(rows, features)).mapInArrow(_sums_per_pair, _PAIR_SUMS)
     count = F.sum("n")
 
-    def moments(position: str) -> tuple[Column, Column]:
-        """A feature's sum, and the root of its squared deviations unless it is constant."""
-        own = F.col("sums")[F.col(position)]
-        total = F.sum(own["total"])
-        varies = F.min(own["low"]) < F.max(own["high"])
-        return total, F.when(varies, F.sqrt(F.sum(own["squares"]) - total * total / count))
-
-    (total_a, spread_a), (total_b, spread_b) = moments("first"), moments("second")
-    coefficient = F.try_divide(F.sum("product") - total_a * total_b / count, spread_a * spread_b)
-    measured = pairs.groupBy("first", "second").agg(
-        count.alias("pair_rows"), coefficient.alias("correlation")
-    )
-    listed = [(*first, *second) for first, second in combinations(enumerate(features), 2)]
-    names = small_table(
-        rows.sparkSession, listed, "first int, feature_a string, second int, feature_b string"
+    def about_means(product: str, first: str, second: str) -> Column:
+        return F.sum(product) - F.try_divide(F.sum(first) * F.sum(second), count)
+
+    def spread(side: str) -> Column:
+        varies = F.min(f"low_{side}") < F.max(f"high_{side}")
+        return F.when(varies, F.sqrt(about_means(side * 2, side, side)))
+
+    coefficient = F.try_divide(about_means("ab", "a", "b"), spread("a") * spread("b"))
+    measured = sums.groupBy("pair").agg(
+        count.cast("bigint").alias("pair_rows"), coefficient.alias("correlation")
     )
-    every_pair = names.join(measured, ["first", "second"], "left")
-    return every_pair.drop("first", "second").fillna({"pair_rows": 0})
+    listed = [(at, *pair) for at, pair in enumerate(combinations(features, 2))]
+    names = small_table(rows.sparkSession, listed, "pair int, feature_a string, feature_b string")
+    return names.join(measured, "pair", "left").drop("pair").fillna({"pair_rows": 0})
 
 
 def flag_correlated(pairs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -97,25 +93,26 @@ def _centred(numbers: DataFrame) -> DataFrame:
     return numbers.withColumns({name: F.col(name) - (mean or 0.0) for name, mean in means.items()})
 
 
-def _sums_by_pattern(numbers: DataFrame) -> DataFrame:
-    """Per set of present columns: the ``n`` rows, each column's ``sums``, and the ``products``.
+def _sums_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair of columns a and b: count, sums and extremes where both are present.
 
-    ``products`` has, for each column, its sums of products with itself and all later columns.
+    They are too many for Spark to compile as one aggregation, but cheap as matrix products.
+    Entry ``[i, j]`` of each matrix describes column i over the rows that have column j.
     """
-    values = [F.col(name) for name in numbers.columns]
-    sums = [
-        F.struct(
-            F.sum(value).alias("total"),
-            F.sum(value * value).alias("squares"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-        for value in values
-    ]
-    products = [F.array(*(F.sum(a * b) for b in values[at:])) for at, a in enumerate(values)]
-    return numbers.groupBy(*map(F.isnull, values)).agg(
-        F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products")
-    )
+    for batch in batches:
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        present = ~np.isnan(values)
+        filled, ones = np.where(present, values, 0.0), present.astype(float)
+        totals, squares = filled @ ones.T, filled**2 @ ones.T
+        low = np.array([np.fmin.reduce(values, 1, initial=np.inf, where=at) for at in present]).T
+        high = np.array([np.fmax.reduce(values, 1, initial=-np.inf, where=at) for at in present]).T
+
+        a, b = np.triu_indices(batch.num_columns, 1)
+        sums = {"pair": np.arange(len(a)), "n": (ones @ ones.T)[a, b]}
+        for side, own in {"a": (a, b), "b": (b, a)}.items():
+            sums |= {side: totals[own], side * 2: squares[own]}
+            sums |= {f"low_{side}": low[own], f"high_{side}": high[own]}
+        yield pa.RecordBatch.from_pydict(sums | {"ab": (filled @ filled.T)[a, b]})
 
 
 def _sums_of_products(numbers: DataFrame) -> np.ndarray:

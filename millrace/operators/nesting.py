@@ -49,21 +49,6 @@ def children_as_json(
     return pages.groupBy(parent).agg(_bracketed("json", "page").alias(name))
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """Add a ``part_no`` that deals each group into parts of about ``max_rows`` at most."""
-    parts = F.ceil(F.count("*") / max_rows).alias("_parts")
-    large = checkpoint_measured(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
-    if large.count == 0:
-        return rows.withColumn("part_no", F.lit(0))
-    # Dealing by position also splits identical rows. The sort makes a retried task deal alike.
-    dealt = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
-        "_card", F.xxhash64(F.monotonically_increasing_id())
-    )
-    sized = join_null_safe(dealt, large.for_join(), keys, "left")
-    part_no = F.coalesce(F.pmod("_card", "_parts"), F.lit(0)).cast("int")
-    return sized.select(*rows.columns, part_no.alias("part_no"))
-
-
 def nest(rows: DataFrame, levels: Mapping[str, Sequence[str]], max_rows: int = 10_000) -> DataFrame:
     """Fold rows into arrays of structs, one level per entry of ``levels``, outermost first.
 
@@ -72,7 +57,7 @@ def nest(rows: DataFrame, levels: Mapping[str, Sequence[str]], max_rows: int = 1
     apart by ``part_no``, so no row is lost and none outgrows a task.
     """
     outermost = next(iter(levels.values()))
-    nested = split_large_groups(rows, outermost, max_rows).repartition(*outermost, "part_no")
+    nested = _gathered_in_parts(rows, outermost, max_rows)
     keys = [column for columns in levels.values() for column in columns]
     for array, beside in reversed(list(levels.items())):
         inside = [column for column in nested.columns if column not in (*keys, "part_no")]
@@ -89,5 +74,20 @@ def unnest(nested: DataFrame, *arrays: str) -> DataFrame:
     return nested.drop("part_no")
 
 
+def _gathered_in_parts(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Deal each group into parts (``part_no``) of about ``max_rows``, and shuffle by part."""
+    parts = F.ceil(F.count("*") / max_rows).alias("_parts")
+    large = checkpoint_measured(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
+    if large.count == 0:
+        return rows.repartition(*keys).withColumn("part_no", F.lit(0))
+    # Dealing by position also splits identical rows. The sort makes a retried task deal alike.
+    dealt = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
+        "_card", F.xxhash64(F.monotonically_increasing_id())
+    )
+    part_no = F.coalesce(F.pmod("_card", "_parts"), F.lit(0)).cast("int").alias("part_no")
+    parted = join_null_safe(dealt, large.for_join(), keys, "left").select(*rows.columns, part_no)
+    return parted.repartition(*keys, "part_no")
+
+
 def _bracketed(elements: str, order: str) -> Column:
     return F.concat(F.lit("["), join_ordered(elements, order), F.lit("]"))

@@ -67,16 +67,14 @@ def describe(rows: DataFrame, columns: Sequence[str], scopes: Mapping[str, Colum
 
     A scope is a named subset of the rows. Null and NaN are ignored column by column.
     """
-    values = by_each_match(rows, scopes, "scope").select(
-        "scope", F.posexplode(F.array(*map(real_number, columns))).alias("at", "value")
-    )
-    keys = ["scope", "at"]
-    moments = values.groupBy(keys).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    scoped, keys = by_each_match(rows, scopes, "scope"), ["scope", "at"]
+    numbers = [real_number(column) for column in columns]
+    values = scoped.select("scope", F.posexplode(F.array(*numbers)).alias("at", "value"))
+    moments = (
+        scoped.groupBy("scope")
+        .agg(F.array(*map(_moments, numbers)).alias("all"))
+        .select("scope", F.posexplode("all").alias("at", "moments"))
+        .select(*keys, "moments.*")
     )
     listed = [(scope, at, name) for scope in scopes for at, name in enumerate(columns)]
     figures = ["value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value"]
@@ -109,6 +107,16 @@ def approximate_profile(
     )
 
 
+def _moments(value: Column) -> Column:
+    return F.struct(
+        F.count(value).alias("value_count"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("stddev"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
 def _values_by_type(rows: DataFrame) -> list[DataFrame]:
     """For each type among the columns, their cells as ``column_no`` and ``value``."""
     cells = defaultdict(list)
