@@ -8,7 +8,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from millrace.execution import cached, run_together
 from millrace.operators.documents import decode_members
@@ -21,6 +21,8 @@ from millrace.sources.versioned import VersionedTable
 
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_TIMES, "csv": WRITE_OPTIONS}
 _READERS = {"parquet": read_parquet, "json": read_json, "csv": read_csv}
+# Spark would read an empty partition value back as null. No encoded text is a lone percent sign.
+_EMPTY_TEXT = "%"
 _MERGED = "merged-"
 _PART = "_merged_part"
 
@@ -29,7 +31,10 @@ ORIGIN = "_origin"
 
 @dataclass(frozen=True)
 class FileSink:
-    """A folder of Parquet, JSON or CSV files that receives each row of a stream exactly once."""
+    """A folder of Parquet, JSON or CSV files that receives each row of a stream exactly once.
+
+    Text in partition columns is URL-encoded, since file systems refuse some characters.
+    """
 
     path: str
     format: str = "parquet"
@@ -43,6 +48,8 @@ class FileSink:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer of the stream into this folder."""
         limit = {"maxRecordsPerFile": self.records_per_file} if self.records_per_file else {}
+        encoded = {name: F.url_encode(name) for name in self._text_partitions(stream.schema)}
+        stream = stream.withColumns(encoded).replace("", _EMPTY_TEXT, list(encoded))
         writer = stream.writeStream.format(self.format).partitionBy(*self.partition_by)
         return writer.options(**_WRITE_OPTIONS[self.format], **limit, path=self.path)
 
@@ -52,7 +59,12 @@ class FileSink:
         if self.format == "csv":
             # In a stream's output Spark would look for declared partition columns in the header.
             declared = StructType([f for f in schema if f.name not in self.partition_by])
-        return conform(_READERS[self.format](spark, self.path, schema=declared), schema)
+        rows = conform(_READERS[self.format](spark, self.path, schema=declared), schema)
+        decoded = {name: F.url_decode(name) for name in self._text_partitions(schema)}
+        return rows.replace(_EMPTY_TEXT, "", list(decoded)).withColumns(decoded)
+
+    def _text_partitions(self, schema: StructType) -> list[str]:
+        return [name for name in self.partition_by if schema[name].dataType == StringType()]
 
 
 def append_batch(table: VersionedTable, rows: DataFrame, label: str, merge_every: int = 64) -> None:

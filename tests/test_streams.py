@@ -151,6 +151,15 @@ def test_landed_files_are_small_and_exact(spark, rough_tables, output, file_form
     assert max(len(file.read_text().splitlines()) for file in files) == 100 + header_lines
 
 
+def test_any_topic_name_survives_as_a_folder(spark, small_tables, tmp_path):
+    topics = ["", "a/b", "007", "a b+%41", "caf\xe9", "x\x00y"]
+    messages = pq.read_table(f"{small_tables}/business_messages.parquet").slice(0, len(topics))
+    renamed = messages.drop_columns("topic").append_column("topic", pa.array(topics))
+    arrive(tmp_path, "business_messages", renamed)
+    landed = business.topic_file_landing(spark, str(tmp_path))
+    assert sorted(column(landed, "topic")) == sorted(topics)
+
+
 def test_invalid_transactions_are_quarantined_with_their_place(spark, rough_tables, output):
     valid = business.business_transactions_parse(spark, rough_tables, output)
     quarantined = spark.read.parquet(f"{output}/transactions").where("outcome = 'quarantined'")
