@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from millrace.functions.columns import named
 from millrace.sources.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Frames that are broadcast by count hold a few keys or numbers per row, so tens of MB at most.
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 * 2**20
+
+_VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,56 +48,69 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.uri
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes a row of ``rows`` takes in memory, where Parquet's packing is undone."""
+    varying = [named(field.name) for field in rows.schema if isinstance(field.dataType, _VARYING)]
+    lengths = (F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) for value in varying)
+    return sum(lengths, F.lit(8 * len(rows.columns)).cast("bigint"))
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their known ``size`` in bytes allows; else a join shuffles."""
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows, with their count and other figures taken while they were written."""
+    """Checkpointed rows, with their count, bytes and other figures taken as they were written."""
 
     rows: DataFrame
     count: int
+    size: int
     figures: dict[str, Any]
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if there are few enough."""
-        return broadcast_if_small(self.rows, self.count)
+        """The rows, marked for broadcast if they are small enough."""
+        return broadcast_if_small(self.rows, self.size)
 
 
 class Checkpoints:
-    """The results of a loop's steps, all with the same columns, kept in the shared folder.
-
-    There they are safe from executor loss. They are Parquet tables, so unlike with
-    ``DataFrame.checkpoint`` later steps can skip columns, and joins are planned by true sizes.
-    """
+    """The checkpointed results of a loop's steps, which all have the same columns."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = scratch_folder(spark)
-        self._reader = spark.read
-        self._paths: list[str] = []
-        self._count = 0
+        self._steps: dict[str, Measured] = {}
 
     def add(self, rows: DataFrame, **figures: Column) -> Measured:
         """Write ``rows``, and evaluate the aggregates in ``figures`` in the same pass."""
-        path, observation = f"{self._folder}/{len(self._paths)}", Observation()
+        path, observation = f"{self._folder}/{len(self._steps)}", Observation()
+        figures |= {"_count": F.count("*"), "_size": F.sum(row_bytes(rows))}
         aggregates = [figure.alias(name) for name, figure in figures.items()]
-        rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
-        observed = observation.get
-        self._paths.append(path)
-        self._count += observed["_count"]
-        self._reader = self._reader.schema(rows.schema)
-        return Measured(self._reader.parquet(path), observed.pop("_count"), observed)
+        stored = _written(rows.observe(observation, *aggregates), path)
+        taken = observation.get
+        self._steps[path] = Measured(stored, taken.pop("_count"), taken.pop("_size") or 0, taken)
+        return self._steps[path]
 
     def all(self) -> Measured:
         """The rows of all steps so far, as a single scan however many steps there were."""
-        return Measured(self._reader.parquet(*self._paths), self._count, {})
+        steps = list(self._steps.values())
+        rows = self._spark.read.schema(steps[0].rows.schema).parquet(*self._steps)
+        return Measured(rows, sum(s.count for s in steps), sum(s.size for s in steps), {})
 
 
-def checkpoint_measured(rows: DataFrame, **figures: Column) -> Measured:
-    """Compute ``rows`` once into the shared folder, counting them and taking ``figures``."""
-    return Checkpoints(rows.sparkSession).add(rows, **figures)
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they are safe from executor loss.
 
+    They are kept as a Parquet table. Unlike with ``DataFrame.checkpoint``, later steps can then
+    skip columns, and joins are planned by the true size instead of an estimate.
+    """
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, and continue from there."""
-    return checkpoint_measured(rows).rows
+
+def checkpoint_measured(rows: DataFrame, **figures: Column) -> Measured:
+    """``checkpoint`` that also measures the rows and evaluates the aggregates in ``figures``."""
+    return Checkpoints(rows.sparkSession).add(rows, **figures)
 
 
 @contextmanager
@@ -107,14 +122,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their known ``count`` allows; otherwise the join shuffles."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame of configuration or summary rows that needs no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
+    fields = T.StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
@@ -129,3 +139,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import Checkpoints, broadcast_if_small
+from millrace.execution import Checkpoints, broadcast_if_small, row_bytes
 from millrace.operators.unions import union_all
 
 
@@ -30,11 +30,11 @@ def all_paths(links: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
     found, known_length = Checkpoints(links.sparkSession), 1
     while True:
         longest = F.col("distance") == known_length
-        step = found.add(new_paths, heads=F.count_if(longest))
+        step = found.add(new_paths, head_bytes=F.sum(F.when(longest, row_bytes(new_paths))))
         paths = found.all().rows
-        if not step.figures["heads"]:
+        if step.figures["head_bytes"] is None:
             return paths
-        heads = broadcast_if_small(step.rows.where(longest), step.figures["heads"] * known_length)
+        heads = broadcast_if_small(step.rows.where(longest), step.figures["head_bytes"])
         new_paths, known_length = _continued(heads, paths, flags), known_length * 2
 
 

@@ -37,7 +37,7 @@ def sequence_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
         shifts.append((number, next_number - first_serial))
         next_number += size
     shift = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    return placed.join(broadcast_if_small(shift, len(shifts)), "_range").select(
+    return placed.join(broadcast_if_small(shift, size=16 * len(shifts)), "_range").select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import broadcast_if_small, checkpoint_measured
+from millrace.execution import checkpoint_measured
 from millrace.functions.columns import is_true
 from millrace.functions.strings import matches_wildcards
 from millrace.operators.joins import flag_matches
@@ -165,9 +165,7 @@ def mark_exceptions(findings: DataFrame, exceptions: DataFrame) -> DataFrame:
     is null. An exception that names no such column fails the job.
     """
     entries = F.collect_set(F.struct("column_name", "pattern")).alias("exceptions")
-    per_rule = checkpoint_measured(
-        exceptions.groupBy("rule_name").agg(entries), total=F.sum(F.size("exceptions"))
-    )
+    listed = checkpoint_measured(exceptions.groupBy("rule_name").agg(entries)).for_join()
     texts = [name for name, data_type in findings.dtypes if data_type == "string"]
 
     def applies(exception: Column) -> Column:
@@ -177,6 +175,5 @@ def mark_exceptions(findings: DataFrame, exceptions: DataFrame) -> DataFrame:
         unknown = F.raise_error(F.format_string("findings have no text column %s", column))
         return F.when(column.isin(texts), fits).otherwise(unknown)
 
-    listed = broadcast_if_small(per_rule.rows, per_rule.figures["total"] or 0)
     excepted = is_true(F.exists("exceptions", applies)).alias("excepted")
     return findings.join(listed, "rule_name", "left").select(*findings.columns, excepted)

@@ -32,7 +32,7 @@ PATHS = [path for node in NODES for path in paths_from([node])]
 @pytest.fixture
 def links(frame, monkeypatch):
     """The links, walked as a large graph is: without broadcasts."""
-    monkeypatch.setattr(execution, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", 0)
     return frame("parent_id int, child_id int", *LINKS)
 
 

@@ -122,9 +122,9 @@ def test_recency_can_count_from_the_last_payment(spark, small_tables):
     assert_rows(mart, run_sql(small_tables, sql))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_a_group_function_sees_every_row_through_its_copies(frame, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(execution, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_bytes", [0, execution.BROADCAST_BYTES])
+def test_a_group_function_sees_every_row_through_its_copies(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", broadcast_bytes)
 
     def share_of_total(group):
         total = pc.sum(pc.multiply(group["x"], group["copies"])).as_py()

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.execution import BROADCAST_ROWS, broadcast_if_small, checkpoint, shared_folder
+from millrace.execution import BROADCAST_BYTES, checkpoint, checkpoint_measured, shared_folder
 from millrace.operators.documents import decode_objects
 from millrace.operators.joins import Lookup, denormalize, flag_matches
 from millrace.operators.latest import latest_per_key, top_per_key
@@ -51,11 +51,12 @@ def test_a_hot_key_is_reduced_before_its_shuffle(hot):
     assert "3, Partial" in plan_of(top_per_key(hot, ["k"], [F.col("x")], 3))
 
 
-def test_only_small_frames_are_broadcast(hot, settings):
+@pytest.mark.parametrize(("width", "broadcast"), [(10, True), (BROADCAST_BYTES // 8, False)])
+def test_a_broadcast_goes_by_unpacked_bytes_not_by_rows(spark, hot, settings, width, broadcast):
     settings(AS_IF_HUGE)
-    for count, broadcast in [(BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)]:
-        joined = hot.join(broadcast_if_small(hot.select("k"), count), "k")
-        assert ("Broadcast" in plan_of(joined)) == broadcast
+    few = spark.range(8).select(F.col("id").alias("k"), F.repeat(F.lit("y"), width).alias("y"))
+    joined = hot.join(checkpoint_measured(few).for_join(), "k")
+    assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
 @pytest.mark.parametrize(
