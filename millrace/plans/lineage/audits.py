@@ -9,6 +9,7 @@ from millrace.operators.unions import union_superset
 from millrace.plans.lineage import rules
 from millrace.plans.lineage.coverage import coverage, models_with_tests
 from millrace.plans.lineage.resources import edges_of, links_of, paths_of, read_resources
+from millrace.sources.delimited import read_csv
 from millrace.sources.parquet import clustered, replace_partitions, write_parquet
 from millrace.workspace import Workspace
 
@@ -85,17 +86,19 @@ def lineage_audit_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    exceptions: DataFrame | None = None,
+    exceptions: str | DataFrame | None = None,
 ) -> DataFrame:
     """Audit the whole project and give each rule a verdict: ``warn`` if a finding remains.
 
-    ``exceptions`` is a table of accepted findings in the form of ``EXCEPTION_SCHEMA``. The output
-    folder receives the graph's tables, the coverage figures, and under ``findings`` a table of the
-    remaining findings of every rule.
+    ``exceptions`` is a table or CSV file of accepted findings, with the columns ``rule_name``,
+    ``column_name`` and ``pattern``. The output folder receives the graph's tables, the coverage
+    figures, and under ``findings`` a table of the remaining findings of every rule.
     """
     workspace = Workspace(spark, output_dir)
     if exceptions is None:
         exceptions = small_table(spark, ACCEPTED_EXCEPTIONS, EXCEPTION_SCHEMA)
+    elif isinstance(exceptions, str):
+        exceptions = read_csv(spark, exceptions, EXCEPTION_SCHEMA)
     resources = workspace.store("resources", read_resources(spark, data_dir))
     derived = {"edges": edges_of, "links": links_of, "model_tests": models_with_tests}
     _, links, models = run_together(

@@ -32,7 +32,7 @@ WRITE_OPTIONS = {
 _UNUSED_TEXT = "\x00\uffffnull\uffff\x00"
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?\Z", re.IGNORECASE)
 # A file whose fields may span lines is read by one task, so no file should grow very large.
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:

@@ -90,9 +90,10 @@ def test_the_audit_of_a_small_project(spark, frame, tmp_path, output):
         node("unique_c", "test", "marts", "fct_c"),
         node("not_null_c", "test", "marts", "fct_c"),
     ).write.parquet(f"{tmp_path}/lineage_nodes.parquet")
-    exceptions = frame(EXCEPTION_SCHEMA, ("unused_source", "resource_id", "spare"))
+    exceptions = tmp_path / "exceptions.csv"
+    exceptions.write_text("rule_name,column_name,pattern\nunused_source,resource_id,spare\n")
 
-    verdicts = lineage.lineage_audit_run(spark, str(tmp_path), output, exceptions)
+    verdicts = lineage.lineage_audit_run(spark, str(tmp_path), output, str(exceptions))
 
     broken = {
         "direct_join_to_source": (3, 0, "warn"),
