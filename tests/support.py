@@ -75,7 +75,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return list(zip(table.column_names, map(str, duckdb.from_arrow(table).types)))
+    with duckdb.connect() as connection:
+        return list(zip(table.column_names, map(str, connection.from_arrow(table).types)))
 
 
 def _plain(value):
