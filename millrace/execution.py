@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any, TypeVar
+from typing import Any, Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = 16 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
@@ -50,8 +51,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row of ``rows`` takes in memory, where Parquet's packing is undone."""
-    varying = [named(field.name) for field in rows.schema if isinstance(field.dataType, _VARYING)]
-    lengths = (F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) for value in varying)
+    varying = [field for field in rows.schema if isinstance(field.dataType, _VARYING)]
+    lengths = (F.coalesce(_value_bytes(field), F.lit(0)) for field in varying)
     return sum(lengths, F.lit(8 * len(rows.columns)).cast("bigint"))
 
 
@@ -84,12 +85,8 @@ class Checkpoints:
 
     def add(self, rows: DataFrame, **figures: Column) -> Measured:
         """Write ``rows``, and evaluate the aggregates in ``figures`` in the same pass."""
-        path, observation = f"{self._folder}/{len(self._steps)}", Observation()
-        figures |= {"_count": F.count("*"), "_size": F.sum(row_bytes(rows))}
-        aggregates = [figure.alias(name) for name, figure in figures.items()]
-        stored = _written(rows.observe(observation, *aggregates), path)
-        taken = observation.get
-        self._steps[path] = Measured(stored, taken.pop("_count"), taken.pop("_size") or 0, taken)
+        path = f"{self._folder}/{len(self._steps)}"
+        self._steps[path] = _measured(rows, path, figures)
         return self._steps[path]
 
     def all(self) -> Measured:
@@ -113,6 +110,41 @@ def checkpoint_measured(rows: DataFrame, **figures: Column) -> Measured:
     return Checkpoints(rows.sparkSession).add(rows, **figures)
 
 
+class Scratch:
+    """Checkpoints that are needed only inside a ``with`` block, which removes them at its end.
+
+    A result that outlives the block must not read from them: give it its own ``checkpoint``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.discard_own(keep=set())
+
+    def keep(self, rows: DataFrame, **figures: Column) -> Measured:
+        """Write and measure ``rows``, and evaluate the aggregates in ``figures`` on the way."""
+        return _measured(rows, f"{self._folder.make(uuid.uuid4().hex)}/rows", figures)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files when it ends.
+
+    Spark otherwise keeps them until the plan is garbage collected, so a chain of checkpoints
+    would hold the disk space of all its steps at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs; Spark recomputes what gets lost."""
@@ -141,6 +173,22 @@ def run_together(
     return [future.result() for future in futures]
 
 
+def _value_bytes(field: T.StructField) -> Column:
+    value, kind = named(field.name), field.dataType
+    if isinstance(kind, T.ArrayType) and not isinstance(kind.elementType, _VARYING):
+        return F.array_size(value).cast("bigint") * 8
+    return F.octet_length(value.cast("string"))
+
+
+def _measured(rows: DataFrame, path: str, figures: dict[str, Column]) -> Measured:
+    observation = Observation()
+    figures = figures | {"_count": F.count("*"), "_size": F.sum(row_bytes(rows))}
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    stored = _written(rows.observe(observation, *aggregates), path)
+    taken = observation.get
+    return Measured(stored, taken.pop("_count"), taken.pop("_size") or 0, taken)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Naming and combining columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -38,3 +38,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it.
+
+    A separate ``select`` does not ensure that: the optimizer may copy an expression into a filter,
+    or into a lambda, where it then runs once per element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

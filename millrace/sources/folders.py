@@ -20,6 +20,14 @@ class Folder:
         """Whether a file or folder exists at the relative path ``name``."""
         return self._files.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at this location."""
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in this folder or a subfolder of it; none if it does not exist."""
         if not self.holds(subfolder):
