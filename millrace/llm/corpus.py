@@ -5,7 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import named
+from millrace.execution import Measured
+from millrace.functions.columns import named, quote_name
 from millrace.sources.folders import Folder
 from millrace.sources.parquet import read_table, table_path
 
@@ -49,3 +50,31 @@ def exact_share(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"a threshold lies above 0 and at most at 1, not at {threshold}")
     return Fraction(threshold).limit_denominator(10_000)
+
+
+def identified_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``texts_of`` with a ``text_hash``, which tells apart rows that share an id or have none."""
+    return texts_of(docs, key, text).withColumn("text_hash", F.xxhash64("text"))
+
+
+def with_findings(docs: DataFrame, findings: Measured, key: str, text: str) -> DataFrame:
+    """Add to ``docs`` what was found for each ``doc_id`` and ``text_hash``; null where nothing was.
+
+    The other columns of ``findings`` replace any of the same name.
+    """
+    found = findings.for_join()
+    added = [name for name in found.columns if name not in ("doc_id", "text_hash")]
+    rest = docs.drop(*added)
+    joined = rest.join(found, _same_document(rest, found, key, text), "left")
+    return joined.select(rest["*"], *(found[name] for name in added))
+
+
+def without_found(docs: DataFrame, findings: Measured, key: str, text: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not among the ``findings``."""
+    found = findings.for_join()
+    return docs.join(found, _same_document(docs, found, key, text), "anti")
+
+
+def _same_document(docs: DataFrame, found: DataFrame, key: str, text: str) -> Column:
+    text_hash = F.xxhash64(F.coalesce(docs[quote_name(text)], F.lit("")))
+    return docs[quote_name(key)].eqNullSafe(found.doc_id) & (text_hash == found.text_hash)
