@@ -1,11 +1,190 @@
-"""The corpus operators applied to the tables of a data folder, with their production settings."""
+"""The corpus operators applied to the tables of a data folder, with their production settings.
 
-from pyspark.sql import DataFrame, SparkSession
+A job returns one row per document or page. Where the operator's output is bulky, such as token ids,
+the job returns counts and digests of it, by which two runs can be compared.
+"""
 
-from millrace.llm.corpus import read_corpus
+import os
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.llm.corpus import read_corpus, texts_of, words
+from millrace.llm.decontamination import Benchmark, flag_contaminated
 from millrace.llm.line_dedup import remove_repeated_lines
+from millrace.llm.minhash import MinHash
+from millrace.llm.near_dedup import near_duplicate_groups
+from millrace.llm.personal_data import find_personal_data
+from millrace.llm.pieces import decode_pieces, encode_pieces
+from millrace.llm.quality_classifier import quality_score, train_quality_model
+from millrace.llm.quality_rules import check_quality
+from millrace.llm.rule_ensemble import RuleEnsemble
+from millrace.llm.sharding import pack_shards
+from millrace.llm.token_records import read_token_records, write_token_records
+from millrace.llm.url_filter import UrlRule, alias_links, filter_urls
+from millrace.sources.parquet import read_table
+from millrace.workspace import Workspace
+
+MIN_QUALITY_SCORE = 0.3
+END_OF_DOCUMENT = 2
+
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them to keep."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), MinHash(threshold)).drop("text_hash")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, for shards of nearly equal bytes that keep copies together.
+
+    A document's size is its bytes plus 16 for framing, and its words stand in for its tokens.
+    ``law`` says which balance is guaranteed. Shards are packed anew when their number changes, so
+    there is no ``grown_shard``.
+    """
+    weighed = texts_of(read_corpus(spark, data_dir), "doc_id", "text").select(
+        "doc_id",
+        (F.octet_length("text").cast("bigint") + 16).alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.size(words(F.col("text"))).alias("n_words"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return pack_shards(weighed, shards, group="text_hash", size="size", tokens="n_words").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "n_words",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Whether each document contains items of the table ``benchmark``, and which."""
+    benchmark = Benchmark(read_table(spark, data_dir, "benchmark"), threshold)
+    flagged = flag_contaminated(read_corpus(spark, data_dir), benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "containment")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own URL or by an alias of it."""
+    pages = read_corpus(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), URL_RULES, alias_links(pages)).drop("url")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    return piece_digests(read_corpus(spark, data_dir), model)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, as ``kind:start:end`` joined by commas.
+
+    The four kinds that need no context are also counted, and their spans digested.
+    """
+    kinds = ("email", "ip", "card", "phone")
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the quality rules for prose.
+
+    ``base_failed`` marks the documents that are too short or too repetitive.
+    """
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    basic_rules = F.array(F.lit("n_words"), F.lit("repeat_word_ratio"))
+    return check_quality(read_corpus(spark, data_dir), report=counts).select(
+        "doc_id",
+        *(f"quality.statistics.{name}" for name in counts),
+        F.arrays_overlap("quality.broken_rules", basic_rules).alias("base_failed"),
+        "quality.kept",
+        F.array_join("quality.broken_rules", ",").alias("broken_rules"),
+    )
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to the new folder ``tokens``, and describe them as read back."""
+
+    @F.arrow_udf("bigint")
+    def checksum(sequences: pa.Array) -> pa.Array:
+        as_bytes = (ids.values.to_numpy().astype("<u4") for ids in sequences)
+        return pa.array(map(zlib.crc32, as_bytes), pa.int64())
+
+    folder = Workspace(spark, output_dir).path("tokens")
+    tokenizer = tokenizer or _vocabulary("byte_bpe_50k.json")
+    write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
+    return read_token_records(spark, folder).select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        checksum("ids").alias("ids_crc32"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line."""
+    return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"), threshold)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score. The labels of a fifth of them are held out."""
+    docs = read_corpus(spark, data_dir)
+    score = quality_score(F.col("text"), quality_model(docs, read_table(spark, data_dir, "labels")))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
+    """The classifier, trained on the labels that are not held out."""
+    return train_quality_model(docs, labels.where(~_held_out()))
+
+
+def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """Encode and decode each text. ``aligned_bytes`` is how much of it the pieces' spans cover."""
+    model = model or _vocabulary("piece_bpe_32k.model")
+    covered = F.try_element_at("ends", F.lit(-1)) - F.get("begins", 0)
+    encoded = encode_pieces(docs, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.coalesce(covered, F.lit(0)).cast("bigint").alias("aligned_bytes"),
+        "ids",
+    )
+    return decode_pieces(encoded, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "aligned_bytes"
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are at least 80% similar to an earlier line."""
-    return remove_repeated_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+def _vocabulary(name: str) -> str:
+    """The file of that name in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
