@@ -9,28 +9,28 @@ from pyspark.sql.types import DecimalType
 from millrace.functions.columns import ColumnOrName, as_column
 
 _MONEY = DecimalType(18, 2)
+MONEY_TOTAL = DecimalType(28, 2)
 
 
 def whole_cents(amount: ColumnOrName) -> Column:
-    """The amount as a whole number of cents, halves away from zero; NaN becomes null.
-
-    Spark converts a double to a decimal through its text, which is slow. That is needed only
-    where floating point could round the wrong way: next to half a cent, and for huge amounts.
-    """
+    """The amount as a whole number of cents, halves away from zero; NaN becomes null."""
     amount = as_column(amount)
-    scaled = amount.cast("double") * 100
-    nearest = F.rint(scaled)
-    beyond_doubt = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49)
-    exact = amount.cast(_MONEY) * 100
-    return F.when(beyond_doubt, nearest.cast("bigint")).otherwise(exact.cast("bigint"))
+    return F.coalesce(_plain_cents(amount), (amount.cast(_MONEY) * 100).cast("bigint"))
 
 
-def cents(amount: ColumnOrName) -> Column:
+def cents(amount: ColumnOrName, result: DecimalType = _MONEY) -> Column:
     """The amount as a decimal with two places, halves away from zero; NaN becomes null.
 
     Sums of these are exact, so they do not depend on the order in which tasks finish.
     """
-    return (whole_cents(amount) * F.lit(Decimal("0.01"))).cast(_MONEY)
+    amount = as_column(amount)
+    plain = _plain_cents(amount) * F.lit(Decimal("0.01"))
+    return F.coalesce(plain.cast(result), amount.cast(result))
+
+
+def total_cents(amount: ColumnOrName) -> Column:
+    """The exact sum of the amounts' ``cents``. One amount may be as large as the sum."""
+    return F.sum(cents(amount, MONEY_TOTAL)).cast(MONEY_TOTAL)
 
 
 def real_number(value: ColumnOrName) -> Column:
@@ -60,3 +60,14 @@ def rounded_ratio(total: ColumnOrName, count: ColumnOrName, result: DecimalType)
     units = floor_divide(F.abs(total) * (2 * 10**result.scale) + count, count * 2)
     signed = F.when(total < 0, -units).otherwise(units)
     return (signed * F.lit(Decimal(1).scaleb(-result.scale))).cast(result)
+
+
+def _plain_cents(amount: Column) -> Column:
+    """The cents where floating point cannot round the wrong way, and else null.
+
+    Spark converts a double to a decimal through its text, which is slow. That is needed only next
+    to half a cent, and for huge amounts.
+    """
+    scaled = amount.cast("double") * 100
+    nearest = F.rint(scaled)
+    return F.when((F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.49), nearest.cast("bigint"))

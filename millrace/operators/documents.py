@@ -2,10 +2,11 @@
 
 Spark's parsers accept single quotes and ignore whatever follows the first value, and one member
 of an unexpected type can void its neighbours. Here a text counts only if it is exactly one
-standard JSON object, and a member of the wrong type is null on its own.
+standard JSON object, and a member of the wrong type is null on its own. Of members with the
+same name, at any depth, the last counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +15,8 @@ from millrace.operators.shaping import with_costly_column
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+# Spark's JSON parser refuses a string of more characters than this.
+_LONGEST_STRING = 20_000_000
 
 
 def decode_objects(
@@ -28,7 +31,10 @@ def decode_objects(
     fields = T.StructType.fromDDL(schema)
     untyped = T.StructType([T.StructField(key, T.VariantType()) for key in fields.names])
     members = F.col(name)
-    typed = [_typed(members[f.name], f.dataType, quoted_integers).alias(f.name) for f in fields]
+    typed = [
+        typed_member(members[field.name], field.dataType, quoted_integers).alias(field.name)
+        for field in fields
+    ]
     parsed = _parse(rows, text, untyped.add(_SEAL, T.StringType()), name)
     return with_costly_column(parsed, name, F.when(members.isNotNull(), F.struct(*typed)))
 
@@ -43,19 +49,18 @@ def decode_members(rows: DataFrame, text: str, name: str = "members") -> DataFra
     return parsed.withColumn(name, F.transform_values(name, lambda _, value: value.cast("string")))
 
 
-def _parse(rows: DataFrame, text: str, shape: T.DataType, name: str) -> DataFrame:
-    """Parse ``[text, seal]``. The seal comes out second only if the text is one whole value.
+def refusal_reason(text: str) -> Column:
+    """Why a text did not decode: it is ``invalid``, or ``too_large`` for the parser to tell."""
+    return F.when(F.length(text) > _LONGEST_STRING, "too_large").otherwise("invalid")
 
-    The seal is a hash of the text, so the text cannot hold it.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = with_costly_column(rows, name, F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON))
-    intact = F.get(name, 1)[_SEAL].cast("string") == seal
-    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let variants take objects with a repeated name. Spark offers that only for a session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-def _typed(member: Column, data_type: T.DataType, quoted_integers: bool) -> Column:
+
+def typed_member(member: Column, data_type: T.DataType, quoted_integers: bool) -> Column:
+    """A variant as ``data_type`` by the rules of ``decode_objects``; null if it does not fit."""
     if isinstance(data_type, (T.StringType, T.BooleanType)):
         same_type = F.schema_of_variant(member) == data_type.simpleString().upper()
         return F.when(same_type, member.try_cast(data_type))
@@ -66,3 +71,16 @@ def _typed(member: Column, data_type: T.DataType, quoted_integers: bool) -> Colu
             return F.coalesce(number, digits)
         return number
     return member.try_cast(data_type)
+
+
+def _parse(rows: DataFrame, text: str, shape: T.DataType, name: str) -> DataFrame:
+    """Parse ``[text, seal]``. The seal comes out second only if the text is one whole value.
+
+    The seal is a hash of the text, so the text cannot hold it.
+    """
+    allow_repeated_members(rows.sparkSession)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    parsed = with_costly_column(rows, name, F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON))
+    intact = F.get(name, 1)[_SEAL].cast("string") == seal
+    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import checkpoint
-from millrace.functions.numbers import cents, percent
+from millrace.functions.numbers import percent, total_cents
 
 
 def positives(label: str) -> Column:
@@ -19,7 +19,7 @@ def positive_pct(label: str, unlabelled: float | None = None) -> Column:
 
 def class_share(rows: DataFrame, label: str, amount: str) -> DataFrame:
     """Each class's share of the labelled rows, and of the money in all rows."""
-    total = F.coalesce(F.sum(cents(amount)), F.lit(0)).alias("total_amount")
+    total = F.coalesce(total_cents(amount), F.lit(0)).alias("total_amount")
     classes = checkpoint(rows.groupBy(label).agg(F.count("*").alias("row_count"), total))
     labelled = classes.dropna(subset=[label])
     return labelled.select(

@@ -36,9 +36,11 @@ class GroupFunction:
     """Adds the column ``name``, computed by ``function`` from all rows that share the ``keys``.
 
     The function receives a group as an Arrow table of the ``inputs``, and returns one result per
-    row of it, as an Arrow array, a pandas series or a list. Rows that are equal in all inputs
-    arrive folded into one, with their number in the column ``copies``, and share its result. So
-    the table grows with the variety of the inputs, not with the size of the group.
+    row of it, as an Arrow array, a pandas series or a list. That table has to fit into one task.
+
+    For groups that may not, declare ``fold_repeats``. Rows that are equal in all inputs then arrive
+    as one, with their number in the column ``copies``, and share its result. The table then grows
+    with the variety of the inputs, not with the size of the group.
     """
 
     name: str
@@ -46,18 +48,22 @@ class GroupFunction:
     function: Callable[[pa.Table], Any]
     keys: Sequence[str]
     inputs: Sequence[str]
+    fold_repeats: bool = False
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        columns = [*self.keys, *self.inputs]
+        if not self.fold_repeats:
+            return self._applied(rows, self.inputs)
+        columns = list(dict.fromkeys([*self.keys, *self.inputs]))
         folded = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+        saved = checkpoint_measured(self._applied(folded, [*self.inputs, "copies"]).drop("copies"))
+        return join_null_safe(rows, saved.for_join(), columns)
+
+    def _applied(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         result = StructField(self.name, DataType.fromDDL(self.result_type))
         function, arrow_type = self.function, to_arrow_type(result.dataType)
 
         def apply(group: pa.Table) -> pa.Table:
-            (results,) = pa.table({result.name: function(group)}).columns
+            (results,) = pa.table({result.name: function(group.select(inputs))}).columns
             return group.append_column(result.name, results.cast(arrow_type))
 
-        schema = StructType([*folded.schema, result])
-        applied = folded.groupBy(*self.keys).applyInArrow(apply, schema)
-        saved = checkpoint_measured(applied.drop("copies"))
-        return join_null_safe(rows, saved.for_join(), columns)
+        return rows.groupBy(*self.keys).applyInArrow(apply, StructType([*rows.schema, result]))

@@ -36,13 +36,16 @@ def seed_load(
     table: str,
     output_dir: str | None = None,
     column_types: Mapping[str, str] | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Load CSV files of unknown types as a typed table, and describe the columns it got.
 
-    ``column_types`` overrides the inferred types, for instance to keep leading zeros.
+    ``column_types`` overrides the inferred types, for instance to keep leading zeros. Pass
+    ``splittable`` if no field holds a line break, so that many tasks can share one large file.
     """
-    stored = Workspace(spark, output_dir).reload(table, read_seed(spark, delivery, column_types))
-    kinds = F.lit([kind_of(field.dataType) for field in stored.schema])
+    seed = read_seed(spark, delivery, column_types, splittable)
+    stored = Workspace(spark, output_dir).reload(table, seed)
+    kinds = F.lit([kind_of(field) for field in stored.schema])
     kind = F.element_at(kinds, F.col("column_no")).alias("kind")
     return column_figures(stored).select(
         "column_name", "column_no", kind, "null_count", "distinct_values", "max_length"

@@ -6,7 +6,7 @@ A fraud rate is always a share of the labelled payments, those with ``isfraud``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import cents
+from millrace.functions.numbers import total_cents
 from millrace.operators.distributions import quantile_bands
 from millrace.operators.ordering import top_k
 from millrace.operators.rates import class_share, positive_pct, positives
@@ -34,7 +34,7 @@ def payment_amount_bins(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
-            F.sum(cents("amount")).alias("total_amount"),
+            total_cents("amount").alias("total_amount"),
             positives("isfraud").alias("frauds"),
             positive_pct("isfraud").alias("fraud_pct"),
         )

@@ -48,6 +48,7 @@ USER_FUNCTIONS = (
         _hours_below_top,
         keys=["extract_date", "department"],
         inputs=["vacationhours"],
+        fold_repeats=True,
     ),
 )
 

@@ -12,7 +12,7 @@ from millrace.sources.delimited import read_csv
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 # The kinds in the order they are tried, each with its spelling and the type it must convert to.
 _KINDS = {
-    "number": (r"[+-]?(\d++(\.\d++)?|\.\d++)([eE][+-]?\d{1,2})?", "double"),
+    "number": (r"[+-]?(\d++(\.\d++)?|\.\d++)([eE][+-]?\d++)?", "double"),
     "date": (_DATE, "date"),
     "datetime": (_DATE + r"[ T]\d\d:\d\d:\d\d(\.\d{1,6})?", "timestamp_ntz"),
     "boolean": (r"(?i)true|false", "boolean"),
@@ -20,16 +20,24 @@ _KINDS = {
 _NUMBER = list(_KINDS).index("number")
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
+# Numbers of so many digits, and with exponents up to this size, stay distinct as doubles.
+_DOUBLE_DIGITS, _DOUBLE_EXPONENT = 15, 290
+# Stands for a number that no numeric type can hold. It is stored as its text.
+_LONG_NUMBER = "long number"
 
 
 def read_seed(
-    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str] | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read CSV files as a typed table. ``column_types`` overrides what would be inferred.
 
-    Empty fields and the word null, in any case, are null. A byte-order mark is dropped.
+    Empty fields and the word null, in any case, are null. A byte-order mark is dropped. Numbers
+    that would lose digits in any numeric type stay text. ``splittable`` is as in ``read_csv``.
     """
-    raw = read_csv(spark, path, empty_is_null=True)
+    raw = read_csv(spark, path, empty_is_null=True, splittable=splittable)
     texts = raw.select(
         [
             F.when(~_spells_null(named(name)), named(name)).alias(name.lstrip("\ufeff"))
@@ -39,11 +47,19 @@ def read_seed(
     overrides = dict(column_types or {})
     if unknown := sorted(overrides.keys() - set(texts.columns)):
         raise ValueError(f"the seed has no columns {unknown}")
-    types = infer_types(texts.drop(*overrides)) | overrides
-    return texts.select([named(name).cast(types[name]).alias(name) for name in texts.columns])
+    types = _infer_types(texts.drop(*overrides)) | overrides
+    return texts.select([_converted(name, types[name]) for name in texts.columns])
 
 
-def infer_types(texts: DataFrame) -> dict[str, str]:
+def kind_of(column: T.StructField) -> str:
+    """The kind that a column of a seed is reported as."""
+    if isinstance(column.dataType, T.NumericType) or _LONG_NUMBER in column.metadata:
+        return "number"
+    kinds = {stored_as: kind for kind, (_, stored_as) in _KINDS.items()}
+    return kinds.get(column.dataType.simpleString(), "text")
+
+
+def _infer_types(texts: DataFrame) -> dict[str, str]:
     """For each text column the first of number, date, datetime, boolean and text that fits it.
 
     One pass over all rows decides. Numbers get an exact type that is wide enough where there is
@@ -58,12 +74,10 @@ def infer_types(texts: DataFrame) -> dict[str, str]:
     return dict.fromkeys(texts.columns, "bigint") | inferred
 
 
-def kind_of(data_type: T.DataType) -> str:
-    """The kind that a column of this type is reported as."""
-    if isinstance(data_type, T.NumericType):
-        return "number"
-    kinds = {stored_as: kind for kind, (_, stored_as) in _KINDS.items()}
-    return kinds.get(data_type.simpleString(), "text")
+def _converted(name: str, target: str) -> Column:
+    if target == _LONG_NUMBER:
+        return named(name).alias(name, metadata={_LONG_NUMBER: True})
+    return named(name).cast(target).alias(name)
 
 
 def _spells_null(text: Column) -> Column:
@@ -80,12 +94,13 @@ def _kind(text: Column) -> Column:
 
 
 def _evidence(text: Column) -> list[Column]:
-    number = F.when(F.col("kind") == _NUMBER, text)
+    parts = F.split(F.upper(F.when(F.col("kind") == _NUMBER, text)), "E")
+    number = parts[0]
     point = F.instr(number, ".")
     return [
         F.min("kind").alias("first_kind"),
         F.max("kind").alias("last_kind"),
-        F.some(number.contains("e") | number.contains("E")).alias("exponent"),
+        F.max(F.abs(F.get(parts, 1).cast("double"))).alias("exponent"),
         F.max(F.when(point > 0, point - 1).otherwise(F.length(number))).alias("digits"),
         F.max(F.when(point > 0, F.length(number) - point).otherwise(0)).alias("scale"),
     ]
@@ -95,9 +110,13 @@ def _common_type(evidence: Row) -> str:
     if evidence.first_kind != evidence.last_kind:
         return "string"
     targets = [*(target for _, target in _KINDS.values()), "string"]
-    if evidence.first_kind != _NUMBER or evidence.exponent:
+    if evidence.first_kind != _NUMBER:
         return targets[evidence.first_kind]
     precision = evidence.digits + evidence.scale
-    if evidence.scale == 0 and precision <= _BIGINT_DIGITS:
-        return "bigint"
-    return f"decimal({precision},{evidence.scale})" if precision <= _DECIMAL_DIGITS else "double"
+    if evidence.exponent is not None:
+        fits = precision <= _DOUBLE_DIGITS and evidence.exponent <= _DOUBLE_EXPONENT
+        return "double" if fits else _LONG_NUMBER
+    if precision > _DECIMAL_DIGITS:
+        return _LONG_NUMBER
+    whole = evidence.scale == 0 and precision <= _BIGINT_DIGITS
+    return "bigint" if whole else f"decimal({precision},{evidence.scale})"

@@ -1,17 +1,17 @@
 """Where streams end: folders of files, and tables that follow the fields of their messages."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from millrace.execution import cached, run_together
-from millrace.operators.documents import decode_members
+from millrace.functions.columns import let
+from millrace.operators.documents import decode_members, refusal_reason
 from millrace.operators.shaping import conform
 from millrace.sources.delimited import WRITE_OPTIONS, read_csv
 from millrace.sources.folders import Folder
@@ -90,10 +90,9 @@ class TopicTables:
     of that name gets one more underscore. Messages that are not one JSON object are set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_columns: int = 5_000):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._max_columns = max_columns
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
 
     def table(self, topic: str) -> VersionedTable:
@@ -110,7 +109,7 @@ class TopicTables:
         """Store a batch of ``topic`` and ``payload``. Each table takes a label only once."""
         decoded = decode_members(messages, "payload").select(
             F.struct(*messages.drop("payload").columns).alias(ORIGIN),
-            "members",
+            _by_column_name(F.col("members")).alias("members"),
             F.when(F.isnull("members"), F.col("payload")).alias("payload"),
         )
         with cached(decoded):
@@ -121,35 +120,36 @@ class TopicTables:
                 lambda topic: self._append_topic(objects, topic, arrived[topic], label),
                 arrived,
             )
-            others = decoded.where(F.isnull("members")).select(f"{ORIGIN}.*", "payload")
+            reason = refusal_reason("payload").alias("reason")
+            others = decoded.where(F.isnull("members")).select(f"{ORIGIN}.*", "payload", reason)
             if not others.isEmpty():
                 append_batch(self.set_aside, others, label)
 
     def _members_by_topic(self, objects: DataFrame) -> dict[str, list[str]]:
-        """The names, as spelled, of the members that have a value in some message of each topic."""
+        """The columns that have a value in some message of each topic."""
         members = objects.select(f"{ORIGIN}.topic", F.explode_outer("members"))
-        filled = members.select("topic", F.when(F.isnotnull("value"), F.col("key"))).distinct()
-        found = filled.take(self._max_columns + 1)
-        if len(found) > self._max_columns:
-            raise ValueError(f"the batch needs more than {self._max_columns} columns")
-        names = {topic: [] for topic, _ in found}
-        for topic, name in found:
-            if name is not None:
-                names[topic].append(name)
-        return names
+        return dict(members.groupBy("topic").agg(F.sort_array(F.collect_set("key"))).collect())
 
     def _append_topic(self, objects: DataFrame, topic: str, arrived: list[str], label: str) -> None:
         table = self.table(topic)
         known = table.read([]).drop(ORIGIN).columns if table.exists() else []
-        spellings = {column: [] for column in known}
-        for member in sorted(arrived):
-            spellings.setdefault(_column_name(member), []).append(F.col("members")[member])
-        absent = F.lit(None).cast("string")
-        columns = [F.coalesce(*values, absent).alias(name) for name, values in spellings.items()]
+        columns = [F.col("members")[name].alias(name) for name in dict.fromkeys(known + arrived)]
         rows = objects.where(F.col(ORIGIN).topic == topic).select(ORIGIN, *columns)
         append_batch(table, rows, label)
 
 
-def _column_name(member: str) -> str:
-    name = member.lower()
-    return f"_{name}" if re.fullmatch(f"_*{ORIGIN}", name) else name
+def _by_column_name(members: Column) -> Column:
+    """The members that have a value, by column name. Of several spellings the lowest counts."""
+
+    def named_entry(member: Column) -> Column:
+        name = F.regexp_replace(F.lower(member["key"]), rf"\A_*{ORIGIN}\z", "_$0")
+        return F.struct(name.alias("name"), member.alias("member"))
+
+    def first_of_each(entries: Column) -> Column:
+        firsts = F.filter(
+            entries, lambda entry, at: ~entry["name"].eqNullSafe(F.get(entries, at - 1)["name"])
+        )
+        return F.transform(firsts, lambda entry: F.struct(entry["name"], entry["member"]["value"]))
+
+    filled = F.filter(F.map_entries(members), lambda member: member["value"].isNotNull())
+    return F.map_from_entries(let(F.sort_array(F.transform(filled, named_entry)), first_of_each))
