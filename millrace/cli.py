@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 
 from millrace import plans
 from millrace.session import build_session
+from millrace.streaming.topics import BrokerTopic, Source
 
 Job = Callable[..., DataFrame]
 
 _EPILOG = """Settings such as a database, a store or a pace are JSON objects. Write @FILE to read
-one from a file, which keeps passwords out of the process list. A key is always given as a file."""
+one from a file, which keeps passwords out of the process list. A key is always given as a file.
+The source of a stream job is a data folder, or an object that gives a broker's topic per table."""
 
 _PARSERS: dict[object, Callable[[str], Any]] = {
     str: str,
@@ -86,6 +88,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def _argument_settings(annotation: Any) -> dict[str, Any] | None:
     """How ``argparse`` reads a value of this type; none if it cannot."""
+    if annotation == Source:
+        return {"type": _source}
     origin, inner = typing.get_origin(annotation), typing.get_args(annotation)
     if origin is types.UnionType:
         return _argument_settings(inner[0])
@@ -102,5 +106,11 @@ def _argument_settings(annotation: Any) -> dict[str, Any] | None:
     return None
 
 
+def _source(text: str) -> Source:
+    if not text.startswith(("{", "@")):
+        return text
+    return {table: BrokerTopic(**topic) for table, topic in _json_object(text).items()}
+
+
 def _json_object(text: str) -> dict[str, Any]:
     return json.loads(Path(text[1:]).read_text("utf-8") if text.startswith("@") else text)

@@ -126,3 +126,8 @@ def _ordinal(time: ColumnOrName, unit: str) -> Column:
 def _require(unit: str, allowed: tuple[str, ...]) -> None:
     if unit not in allowed:
         raise ValueError(f"{unit!r} is not one of {', '.join(allowed)}")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The time without a zone that lies so many microseconds after 1970 in UTC."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01'"))

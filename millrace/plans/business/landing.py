@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from millrace.execution import small_table
 from millrace.functions.columns import named
 from millrace.operators.unions import union_all
-from millrace.plans.business.messages import TABLE
+from millrace.plans.business.messages import message_stream
 from millrace.streaming.running import CATCH_UP, Pace, each_batch, run_streams
 from millrace.streaming.sinks import ORIGIN, FileSink, TopicTables
-from millrace.streaming.topics import stream_table
+from millrace.streaming.topics import Source
 from millrace.workspace import Workspace
 
 _FILL_REPORT = "topic string, column_name string, table_rows bigint, filled_rows bigint"
@@ -17,7 +17,7 @@ _FILL_REPORT = "topic string, column_name string, table_rows bigint, filled_rows
 
 def topic_file_landing(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     file_format: str = "json",
     records_per_file: int = 2048,
@@ -26,7 +26,7 @@ def topic_file_landing(
     """Land all messages unchanged as JSON or CSV files, in a folder per topic and partition."""
     workspace = Workspace(spark, output_dir)
     folders = ["topic", "partition_no"]
-    messages = stream_table(spark, data_dir, TABLE, pace)
+    messages = message_stream(spark, source, pace)
     messages = messages.select(*folders, *messages.drop(*folders).columns)
     name = f"landed_{file_format}"
     landing = FileSink(workspace.path(name), file_format, folders, records_per_file)
@@ -35,7 +35,7 @@ def topic_file_landing(
 
 
 def topic_table_sink(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Stream each topic into a table that gains a column for every new field.
 
@@ -43,7 +43,7 @@ def topic_table_sink(
     """
     workspace = Workspace(spark, output_dir)
     tables = TopicTables(spark, workspace.path("topic_tables"))
-    messages = stream_table(spark, data_dir, TABLE, pace)
+    messages = message_stream(spark, source, pace)
     run_streams(workspace, {"topic_tables": each_batch(messages, tables.append)}, pace)
     contents = {topic: tables.table(topic).read().drop(ORIGIN) for topic in tables.topics()}
     reports = [_filled(topic, rows) for topic, rows in contents.items() if rows.columns]

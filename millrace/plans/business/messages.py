@@ -1,12 +1,13 @@
 """Decoding the messages of the two topics. The functions work on streams and on batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import parse_iso_time
+from millrace.functions.dates import from_epoch_micros, parse_iso_time
 from millrace.operators.documents import decode_objects
+from millrace.streaming.running import Pace
+from millrace.streaming.topics import Source, stream_source
 
-TABLE = "business_messages"
 PROFILE_ORDER = ["msg_offset", "partition_no"]
 PROFILE_FIELDS = ["title", "genre", "founded_year", "contact", "revenue"]
 TRANSACTION_FIELDS = [
@@ -23,6 +24,22 @@ _PROFILE = "title string, genre string, year int, contact string, revenue double
 _TRANSACTION = "timestamp string, email_address string, card_number int, amount decimal(12,2)"
 
 
+def message_stream(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+    """The messages of both topics, from the table ``business_messages`` or from a broker."""
+
+    def decode(messages: DataFrame) -> DataFrame:
+        return messages.select(
+            F.col("offset").alias("msg_offset"),
+            "topic",
+            F.col("partition").alias("partition_no"),
+            from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
+            F.col("key").cast("string").try_cast("bigint").alias("business_id"),
+            F.col("value").cast("string").alias("payload"),
+        )
+
+    return stream_source(spark, source, "business_messages", decode, pace)
+
+
 def profile_changes(messages: DataFrame) -> DataFrame:
     """The profile changelog. A null payload deletes; undecodable or keyless ones are ignored."""
     keyed = messages.where((F.col("topic") == "business_profiles") & F.isnotnull("business_id"))

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.execution import cached
+from millrace.operators.documents import refusal_reason
 from millrace.operators.joins import as_of_join
 from millrace.plans.business.messages import (
     PROFILE_FIELDS,
     PROFILE_ORDER,
-    TABLE,
     TRANSACTION_FIELDS,
     decoded_transactions,
+    message_stream,
     profile_changes,
     valid_transactions,
 )
 from millrace.streaming.changelog import ChangelogTable
 from millrace.streaming.running import CATCH_UP, Pace, each_batch, run_streams
 from millrace.streaming.sinks import FileSink, append_batch
-from millrace.streaming.topics import stream_table
+from millrace.streaming.topics import Source
 from millrace.workspace import Workspace
 
 
 def business_transactions_parse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Decode the transaction topic into typed rows with their event time.
 
@@ -32,9 +33,10 @@ def business_transactions_parse(
     """
     workspace = Workspace(spark, output_dir)
     invalid = F.isnull("event_time")
-    sorted_out = decoded_transactions(stream_table(spark, data_dir, TABLE, pace)).select(
+    sorted_out = decoded_transactions(message_stream(spark, source, pace)).select(
         *TRANSACTION_FIELDS,
         F.when(invalid, F.col("payload")).alias("payload"),
+        F.when(invalid, refusal_reason("payload")).alias("reason"),
         F.when(invalid, "quarantined").otherwise("valid").alias("outcome"),
     )
     output = FileSink(workspace.path("transactions"), partition_by=["outcome"])
@@ -44,18 +46,18 @@ def business_transactions_parse(
 
 
 def business_profiles_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each business's current profile; the offset decides, not the order of arrival."""
     workspace = Workspace(spark, output_dir)
-    messages = stream_table(spark, data_dir, TABLE, pace)
+    messages = message_stream(spark, source, pace)
     profiles = _profile_table(workspace, "profiles", messages)
     run_streams(workspace, {"profiles": _profile_stream(messages, profiles)}, pace)
     return profiles.current().select("business_id", "msg_offset", *PROFILE_FIELDS)
 
 
 def business_transactions_enriched(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Bring the profiles up to date, then append each transaction with its business's profile.
 
@@ -63,7 +65,7 @@ def business_transactions_enriched(
     businesses are dropped.
     """
     workspace = Workspace(spark, output_dir)
-    messages = stream_table(spark, data_dir, TABLE, pace)
+    messages = message_stream(spark, source, pace)
     profiles = _profile_table(workspace, "profiles", messages)
     output = workspace.table("enriched_transactions")
 
@@ -81,7 +83,7 @@ def business_transactions_enriched(
 
 
 def business_transactions_live_join(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Enrich transactions while profiles keep changing, each with the profile current at its turn.
 
@@ -91,7 +93,7 @@ def business_transactions_live_join(
     that are not known yet, or deleted at the time, are dropped.
     """
     workspace = Workspace(spark, output_dir)
-    messages = stream_table(spark, data_dir, TABLE, pace)
+    messages = message_stream(spark, source, pace)
     profiles = _profile_table(workspace, "live_profiles", messages)
     output = workspace.table("live_transactions")
 

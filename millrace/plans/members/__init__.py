@@ -1,8 +1,7 @@
 """A club's members, known through change capture, and the stream of their ratings."""
 
 from millrace.plans.members.changes import (
-    member_change_merge,
-    member_changes_export,
+    change_topic_ingest,
     member_changes_unwrap,
     member_table_replica,
     portable_text_columns,
@@ -14,6 +13,11 @@ from millrace.plans.members.live_ratings import (
     ratings_top_people,
     unhappy_member_alerts,
 )
+from millrace.plans.members.polls import (
+    member_change_merge,
+    member_changes_export,
+    member_changes_since,
+)
 from millrace.plans.members.rating_metrics import (
     member_rating_lists,
     metric_rolling_window,
@@ -21,8 +25,10 @@ from millrace.plans.members.rating_metrics import (
 )
 
 __all__ = [
+    "change_topic_ingest",
     "member_change_merge",
     "member_changes_export",
+    "member_changes_since",
     "member_changes_unwrap",
     "member_rating_lists",
     "member_table_replica",

@@ -1,49 +1,46 @@
 """What is made of the change log of the member table."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.functions.dates import period_start
 from millrace.functions.strings import parse_digits, quote_literal
-from millrace.operators.incremental import IncrementalTable, delivered_after, deliveries_after
-from millrace.operators.latest import latest_with_ties
-from millrace.sources.cursor import Cursor
-from millrace.sources.json_files import read_json, write_json
 from millrace.sources.parquet import read_table
 from millrace.streaming import capture
 from millrace.streaming.changelog import ChangelogTable
 from millrace.streaming.running import CATCH_UP, Pace, each_batch, run_streams
 from millrace.streaming.sinks import FileSink
-from millrace.streaming.topics import stream_table
+from millrace.streaming.topics import Source, Topic, stream_source
 from millrace.workspace import Workspace
 
+MEMBER_ROW = """
+    first_name string, last_name string, email string, gender string, club_status string,
+    comments string, create_ts timestamp_ntz, update_ts timestamp_ntz"""
+
 
 def member_replica(
-    workspace: Workspace, data_dir: str, pace: Pace
+    workspace: Workspace, source: Source, pace: Pace
 ) -> tuple[ChangelogTable, DataStreamWriter]:
     """The stored member table, and the stream that keeps it current once it is run."""
-    envelopes = stream_table(workspace.spark, data_dir, "member_changes", pace)
+    envelopes = _envelopes(workspace.spark, source, pace)
     changes = capture.as_changelog(envelopes, ["member_id", "log_pos"])
     members = ChangelogTable(workspace.table("members"), changes.schema, ["member_id"], ["log_pos"])
     return members, each_batch(changes, members.merge)
 
 
 def member_table_replica(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a replica of the member table; the log position decides, not the order of arrival."""
     workspace = Workspace(spark, output_dir)
-    members, stream = member_replica(workspace, data_dir, pace)
+    members, stream = member_replica(workspace, source, pace)
     run_streams(workspace, {"members": stream}, pace)
     return members.current()
 
 
 def member_changes_unwrap(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     source_name: str = "shop change feed",
     pace: Pace = CATCH_UP,
@@ -53,7 +50,7 @@ def member_changes_unwrap(
     The untouched envelopes, deletes included, go under the same topic with ``-raw`` appended.
     """
     workspace = Workspace(spark, output_dir)
-    envelopes = stream_table(spark, data_dir, "member_changes", pace)
+    envelopes = _envelopes(spark, source, pace)
     raw_topic = capture.routed_topic("(.*)", "$1-raw")
     rows = capture.unwrap(envelopes, ["topic", "changed_at", "log_pos", "member_id", "op"])
     records = (
@@ -71,57 +68,34 @@ def member_changes_unwrap(
     return flat.read(spark, records.schema).drop("topic")
 
 
-def member_changes_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
-) -> DataFrame:
-    """Export each week's net inserts and updates as JSON, newest version first.
-
-    All weeks since the saved position are netted in one pass and get a folder each, unless they
-    have nothing to export. The position moves on after that, and a job that stopped in between
-    rewrites the same folders. While the log still grows, pass ``today`` to hold back its week.
-    """
-    workspace = Workspace(spark, output_dir)
-    cursor = Cursor(spark, workspace.position("member_exports"))
-    week = F.col("poll_week")
-    exported = F.struct("after_row.last_name", "after_row.email", "after_row.club_status")
-    log = _weekly_log(spark, data_dir, cursor.load(), today).withColumn("after_row", exported)
-    last_poll = log.agg(F.max(week)).first()[0]
-
-    net = capture.net_changes(log, ["poll_week", "member_id"], "log_pos")
-    folder = workspace.path("member_exports")
-    newest_first = net.orderBy(week, F.desc("change_version"))
-    write_json(newest_first, folder, ["poll_week"], keep_other_partitions=True)
-    if last_poll is not None:
-        cursor.save(last_poll.isoformat())
-    return read_json(spark, folder, net.schema).select(net.columns)
-
-
-def member_change_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
+def change_topic_ingest(
+    spark: SparkSession, topic: Topic, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Apply the change log to a stored table in weekly batches.
+    """Consume a topic of JSON change envelopes into raw files, a typed log and the member replica.
 
-    Within a batch a member's newest changes win, all of them if they share the time, and a delete
-    among those removes the member. The winners of all pending weeks are picked in one pass over
-    the log, before the batches are applied in order. ``today`` holds back its unfinished week.
+    The log has a folder per ``outcome``: changes with both row images, tombstones, and quarantined
+    messages, which keep their partition, offset and value. The result has a row per message.
     """
-    table = IncrementalTable(Workspace(spark, output_dir).table("merged_members"))
-    log = _weekly_log(spark, data_dir, table.storage.label, today)
-    flagged = log.where(F.col("op").isin(*capture.OPERATIONS)).select(
-        "log_pos",
+    workspace, messages = Workspace(spark, output_dir), topic.subscribe(spark, pace)
+    refused = F.when(F.col("outcome") == "quarantined", F.col("value"))
+    decoded = _decoded(messages).withColumn("value", refused)
+    log = FileSink(workspace.path("change_log"), partition_by=["outcome"])
+    streams = {
+        "raw_messages": FileSink(workspace.path("raw_messages")).writer(messages),
+        "change_log": log.writer(decoded),
+        "members": member_replica(workspace, {"member_changes": topic}, pace)[1],
+    }
+    run_streams(workspace, streams, pace)
+    return log.read(spark, decoded.schema).select(
         "member_id",
-        F.col("op").alias("change_flag"),
+        "outcome",
+        "log_pos",
+        "op",
         "changed_at",
-        "after_row.email",
-        "after_row.club_status",
-        "poll_week",
+        *(F.col("before_row")[name].alias(f"old_{name}") for name in ("email", "club_status")),
+        *(f"after_row.{name}" for name in ("last_name", "email", "club_status", "comments")),
+        "after_row.update_ts",
     )
-    winners = latest_with_ties(flagged.distinct(), ["member_id", "poll_week"], "changed_at")
-    batches = Workspace(spark).store("winners", winners, ["poll_week"])
-    is_delete = F.col("change_flag") == capture.DELETE
-    for run, batch in deliveries_after(batches, "poll_week", table.storage.label):
-        table.apply_changes(batch.drop("poll_week"), ["member_id"], is_delete, run)
-    return table.read()
 
 
 def portable_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +121,13 @@ def portable_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _weekly_log(
-    spark: SparkSession, data_dir: str, last_week: str | None, today: date | None
-) -> DataFrame:
-    """The changes of the weeks after ``last_week`` and before today's, with their Monday."""
-    week = period_start("changed_at", "week")
-    log = read_table(spark, data_dir, "member_changes").where(delivered_after(week, last_week))
-    if today is not None:
-        log = log.where(week < period_start(F.lit(today), "week"))
-    return log.withColumn("poll_week", week)
+def _decoded(messages: DataFrame) -> DataFrame:
+    return capture.decode_envelopes(messages, "member_id", MEMBER_ROW)
+
+
+def _envelopes(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+    def changes(messages: DataFrame) -> DataFrame:
+        columns = ["log_pos", "member_id", "op", "changed_at", "topic", "before_row", "after_row"]
+        return _decoded(messages).where(F.col("outcome") == "change").select(columns)
+
+    return stream_source(spark, source, "member_changes", changes, pace)

@@ -15,25 +15,28 @@ from millrace.streaming.deliveries import first_deliveries
 from millrace.streaming.running import CATCH_UP, BatchHandler, Pace, each_batch, run_streams
 from millrace.streaming.sinks import append_batch
 from millrace.streaming.tallies import add_to_tally, median_of_tally, window_start
-from millrace.streaming.topics import stream_table
+from millrace.streaming.topics import Source, from_messages, stream_source
 from millrace.workspace import Workspace
 
 Step = Callable[[DataFrame], DataFrame]
 
+_RATING = """
+    rating_id bigint, member_id bigint, stars int, channel string, message string,
+    rated_at timestamp_ntz"""
 _MEMBER_FIELDS = ["first_name", "last_name", "email", "club_status"]
 
 
 def ratings_enriched(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Feed the serving table with each rating once, beside its member's name, e-mail and status."""
-    feed = _RatingsFeed(Workspace(spark, output_dir), data_dir, pace)
+    feed = _RatingsFeed(Workspace(spark, output_dir), source, pace)
     return feed.into_table("enriched_ratings", lambda ratings: ratings)
 
 
 def unhappy_member_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     max_stars: int = 2,
     status: str = "platinum",
@@ -56,13 +59,13 @@ def unhappy_member_alerts(
             F.when(text.isNull(), F.to_json(F.struct("*"))).alias("raw_record"),
         )
 
-    feed = _RatingsFeed(Workspace(spark, output_dir), data_dir, pace, f"stars <= {max_stars:d}")
+    feed = _RatingsFeed(Workspace(spark, output_dir), source, pace, f"stars <= {max_stars:d}")
     return feed.into_table("alert_outbox", alerts).drop("raw_record")
 
 
 def ratings_by_channel(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     window: str = "2 hours",
     top: int = 5,
@@ -80,13 +83,13 @@ def ratings_by_channel(
         counts = tally.join(busiest, "channel", "left_semi")
         return counts.select("window_start", "channel", F.col("tally").alias("rating_count"))
 
-    feed = _RatingsFeed(Workspace(spark, output_dir), data_dir, pace, "channel IS NOT NULL")
+    feed = _RatingsFeed(Workspace(spark, output_dir), source, pace, "channel IS NOT NULL")
     return feed.into_dashboard("ratings_by_channel", counted, shown)
 
 
 def ratings_median_by_status(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     window: str = "2 hours",
     pace: Pace = CATCH_UP,
@@ -102,13 +105,13 @@ def ratings_median_by_status(
         medians = median_of_tally(tally, ["window_start", "club_status"], "stars")
         return medians.withColumnsRenamed({"total": "rating_count", "median": "median_stars"})
 
-    feed = _RatingsFeed(Workspace(spark, output_dir), data_dir, pace, "stars IS NOT NULL")
+    feed = _RatingsFeed(Workspace(spark, output_dir), source, pace, "stars IS NOT NULL")
     return feed.into_dashboard("ratings_median_by_status", counted, shown)
 
 
 def ratings_top_people(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     top: int = 5,
     pace: Pace = CATCH_UP,
@@ -120,20 +123,25 @@ def ratings_top_people(
         ranking = top_k(names, [F.desc("rating_count"), "last_name"], top)
         return ranking.withColumn("total_ratings", tally.agg(F.sum("tally")).scalar())
 
-    feed = _RatingsFeed(Workspace(spark, output_dir), data_dir, pace)
+    feed = _RatingsFeed(Workspace(spark, output_dir), source, pace)
     return feed.into_dashboard(
         "ratings_top_people", lambda ratings: ratings.select("rating_id", "last_name"), shown
     )
 
 
+def _decoded_ratings(messages: DataFrame) -> DataFrame:
+    return from_messages(messages.where(F.isnotnull("value")), _RATING).drop("message_key")
+
+
 class _RatingsFeed:
     """The ratings that meet an SQL condition, each joined once to its member's current row."""
 
-    def __init__(self, workspace: Workspace, data_dir: str, pace: Pace, where: str = "true"):
+    def __init__(self, workspace: Workspace, source: Source, pace: Pace, where: str = "true"):
         self._workspace = workspace
         self._pace = pace
-        self._members, self._member_stream = member_replica(workspace, data_dir, pace)
-        self._ratings = stream_table(workspace.spark, data_dir, "ratings", pace).where(where)
+        self._members, self._member_stream = member_replica(workspace, source, pace)
+        ratings = stream_source(workspace.spark, source, "ratings", _decoded_ratings, pace)
+        self._ratings = ratings.where(where)
 
     def into_table(self, name: str, derive: Step, then: BatchHandler | None = None) -> DataFrame:
         """Append what ``derive`` makes of each batch, keeping ``rating_id``, and pass it on."""

@@ -1,7 +1,5 @@
 """JSON files and records that keep times to the microsecond."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,16 +10,9 @@ EXACT_TIMES = {
 }
 
 
-def write_json(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
-) -> None:
-    """Replace the export at ``path``, or only the partitions with rows, by JSON lines."""
-    replaced = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.partitionBy(*partition_by)
-    writer.options(**EXACT_TIMES, partitionOverwriteMode=replaced).json(path, mode="overwrite")
+def write_json(rows: DataFrame, path: str) -> None:
+    """Replace the export at ``path`` by JSON lines."""
+    rows.write.options(**EXACT_TIMES).json(path, mode="overwrite")
 
 
 def read_json(
@@ -31,12 +22,14 @@ def read_json(
     *,
     multiline: bool = False,
     undecodable: str | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Read one record per line, or with ``multiline`` one object or array of objects per file.
 
     Text that does not decode fails the read, unless ``undecodable`` names a column to keep it in.
+    With ``nested``, all subfolders are read as plain folders rather than as partitions.
     """
-    reader = spark.read.options(multiLine=multiline)
+    reader = spark.read.options(multiLine=multiline, recursiveFileLookup=nested)
     if undecodable is None:
         return reader.json(path, schema, mode="FAILFAST")
     widened = StructType([*schema, StructField(undecodable, StringType())])

@@ -53,7 +53,14 @@ def stored_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
+def replace_partitions(
+    rows: DataFrame,
+    path: str,
+    column: str,
+    values: Iterable[object],
+    file_format: str = "parquet",
+    **options: str,
+) -> None:
     """Rewrite the partitions that ``rows`` fall in, and empty the other ones among ``values``.
 
     No other partition is touched. Spark swaps the new files in only when all are written, so a
@@ -62,8 +69,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     table = Folder(rows.sparkSession, path)
     files_before = {f"{column}={value}": table.names(f"{column}={value}") for value in values}
     writer = rows.write.partitionBy(column).options(partitionOverwriteMode="dynamic")
-    writer.parquet(path, mode="overwrite")
+    writer.save(path, file_format, "overwrite", **options)
     for partition, files in files_before.items():
         # Every write names its files anew, so the same names mean that no rows came.
         if table.names(partition) == files:
-            rows.drop(column).limit(0).write.parquet(f"{path}/{partition}", mode="overwrite")
+            rows.drop(column).limit(0).write.save(f"{path}/{partition}", file_format, "overwrite")

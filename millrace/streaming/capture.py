@@ -1,4 +1,4 @@
-"""Change-capture envelopes: flattening, stamping, routing and netting them.
+"""Change-capture envelopes: decoding, flattening, stamping, routing and netting them.
 
 An envelope has an ``op`` (``r`` snapshot, ``c`` create, ``u`` update, ``d`` delete), the new row
 as the struct ``after_row``, and its ``topic``. The functions work on streams and on tables.
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import from_epoch_micros
+from millrace.operators.documents import decode_objects
+
 CREATES = ("r", "c")
 DELETE = "d"
 OPERATIONS = (*CREATES, "u", DELETE)
@@ -56,3 +59,26 @@ def net_changes(
     return (ends if with_deletes else ends.where(~deleted)).select(
         *keys, "change_version", operation.alias("change_operation"), "last.after_row.*"
     )
+
+
+def decode_envelopes(messages: DataFrame, key: str, row_schema: str) -> DataFrame:
+    """Add to each message its ``outcome``, its whole-number ``key`` and the envelope that it holds.
+
+    A value is a JSON object of the row images ``before`` and ``after``, ``op``, ``ts_ms`` and
+    ``source.pos``. The outcome is then ``change``. It is ``tombstone`` for a null value and
+    ``quarantined`` for one that is no JSON object, and both have nulls for an envelope.
+    """
+    image = f"struct<{row_schema}>"
+    schema = f"before {image}, after {image}, op string, ts_ms bigint, source struct<pos: bigint>"
+    decoded = decode_objects(messages.withColumn("value", F.col("value").cast("string")), "value", schema)
+    outcome = F.when(F.isnull("value"), "tombstone").when(F.isnull("document"), "quarantined")
+    envelope = {
+        key: F.col("key").cast("string").try_cast("bigint"),
+        "outcome": outcome.otherwise("change"),
+        "log_pos": F.col("document.source.pos"),
+        "op": F.col("document.op"),
+        "changed_at": from_epoch_micros(F.try_multiply("document.ts_ms", F.lit(1000))),
+        "before_row": F.col("document.before"),
+        "after_row": F.col("document.after"),
+    }
+    return decoded.withColumns(envelope).drop("document")

@@ -1,17 +1,25 @@
 """Fetching what is new in a source that cannot be streamed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.versioned import VersionedTable
 
 
-def poll_incrementing(source: DataFrame, target: VersionedTable, id_column: str) -> int | None:
+def poll_incrementing(
+    source: DataFrame,
+    target: VersionedTable,
+    id_column: str,
+    render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int | None:
     """Append the source rows above the highest id fetched so far, and return the new cursor.
 
     The upper end is fixed first, so rows that arrive during the poll are left for the next. The
     cursor is the label of the appended rows: it is saved once they are stored and never before.
-    Both bounds are pushed into the source, be it files or a database.
+    Both bounds are pushed into the source, be it files or a database. ``render`` turns the fetched
+    rows into those that are stored.
     """
     row_id = F.col(id_column)
     cursor = None if target.label is None else int(target.label)
@@ -19,5 +27,5 @@ def poll_incrementing(source: DataFrame, target: VersionedTable, id_column: str)
     highest = unseen.agg(F.max(row_id)).first()[0]
     if highest is None:
         return cursor
-    target.append(unseen.where((row_id <= highest) | row_id.isNull()), str(highest))
+    target.append(render(unseen.where((row_id <= highest) | row_id.isNull())), str(highest))
     return highest

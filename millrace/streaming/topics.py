@@ -1,6 +1,6 @@
 """Where streams come from: arriving files and topics of keyed messages."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,18 @@ from millrace.sources.json_files import EXACT_TIMES
 from millrace.sources.parquet import read_table, table_path
 from millrace.streaming.running import CATCH_UP, Pace
 
+_MESSAGE = """
+    key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"""
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """An input table as a stream of its files, present and future."""
-    folder, _, leaf = table_path(data_dir, name).rpartition("/")
-    # Spark streams a folder or a pattern, and only a pattern can also stand for a single file.
-    pattern = f"{folder}/{{{leaf}}}"
-    return _files(spark, read_table(spark, data_dir, name).schema, pace).load(pattern)
+    """An input table as a stream of its files, present and future, partitioned or not."""
+    path = table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # Spark streams a folder or a pattern, and only a pattern can stand for a single file.
+        folder, _, leaf = path.rpartition("/")
+        path = f"{folder}/{{{leaf}}}"
+    return _files(spark, read_table(spark, data_dir, name).schema, pace).load(path)
 
 
 @dataclass(frozen=True)
@@ -33,9 +38,9 @@ class FolderTopic:
         return messages.writeStream.format("parquet").option("path", self.path)
 
     def subscribe(self, spark: SparkSession, pace: Pace = CATCH_UP) -> DataFrame:
-        """The topic's ``key`` and ``value`` from the earliest message on."""
+        """All messages, in a broker's columns. Those that the files lack are null."""
         Folder(spark, self.path).create()
-        return _files(spark, "key binary, value binary", pace).load(self.path)
+        return _files(spark, _MESSAGE, pace).load(self.path)
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,24 @@ class BrokerTopic:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
+Topic = BrokerTopic | FolderTopic
+# What a stream job reads: a data folder, or the topic that carries each table.
+Source = str | Mapping[str, Topic]
+
+
+def stream_source(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    decode: Callable[[DataFrame], DataFrame],
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """The input ``name`` as a stream. ``decode`` turns a topic's messages into the table's rows."""
+    if isinstance(source, str):
+        return stream_table(spark, source, name, pace)
+    return decode(source[name].subscribe(spark, pace))
+
+
 def to_messages(rows: DataFrame, key: str) -> DataFrame:
     """Each row as a UTF-8 JSON message of all its columns, keyed by the text of one."""
     return rows.select(
