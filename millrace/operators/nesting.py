@@ -1,7 +1,6 @@
 """Folding groups of rows into arrays and JSON documents.
 
-Where the result is one value per group, the last step has to hold that value in one task. All
-that can happen earlier (rendering, counting repeats, sorting pieces) is spread over the cluster.
+Where the result is one value per group, the last step has to hold that value in one task.
 For groups beyond the 2 GB that one value can hold, ``json_pages`` and ``nest`` give several rows.
 """
 
@@ -10,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import checkpoint_measured
-from millrace.functions.lists import join_ordered
+from millrace.execution import broadcast_if_small, checkpoint_measured
 from millrace.functions.numbers import floor_divide
 from millrace.operators.joins import join_null_safe
+from millrace.operators.ordering import sequence_key
 
 
 def collect_sorted(rows: DataFrame, keys: Sequence[str], element: Column, name: str) -> DataFrame:
@@ -29,24 +28,19 @@ def collect_sorted(rows: DataFrame, keys: Sequence[str], element: Column, name:
 
 
 def json_pages(
-    children: DataFrame, parent: str, child_id: str, record: Column, ids_per_page: int = 100_000
+    children: DataFrame, parent: str, child_id: str, record: Column, per_page: int = 100_000
 ) -> DataFrame:
-    """Each parent's children as JSON arrays in id order, one row (``page``) per range of ids.
-
-    With unique whole-number ids no array has more than ``ids_per_page`` elements.
-    """
-    rendered = children.select(parent, child_id, F.to_json(record).alias("json"))
-    page = floor_divide(F.col(child_id), ids_per_page).alias("page")
-    return rendered.groupBy(parent, page).agg(_bracketed("json", child_id).alias("json"))
+    """Each parent's children in id order, as JSON arrays of ``per_page`` elements at most."""
+    paged = _in_parts(children.select(parent, child_id, record.alias("record")), [parent], per_page)
+    return paged.groupBy(parent, F.col("part_no").alias("page")).agg(_json(child_id).alias("json"))
 
 
 def children_as_json(
     children: DataFrame, parent: str, child_id: str, record: Column, name: str
 ) -> DataFrame:
     """One JSON array per parent with the struct ``record`` of each child, in id order."""
-    elements = F.substr("json", F.lit(2), F.length("json") - 2)
-    pages = json_pages(children, parent, child_id, record).withColumn("json", elements)
-    return pages.groupBy(parent).agg(_bracketed("json", "page").alias(name))
+    narrow = children.select(parent, child_id, record.alias("record")).repartition(parent)
+    return narrow.groupBy(parent).agg(_json(child_id).alias(name))
 
 
 def nest(rows: DataFrame, levels: Mapping[str, Sequence[str]], max_rows: int = 10_000) -> DataFrame:
@@ -57,7 +51,7 @@ def nest(rows: DataFrame, levels: Mapping[str, Sequence[str]], max_rows: int = 1
     apart by ``part_no``, so no row is lost and none outgrows a task.
     """
     outermost = next(iter(levels.values()))
-    nested = _gathered_in_parts(rows, outermost, max_rows)
+    nested = _in_parts(rows, outermost, max_rows)
     keys = [column for columns in levels.values() for column in columns]
     for array, beside in reversed(list(levels.items())):
         inside = [column for column in nested.columns if column not in (*keys, "part_no")]
@@ -74,20 +68,25 @@ def unnest(nested: DataFrame, *arrays: str) -> DataFrame:
     return nested.drop("part_no")
 
 
-def _gathered_in_parts(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """Deal each group into parts (``part_no``) of about ``max_rows``, and shuffle by part."""
-    parts = F.ceil(F.count("*") / max_rows).alias("_parts")
-    large = checkpoint_measured(rows.groupBy(*keys).agg(parts).where("_parts > 1"))
-    if large.count == 0:
-        return rows.repartition(*keys).withColumn("part_no", F.lit(0))
-    # Dealing by position also splits identical rows. The sort makes a retried task deal alike.
-    dealt = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
-        "_card", F.xxhash64(F.monotonically_increasing_id())
-    )
-    part_no = F.coalesce(F.pmod("_card", "_parts"), F.lit(0)).cast("int").alias("part_no")
-    parted = join_null_safe(dealt, large.for_join(), keys, "left").select(*rows.columns, part_no)
+def _in_parts(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Cut each group, in the order of the other columns, into parts (``part_no``) and gather them.
+
+    Only groups above ``max_rows`` are numbered, by a sort that spreads each over many tasks.
+    """
+    large = checkpoint_measured(rows.groupBy(*keys).count().where(F.col("count") > max_rows))
+    parted = rows.withColumn("part_no", F.lit(0))
+    if large.count:
+        large_keys = large.for_join().select(*keys)
+        order = list(dict.fromkeys([*keys, *rows.columns]))
+        numbered = sequence_key(join_null_safe(rows, large_keys, keys, "semi"), order, "_number")
+        firsts = numbered.groupBy(*keys).agg(F.min("_number").alias("_first"))
+        placed = join_null_safe(numbered, broadcast_if_small(firsts, large.size), keys)
+        part_no = floor_divide(F.expr("_number - _first"), max_rows).cast("int")
+        small = join_null_safe(parted, large_keys, keys, "anti")
+        parted = small.union(placed.select(*rows.columns, part_no))
     return parted.repartition(*keys, "part_no")
 
 
-def _bracketed(elements: str, order: str) -> Column:
-    return F.concat(F.lit("["), join_ordered(elements, order), F.lit("]"))
+def _json(order: str) -> Column:
+    """The group's ``record`` values as one JSON array, rendered after the shuffle."""
+    return F.to_json(F.sort_array(F.collect_list(F.struct(order, "record")))["record"])

@@ -14,6 +14,7 @@ from millrace.plans.sales.orders import (
     order_surrogate_keys,
     repeat_transaction_series,
 )
+from millrace.plans.sales.reports import sales_warehouse_run
 
 __all__ = [
     "catalog_columns",
@@ -28,4 +29,5 @@ __all__ = [
     "repeat_transaction_series",
     "sales_fact_build",
     "sales_mart",
+    "sales_warehouse_run",
 ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import period_start
-from millrace.functions.numbers import cents
+from millrace.functions.numbers import MONEY_TOTAL, cents, total_cents
 from millrace.operators.joins import Lookup, denormalize, flag_matches
 from millrace.operators.nesting import children_as_json, json_pages
 from millrace.sources.parquet import read_table
@@ -26,8 +26,8 @@ def customer_rfm(
     orders = read_table(spark, data_dir, "orders")
     per_customer = orders.groupBy("o_custkey").agg(
         pick("o_orderdate").alias("paid_at"),
-        F.count(cents("o_totalprice")).alias("payments"),
-        F.sum(cents("o_totalprice")).alias("paid"),
+        F.count(cents("o_totalprice", MONEY_TOTAL)).alias("payments"),
+        total_cents("o_totalprice").alias("paid"),
     )
     names = Lookup(read_table(spark, data_dir, "customer"), {"o_custkey": "c_custkey"})
     per_name = (
@@ -36,7 +36,7 @@ def customer_rfm(
         .agg(
             pick("paid_at").alias("paid_at"),
             F.sum("payments").alias("frequency"),
-            F.sum("paid").cast("decimal(28,2)").alias("monetary"),
+            F.sum("paid").cast(MONEY_TOTAL).alias("monetary"),
         )
     )
     latest = orders.agg(F.max("o_orderdate")).scalar()
@@ -78,14 +78,15 @@ def customer_orders_json(
 
 
 def customer_order_pages(
-    spark: SparkSession, data_dir: str, ids_per_page: int = 10_000
+    spark: SparkSession, data_dir: str, orders_per_page: int = 10_000
 ) -> DataFrame:
-    """Give each customer's orders as JSON arrays of bounded size, one per range of order ids.
+    """Give each customer's orders as JSON arrays of bounded size, in pages numbered from 0.
 
-    This is the form for customers whose orders would not fit into a single value.
+    All pages of a customer but the last are full. This is the form for customers whose orders would
+    not fit into a single value.
     """
     orders = _order_records(spark, data_dir)
-    pages = json_pages(orders, "c_custkey", "o_orderkey", F.col("record"), ids_per_page)
+    pages = json_pages(orders, "c_custkey", "o_orderkey", F.col("record"), orders_per_page)
     return pages.withColumnRenamed("json", "order_details")
 
 

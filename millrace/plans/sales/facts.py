@@ -1,10 +1,10 @@
 """The star schema of sales: the wide order table, the fact and the reporting mart."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import cents
@@ -35,6 +35,14 @@ EXPORT_SCHEMAS = {
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }
+_FACT_NAMES = {
+    "l_orderkey": "order_id",
+    "l_linenumber": "line_no",
+    "o_custkey": "customer_id",
+    "c_nationkey": "customer_nation_id",
+    "l_partkey": "part_id",
+    "l_suppkey": "supplier_id",
+}
 
 
 def order_wide_table(
@@ -42,14 +50,16 @@ def order_wide_table(
     exports_dir: str,
     output_dir: str | None = None,
     database: Database | None = None,
+    splittable: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten a folder of CSV exports into one wide row per order line, and publish it.
 
     A missing part or supplier leaves nulls. A line is dropped if its order, customer or the
     customer's nation is unknown. The result replaces a Parquet folder, and the table
-    ``order_lines`` of ``database`` if one is given.
+    ``order_lines`` of ``database`` if one is given. Name in ``splittable`` the exports whose fields
+    hold no line breaks, so that many tasks can share one large file.
     """
-    exports = read_exports(spark, exports_dir, EXPORT_SCHEMAS)
+    exports = read_exports(spark, exports_dir, EXPORT_SCHEMAS, splittable)
     home = exports["nation"].select("n_nationkey", F.col("n_name").alias("customer_nation"))
     orders = denormalize(
         exports["orders"], Lookup(exports["customer"], {"o_custkey": "c_custkey"}, "inner")
@@ -93,17 +103,8 @@ def sales_fact_build(
     and fact rows are logged, so that dropped lines show.
     """
     tables = _tables(spark, source)
-    fact = _sales(tables).select(
-        F.col("l_orderkey").alias("order_id"),
-        F.col("l_linenumber").alias("line_no"),
-        F.col("o_custkey").alias("customer_id"),
-        F.col("c_nationkey").alias("customer_nation_id"),
-        F.col("l_partkey").alias("part_id"),
-        F.col("l_suppkey").alias("supplier_id"),
-        "supplier_region_id",
-        "amount",
-        "payment_date",
-    )
+    sales = _sales(tables).withColumnsRenamed(_FACT_NAMES)
+    fact = sales.select(*_FACT_NAMES.values(), "supplier_region_id", "amount", "payment_date")
     stored = Workspace(spark, output_dir).store("sales_fact", fact)
     logger.info("%d source lines gave %d fact rows", tables("lineitem").count(), stored.count())
     return stored
@@ -115,28 +116,49 @@ def sales_mart(
     """Build the reporting mart: each fact row with its category, customer name and geography.
 
     Names are picked up by the joins that define the fact, rather than by joining the large
-    dimensions again. The job fails if the mart does not have exactly the fact's rows.
+    dimensions again, and the fact's rows are counted as they pass. If the mart does not have exactly
+    as many, the job fails and the previous mart stays.
     """
-    tables = _tables(spark, source)
-    sales = _sales(tables)
+    tables, fact = _tables(spark, source), Observation()
+    sales = _sales(tables).withColumnsRenamed(_FACT_NAMES).observe(fact, F.count("*").alias("rows"))
+    workspace = Workspace(spark, output_dir)
+    return _publish_mart(workspace, tables, sales, lambda: fact.get.get("rows", 0))
+
+
+def mart_from_fact(workspace: Workspace, source: str | Database, fact: DataFrame) -> DataFrame:
+    """Build the table of ``sales_mart``, under the same check, from a stored sales fact."""
+    tables = _tables(workspace.spark, source)
+    sales = denormalize(
+        fact,
+        Lookup(tables("part"), {"part_id": "p_partkey"}),
+        Lookup(tables("customer"), {"customer_id": "c_custkey"}),
+    )
+    return _publish_mart(workspace, tables, sales, fact.count)
+
+
+def _publish_mart(
+    workspace: Workspace, tables: Tables, sales: DataFrame, count_fact: Callable[[], int]
+) -> DataFrame:
+    def check(written: DataFrame) -> None:
+        if (fact_rows := count_fact()) != (mart_rows := written.count()):
+            raise RuntimeError(f"the fact has {fact_rows} rows but the mart has {mart_rows}")
+
     mart = denormalize(
         sales,
-        Lookup(tables("nation"), {"c_nationkey": "n_nationkey"}),
+        Lookup(tables("nation"), {"customer_nation_id": "n_nationkey"}),
         Lookup(tables("region"), {"n_regionkey": "r_regionkey"}),
     ).select(
         "payment_date",
         F.col("p_type").alias("category_name"),
-        F.col("l_suppkey").alias("store_id"),
+        F.col("supplier_id").alias("store_id"),
         F.col("c_name").alias("customer_name"),
         F.col("n_name").alias("country"),
         F.col("r_name").alias("area"),
         "amount",
     )
-    stored = Workspace(spark, output_dir).store("sales_mart", mart)
-    fact_rows, mart_rows = sales.count(), stored.count()
-    if fact_rows != mart_rows:
-        raise RuntimeError(f"the fact has {fact_rows} rows but the mart has {mart_rows}")
-    return stored
+    table = workspace.table("sales_mart")
+    table.replace_if(mart, check)
+    return table.read()
 
 
 def _tables(spark: SparkSession, source: str | Database) -> Tables:

@@ -66,16 +66,11 @@ def repeat_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_build(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    schema: str | None = None,
-    rebuilds: int = 1,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
 ) -> DataFrame:
     """Publish the orders with their customers as a view, and as a table built from that view.
 
-    The first build is followed by ``rebuilds`` full ones, each of which swaps the table only
-    once the new one is complete and its key is unique and filled.
+    A rebuild swaps the table only once the new one is complete and its key is unique and filled.
     """
     key_tests = [
         DataTest("unique_order_key", unique("o_orderkey")),
@@ -87,10 +82,7 @@ def model_build(
     ]
     workspace = Workspace(spark, output_dir, schema)
     sources = {name: read_table(spark, data_dir, name) for name in ("orders", "customer")}
-    built = build_models(workspace, sources, models)
-    for _ in range(rebuilds):
-        built = build_models(workspace, sources, models)
-    return built["order_book"]
+    return build_models(workspace, sources, models)["order_book"]
 
 
 def catalog_columns(

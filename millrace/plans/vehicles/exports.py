@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,19 +59,14 @@ def outside_store_publish(
     output_dir: str | None = None,
     store: Store | None = None,
     columns: Sequence[str] = ("sale_id", "purchase_date", "dealer_origin", "total"),
-    modes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Copy chosen columns of the sales to an outside store, and return what it then holds.
 
-    They are published once per entry of ``modes``, by default in the store's own mode. Without a
-    ``store`` the job is a rehearsal on a folder of JSON records: an append, then an overwrite.
+    Without a ``store`` they replace a folder of JSON records in the output.
     """
-    if store is None:
-        store = Store("json", {"path": Workspace(spark, output_dir).path("published_sales")})
-        modes = modes or ["append", "overwrite"]
+    store = store or Store("json", {"path": Workspace(spark, output_dir).path("published_sales")})
     sales = read_table(spark, data_dir, "vehicle_sales").select(*columns)
-    for mode in modes or [store.mode]:
-        replace(store, mode=mode).publish(sales)
+    store.publish(sales)
     return store.read(spark, sales.schema)
 
 

@@ -5,7 +5,7 @@ empty text as null. The dialect here is RFC 4180: null is an empty field and emp
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,9 +77,15 @@ def read_csv(
 
 
 def read_exports(
-    spark: SparkSession, folder: str, schemas: Mapping[str, StructType | str] | None = None
+    spark: SparkSession,
+    folder: str,
+    schemas: Mapping[str, StructType | str] | None = None,
+    splittable: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """One table per export ``NAME.csv`` in a folder; types are inferred where none are given."""
+    """One table per export ``NAME.csv`` in a folder; types are inferred where none are given.
+
+    The tables named in ``splittable`` have no line breaks in their fields, as in ``read_csv``.
+    """
     schemas = schemas or {}
     exports = {
         _CSV_NAME.sub("", name): f"{folder}/{name}"
@@ -87,6 +93,12 @@ def read_exports(
         if _CSV_NAME.search(name)
     }
     return {
-        table: read_csv(spark, path, schemas.get(table), infer_types=table not in schemas)
+        table: read_csv(
+            spark,
+            path,
+            schemas.get(table),
+            splittable=table in splittable,
+            infer_types=table not in schemas,
+        )
         for table, path in exports.items()
     }

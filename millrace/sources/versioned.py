@@ -9,7 +9,7 @@ One writer at a time is assumed. A writer removes only outdated folders that it
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +79,10 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._write(rows, label, kept={})
 
+    def replace_if(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Make ``rows`` the whole table, unless ``check`` raises when it is given them as written."""
+        self._write(rows, None, kept={}, check=check)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` as a part named ``label``, unless the table holds that label already.
 
@@ -105,7 +109,12 @@ class VersionedTable:
         return [f"{self._folder.uri}/{name}" for name in self._versions() if name not in in_use]
 
     def _write(
-        self, rows: DataFrame, label: str | None, kept: dict[str, str], part: str | None = None
+        self,
+        rows: DataFrame,
+        label: str | None,
+        kept: dict[str, str],
+        part: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         version = f"{max(map(int, self._versions()), default=0) + 1:08d}"
         target = f"{self._folder.make(version)}/rows"
@@ -120,6 +129,8 @@ class VersionedTable:
                 if name.startswith(f"{_PART}=")
             }
         schema = StructType([field for field in rows.schema if field.name != part])
+        if check is not None:
+            check(read_parquet(self.spark, target, schema=schema))
         contents = _Contents(schema.jsonValue(), kept | written, label)
         self._folder.write_text(f"{version}/{_NOTE}", json.dumps(asdict(contents)))
         if int(version) > self._keep_versions:

@@ -12,7 +12,7 @@ from millrace import execution
 from millrace.operators.joins import as_of_join
 from millrace.operators.latest import latest_per_key
 from millrace.operators.metrics import DerivedMetric, Metric, evaluate_by_period, evaluate_trailing
-from millrace.operators.nesting import children_as_json, collect_sorted, nest, unnest
+from millrace.operators.nesting import children_as_json, collect_sorted, json_pages, nest, unnest
 from millrace.operators.ordering import sequence_key, with_next
 from millrace.operators.timeseries import date_spine
 from millrace.operators.user_functions import GroupFunction, ValueFunction
@@ -62,7 +62,7 @@ def test_a_hot_group_is_nested_in_parts_without_loss(frame):
     rows = frame("day int, kind string, x int", *copies, (1, "a", 1), (1, "b", 2))
     nested = nest(rows, {"kinds": ["day"], "items": ["kind"]}, max_rows=100)
     assert_rows(nested.where("day = 1"), [(1, 0, [("a", [(1,)]), ("b", [(2,)])])])
-    assert max(column(nested, F.size(F.flatten("kinds.items")))) < 150
+    assert max(column(nested, F.size(F.flatten("kinds.items")))) == 100
     assert_rows(unnest(nested, "kinds", "items"), rows)
 
 
@@ -132,9 +132,35 @@ def test_a_group_function_sees_every_row_through_its_copies(frame, monkeypatch,
 
     beyond_doubles = (None, 2**60 + 1)
     rows = frame("k string, x bigint", ("a", 1), ("a", 1), ("a", 2), beyond_doubles, (None, None))
-    shared = GroupFunction("share", "double", share_of_total, ["k"], ["x"])(rows)
+    shared = GroupFunction("share", "double", share_of_total, ["k"], ["x"], fold_repeats=True)(rows)
     named = ValueFunction("label", "string", lambda key: key or "none", "k")(shared)
     assert_rows(
         named.select("label", "share"),
         [("a", 0.25), ("a", 0.25), ("a", 0.5), ("none", 1.0), ("none", None)],
     )
+
+
+def test_a_group_function_receives_repeated_rows_by_default(frame):
+    def mean(group):
+        return [pc.mean(group["x"]).as_py()] * len(group)
+
+    rows = frame("k string, x int", *((None, x) for x in (1, 1, 1, 9)))
+    assert column(GroupFunction("mean", "double", mean, ["k"], ["x"])(rows), "mean") == [3.0] * 4
+
+
+def test_pages_follow_the_position_within_the_parent(frame):
+    rows = frame("parent int, id bigint", (1, 5), (1, 10**12), *((2, 7**n) for n in range(5)))
+    expected = [
+        (1, 0, '[{"id":5},{"id":1000000000000}]'),
+        (2, 0, '[{"id":1},{"id":7}]'),
+        (2, 1, '[{"id":49},{"id":343}]'),
+        (2, 2, '[{"id":2401}]'),
+    ]
+    assert_rows(json_pages(rows, "parent", "id", F.struct("id"), per_page=2), expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_nested_parts_do_not_depend_on_the_layout(frame, partitions):
+    rows = frame("day int, x int", *((1, x) for x in range(25))).repartition(partitions)
+    parts = nest(rows, {"items": ["day"]}, max_rows=10).select("part_no", "items.x")
+    assert_rows(parts, [(part, list(range(25))[part * 10 : part * 10 + 10]) for part in range(3)])
