@@ -12,11 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from millrace.functions.columns import ColumnOrName
+from millrace.functions.columns import ColumnOrName, let
 from millrace.functions.strings import strip
 
 # The inside of an opening tag after its name; a quoted attribute value may hold '>'.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_COMMENT = r"<!--(?s:.*?)(?:-->|\z)"
+_SCRIPT = r"(?is:<script\b.*?(?:</script|\z))"
 # No code point has more than seven digits, and Python refuses to convert thousands of them.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -45,7 +47,10 @@ def html_to_text(text: ColumnOrName) -> Column:
 def html_to_texts(texts: ColumnOrName) -> Column:
     """``html_to_text`` for every element of an array, keeping order and nulls."""
     decode = F.arrow_udf(_decode_lists, ArrayType(StringType()))
-    return decode(F.transform(texts, remove_markup))
+    bare = F.transform(texts, remove_markup)
+    escaped = F.transform(texts, lambda text: F.when(text.contains("&"), remove_markup(text)))
+    decoded = decode(F.when(F.exists(texts, lambda text: text.contains("&")), escaped))
+    return F.coalesce(F.zip_with(decoded, bare, lambda one, other: F.coalesce(one, other)), bare)
 
 
 def table_rows(page: ColumnOrName) -> Column:
@@ -66,11 +71,34 @@ def cell_text(cell: ColumnOrName) -> Column:
 
 
 def element_text(page: ColumnOrName, attribute: str, value: str) -> Column:
-    """The text of the first element whose ``attribute`` is exactly ``value``; empty if none."""
+    """The text of the first element whose ``attribute`` is exactly ``value``; empty if none.
+
+    What only looks like it, in a comment, a script or another attribute's value, does not count.
+    """
     value = re.escape(value)
     marker = rf"""\s(?i:{re.escape(attribute)})\s*=\s*(?:"{value}"|'{value}'|{value}(?=[\s>]))"""
-    element = rf"(?s)<([A-Za-z][\w-]*+)[^<>]*?{marker}{_ATTRIBUTES}>(.*?)(?:</(?i:\1)\s*>|\z)"
-    return remove_markup(F.regexp_extract(page, element, 2))
+    unmarked = rf"""(?:(?!{marker})(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>]))*+"""
+    other_tag = rf"<[A-Za-z]{unmarked}(?!{marker})"
+    skipped = rf"(?:[^<]++|{_COMMENT}|{_SCRIPT}|{other_tag}|<(?![A-Za-z]))*+"
+    return let(F.regexp_extract(page, rf"(?s)\A{skipped}(.*)", 1), _leading_element_text)
+
+
+def _leading_element_text(markup: Column) -> Column:
+    """The text of the element with which ``markup`` starts, up to the end tag that balances it."""
+
+    def step(seen: Column, piece: Column) -> Column:
+        depth = seen["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
+        inside = (seen["depth"] > 0) | (seen["pieces"] == 0)
+        counted = seen["pieces"] + (depth > 0).cast("int")
+        return F.when(inside, F.struct(depth.alias("depth"), counted.alias("pieces"))).otherwise(seen)
+
+    def balanced(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pieces"))
+        return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, step)["pieces"]), "")
+
+    name = F.regexp_extract(markup, r"\A<([\w-]*)", 1)
+    bare_tags = F.regexp_replace(markup, rf"{_COMMENT}|(<[A-Za-z][\w-]*+){_ATTRIBUTES}", "$1")
+    return remove_markup(let(F.split(bare_tags, F.format_string(r"(?i)(?=</?%s\s*>)", name)), balanced))
 
 
 def _opening(tag: str) -> str:

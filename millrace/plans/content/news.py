@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millrace.execution import cached
 from millrace.functions.dates import parse_iso_time
 from millrace.functions.markup import html_to_text, html_to_texts, strip_tags
 from millrace.functions.strings import word_count
-from millrace.operators.documents import decode_objects
+from millrace.operators.documents import decode_objects, refusal_reason
 from millrace.operators.shaping import by_each
 from millrace.sources.delimited import read_csv, write_csv
 from millrace.sources.parquet import read_table, write_parquet
@@ -89,10 +90,11 @@ def _load(
     responses = _responses(workspace.spark, data_dir, endpoint)
     landed = workspace.store(f"{endpoint}/raw", responses, ["fetched_on"])
     decoded = decode_objects(landed, "body", schema, quoted_integers=True)
-    undecodable = decoded.where(F.isnull("document")).drop("document")
-    write_parquet(undecodable, workspace.path(endpoint, "quarantine"))
-
-    staged = _stage_as_csv(clean(_documents(decoded)), workspace.path(endpoint, "staged"))
+    refused = F.isnull("document")
+    with cached(decoded.withColumn("body", F.when(refused, F.col("body")))) as decoded:
+        undecodable = decoded.where(refused).withColumn("reason", refusal_reason("body"))
+        write_parquet(undecodable.drop("document"), workspace.path(endpoint, "quarantine"))
+        staged = _stage_as_csv(clean(_documents(decoded)), workspace.path(endpoint, "staged"))
     served = workspace.reload(f"{endpoint}/serving", staged.drop("fetched_on"))
     logger.info("the table of %s now has %d rows", endpoint, served.count())
     return served

@@ -1,7 +1,9 @@
 """Match results and stock quotes, read from pages that a scraper has fetched."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def quote_history_append(
         history.append_newer(dated, "fetched_at", run)
 
     store = second_store or Store("json", {"path": workspace.path("quote_feed")}, "append")
-    _hand_over(history.storage, store, Cursor(spark, workspace.position("quote_feed")))
+    _hand_over(history.storage, store, workspace.position("quote_feed"))
     return history.read()
 
 
@@ -83,9 +85,18 @@ def _pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "scraped_pages").where(F.col("kind") == kind)
 
 
-def _hand_over(history: VersionedTable, store: Store, handed: Cursor) -> None:
-    """Publish the runs appended since the last handover, also those of a job that stopped."""
-    last_handed = handed.load() or ""
-    if runs := [run for run in history.parts if run > last_handed]:
-        store.publish(history.read(runs))
-        handed.save(max(runs))
+def _hand_over(history: VersionedTable, store: Store, position: str) -> None:
+    """Publish the runs appended since the last handover, also those of a job that stopped.
+
+    If a handover was begun and not finished, the rows that did reach the store are left out.
+    """
+    begun, finished = Cursor(history.spark, f"{position}-begun"), Cursor(history.spark, position)
+    if runs := [run for run in history.parts if run > (finished.load() or "")]:
+        rows = history.read(runs)
+        if begun.load() != finished.load():
+            # A store that nothing has reached does not exist yet.
+            with suppress(AnalysisException):
+                rows = checkpoint(rows.subtract(store.read(history.spark, rows.schema)))
+        begun.save(max(runs))
+        store.publish(rows)
+        finished.save(max(runs))

@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 from decimal import Decimal
 
-from millrace.operators.documents import decode_members, decode_objects
+from millrace.operators.documents import decode_members, decode_objects, refusal_reason
 from millrace.plans import content
 from tests.support import assert_rows, column, files_under, read_records
 
@@ -117,3 +117,15 @@ def test_comments_are_flattened_to_plain_text(spark, rough_tables):
         if item.get("id") is not None and item.get("content") is not None
     ]
     assert_rows(content.comments_clean_load(spark, rough_tables), expected)
+
+
+def test_a_repeated_nested_name_leaves_its_neighbours_alone(frame):
+    rows = frame("text string", ('{"author":{"display_name":"a","x":1,"x":2}}',))
+    decoded = decode_objects(rows, "text", "author struct<display_name: string>")
+    assert column(decoded, "document.author.display_name") == ["a"]
+    assert column(decode_members(rows, "text"), "members") == [{"author": '{"display_name":"a","x":2}'}]
+
+
+def test_a_body_beyond_the_parsers_limit_is_reported_as_too_large(frame):
+    bodies = frame("size int", (5,), (20_000_001,)).selectExpr("repeat('x', size) AS text")
+    assert column(bodies, refusal_reason("text")) == ["invalid", "too_large"]

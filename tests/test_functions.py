@@ -156,3 +156,20 @@ def test_pixels_are_folded_and_binarized(frame):
     rows = frame("levels array<int>", ([127, 128, 0, 255, 200],), ([],), (None,))
     pixels = column(rows, images.binarize(images.pixel_rows("levels", 2)))
     assert pixels == [[[0.0, 1.0], [0.0, 1.0], [1.0]], [], None]
+
+
+def test_element_text_skips_look_alikes_and_balances_tags(texts):
+    cases = {
+        '<b title="a>b" id="p">1</b>': "1",
+        '<span id="p"><SPAN class="x">4,310</SPAN>.50</span> and <span>9</span>': "4,310.50",
+        '<!-- <b id="p">0</b> --><b id="p">2<!-- </b> -->3</b>': "23",
+        """<i title='see <b id="p">0</b>' alt=' id="p"'>0</i> a < b <b id=p>4""": "4",
+        '<script>show("<b id=p>0</b>")</script><b id="p">5<br>6</b>': "56",
+        None: None,
+    }
+    assert column(texts(*cases), markup.element_text("text", "id", "p")) == list(cases.values())
+
+
+def test_lists_of_texts_keep_their_order_and_nulls(frame):
+    lists = frame("texts array<string>", (["<b>a</b>", None, "&lt;"],), (["<i>b"],), ([],), (None,))
+    assert column(lists, markup.html_to_texts("texts")) == [["a", None, "<"], ["b"], [], None]
