@@ -35,20 +35,22 @@ class ByTimestamp:
 
 @dataclass(frozen=True)
 class ByComparison:
-    """A version opens at the time of the run, whenever a checked column differs.
+    """A version opens whenever a checked column differs. The case of column names is ignored.
 
+    It opens at the source's time in the column ``modified``, or without one at the time of the run.
     Checking a column that the history does not have yet gives every source row a new version.
     """
 
     checked: Sequence[str]
+    modified: str | None = None
 
     def opens_at(self, as_of: Column) -> Column:
         """When a version made from a source row starts."""
-        return as_of
+        return as_of if self.modified is None else F.col(self.modified)
 
     def changed(self, old: Column, new: Column, stored_columns: Sequence[str]) -> Column:
         """Whether the source row ``new`` supersedes the open version ``old``."""
-        if not set(self.checked) <= set(stored_columns):
+        if not set(map(str.lower, self.checked)) <= set(map(str.lower, stored_columns)):
             return F.lit(True)
         return any_of(~old[name].eqNullSafe(new[name]) for name in self.checked)
 

@@ -8,15 +8,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.dates import month_key, months_before
 from millrace.functions.predicates import complete, within_lookback
 from millrace.operators.incremental import IncrementalTable, deliveries_after
 from millrace.operators.latest import latest_per_key
-from millrace.operators.shaping import lower_names
+from millrace.operators.merges import delete_insert, evolve_schema
+from millrace.operators.shaping import conform, lower_names
 from millrace.sources.catalog import external_table
 from millrace.sources.parquet import read_parquet, replace_partitions, stored_partitions
 from millrace.sources.versioned import VersionedTable
+from millrace.streaming.changelog import ChangelogTable
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +30,6 @@ class LoadSpec:
 
     ``renames`` apply first, and ``columns`` are those to keep, by default all. Of several staged
     rows for a key the latest ``modified`` wins, then the greatest ``tie_breakers``.
-    ``ids_per_part`` limits what a load rewrites, as in ``IncrementalTable``.
     """
 
     keys: Sequence[str]
@@ -37,7 +39,6 @@ class LoadSpec:
     renames: Mapping[str, str] = field(default_factory=dict)
     extract_date: str = "extract_date"
     lookback_days: int = 2
-    ids_per_part: int | None = None
 
 
 class LoadReport(NamedTuple):
@@ -52,34 +53,40 @@ class LoadReport(NamedTuple):
 class Lakehouse:
     """The folders ``curated``, ``mart`` and ``set_aside`` of one table, under ``folder``.
 
-    The mart has a Parquet folder per month of ``curated_date``. A refresh rewrites the month of
-    the run and the ``mart_months`` before it; older months are frozen.
+    A load adds only its changed rows to the curated folder, as to a ``ChangelogTable``, so read the
+    table through ``current``. The mart has a Parquet folder per month of ``curated_date``. A refresh
+    rewrites the month of the run and the ``mart_months`` before it; older months are frozen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, mart_months: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, spec: LoadSpec, mart_months: int = 2):
         self._spark = spark
+        self._spec = spec
         self._mart_months = mart_months
         self.curated = VersionedTable(spark, f"{folder}/curated")
         self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
         self.mart_path = f"{folder}/mart"
 
-    def load(self, staging_path: str, spec: LoadSpec, run_date: date) -> LoadReport:
+    def current(self) -> DataFrame:
+        """The curated table: for each key the row of the last load that wrote it."""
+        return self._changelog(self.curated.read([]).schema).latest()
+
+    def load(self, staging_path: str, run_date: date) -> LoadReport:
         """Merge the extract of ``run_date`` into the curated table and refresh the mart.
 
         The first load takes every key. Later ones take only rows changed within the lookback,
         which replace their key's row or are inserted. Rows without a complete key are set aside.
         Each step can be repeated, so a load that stopped midway is simply run again.
         """
-        extract = self._staged(staging_path).where(F.col(spec.extract_date) == run_date)
-        return self._load(extract, spec, run_date)
+        extract = self._staged(staging_path).where(F.col(self._spec.extract_date) == run_date)
+        return self._load(extract, run_date)
 
-    def catch_up(self, staging_path: str, spec: LoadSpec) -> list[LoadReport]:
+    def catch_up(self, staging_path: str) -> list[LoadReport]:
         """Load all staged extracts after the last curated one, oldest first."""
         if last_run := self.curated.label:
             # That load may have stopped between its merge and its mart.
             self.refresh_mart(date.fromisoformat(last_run))
-        pending = deliveries_after(self._staged(staging_path), spec.extract_date, last_run)
-        return [self._load(extract, spec, run_date) for run_date, extract in pending]
+        pending = deliveries_after(self._staged(staging_path), self._spec.extract_date, last_run)
+        return [self._load(extract, run_date) for run_date, extract in pending]
 
     def refresh_mart(self, run_date: date) -> None:
         """Rewrite the recent months from the curated table, emptying those it has no rows for."""
@@ -98,9 +105,13 @@ class Lakehouse:
         return lower_names(read_parquet(self._spark, staging_path))
 
     def _mart_rows(self) -> DataFrame:
-        return self.curated.read().withColumn("month_key", month_key("curated_date"))
+        return self.current().withColumn("month_key", month_key("curated_date"))
+
+    def _changelog(self, schema: StructType) -> ChangelogTable:
+        return ChangelogTable(self.curated, schema, self._spec.keys, ["curated_date"])
 
-    def _load(self, extract: DataFrame, spec: LoadSpec, run_date: date) -> LoadReport:
+    def _load(self, extract: DataFrame, run_date: date) -> LoadReport:
+        spec = self._spec
         extract = extract.withColumnsRenamed(dict(spec.renames)).select(*spec.columns)
         keyed = complete(spec.keys)
         counts = extract.agg(F.count("*"), F.count_distinct(*spec.keys), F.count_if(~keyed))
@@ -113,12 +124,18 @@ class Lakehouse:
             latest = latest_per_key(rows, spec.keys, [spec.modified, *spec.tie_breakers])
             return latest.withColumn("curated_date", F.lit(run_date))
 
-        table = IncrementalTable(self.curated, "append_new_columns", spec.ids_per_part)
-        if table.loaded:
-            # A key's latest row is recent whenever any of its rows is, so the filter can go first.
-            recent = within_lookback(spec.modified, run_date, spec.lookback_days)
-            table.delete_insert(curate(extract.where(keyed & recent)), spec.keys, run_date)
-        else:
+        # A key's latest row is recent whenever any of its rows is, so the filter can go first.
+        recent = within_lookback(spec.modified, run_date, spec.lookback_days)
+        changes = curate(extract.where(keyed & recent))
+        table = IncrementalTable(self.curated, "append_new_columns")
+        if not table.loaded:
             table.full_refresh(curate(extract.where(keyed)), run_date)
+        elif run_date > date.fromisoformat(self.curated.label):
+            schema = evolve_schema(self.curated.read([]).schema, changes.schema, "append_new_columns")
+            self._changelog(schema).merge(conform(changes, schema), run_date.isoformat())
+        else:
+            # A day that is loaded again cannot win by its date, so it is merged for good.
+            merged = delete_insert(self.current(), conform(changes, self.current().schema), spec.keys)
+            self.curated.replace(merged, self.curated.label)
         self.refresh_mart(run_date)
         return report

@@ -1,7 +1,7 @@
 """Merging a source into a target, as functions from two tables to the new target.
 
 Keys are compared with SQL equality, so a key with a null in it matches nothing. Against a small
-source, which Spark broadcasts by its size, the target's rows are not shuffled.
+source, which Spark broadcasts by its size, only ``upsert`` shuffles the target's rows.
 """
 
 from collections.abc import Sequence
@@ -81,16 +81,13 @@ def upsert(
     match = all_of(F.col("target")[key] == F.col(key) for key in keys) & F.expr(also_matching)
 
     def merged(name: str) -> Column:
-        old = F.col("target")[name]
-        if update is not None and name not in update:
-            return old.alias(name)
-        return F.when(F.isnull(keys[0]), old).otherwise(F.col("source")[name]).alias(name)
-
-    updated = stored.join(keyed, match, "left").select(*map(merged, target.columns))
-    inserted = keyed.join(stored, match, "left_anti").select("source.*")
-    # Rows without a key go around the joins, where they would all land in one task.
+        updated = update is None or name in update
+        from_source = F.isnotnull("source") if updated else F.isnull("target")
+        return F.when(from_source, F.col("source")[name]).otherwise(F.col("target")[name]).alias(name)
+
+    # Rows without a key go around the join, where they would all land in one task.
     keyless = target.unionByName(source).where(~complete(keys))
-    return updated.unionByName(inserted).unionByName(keyless)
+    return stored.join(keyed, match, "full").select(*map(merged, target.columns)).unionByName(keyless)
 
 
 def evolve_schema(target: StructType, source: StructType, policy: str) -> StructType:

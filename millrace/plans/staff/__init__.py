@@ -24,6 +24,7 @@ from millrace.plans.staff.lake import (
 from millrace.plans.staff.privacy import protect_id_numbers
 from millrace.plans.staff.snapshots import (
     snapshot_by_check,
+    snapshot_by_source_time,
     snapshot_by_timestamp,
     snapshot_hard_deletes,
 )
@@ -45,6 +46,7 @@ __all__ = [
     "pay_rate_regression",
     "protect_id_numbers",
     "snapshot_by_check",
+    "snapshot_by_source_time",
     "snapshot_by_timestamp",
     "snapshot_hard_deletes",
     "user_function_model",

@@ -40,15 +40,14 @@ def lakehouse_load(
     keys: Sequence[str],
     modified: str = "modifieddate",
     tie_breakers: Sequence[str] = ("row_id",),
-    ids_per_part: int | None = None,
 ) -> DataFrame:
     """Run one day's load of any staged table into its lake folder, and report what it found.
 
     This is the job to schedule daily. The jobs for the single tables run the same load for every
     extract that is due.
     """
-    spec = LoadSpec(keys, modified, tie_breakers, ids_per_part=ids_per_part)
-    report = Lakehouse(spark, lake_dir).load(staging_path, spec, run_date)
+    spec = LoadSpec(keys, modified, tie_breakers)
+    report = Lakehouse(spark, lake_dir, spec).load(staging_path, run_date)
     columns = "run_date date, staged_rows bigint, distinct_keys bigint, set_aside bigint"
     return small_table(spark, [report], columns)
 
@@ -62,7 +61,7 @@ def employee_lakehouse_load(
     ``curated_date`` is the date of the load that last wrote a row.
     """
     lake = _caught_up(Workspace(spark, output_dir), data_dir, "employees", EMPLOYEES)
-    return lake.curated.read().select(
+    return lake.current().select(
         EMPLOYEE,
         "row_id",
         "loginid",
@@ -95,7 +94,7 @@ def pay_history_load(
 ) -> DataFrame:
     """Load the pay history, one record per employee and date of a rate change."""
     lake = _caught_up(Workspace(spark, output_dir), data_dir, "pay_history", PAY_HISTORY)
-    return lake.curated.read().drop("row_id")
+    return lake.current().drop("row_id")
 
 
 def department_history_load(
@@ -104,7 +103,7 @@ def department_history_load(
     """Load the department history, one record per employee and department they have been in."""
     workspace = Workspace(spark, output_dir)
     lake = _caught_up(workspace, data_dir, "department_history", DEPARTMENT_HISTORY)
-    return lake.curated.read().drop("row_id")
+    return lake.current().drop("row_id")
 
 
 def department_dimension_load(
@@ -127,14 +126,15 @@ def department_dimension_load(
     dimension = numbered.select(
         "departmentid", *names, "modifieddate", F.lit(run_date).cast("date").alias("curated_date")
     )
-    lake = Lakehouse(spark, Workspace(spark, output_dir).path("departments"))
+    folder = Workspace(spark, output_dir).path("departments")
+    lake = Lakehouse(spark, folder, LoadSpec(names, "modifieddate"))
     lake.curated.replace(dimension)
     if run_date is not None:
         lake.refresh_mart(run_date)
-    return lake.curated.read()
+    return lake.current()
 
 
 def _caught_up(workspace: Workspace, data_dir: str, name: str, spec: LoadSpec) -> Lakehouse:
-    lake = Lakehouse(workspace.spark, workspace.path(name))
-    lake.catch_up(table_path(data_dir, TABLE), spec)
+    lake = Lakehouse(workspace.spark, workspace.path(name), spec)
+    lake.catch_up(table_path(data_dir, TABLE))
     return lake

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.history import ByComparison, ByTimestamp, HistoryTable
 from millrace.plans.staff.extracts import EMPLOYEE, newest_rows, pending_extracts
@@ -32,9 +33,12 @@ def snapshot_by_check(
 ) -> DataFrame:
     """Open a version of an employee whenever their title or rate differs from the open one.
 
-    From the extract of ``department_from`` on, by default the newest, the department is checked
-    too. The snapshot that brings it into the history gives everyone in it a new version.
+    From the extract of ``department_from`` on, the department is checked too. The snapshot that
+    brings it into the history gives everyone in it a new version. A one-off run takes the newest
+    extract for that; a history that is kept needs the date, since the newest extract moves on.
     """
+    if output_dir is not None and department_from is None:
+        raise ValueError("a history in output_dir needs the date department_from")
     history = HistoryTable(Workspace(spark, output_dir).table("pay_and_title_history"), [EMPLOYEE])
     extracts = dict(pending_extracts(data_dir, history.storage))
     already_checked = history.storage.exists() and "department" in history.read().columns
@@ -47,6 +51,26 @@ def snapshot_by_check(
     return versions.select(*_VERSION, *versions.drop(*_VERSION).columns)
 
 
+def snapshot_by_source_time(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    key: str = EMPLOYEE,
+    checked: Sequence[str] = ("JobTitle", "Department", "RATE"),
+    modified: str = "modifieddate",
+) -> DataFrame:
+    """Open a version whenever a checked column differs, dated by the source's modification time.
+
+    ``run_date`` is the date of the extract that opened the version.
+    """
+    history = HistoryTable(Workspace(spark, output_dir).table("source_dated_history"), [key])
+    values = [name.lower() for name in checked]
+    for run, extract in pending_extracts(data_dir, history.storage):
+        source = newest_rows(extract, [key], [key, *values, modified])
+        history.snapshot(source.withColumn("run_date", F.lit(run)), ByComparison(checked, modified), run)
+    return history.read().select(key, "run_date", "valid_from", "valid_to", *values)
+
+
 def snapshot_hard_deletes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
