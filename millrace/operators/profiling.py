@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from millrace.execution import Measured, checkpoint_measured, small_table
+from millrace.execution import small_table
 from millrace.functions.columns import named
 from millrace.functions.numbers import percent, real_number
 from millrace.operators.latest import top_per_key
@@ -30,10 +30,9 @@ def column_figures(rows: DataFrame) -> DataFrame:
     NaN counts as null. ``max_length`` is the length of a text column's longest value.
     """
     figures = []
-    for values in _values_by_type(rows):
-        is_text = values.schema["value"].dataType == StringType()
+    for counted in _value_counts(rows):
+        is_text = counted.schema["value"].dataType == StringType()
         length = F.length("value") if is_text else F.lit(None).cast("int")
-        counted = values.groupBy("column_no", "value").count()
         figures.append(counted.select("column_no", F.isnull("value"), length, "count"))
     listed = [(number, *column) for number, column in enumerate(rows.dtypes, start=1)]
     return _summarized(figures, listed)
@@ -48,9 +47,9 @@ def row_figures(rows: DataFrame) -> DataFrame:
 
 def profile(rows: DataFrame, samples: int = 5) -> DataFrame:
     """Distinct values, nulls, repeats, type and examples of every column and of whole rows."""
-    figures = checkpoint_measured(column_figures(rows).unionByName(row_figures(rows)))
+    figures = column_figures(rows).unionByName(row_figures(rows))
     sample_values = F.when(F.col("column_no") > 0, F.coalesce("examples", F.array()))
-    return figures.rows.join(_examples(rows, figures, samples), "column_no", "left").select(
+    return figures.join(_examples(rows, samples), "column_no", "left").select(
         "column_name",
         "distinct_values",
         "null_count",
@@ -117,13 +116,14 @@ def _moments(value: Column) -> Column:
     )
 
 
-def _values_by_type(rows: DataFrame) -> list[DataFrame]:
-    """For each type among the columns, their cells as ``column_no`` and ``value``."""
+def _value_counts(rows: DataFrame) -> list[DataFrame]:
+    """For each type among the columns, the ``count`` of each ``column_no`` and ``value``."""
     cells = defaultdict(list)
     for number, field in enumerate(rows.schema, start=1):
         cell = F.struct(F.lit(number).alias("column_no"), _value(field).alias("value"))
         cells[field.dataType].append(cell)
-    return [rows.select(F.inline(F.array(*of_type))) for of_type in cells.values()]
+    values = (rows.select(F.inline(F.array(*of_type))) for of_type in cells.values())
+    return [of_type.groupBy("column_no", "value").count() for of_type in values]
 
 
 def _summarized(counted: Sequence[DataFrame], columns: Sequence[tuple]) -> DataFrame:
@@ -148,23 +148,13 @@ def _summarized(counted: Sequence[DataFrame], columns: Sequence[tuple]) -> DataF
     return names.join(figures, "column_no", "left").fillna(0, list(counts))
 
 
-def _examples(rows: DataFrame, figures: Measured, samples: int) -> DataFrame:
-    """As text, the distinct values of each column that have the smallest hashes.
-
-    Knowing a column's distinct count tells how small those hashes will be, so all but a few
-    hundred candidates are dropped in the scan.
-    """
-    candidates_share = F.try_divide(F.lit(100 * samples), "distinct_values").alias("share")
-    shares = figures.for_join().select("column_no", candidates_share)
-    lot = F.xxhash64("value") / 2.0**64 + 0.5
-    candidates = union_all(
-        values.join(shares, "column_no")
-        .where(F.isnotnull("value") & (lot <= F.col("share")))
-        .distinct()
-        .select("column_no", lot.alias("lot"), F.col("value").cast("string"))
-        for values in _values_by_type(rows)
+def _examples(rows: DataFrame, samples: int) -> DataFrame:
+    """The most frequent values of each column as text, from the shuffle that counts them anyway."""
+    order = [F.isnull("value"), F.desc("count"), F.col("value")]
+    drawn = union_all(
+        top_per_key(counted, ["column_no"], order, samples).selectExpr("column_no", "string(value)")
+        for counted in _value_counts(rows)
     )
-    drawn = top_per_key(candidates, ["column_no"], [F.col("lot"), F.col("value")], samples)
     return drawn.groupBy("column_no").agg(F.sort_array(F.collect_list("value")).alias("examples"))
 
 

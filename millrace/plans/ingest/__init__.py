@@ -1,7 +1,11 @@
 """Getting outside data in: CSV files, spreadsheets, folders of files and other databases."""
 
 from millrace.plans.ingest.images import blob_table_load, labelled_file_index
-from millrace.plans.ingest.replication import database_replication, incrementing_extract
+from millrace.plans.ingest.replication import (
+    database_replication,
+    incrementing_extract,
+    table_poll_publish,
+)
 from millrace.plans.ingest.tabular import csv_to_parquet_landing, seed_load
 
 __all__ = [
@@ -11,4 +15,5 @@ __all__ = [
     "incrementing_extract",
     "labelled_file_index",
     "seed_load",
+    "table_poll_publish",
 ]

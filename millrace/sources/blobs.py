@@ -1,10 +1,15 @@
 """Folders of opaque files, such as images, as tables."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import small_table
 from millrace.functions.strings import file_name
-from millrace.sources.folders import Folder
+from millrace.sources.folders import Folder, open_in_task
 
 
 def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -17,12 +22,27 @@ def list_labelled_files(spark: SparkSession, root: str) -> DataFrame:
     """The files of a ``split/label/file`` tree, from their paths alone; no file is opened.
 
     ``image_path`` is relative to the root, and ``split_name`` and ``category`` are its first two
-    parts. Files that lie above the label folders are not part of the set.
+    parts. Hidden entries and files above the label folders are not part of the set. The executors
+    list the tree level by level, so the listing is never held in one place.
     """
-    root = Folder(spark, root).uri
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    paths = files.select(F.substr("path", F.lit(len(root) + 2)).alias("image_path"))
-    parts = F.split("image_path", "/")
-    return paths.where(F.size(parts) >= 3).withColumns(
-        {"split_name": F.get(parts, 0), "category": F.get(parts, 1)}
+    root, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
+    splits = _entries(small_table(spark, [("",)], "path string"), root, FileType.Directory)
+    labels = _entries(splits, root, FileType.Directory).repartition(tasks)
+    parts = F.split("path", "/")
+    return _entries(labels, root, FileType.File).select(
+        F.col("path").alias("image_path"), parts[0].alias("split_name"), parts[1].alias("category")
     )
+
+
+def _entries(folders: DataFrame, root: str, kind: FileType) -> DataFrame:
+    """The folders directly in each folder, or the files at any depth, relative to ``root``."""
+
+    def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = open_in_task(root)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            below = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=kind == FileType.File)
+            found = (entry.path for entry in files.get_file_info(below) if entry.type == kind)
+            paths = pa.array([path.removeprefix(f"{base}/") for path in found], pa.string())
+            yield pa.record_batch({"path": paths})
+
+    return folders.mapInArrow(listing, "path string").where(~F.col("path").rlike("(^|/)[._]"))

@@ -1,10 +1,17 @@
 """Listing a folder and keeping small notes in it, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(location: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code on an executor reaches a folder's ``uri``."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
 

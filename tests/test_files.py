@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.plans import ingest, payments, sales
@@ -218,3 +219,19 @@ def test_a_store_honours_its_mode_and_hides_its_options(spark, frame, output):
         store.publish(frame("id bigint", (1,)))
     assert column(store.read(spark), "id") == [1, 1]
     assert "made-up" not in repr(store)
+
+
+def test_seed_numbers_never_lose_digits(spark, tmp_path, output):
+    lines = ["id,power,huge", f"{10**39 + 1},1e100,1e400", f"{10**39 + 2},2.5E-3,2e400"]
+    (tmp_path / "seed.csv").write_text("\n".join(lines))
+    report = ingest.seed_load(spark, f"{tmp_path}/seed.csv", "numbers", output)
+    assert_rows(report.select("kind", "distinct_values"), [("number", 2)] * 3)
+    assert read_seed(spark, f"{tmp_path}/seed.csv").first() == (str(10**39 + 1), 1e100, "1e400")
+
+
+def test_one_large_export_or_seed_is_shared_between_tasks(spark, tmp_path, settings):
+    (tmp_path / "large.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(20_000)))
+    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+    export = read_exports(spark, str(tmp_path), splittable=["large"])["large"]
+    for rows in (export, read_seed(spark, str(tmp_path), splittable=True)):
+        assert rows.count() == 20_000 and len(set(column(rows, F.spark_partition_id()))) > 4

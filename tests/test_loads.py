@@ -12,15 +12,17 @@ from millrace.operators.history import ByComparison, ByTimestamp, HistoryTable
 from millrace.operators.incremental import IncrementalTable
 from millrace.operators.lakehouse import Lakehouse, LoadSpec
 from millrace.operators.shaping import conform
-from millrace.plans import content, members, staff
+from millrace.plans import content, ingest, members, staff
 from millrace.plans.expected import expected_sql
 from millrace.plans.staff.incremental import compare_schema_policies
 from millrace.sources.cursor import Cursor
 from millrace.sources.parquet import read_table
+from millrace.sources.stores import Store
 from millrace.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, assert_rows, column, files_under
+from tests.support import assert_matches_sql, assert_rows, column, files_under, plan_of, run_sql
 
 PEOPLE = "id int, name string, age int"
+MIDWEEK_WITH_LATE_ROWS = "changed_at < '2024-03-20' AND log_pos % 3 != 0"
 JAN, FEB, MAR, APR = (date(2024, month, 15) for month in range(1, 5))
 
 
@@ -170,14 +172,14 @@ def test_a_lake_load_reports_sets_aside_and_survives_a_stop(spark, frame, tmp_pa
     ).write.parquet(staging)
     for _ in range(2):
         assert_rows(staff.lakehouse_load(spark, staging, folder, JAN, ["id"]), [(JAN, 3, 1, 1)])
-    lake, spec = Lakehouse(spark, folder), LoadSpec(["id"], "modifieddate", ["row_id"])
-    assert_rows(lake.curated.read().select("name"), [("tie winner",)])
+    lake = Lakehouse(spark, folder, LoadSpec(["id"], "modifieddate", ["row_id"]))
+    assert_rows(lake.current().select("name"), [("tie winner",)])
     assert_rows(lake.set_aside.read().select("name"), [("keyless",)])
 
     with monkeypatch.context() as stopped, pytest.raises(TypeError):
         stopped.setattr(Lakehouse, "refresh_mart", None)
-        lake.load(staging, spec, FEB)
-    lake.catch_up(staging, spec)
+        lake.load(staging, FEB)
+    lake.catch_up(staging)
     mart = spark.read.parquet(lake.mart_path)
     assert_rows(mart.select("month_key", "name"), [(202402, "recent")])
 
@@ -189,7 +191,11 @@ def test_a_lake_load_reports_sets_aside_and_survives_a_stop(spark, frame, tmp_pa
         (staff.snapshot_hard_deletes, "employee_extracts", "extract_date < '2023-11-01'"),
         (staff.incremental_insert_overwrite, "employee_extracts", "false"),
         (content.quote_history_append, "scraped_pages", "batch_date < '2023-06-20'"),
+        (staff.snapshot_by_source_time, "employee_extracts", "extract_date < '2023-11-01'"),
+        (ingest.incrementing_extract, "events", "day(ts) < 15"),
         (members.member_changes_export, "member_changes", "changed_at < '2024-03-18'"),
+        (members.member_changes_export, "member_changes", MIDWEEK_WITH_LATE_ROWS),
+        (members.member_change_merge, "member_changes", MIDWEEK_WITH_LATE_ROWS),
     ],
 )
 def test_a_job_continues_from_its_output(spark, small_tables, tmp_path, output, job, table, early):
@@ -217,10 +223,81 @@ def test_exports_are_ordered_and_survive_a_stop(spark, small_tables, output, mon
         stopped.setattr(Cursor, "save", None)
         members.member_changes_export(spark, small_tables, output)
     members.member_changes_export(spark, small_tables, output, today=date(2024, 3, 13))
-    assert Cursor(spark, f"{output}/positions/member_exports").load() == "2024-03-04"
+    processed = json.loads(Cursor(spark, f"{output}/positions/member_exports_weeks").load())
+    assert max(processed) == "2024-03-04"
     exported = members.member_changes_export(spark, small_tables, output)
     assert_matches_sql(exported, small_tables, expected_sql()["member_changes_export"])
     for poll in Path(output, "member_exports").glob("poll_week=*"):
         lines = [line for file in sorted(files_under(poll)) for line in file.open()]
         versions = [json.loads(line)["change_version"] for line in lines]
         assert versions == sorted(versions, reverse=True)
+
+
+def test_a_lake_load_writes_only_its_changes_and_takes_a_corrected_day(spark, frame, tmp_path):
+    columns, staging = "id int, name string, modified date, extract_date date", f"{tmp_path}/in"
+    frame(columns, *((n, "old", JAN, JAN) for n in range(50)), (7, "new", FEB, FEB)).write.parquet(staging)
+    lake = Lakehouse(spark, str(tmp_path), LoadSpec(["id"], "modified"))
+    lake.load(staging, JAN)
+    first_files = files_under(tmp_path / "curated")
+    lake.load(staging, FEB)
+    assert first_files < files_under(tmp_path / "curated") and lake.curated.read().count() == 51
+    assert_rows(lake.current().groupBy("name").count(), [("new", 1), ("old", 49)])
+
+    frame(columns, (7, "corrected", FEB, FEB)).write.parquet(staging, mode="overwrite")
+    lake.load(staging, FEB)
+    assert_rows(lake.current().groupBy("name").count(), [("corrected", 1), ("old", 49)])
+
+
+def test_upsert_is_one_join(frame):
+    merged = merges.upsert(frame(PEOPLE, (1, "a", 1)), frame(PEOPLE, (1, "b", 2)), ["id"])
+    assert plan_of(merged, "simple").count("Join") == 1
+
+
+def test_checked_columns_ignore_case_and_can_be_dated_by_the_source(frame, storage):
+    history = HistoryTable(storage, ["id"])
+    for name, modified in [("a", FEB), ("a", MAR), ("b", JAN), ("b", JAN)]:
+        source = frame("id int, name string, modified date", (1, name, modified))
+        history.snapshot(source, ByComparison(["NAME"], "Modified"), APR)
+    versions = history.read().select("name", "valid_from", "valid_to")
+    assert_rows(versions, [("a", FEB, JAN), ("b", JAN, None)])
+
+
+def test_a_kept_check_history_needs_the_date_of_its_new_column(spark, small_tables, output):
+    with pytest.raises(ValueError, match="department_from"):
+        staff.snapshot_by_check(spark, small_tables, output)
+
+
+def test_a_stop_after_publishing_hands_no_quote_over_twice(spark, small_tables, output, monkeypatch):
+    def publish_and_stop(store, rows, publish=Store.publish):
+        publish(store, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Store, "publish", publish_and_stop)
+        content.quote_history_append(spark, small_tables, output)
+    history = content.quote_history_append(spark, small_tables, output)
+    assert_rows(spark.read.json(f"{output}/quote_feed", history.schema), history)
+
+
+def test_a_late_delete_empties_an_exported_week(spark, small_tables, tmp_path, output):
+    change = read_table(spark, small_tables, "member_changes").where("op = 'u'").orderBy("log_pos").limit(1)
+    delete = change.withColumns({"op": F.lit("d"), "log_pos": F.col("log_pos") + 1})
+    for arrived, exported in [(change, 1), (delete, 0)]:
+        arrived.write.parquet(f"{tmp_path}/member_changes.parquet", mode="append")
+        assert members.member_changes_export(spark, str(tmp_path), output).count() == exported
+
+
+def test_changes_since_go_on_from_the_saved_version(spark, small_tables, output):
+    everything = members.member_changes_since(spark, small_tables, output, version=-1)
+    assert everything.count() == run_sql(small_tables, expected_sql()["member_table_replica"]).num_rows
+    assert members.member_changes_since(spark, small_tables, output).count() == 0
+    assert len(list(Path(output, "member_versions").iterdir())) == 1
+
+
+def test_a_database_table_is_polled_into_messages_once(spark, frame, new_database, output):
+    source = new_database()
+    for arrived in ([(1, 10), (1, 10)], [(0, 0), (2, None)], []):
+        source.write(frame("id int, qty int", *arrived), "stock", mode="append")
+        topic = ingest.table_poll_publish(spark, source, "stock", "id", output, topic_prefix="db_")
+    first, second = ("db_stock", 1, "1", '{"id":1,"qty":10}'), ("db_stock", 2, "2", '{"id":2}')
+    assert_rows(topic.selectExpr("topic", "poll_no", "string(key)", "string(value)"), [first, first, second])
