@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.data_tests import DataTest, require_passed, run_tests
+from millrace.operators.data_tests import DataTest, failed, require_passed, run_tests
 from millrace.sources.catalog import publish_view, serve_table
 from millrace.workspace import Workspace
 
@@ -24,6 +25,15 @@ class Model:
     tests: Sequence[DataTest] = ()
 
 
+class BuildOutcome(NamedTuple):
+    """What became of a model: ``pass``, ``warn``, ``fail``, or ``skipped`` without any counts."""
+
+    model_name: str
+    status: str
+    row_count: int | None = None
+    failures: int | None = None
+
+
 def build_models(
     workspace: Workspace, sources: Mapping[str, DataFrame], models: Sequence[Model]
 ) -> dict[str, DataFrame]:
@@ -44,3 +54,31 @@ def build_models(
             require_passed(run_tests(rows, model.tests))
             built[model.name] = publish_view(rows, model.name)
     return {model.name: built[model.name] for model in models}
+
+
+def build_gated(
+    workspace: Workspace, sources: Mapping[str, DataFrame], models: Sequence[Model]
+) -> list[BuildOutcome]:
+    """Store and test the models in the order given, holding back all that a failure reaches.
+
+    A model whose tests fail is stored for inspection. Whatever lies downstream of it is neither
+    computed nor written, so it keeps its earlier table. A warning holds nothing back.
+    """
+    usable, held_back, outcomes = dict(sources), set(), []
+    for model in models:
+        outcome = BuildOutcome(model.name, "skipped")
+        if held_back.isdisjoint(model.inputs):
+            rows = model.build(*(usable[name] for name in model.inputs))
+            usable[model.name] = workspace.reload(model.name, rows)
+            outcome = _tested(model, usable[model.name])
+        if outcome.status in ("fail", "skipped"):
+            held_back.add(model.name)
+        outcomes.append(outcome)
+    return outcomes
+
+
+def _tested(model: Model, stored: DataFrame) -> BuildOutcome:
+    tests = run_tests(stored, model.tests)
+    warned = any(test.status == "warn" for test in tests)
+    status = "fail" if failed(tests) else "warn" if warned else "pass"
+    return BuildOutcome(model.name, status, stored.count(), sum(test.failures or 0 for test in tests))

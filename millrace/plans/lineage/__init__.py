@@ -3,6 +3,7 @@
 from millrace.plans.lineage.audits import (
     lineage_audit_run,
     lineage_chained_views,
+    lineage_convention_audit,
     lineage_directory_audit,
     lineage_edge_audit,
     lineage_fanout_audit,
@@ -21,6 +22,7 @@ from millrace.plans.lineage.structure import (
 __all__ = [
     "lineage_audit_run",
     "lineage_chained_views",
+    "lineage_convention_audit",
     "lineage_coverage",
     "lineage_directory_audit",
     "lineage_edge_audit",

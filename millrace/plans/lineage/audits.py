@@ -1,14 +1,21 @@
 """Audits of the graph: each group of rules on its own, and the whole project in one run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import checkpoint, run_together, small_table
 from millrace.operators.graph import all_paths, distances
-from millrace.operators.unions import union_superset
+from millrace.operators.unions import union_superset, union_tagged
 from millrace.plans.lineage import rules
+from millrace.plans.lineage.conventions import STANDARD, Conventions
 from millrace.plans.lineage.coverage import coverage, models_with_tests
-from millrace.plans.lineage.resources import edges_of, links_of, paths_of, read_resources
+from millrace.plans.lineage.resources import (
+    edges_of,
+    links_of,
+    paths_of,
+    read_resources,
+    with_has_children,
+)
 from millrace.sources.delimited import read_csv
 from millrace.sources.parquet import clustered, replace_partitions, write_parquet
 from millrace.workspace import Workspace
@@ -40,6 +47,17 @@ ACCEPTED_EXCEPTIONS = (
     ("model_fanout", "resource_id", "model.commons.%"),
     ("undocumented_model", "resource_id", "%.rpt_%"),
 )
+TEAM_CONVENTIONS = Conventions(
+    prefixes={
+        "staging": ["stg_", "snap_"],
+        "transform": ["int_"],
+        "marts": ["fct_", "dim_", "tbl_"],
+        "reporting": ["rpt_"],
+    },
+    folders={"staging": "staging", "transform": "intermediate", "marts": "marts", "reporting": "reports"},
+    fanout_leaves=4,
+    chain_links=3,
+)
 
 
 def lineage_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +100,43 @@ def lineage_directory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.misplaced_files(resources, ancestry)
 
 
+def lineage_convention_audit(
+    spark: SparkSession, data_dir: str, conventions: Conventions = TEAM_CONVENTIONS
+) -> DataFrame:
+    """Hold the names, folders, fan-outs and view chains against a team's own conventions.
+
+    What a ``Conventions`` leaves out is as in the other audits. A finding has either ``advice`` on
+    the name or place, or a ``measure``: the number of leaf models or the longest chain of views.
+    """
+    resources = checkpoint(read_resources(spark, data_dir, conventions))
+    links = checkpoint(links_of(resources))
+
+    def advised(wrong: Column, advice: Column) -> DataFrame:
+        return resources.where(wrong).select("resource_id", "layer", advice.alias("advice"))
+
+    leaves = with_has_children(links.where("child_type = 'model'"), "child_id", resources)
+    fanouts = leaves.where("NOT has_children").groupBy("parent_id").count()
+    chains = rules.chained_views(resources, all_paths(links.where("parent_is_view")), conventions)
+    by_name = {
+        "naming_violation": advised(*rules.naming_rule(conventions)),
+        "layer_directory": advised(*rules.folder_rule(conventions)),
+    }
+    by_links = {
+        "model_fanout": fanouts.where(F.col("count") >= conventions.fanout_leaves),
+        "chained_views": chains.where("too_long").groupBy("child_id").max("distance"),
+    }
+    measures = {name: rows.toDF("resource_id", "measure") for name, rows in by_links.items()}
+    layers = resources.select("resource_id", "layer")
+    measured = union_tagged(measures, "rule_name").join(layers, "resource_id")
+    return union_superset([union_tagged(by_name, "rule_name"), measured])
+
+
 def lineage_audit_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     exceptions: str | DataFrame | None = None,
+    conventions: Conventions = STANDARD,
 ) -> DataFrame:
     """Audit the whole project and give each rule a verdict: ``warn`` if a finding remains.
 
@@ -99,16 +149,16 @@ def lineage_audit_run(
         exceptions = small_table(spark, ACCEPTED_EXCEPTIONS, EXCEPTION_SCHEMA)
     elif isinstance(exceptions, str):
         exceptions = read_csv(spark, exceptions, EXCEPTION_SCHEMA)
-    resources = workspace.store("resources", read_resources(spark, data_dir))
+    resources = workspace.store("resources", read_resources(spark, data_dir, conventions))
     derived = {"edges": edges_of, "links": links_of, "model_tests": models_with_tests}
     _, links, models = run_together(
         spark, lambda name: workspace.store(name, derived[name](resources)), derived
     )
     paths = workspace.store("paths", paths_of(resources, links))
-    write_parquet(coverage(models), workspace.path("coverage"))
+    write_parquet(coverage(models, conventions), workspace.path("coverage"))
 
-    findings = rules.mark_exceptions(_all_findings(resources, links, paths, models), exceptions)
-    findings = workspace.store("all_findings", findings)
+    findings = _all_findings(resources, links, paths, models, conventions)
+    findings = workspace.store("all_findings", rules.mark_exceptions(findings, exceptions))
     remaining = clustered(findings.where(~F.col("excepted")).drop("excepted"), ["rule_name"])
     replace_partitions(remaining, workspace.path("findings"), "rule_name", RULE_NAMES)
 
@@ -125,12 +175,16 @@ def _bare_links(resources: DataFrame) -> DataFrame:
 
 
 def _all_findings(
-    resources: DataFrame, links: DataFrame, paths: DataFrame, models: DataFrame
+    resources: DataFrame,
+    links: DataFrame,
+    paths: DataFrame,
+    models: DataFrame,
+    conventions: Conventions,
 ) -> DataFrame:
     single_rules = {
         "rejoined_upstream": rules.rejoins(links),
         "chained_views": (
-            rules.chained_views(resources, paths.where("chain_of_views"))
+            rules.chained_views(resources, paths.where("chain_of_views"), conventions)
             .where("too_long")
             .drop("too_long")
         ),
@@ -141,9 +195,9 @@ def _all_findings(
     return union_superset(
         [
             rules.layering_breaks(links),
-            rules.fanouts(resources, links),
-            rules.faulty_resources(resources, links),
-            rules.misplaced_files(resources, paths),
+            rules.fanouts(resources, links, conventions),
+            rules.faulty_resources(resources, links, conventions),
+            rules.misplaced_files(resources, paths, conventions),
             *(rows.withColumn("rule_name", F.lit(name)) for name, rows in single_rules.items()),
         ]
     )

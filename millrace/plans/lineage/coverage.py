@@ -6,7 +6,8 @@ from pyspark.sql.types import DecimalType
 
 from millrace.execution import small_table
 from millrace.functions.numbers import rounded_ratio
-from millrace.plans.lineage.resources import LAYER_PREFIXES, of_type, read_resources
+from millrace.plans.lineage.conventions import STANDARD, Conventions
+from millrace.plans.lineage.resources import of_type, read_resources
 
 
 def lineage_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +15,11 @@ def lineage_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_with_tests(read_resources(spark, data_dir)).drop("is_described")
 
 
-def lineage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_coverage(
+    spark: SparkSession, data_dir: str, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Give the share of documented and of tested models, overall and per layer."""
-    return coverage(models_with_tests(read_resources(spark, data_dir)))
+    return coverage(models_with_tests(read_resources(spark, data_dir, conventions)), conventions)
 
 
 def models_with_tests(resources: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def models_with_tests(resources: DataFrame) -> DataFrame:
     return joined.fillna({"test_count": 0, "key_tested": False})
 
 
-def coverage(models: DataFrame) -> DataFrame:
+def coverage(models: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """One row for ``all`` of ``models_with_tests`` and one per layer, even an empty one."""
     counts = (
         models.withColumn("scope", F.explode(F.array(F.lit("all"), "layer")))
@@ -50,7 +53,7 @@ def coverage(models: DataFrame) -> DataFrame:
             F.sum("test_count").alias("total_tests"),
         )
     )
-    names = [(scope,) for scope in ("all", *LAYER_PREFIXES)]
+    names = [(scope,) for scope in ("all", *conventions.layers)]
     scopes = small_table(models.sparkSession, names, "scope string")
     percentage, ratio = DecimalType(5, 2), DecimalType(18, 4)
     shares = {

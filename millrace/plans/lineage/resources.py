@@ -12,17 +12,9 @@ from millrace.functions.strings import directory, file_name
 from millrace.operators.graph import all_paths
 from millrace.operators.joins import flag_matches
 from millrace.operators.unions import union_superset
+from millrace.plans.lineage.conventions import OTHER_LAYER, STANDARD, Conventions
 from millrace.sources.parquet import read_table
 
-# The modelling layers with the name prefixes that each allows, and the layers that have a folder.
-LAYER_PREFIXES = {
-    "staging": ["stg_"],
-    "intermediate": ["int_"],
-    "marts": ["dim_", "fct_"],
-    "other": ["rpt_"],
-}
-LAYER_FOLDERS = ["staging", "intermediate", "marts"]
-
 _OWN_PACKAGE = "audit_kit"
 _TYPES_WITHOUT_LAYER = ["test", "source", "metric", "exposure", "seed"]
 _TYPES_WITHOUT_PARENTS = ["source", "seed"]
@@ -34,7 +26,9 @@ def of_type(*types: str) -> Column:
     return F.col("resource_type").isin(*types)
 
 
-def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_resources(
+    spark: SparkSession, data_dir: str, conventions: Conventions = STANDARD
+) -> DataFrame:
     """One row per resource, with its name, place, layer and distinct ``parents``.
 
     ``layer`` goes by the name's prefix, else by ``folder_layer``, the deepest layer folder in
@@ -62,10 +56,10 @@ def read_resources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(of_type("test"), F.try_element_at("depends_on", F.lit(-1))).alias("tested_id"),
         F.when(~of_type(*_TYPES_WITHOUT_PARENTS), parents).alias("parents"),
     )
-    by_prefix = [F.when(F.col("prefix").isin(own), layer) for layer, own in LAYER_PREFIXES.items()]
-    return described.withColumn("folder_layer", F.when(layered, _deepest_folder())).withColumn(
-        "layer", F.when(layered, F.coalesce(*by_prefix, "folder_layer", F.lit("other")))
-    )
+    by_folder = conventions.layer_by_folder(F.col("directory_path"))
+    layer = F.coalesce(conventions.layer_by_prefix(F.col("prefix")), "folder_layer", F.lit(OTHER_LAYER))
+    placed = described.withColumn("folder_layer", F.when(layered, by_folder))
+    return placed.withColumn("layer", F.when(layered, layer))
 
 
 def edges_of(resources: DataFrame) -> DataFrame:
@@ -105,15 +99,6 @@ def paths_of(resources: DataFrame, links: DataFrame) -> DataFrame:
     return union_superset([all_paths(flagged, ["chain_of_views"]), alone])
 
 
-def _deepest_folder() -> Column:
-    places = [
-        F.struct(F.instr("directory_path", layer).alias("at"), F.lit(layer).alias("layer"))
-        for layer in LAYER_FOLDERS
-    ]
-    deepest = F.greatest(*places)
-    return F.when(deepest["at"] > 0, deepest["layer"])
-
-
 def _end(role: str) -> list[Column]:
     columns = {"id": "resource_id", "name": "resource_name", "type": "resource_type"}
     described = [F.col(column).alias(f"{role}_{short}") for short, column in columns.items()]

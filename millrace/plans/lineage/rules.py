@@ -10,12 +10,8 @@ from millrace.operators.joins import flag_matches
 from millrace.operators.nesting import collect_sorted
 from millrace.operators.shaping import by_each_match
 from millrace.operators.unions import union_tagged
-from millrace.plans.lineage.resources import LAYER_PREFIXES, of_type, with_has_children
-
-# From how many related resources each fan-out rule is broken, and from how many links a chain of
-# views is too long.
-FANOUT_THRESHOLDS = {"model_fanout": 3, "source_fanout": 2, "multiple_sources_joined": 2}
-LONG_CHAIN = 5
+from millrace.plans.lineage.conventions import STANDARD, Conventions
+from millrace.plans.lineage.resources import of_type, with_has_children
 
 
 def layering_breaks(links: DataFrame) -> DataFrame:
@@ -43,7 +39,9 @@ def layering_breaks(links: DataFrame) -> DataFrame:
     return by_each_match(flagged, broken, "rule_name").select("rule_name", "parent_id", "child_id")
 
 
-def fanouts(resources: DataFrame, links: DataFrame) -> DataFrame:
+def fanouts(
+    resources: DataFrame, links: DataFrame, conventions: Conventions = STANDARD
+) -> DataFrame:
     """The resources with too many leaf models, models or sources around them, and their names."""
     from_source, into_model = F.col("parent_type") == "source", F.col("child_type") == "model"
     counts_for = {
@@ -58,7 +56,7 @@ def fanouts(resources: DataFrame, links: DataFrame) -> DataFrame:
     flagged = with_has_children(links, "child_id", resources)
     relations = by_each_match(flagged, counts_for, "rule_name").withColumn("resource_id", owner)
     listed = collect_sorted(relations, ["rule_name", "resource_id"], related, "names")
-    threshold = F.coalesce(*(F.when(rule == name, n) for name, n in FANOUT_THRESHOLDS.items()))
+    threshold = F.when(rule == "model_fanout", conventions.fanout_leaves).otherwise(2)
     return listed.where(F.size("names") >= threshold).select(
         "rule_name",
         "resource_id",
@@ -67,31 +65,48 @@ def fanouts(resources: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def faulty_resources(resources: DataFrame, links: DataFrame) -> DataFrame:
+def faulty_resources(
+    resources: DataFrame, links: DataFrame, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Models without parents, description or a fitting name, and sources that nothing reads."""
     checked = resources.where(of_type("model", "source"))
     checked = flag_matches(checked, links, {"resource_id": "child_id"}, "has_parents")
     checked = with_has_children(checked, "resource_id", resources)
-    in_layer = [F.when(F.col("layer") == name, F.lit(own)) for name, own in LAYER_PREFIXES.items()]
-    allowed = F.coalesce(*in_layer)
+    misnamed, allowed = naming_rule(conventions)
     broken = {
         "root_model": of_type("model") & ~F.col("has_parents"),
         "unused_source": of_type("source") & ~F.col("has_children"),
         "undocumented_model": of_type("model") & ~F.col("is_described"),
-        "naming_violation": of_type("model") & ~F.array_contains(allowed, F.col("prefix")),
+        "naming_violation": misnamed,
     }
-    advice = F.when(F.col("rule_name") == "naming_violation", F.array_join(allowed, ", "))
+    advice = F.when(F.col("rule_name") == "naming_violation", allowed)
     return by_each_match(checked, broken, "rule_name").select(
         "rule_name", "resource_id", "layer", advice.alias("allowed_prefixes")
     )
 
 
+def naming_rule(conventions: Conventions) -> tuple[Column, Column]:
+    """Whether a model's prefix is wrong for its layer, and the right ones, if there are any."""
+    allowed = conventions.prefixes_of(F.col("layer"))
+    misnamed = of_type("model") & ~F.array_contains(allowed, F.col("prefix"))
+    return misnamed, F.when(F.size(allowed) > 0, F.array_join(allowed, ", "))
+
+
+def folder_rule(conventions: Conventions) -> tuple[Column, Column]:
+    """Whether a resource lies in another layer's folder, and its place if its layer has a folder."""
+    folder = conventions.folder_of(F.col("layer"))
+    place = F.concat(F.lit("models/.../"), folder, F.lit("/.../"), "file_name")
+    return F.col("layer") != F.col("folder_layer"), place
+
+
 def staging_models(resources: DataFrame) -> DataFrame:
     """The models of the staging layer."""
     return resources.where(of_type("model") & (F.col("layer") == "staging"))
 
 
-def misplaced_files(resources: DataFrame, ancestry: DataFrame) -> DataFrame:
+def misplaced_files(
+    resources: DataFrame, ancestry: DataFrame, conventions: Conventions = STANDARD
+) -> DataFrame:
     """The resources that lie in the wrong folder, with a ``suggested_path``.
 
     ``ancestry`` pairs at least every staging model (``child_id``) with each resource upstream of
@@ -112,17 +127,13 @@ def misplaced_files(resources: DataFrame, ancestry: DataFrame) -> DataFrame:
 
     outside_source_folder = ~folder.contains(F.col("source_name"))
     source_folder = F.concat(F.lit("models/staging/"), "source_name", F.lit("/"), "file_name")
-    in_other_layer = F.col("layer") != F.col("folder_layer")
-    layer_folder = F.concat(
-        F.lit("models/.../"), F.nullif("layer", F.lit("other")), F.lit("/.../"), "file_name"
-    )
 
     def findings(rows: DataFrame, wrong: Column, suggestion: Column) -> DataFrame:
         return rows.where(wrong).select("resource_id", suggestion.alias("suggested_path"))
 
     by_rule = {
         "staging_directory": findings(fed_models, outside_source_folder, source_folder),
-        "layer_directory": findings(resources, in_other_layer, layer_folder),
+        "layer_directory": findings(resources, *folder_rule(conventions)),
         "source_directory": findings(sources, outside_source_folder, source_folder),
         "test_directory": findings(tests, folder != F.col("model_folder"), F.col("model_folder")),
     }
@@ -150,10 +161,12 @@ def rejoins(links: DataFrame) -> DataFrame:
     )
 
 
-def chained_views(resources: DataFrame, view_paths: DataFrame) -> DataFrame:
+def chained_views(
+    resources: DataFrame, view_paths: DataFrame, conventions: Conventions = STANDARD
+) -> DataFrame:
     """Of the paths that run through views only, those ending at a model, and if ``too_long``."""
     models = resources.where(of_type("model")).selectExpr("resource_id AS child_id")
-    too_long = (F.col("distance") >= LONG_CHAIN).alias("too_long")
+    too_long = (F.col("distance") >= conventions.chain_links).alias("too_long")
     into_models = view_paths.join(models, "child_id", "left_semi")
     return into_models.select("path", "parent_id", "child_id", "distance", too_long)
 

@@ -7,10 +7,12 @@ from millrace.plans.quality.checks import (
     load_audit,
     source_freshness,
 )
+from millrace.plans.quality.gated import gated_model_build
 
 __all__ = [
     "data_test_suite",
     "extract_comparison",
+    "gated_model_build",
     "history_range_check",
     "load_audit",
     "source_freshness",
