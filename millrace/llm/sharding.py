@@ -62,7 +62,8 @@ def pack_shards(
         capacity = {name: (measured.figures[name] or 1) / shards for name in _DIMENSIONS}
         items = _split_oversized(measured.rows, capacity["bytes"])
         demands = [(F.sum(name) / capacity[name]).alias(name) for name in _DIMENSIONS]
-        groups = scratch.keep(items.groupBy("group").agg(*demands))
+        weight = sum(map(F.col, _DIMENSIONS))
+        groups = scratch.keep(items.groupBy("group").agg(*demands).withColumn("weight", weight))
         placed = scratch.keep(_placements(groups, shards, groups_per_lane)).rows
         numbered = sequence_key(items.join(placed, "group"), ["shard", "group", "key"], "number")
 
@@ -97,7 +98,8 @@ def _placements(groups: Measured, shards: int, groups_per_lane: int) -> DataFram
     lanes = min(max(1, math.ceil(groups.count / groups_per_lane)), _MOST_LANES)
     # Each dimension adds up to ``shards``, so at most 12 * shards * lanes groups are heavy.
     is_heavy = F.greatest(*_DIMENSIONS) > 1 / (lanes * _LIGHT_GROUPS_PER_SHARE)
-    heavy = groups.rows.where(is_heavy).toArrow().sort_by([("bytes", "descending"), ("group", "ascending")])
+    heavy = groups.rows.where(is_heavy).toArrow()
+    heavy = heavy.sort_by([("weight", "descending"), ("group", "ascending")])
     room = np.ones((shards, len(_DIMENSIONS)))
     chosen = [place(demand, room) for demand in _demands(heavy)]
 
@@ -123,7 +125,7 @@ def _fill_lanes(groups: DataFrame, lanes: int, room: np.ndarray, schema: str) ->
                 chosen.append(place(demand, lane_room))
             yield pa.record_batch({"group": batch["group"], "shard": pa.array(chosen, pa.int32())})
 
-    in_order = groups.repartition(lanes, "lane").sortWithinPartitions("lane", F.desc("bytes"), "group")
+    in_order = groups.repartition(lanes, "lane").sortWithinPartitions("lane", F.desc("weight"), "group")
     return in_order.mapInArrow(fill, schema)
 
 
