@@ -39,15 +39,15 @@ class Normalizer:
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the offset in ``source``."""
+        if (first_offset := self._first_offset(source)) == len(source):
+            return b"", np.zeros(1, np.int32)
         text, origins = self._mapped(source)
         if self._squeeze:
             space = np.frombuffer(text, np.uint8) == _SPACE
             stays = ~(space & np.insert(space, 0, True)[:-1])
             text, origins = np.frombuffer(text, np.uint8)[stays].tobytes(), origins[stays]
-        if not source or (self._squeeze and not text):
-            return b"", np.zeros(1, np.int32)
         if self._add_space and not self._space_last:
-            text, origins = b" " + text, np.insert(origins, 0, self._first_offset(source))
+            text, origins = b" " + text, np.insert(origins, 0, first_offset)
 
         widths = np.where(np.frombuffer(text, np.uint8) == _SPACE, len(self._space), 1)
         text, origins = text.replace(b" ", self._space), np.append(origins.repeat(widths), len(source))

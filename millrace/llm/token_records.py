@@ -19,7 +19,6 @@ import zlib
 from collections.abc import Iterator
 from itertools import accumulate, chain, groupby
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from millrace.execution import Scratch, broadcast_if_small, shuffles_released, s
 from millrace.llm.batches import list_array, slices_by_size, text_slices
 from millrace.llm.byte_pairs import WordwiseEncoder
 from millrace.llm.corpus import texts_of
-from millrace.sources.folders import Folder
+from millrace.sources.folders import Folder, open_in_task
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _HEADER = "<q?B"
@@ -117,7 +116,7 @@ def read_token_records(spark: SparkSession, folder: str, seed: int | None = None
     location = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open_folder(location)
+        files, root = open_in_task(location)
         for whole in batches:
             for batch in slices_by_size(whole, whole["length"], _BATCH_BYTES // 4):
                 doc_ids, ids = zip(*map(parse_record, _fetch(files, root, batch)))
@@ -141,11 +140,6 @@ def _task_count(rows: DataFrame, size: Column, task_bytes: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / task_bytes))
 
 
-def _open_folder(location: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _file_name(root: str, part: int) -> str:
     return f"{root}/part-{part:06d}.rec"
 
@@ -154,7 +148,7 @@ def _write_file(
     batches: Iterator[pa.RecordBatch], location: str, encoder: WordwiseEncoder, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's file and yield its index entries, whose starts count from the file's."""
-    (files, root), part = _open_folder(location), TaskContext.get().partitionId()
+    (files, root), part = open_in_task(location), TaskContext.get().partitionId()
     draft, offset, start = f"{root}/_draft-{uuid.uuid4().hex}", 0, 0
     with files.open_output_stream(draft, buffer_size=2**20) as stream:
         for batch in batches:
