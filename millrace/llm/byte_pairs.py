@@ -1,4 +1,4 @@
-"""Token ids from the tokenizers library, with each distinct word encoded once per task."""
+"""Token ids from the tokenizers library, with each frequent word encoded once per task."""
 
 import json
 import os
@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-_REMEMBERED_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 4096
+_REMEMBERED_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 64
 
 # The bytes with which a white space character of Unicode can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -29,54 +30,84 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._wordwise = _splits_before_words(json.loads(definition))
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. There must be at least one, and none may be null."""
-        words, first_words = self._cut(texts.cast(pa.large_string()))
-        coded = words.dictionary_encode()
+        if self._token_bytes is None:
+            return list(map(self._encode_whole, texts.to_pylist()))
+        data, borders = _bytes_of(texts.cast(pa.string()))
+        is_cut = _before_word(data)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = _strings_of(data, cuts).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
-
-    def _cut(self, texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, as a view of the same bytes, and each text's first word."""
-        _, offsets, content = texts.buffers()
-        borders = np.frombuffer(offsets, np.int64, len(texts) + 1, offset=8 * texts.offset)
-        data = np.frombuffer(content, np.uint8)[borders[0] : borders[-1]]
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._wordwise:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
-        is_cut[borders - borders[0]] = True
-        cuts = np.flatnonzero(is_cut) + borders[0]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        return words, np.searchsorted(cuts, borders[:-1])
+        pa.default_memory_pool().release_unused()
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(borders[1:-1])])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Memory fills up once and then stays: frequent words come early."""
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = distinct.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
+        places = pc.index_in(self._words, distinct)
+        known_places, known = places.drop_null().to_numpy(), self._ids.filter(places.is_valid())
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new_words = distinct.take(new_places)
+        new = self._encode_each(new_words)
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new])
+        order = np.empty(len(distinct), np.int32)
+        order[np.concatenate([known_places, new_places])] = np.arange(len(distinct))
+        return pa.concat_arrays([known, new]).take(order)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encoded], self._ids.type)
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens", [])
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    )
+        """Encode many words in one call where tokens cannot span them, and part the ids again."""
+        data, borders = _bytes_of(words)
+        parted_anyway = _before_word(data)[borders]
+        parted_anyway[::_WORDS_PER_CALL] = False
+        runs = _strings_of(data, borders[~parted_anyway]).to_pylist()
+        ids = np.concatenate([np.empty(0, np.int32), *map(self._encode_whole, runs)])
+        id_borders = np.cumsum(self._token_bytes[ids]).searchsorted(borders, "right")
+        return pa.ListArray.from_arrays(id_borders.astype(np.int32), ids)
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.int32)
+
+
+def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, without a copy, and the borders of each string in them."""
+    _, offsets, content = strings.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(strings) + 1, offset=4 * strings.offset)
+    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def _strings_of(data: np.ndarray, borders: np.ndarray) -> pa.StringArray:
+    offsets = pa.py_buffer(borders.astype(np.int32))
+    return pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(data))
+
+
+def _before_word(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a space stands there that surely precedes a word."""
+    marks, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+    marks[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    return marks
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer keeps all bytes and cuts before words."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    vocabulary = definition["model"]["vocab"]
+    if (
+        definition["normalizer"] is not None
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or not all(byte in vocabulary for byte in ByteLevel.alphabet())
+        or any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+    ):
+        return None
+    sizes = {number: len(token) for token, number in vocabulary.items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)

@@ -5,9 +5,7 @@ the job returns counts and digests of it, by which two runs can be compared.
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,20 +128,14 @@ def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write the documents' token ids to the new folder ``tokens``, and describe them as read back."""
-
-    @F.arrow_udf("bigint")
-    def checksum(sequences: pa.Array) -> pa.Array:
-        as_bytes = (ids.values.to_numpy().astype("<u4") for ids in sequences)
-        return pa.array(map(zlib.crc32, as_bytes), pa.int64())
-
     folder = Workspace(spark, output_dir).path("tokens")
     tokenizer = tokenizer or _vocabulary("byte_bpe_50k.json")
     write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
-    return read_token_records(spark, folder).select(
+    return read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

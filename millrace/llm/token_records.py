@@ -39,7 +39,7 @@ _HEADER = "<q?B"
 # Added to the rotated checksum, as in LevelDB's log, so that data that holds checksums is safe.
 _MASK_DELTA = 0xA282EAD8
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _READ_TASK_BYTES = 64 * 2**20
 _ENTRIES = pa.schema(dict.fromkeys(["doc_id", "part", "offset", "length", "start", "n_tokens"], pa.int64()))
 
@@ -64,7 +64,7 @@ def parse_record(record: bytes) -> tuple[int | None, np.ndarray]:
         raise ValueError("the content of a record is damaged")
     doc_id, has_id, width = struct.unpack_from(_HEADER, payload)
     ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_HEADER))
-    return doc_id if has_id else None, ids.astype(np.int32)
+    return doc_id if has_id else None, ids.astype("<i4")
 
 
 def write_token_records(
@@ -107,26 +107,31 @@ def write_token_records(
         _with_global_starts(entries).write.parquet(f"{location}/index")
 
 
-def read_token_records(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, folder: str, seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of every record, with both checksums verified.
 
     Records come in the order of the files, or with a ``seed`` in a random order that the seed fixes.
-    Only the index is shuffled; each task then fetches its records at their offsets.
+    Only the index is shuffled; each task then fetches its records at their offsets. With
+    ``packed``, the ids come as the bytes of little-endian 32-bit integers instead of as an array.
     """
     location = Folder(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_in_task(location)
         for whole in batches:
-            for batch in slices_by_size(whole, whole["length"], _BATCH_BYTES // 4):
+            for batch in slices_by_size(whole, whole["length"], _BATCH_BYTES):
                 doc_ids, ids = zip(*map(parse_record, _fetch(files, root, batch)))
-                columns = [pa.array(doc_ids, pa.int64()), batch["start"], list_array(ids)]
+                sequences = pa.array(map(np.ndarray.tobytes, ids)) if packed else list_array(ids)
+                columns = [pa.array(doc_ids, pa.int64()), batch["start"], sequences]
                 yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
     index = spark.read.parquet(f"{location}/index")
     order = ["start"] if seed is None else [F.xxhash64(F.lit(seed), "start"), "start"]
     dealt = index.repartitionByRange(_task_count(index, F.col("length"), _READ_TASK_BYTES), *order)
-    return dealt.sortWithinPartitions(*order).mapInArrow(read, "doc_id long, start long, ids array<int>")
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return dealt.sortWithinPartitions(*order).mapInArrow(read, schema)
 
 
 def _masked_checksum(data: bytes) -> bytes:
