@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import Measured, Scratch, cached, checkpoint_measured, shuffles_released
-from millrace.functions.columns import any_of, let, named, quote_name
-from millrace.llm.corpus import exact_share, texts_of
+from millrace.functions.columns import any_of, let, named
+from millrace.llm.corpus import exact_share, identified_texts, with_findings
 
 # Lines are ordered by these. The text's hash tells apart rows that share a document id.
 _PLACE = ("doc_id", "text_hash", "line_no")
 # Two hashes identify a line's words. Candidates go by the first alone, as they are verified.
 _DIGEST = ("set_id", "set_check")
+_SKETCH = ("size", "folded", "high")
+_WIDE_BITMAP_FROM = 72
 
 # Posting lists up to this length are expanded into pairs; longer ones are verified as a block.
 _SHORT_LIST = 16
@@ -56,25 +58,18 @@ def remove_repeated_lines(
     Word rarity is counted in ``2**counter_bits`` hashed cells, which every task receives. Their
     number affects how many candidates are looked at, never the result.
     """
-    corpus = texts_of(docs, key, text).withColumn("text_hash", F.xxhash64("text"))
+    corpus = identified_texts(docs, key, text)
     with shuffles_released(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        places = _later_matches(corpus, _Jaccard(exact_share(threshold)), counter_bits, scratch)
-        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-        removals = checkpoint_measured(places.groupBy("doc_id", "text_hash").agg(numbers))
-
-    row, numbers = F.col("row"), F.col("numbers")
-    same_text = F.xxhash64(F.coalesce(row[text], F.lit(""))) == F.col("text_hash")
-    joined = docs.select(F.struct(*map(named, docs.columns)).alias("row")).join(
-        removals.for_join(), row[key].eqNullSafe(F.col("doc_id")) & same_text, "left"
+        removals = _later_matches(corpus, _Jaccard(exact_share(threshold)), counter_bits, scratch)
+
+    lines, numbers = F.split(named(text), "\n"), F.col("removed_lines")
+    return with_findings(docs.withColumn("n_lines", F.lit(0)), removals, key, text).withColumns(
+        {
+            text: F.when(numbers.isNull(), named(text)).otherwise(_without(lines, numbers)),
+            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
+            "removed_lines": F.coalesce(numbers, F.array()),
+        }
     )
-    lines = F.split(row[text], "\n")
-    shortened = F.when(numbers.isNull(), row[text]).otherwise(_without(lines, numbers))
-    changed = (
-        row.withField(quote_name(text), shortened)
-        .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
-        .withField("removed_lines", F.coalesce(numbers, F.array()))
-    )
-    return joined.select(changed.alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -93,29 +88,31 @@ class _Jaccard:
         part, whole = self.threshold.as_integer_ratio()
         return F.floor(size.cast("bigint") * (whole - part) / whole).cast("int")
 
+    def largest_match(self, size: Column, overlap: Column) -> Column:
+        """The size of the largest set that can match with only ``overlap`` words in common."""
+        part, whole = self.threshold.as_integer_ratio()
+        return F.floor(overlap.cast("bigint") * (part + whole) / part) - size
+
 
 def _later_matches(
     corpus: DataFrame, jaccard: _Jaccard, counter_bits: int, scratch: Scratch
-) -> DataFrame:
-    """The places of all lines that match an earlier one."""
+) -> Measured:
+    """For each document that has any, the numbers of its lines that match an earlier one."""
     with cached(_hashed_lines(corpus)) as all_lines:
         lines = all_lines.where(F.size("hashes") > 0)
         rarity = scratch.keep(_word_frequencies(lines, counter_bits)).rows
-        sketches = scratch.keep(_sketches(lines, rarity, counter_bits, jaccard)).rows
-        places = scratch.keep(lines.select(*_DIGEST, *_PLACE)).rows
+        with cached(_distinct_sets(lines, rarity, counter_bits, jaccard)) as sets:
+            repeated = scratch.keep(sets.where("lines > 1").select(*_DIGEST, "place")).for_join()
+            equal = lines.join(repeated, list(_DIGEST)).where(F.struct(*_PLACE) != F.col("place"))
 
-    postings = sketches.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    partnered = scratch.keep(_self_join(postings, _may_match(jaccard), "semi")).rows
-    place = F.struct(*_PLACE)
-    blocks = scratch.keep(_blocks(partnered, jaccard))
-    in_blocks = places.join(blocks.for_join(), "set_id", "semi")
-    members = _with_words(corpus, _first_places(in_blocks), scratch)
-    similar = _self_join(members.join(blocks.for_join(), "set_id"), _follows_match(jaccard), "semi")
+            partnered = _self_join(_postings(sets, jaccard), _may_match(jaccard), "semi")
+            blocks = scratch.keep(_blocks(scratch.keep(partnered).rows, jaccard)).for_join()
+            members = _with_words(corpus, sets.join(blocks, "set_id", "semi"), scratch)
+            similar = _self_join(members.join(blocks, "set_id"), _follows_match(jaccard), "semi")
 
-    repeated = places.groupBy("set_id").count().where("count > 1")
-    copies = scratch.keep(places.join(repeated, "set_id", "semi")).rows
-    equal = copies.join(_first_places(copies), list(_DIGEST)).where(place != F.col("place"))
-    return equal.select(*_PLACE).union(similar.select("place.*"))
+            places = equal.select(*_PLACE).union(similar.select("place.*"))
+            numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+            return checkpoint_measured(places.groupBy("doc_id", "text_hash").agg(numbers))
 
 
 def _self_join(rows: DataFrame, condition: Column, how: str) -> DataFrame:
@@ -156,11 +153,13 @@ def _word_frequencies(lines: DataFrame, counter_bits: int) -> DataFrame:
     return counts.agg(levels.alias("levels"))
 
 
-def _sketches(lines: DataFrame, rarity: DataFrame, counter_bits: int, jaccard: _Jaccard) -> DataFrame:
-    """What the filters need to know of each distinct set: its size, its bitmap and its prefix.
+def _distinct_sets(
+    lines: DataFrame, rarity: DataFrame, counter_bits: int, jaccard: _Jaccard
+) -> DataFrame:
+    """Each distinct set with its size, bitmap and prefix, its first place and number of lines.
 
     Each word flips one of 128 bits, so two sets differ in at least as many words as bits. ``high``
-    has the upper 64 bits and ``folded`` both halves on top of each other.
+    has the upper 64 bits, for large sets only, and ``folded`` both halves on top of each other.
     """
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
 
@@ -177,13 +176,34 @@ def _sketches(lines: DataFrame, rarity: DataFrame, counter_bits: int, jaccard: _
     size = F.size("hashes")
     ordered = F.sort_array(F.transform("hashes", rare_first))
     sketches = lines.withColumn("levels", rarity.scalar()).select(
-        "set_id",
+        *_DIGEST,
+        F.struct(*_PLACE).alias("place"),
         size.alias("size"),
         F.aggregate("hashes", zero, flip).alias("folded"),
-        F.aggregate("hashes", zero, flip_high).alias("high"),
+        F.when(size >= _WIDE_BITMAP_FROM, F.aggregate("hashes", zero, flip_high)).alias("high"),
         F.slice(ordered, 1, jaccard.spare(size) + _witnesses(size)).alias("prefix"),
     )
-    return sketches.distinct()
+    first = F.min(F.struct("place", *_SKETCH, "prefix")).alias("first")
+    sets = sketches.groupBy(*_DIGEST).agg(first, F.count("*").alias("lines"))
+    return sets.select(*_DIGEST, "first.*", "lines")
+
+
+def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """A row per prefix word of each set, and per size class in which it can meet a match there.
+
+    Two sets meet in the class of the smaller one, so most of the length filter is part of the key.
+    """
+    words = sets.select("set_id", *_SKETCH, F.posexplode_outer("prefix").alias("position", "word"))
+    size = F.col("size")
+    smallest = size - jaccard.spare(size)
+    largest = jaccard.largest_match(size, size - F.col("position") + _witnesses(size) - 1)
+    classes = F.sequence(_size_class(smallest), _size_class(F.least(size, largest)))
+    posted = words.withColumn("size_class", F.explode(classes))
+    return posted.select("set_id", *_SKETCH, "position", F.hash("word", "size_class").alias("token"))
+
+
+def _size_class(size: Column) -> Column:
+    return F.log2(size).cast("int")
 
 
 def _witnesses(size: Column) -> Column:
@@ -191,19 +211,23 @@ def _witnesses(size: Column) -> Column:
     return F.least(F.shiftright(size, _WITNESS_BITS) + 1, F.lit(_MOST_WITNESSES))
 
 
-def _may_match(jaccard: _Jaccard) -> Column:
-    """Whether postings ``a`` and ``b`` can be one of the first shared words of a match."""
+def _alike(jaccard: _Jaccard) -> Column:
+    """Whether the sets ``a`` and ``b`` pass the bitmap filter and the length filter."""
     size, other = F.col("a.size"), F.col("b.size")
-    smaller = F.least(size, other)
-    high, folded = F.expr("a.high ^ b.high"), F.expr("a.folded ^ b.folded")
+    high, folded = F.expr("coalesce(a.high ^ b.high, 0)"), F.expr("a.folded ^ b.folded")
     differing = F.bit_count(high) + F.bit_count(high.bitwiseXOR(folded))
     by_bitmap = F.shiftright(size + other - differing, 1)
+    return jaccard.reached(by_bitmap, size, other) & jaccard.reached(F.least(size, other), size, other)
+
+
+def _may_match(jaccard: _Jaccard) -> Column:
+    """Whether postings ``a`` and ``b`` can be one of the first shared words of a match."""
+    size, other = F.col("a.size"), F.col("b.size")
     from_here = F.least(size - F.col("a.position"), other - F.col("b.position"))
-    by_position = from_here + _witnesses(smaller) - 1
+    by_position = from_here + _witnesses(F.least(size, other)) - 1
     return (
         F.expr("a.token = b.token")
-        & jaccard.reached(by_bitmap, size, other)
-        & jaccard.reached(smaller, size, other)
+        & _alike(jaccard)
         & jaccard.reached(by_position, size, other)
         & F.expr("a.set_id != b.set_id")
     )
@@ -233,7 +257,7 @@ def _first_places(places: DataFrame) -> DataFrame:
 def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets, each with the words of the line at its ``place``."""
     by_document = sets.groupBy("place.doc_id", "place.text_hash")
-    asked = by_document.agg(F.collect_list(F.struct("set_id", "place")).alias("sets"))
+    asked = by_document.agg(F.collect_list(F.struct("set_id", "place", *_SKETCH)).alias("sets"))
     asked = scratch.keep(asked).for_join()
     same = corpus.doc_id.eqNullSafe(asked.doc_id) & (corpus.text_hash == asked.text_hash)
 
@@ -242,17 +266,14 @@ def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFra
 
     found = corpus.join(asked, same).select(F.inline(let(_lines(corpus.text), with_lines)))
     words = F.array_remove(F.array_distinct(F.split("line", " ")), "")
-    return found.distinct().select("set_id", "place", words.alias("words"))
+    return found.distinct().withColumn("words", words).drop("line")
 
 
 def _follows_match(jaccard: _Jaccard) -> Column:
     """Whether set ``a`` matches ``b``, an earlier one of its block."""
-    size, other = F.size("a.words"), F.size("b.words")
-    return (
-        F.expr("a.block = b.block AND b.place < a.place")
-        & jaccard.reached(F.least(size, other), size, other)
-        & jaccard.reached(F.size(F.array_intersect("a.words", "b.words")), size, other)
-    )
+    overlap = F.size(F.array_intersect("a.words", "b.words"))
+    verified = jaccard.reached(overlap, F.size("a.words"), F.size("b.words"))
+    return F.expr("a.block = b.block AND b.place < a.place") & _alike(jaccard) & verified
 
 
 def _without(lines: Column, numbers: Column) -> Column:
