@@ -90,7 +90,8 @@ def _leading_element_text(markup: Column) -> Column:
         depth = seen["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
         inside = (seen["depth"] > 0) | (seen["pieces"] == 0)
         counted = seen["pieces"] + (depth > 0).cast("int")
-        return F.when(inside, F.struct(depth.alias("depth"), counted.alias("pieces"))).otherwise(seen)
+        advanced = F.struct(depth.alias("depth"), counted.alias("pieces"))
+        return F.when(inside, advanced).otherwise(seen)
 
     def balanced(pieces: Column) -> Column:
         start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pieces"))
@@ -98,7 +99,9 @@ def _leading_element_text(markup: Column) -> Column:
 
     name = F.regexp_extract(markup, r"\A<([\w-]*)", 1)
     bare_tags = F.regexp_replace(markup, rf"{_COMMENT}|(<[A-Za-z][\w-]*+){_ATTRIBUTES}", "$1")
-    return remove_markup(let(F.split(bare_tags, F.format_string(r"(?i)(?=</?%s\s*>)", name)), balanced))
+    return remove_markup(
+        let(F.split(bare_tags, F.format_string(r"(?i)(?=</?%s\s*>)", name)), balanced)
+    )
 
 
 def _opening(tag: str) -> str:

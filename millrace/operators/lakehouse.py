@@ -54,8 +54,9 @@ class Lakehouse:
     """The folders ``curated``, ``mart`` and ``set_aside`` of one table, under ``folder``.
 
     A load adds only its changed rows to the curated folder, as to a ``ChangelogTable``, so read the
-    table through ``current``. The mart has a Parquet folder per month of ``curated_date``. A refresh
-    rewrites the month of the run and the ``mart_months`` before it; older months are frozen.
+    table through ``current``. The mart has a Parquet folder per month of ``curated_date``. A
+    refresh rewrites the month of the run and the ``mart_months`` before it; older months are
+    frozen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: LoadSpec, mart_months: int = 2):
@@ -131,11 +132,15 @@ class Lakehouse:
         if not table.loaded:
             table.full_refresh(curate(extract.where(keyed)), run_date)
         elif run_date > date.fromisoformat(self.curated.label):
-            schema = evolve_schema(self.curated.read([]).schema, changes.schema, "append_new_columns")
+            schema = evolve_schema(
+                self.curated.read([]).schema, changes.schema, "append_new_columns"
+            )
             self._changelog(schema).merge(conform(changes, schema), run_date.isoformat())
         else:
             # A day that is loaded again cannot win by its date, so it is merged for good.
-            merged = delete_insert(self.current(), conform(changes, self.current().schema), spec.keys)
+            merged = delete_insert(
+                self.current(), conform(changes, self.current().schema), spec.keys
+            )
             self.curated.replace(merged, self.curated.label)
         self.refresh_mart(run_date)
         return report

@@ -83,11 +83,13 @@ def upsert(
     def merged(name: str) -> Column:
         updated = update is None or name in update
         from_source = F.isnotnull("source") if updated else F.isnull("target")
-        return F.when(from_source, F.col("source")[name]).otherwise(F.col("target")[name]).alias(name)
+        new, old = F.col("source")[name], F.col("target")[name]
+        return F.when(from_source, new).otherwise(old).alias(name)
 
     # Rows without a key go around the join, where they would all land in one task.
     keyless = target.unionByName(source).where(~complete(keys))
-    return stored.join(keyed, match, "full").select(*map(merged, target.columns)).unionByName(keyless)
+    joined = stored.join(keyed, match, "full")
+    return joined.select(*map(merged, target.columns)).unionByName(keyless)
 
 
 def evolve_schema(target: StructType, source: StructType, policy: str) -> StructType:

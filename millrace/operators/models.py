@@ -81,4 +81,6 @@ def _tested(model: Model, stored: DataFrame) -> BuildOutcome:
     tests = run_tests(stored, model.tests)
     warned = any(test.status == "warn" for test in tests)
     status = "fail" if failed(tests) else "warn" if warned else "pass"
-    return BuildOutcome(model.name, status, stored.count(), sum(test.failures or 0 for test in tests))
+    return BuildOutcome(
+        model.name, status, stored.count(), sum(test.failures or 0 for test in tests)
+    )

@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 THREAD = "id variant, total variant, per_page variant, current_page variant, comments variant"
 
 
-def comment_threads_load(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+def comment_threads_load(
+    spark: SparkSession, raw_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace the table of comment threads by the non-empty threads in landed JSON array files.
 
     ``raw_dir`` has a folder per day, whose name ends in the date. The paths of files that do not
@@ -43,12 +45,15 @@ def _described(elements: DataFrame) -> DataFrame:
         return typed_member(F.col(name), LongType(), quoted_integers=True)
 
     def usable(comment: Column) -> Column:
-        comment_id, content = (F.try_variant_get(comment, at, "string") for at in ("$.id", "$.content"))
+        comment_id, content = (
+            F.try_variant_get(comment, at, "string") for at in ("$.id", "$.content")
+        )
         return comment_id.isNotNull() & content.isNotNull()
 
     path, comments = F.col("_metadata.file_path"), F.col("comments").try_cast("array<variant>")
+    folder_date = F.regexp_extract(path, r"(\d{4}-\d\d-\d\d)/[^/]*$", 1)
     return elements.select(
-        F.regexp_extract(path, r"(\d{4}-\d\d-\d\d)/[^/]*$", 1).try_cast("date").alias("ingest_date"),
+        folder_date.try_cast("date").alias("ingest_date"),
         number("id").alias("post_id"),
         *(number(name).alias(name) for name in ("total", "per_page", "current_page")),
         F.array_size(comments).alias("comment_count"),

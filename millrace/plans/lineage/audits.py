@@ -54,7 +54,9 @@ TEAM_CONVENTIONS = Conventions(
         "marts": ["fct_", "dim_", "tbl_"],
         "reporting": ["rpt_"],
     },
-    folders={"staging": "staging", "transform": "intermediate", "marts": "marts", "reporting": "reports"},
+    folders={
+        "staging": "staging", "transform": "intermediate", "marts": "marts", "reporting": "reports"
+    },
     fanout_leaves=4,
     chain_links=3,
 )

@@ -45,7 +45,9 @@ class Conventions:
         """The layer whose folder first occurs latest in the path, or null."""
         places = [F.struct(F.lit(0).alias("at"), F.lit(None).cast("string").alias("layer"))]
         for layer, folder in self.folders.items():
-            places.append(F.struct(F.instr(directory, folder).alias("at"), F.lit(layer).alias("layer")))
+            places.append(
+                F.struct(F.instr(directory, folder).alias("at"), F.lit(layer).alias("layer"))
+            )
         deepest = F.array_max(F.array(*places))
         return F.when(deepest["at"] > 0, deepest["layer"])
 

@@ -57,7 +57,9 @@ def read_resources(
         F.when(~of_type(*_TYPES_WITHOUT_PARENTS), parents).alias("parents"),
     )
     by_folder = conventions.layer_by_folder(F.col("directory_path"))
-    layer = F.coalesce(conventions.layer_by_prefix(F.col("prefix")), "folder_layer", F.lit(OTHER_LAYER))
+    layer = F.coalesce(
+        conventions.layer_by_prefix(F.col("prefix")), "folder_layer", F.lit(OTHER_LAYER)
+    )
     placed = described.withColumn("folder_layer", F.when(layered, by_folder))
     return placed.withColumn("layer", F.when(layered, layer))
 

@@ -93,7 +93,7 @@ def naming_rule(conventions: Conventions) -> tuple[Column, Column]:
 
 
 def folder_rule(conventions: Conventions) -> tuple[Column, Column]:
-    """Whether a resource lies in another layer's folder, and its place if its layer has a folder."""
+    """Whether a resource lies in another layer's folder, and its place, if its layer has one."""
     folder = conventions.folder_of(F.col("layer"))
     place = F.concat(F.lit("models/.../"), folder, F.lit("/.../"), "file_name")
     return F.col("layer") != F.col("folder_layer"), place

@@ -59,7 +59,8 @@ def member_changes_since(
     if version is None and (saved := cursor.load()) is not None:
         version = int(saved)
     if version is None:
-        (version,) = log.where(F.col("changed_at") >= moment(tracked_from)).agg(F.min(position)).first()
+        tracked = log.where(F.col("changed_at") >= moment(tracked_from))
+        (version,) = tracked.agg(F.min(position)).first()
     (next_version,) = log.agg(F.max(position)).first()
 
     changes = log.where((position > version) & (position <= next_version))
@@ -87,9 +88,13 @@ def member_change_merge(
     """
     workspace = Workspace(spark, output_dir)
     polls = _weekly_polls(workspace, data_dir, "merged_members", today)
-    change = F.struct("log_pos", F.col("op").alias("change_flag"), "after_row.email", "after_row.club_status")
+    change = F.struct(
+        "log_pos", F.col("op").alias("change_flag"), "after_row.email", "after_row.club_status"
+    )
     flagged = polls.changes(*polls.due).where(F.col("op").isin(*capture.OPERATIONS))
-    distinct = flagged.select("poll_week", "member_id", "changed_at", change.alias("change")).distinct()
+    distinct = flagged.select(
+        "poll_week", "member_id", "changed_at", change.alias("change")
+    ).distinct()
     winners = latest_with_ties(distinct, ["member_id", "poll_week"], "changed_at")
     per_member = winners.groupBy("poll_week", "member_id", "changed_at").agg(
         F.count("*").alias("ties"),

@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 
 
 def _members(envelopes: DataFrame) -> DataFrame:
-    latest = latest_per_key(as_changelog(envelopes, ["member_id", "log_pos"]), ["member_id"], ["log_pos"])
+    latest = latest_per_key(
+        as_changelog(envelopes, ["member_id", "log_pos"]), ["member_id"], ["log_pos"]
+    )
     return latest.where(~F.col("deleted")).drop("deleted")
 
 
@@ -40,7 +42,9 @@ def _status_totals(days: DataFrame) -> DataFrame:
 
 
 REVIEW_MODELS = (
-    Model("members", _members, ["member_changes"], tests=[DataTest("one_row", unique("member_id"))]),
+    Model(
+        "members", _members, ["member_changes"], tests=[DataTest("one_row", unique("member_id"))]
+    ),
     Model(
         "reviews",
         lambda ratings: ratings.distinct(),

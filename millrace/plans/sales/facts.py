@@ -116,8 +116,8 @@ def sales_mart(
     """Build the reporting mart: each fact row with its category, customer name and geography.
 
     Names are picked up by the joins that define the fact, rather than by joining the large
-    dimensions again, and the fact's rows are counted as they pass. If the mart does not have exactly
-    as many, the job fails and the previous mart stays.
+    dimensions again, and the fact's rows are counted as they pass. If the mart does not have
+    exactly as many, the job fails and the previous mart stays.
     """
     tables, fact = _tables(spark, source), Observation()
     sales = _sales(tables).withColumnsRenamed(_FACT_NAMES).observe(fact, F.count("*").alias("rows"))

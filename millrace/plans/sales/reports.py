@@ -22,7 +22,7 @@ REPORTS = {
 def sales_warehouse_run(
     spark: SparkSession, source: str | Database, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the sales fact, its mart, and the reports by day, store, category, country and customer.
+    """Rebuild fact, mart and the sales reports by day, store, category, country and customer.
 
     Each report replaces the folder ``sales_by_NAME``, and the result is all of them together. If
     fact and mart differ in their row counts, the job fails and leaves the old mart and reports.

@@ -67,7 +67,9 @@ def snapshot_by_source_time(
     values = [name.lower() for name in checked]
     for run, extract in pending_extracts(data_dir, history.storage):
         source = newest_rows(extract, [key], [key, *values, modified])
-        history.snapshot(source.withColumn("run_date", F.lit(run)), ByComparison(checked, modified), run)
+        history.snapshot(
+            source.withColumn("run_date", F.lit(run)), ByComparison(checked, modified), run
+        )
     return history.read().select(key, "run_date", "valid_from", "valid_to", *values)
 
 

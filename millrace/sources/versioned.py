@@ -80,7 +80,7 @@ class VersionedTable:
         self._write(rows, label, kept={})
 
     def replace_if(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
-        """Make ``rows`` the whole table, unless ``check`` raises when it is given them as written."""
+        """Make ``rows`` the whole table, unless ``check`` raises on them as written."""
         self._write(rows, None, kept={}, check=check)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:

@@ -70,7 +70,9 @@ def decode_envelopes(messages: DataFrame, key: str, row_schema: str) -> DataFram
     """
     image = f"struct<{row_schema}>"
     schema = f"before {image}, after {image}, op string, ts_ms bigint, source struct<pos: bigint>"
-    decoded = decode_objects(messages.withColumn("value", F.col("value").cast("string")), "value", schema)
+    decoded = decode_objects(
+        messages.withColumn("value", F.col("value").cast("string")), "value", schema
+    )
     outcome = F.when(F.isnull("value"), "tombstone").when(F.isnull("document"), "quarantined")
     envelope = {
         key: F.col("key").cast("string").try_cast("bigint"),

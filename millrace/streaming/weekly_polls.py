@@ -37,9 +37,10 @@ class WeeklyPolls:
         return list(self._due)
 
     def changes(self, *weeks: date) -> DataFrame:
-        """All changes of these weeks with their ``poll_week``, by a filter that reaches the scan."""
+        """All changes of these weeks with their ``poll_week``. The filter reaches the scan."""
         ranges = (
-            (self._time >= moment(week)) & (self._time < moment(week + timedelta(7))) for week in weeks
+            (self._time >= moment(week)) & (self._time < moment(week + timedelta(7)))
+            for week in weeks
         )
         return self._log.where(any_of(ranges))
 

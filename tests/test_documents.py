@@ -123,7 +123,9 @@ def test_a_repeated_nested_name_leaves_its_neighbours_alone(frame):
     rows = frame("text string", ('{"author":{"display_name":"a","x":1,"x":2}}',))
     decoded = decode_objects(rows, "text", "author struct<display_name: string>")
     assert column(decoded, "document.author.display_name") == ["a"]
-    assert column(decode_members(rows, "text"), "members") == [{"author": '{"display_name":"a","x":2}'}]
+    assert column(decode_members(rows, "text"), "members") == [
+        {"author": '{"display_name":"a","x":2}'}
+    ]
 
 
 def test_a_body_beyond_the_parsers_limit_is_reported_as_too_large(frame):

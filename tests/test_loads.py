@@ -235,7 +235,9 @@ def test_exports_are_ordered_and_survive_a_stop(spark, small_tables, output, mon
 
 def test_a_lake_load_writes_only_its_changes_and_takes_a_corrected_day(spark, frame, tmp_path):
     columns, staging = "id int, name string, modified date, extract_date date", f"{tmp_path}/in"
-    frame(columns, *((n, "old", JAN, JAN) for n in range(50)), (7, "new", FEB, FEB)).write.parquet(staging)
+    frame(
+        columns, *((n, "old", JAN, JAN) for n in range(50)), (7, "new", FEB, FEB)
+    ).write.parquet(staging)
     lake = Lakehouse(spark, str(tmp_path), LoadSpec(["id"], "modified"))
     lake.load(staging, JAN)
     first_files = files_under(tmp_path / "curated")
@@ -267,7 +269,9 @@ def test_a_kept_check_history_needs_the_date_of_its_new_column(spark, small_tabl
         staff.snapshot_by_check(spark, small_tables, output)
 
 
-def test_a_stop_after_publishing_hands_no_quote_over_twice(spark, small_tables, output, monkeypatch):
+def test_a_stop_after_publishing_hands_no_quote_over_twice(
+    spark, small_tables, output, monkeypatch
+):
     def publish_and_stop(store, rows, publish=Store.publish):
         publish(store, rows)
         raise InterruptedError
@@ -280,7 +284,8 @@ def test_a_stop_after_publishing_hands_no_quote_over_twice(spark, small_tables,
 
 
 def test_a_late_delete_empties_an_exported_week(spark, small_tables, tmp_path, output):
-    change = read_table(spark, small_tables, "member_changes").where("op = 'u'").orderBy("log_pos").limit(1)
+    log = read_table(spark, small_tables, "member_changes")
+    change = log.where("op = 'u'").orderBy("log_pos").limit(1)
     delete = change.withColumns({"op": F.lit("d"), "log_pos": F.col("log_pos") + 1})
     for arrived, exported in [(change, 1), (delete, 0)]:
         arrived.write.parquet(f"{tmp_path}/member_changes.parquet", mode="append")
@@ -289,7 +294,8 @@ def test_a_late_delete_empties_an_exported_week(spark, small_tables, tmp_path, o
 
 def test_changes_since_go_on_from_the_saved_version(spark, small_tables, output):
     everything = members.member_changes_since(spark, small_tables, output, version=-1)
-    assert everything.count() == run_sql(small_tables, expected_sql()["member_table_replica"]).num_rows
+    replica = run_sql(small_tables, expected_sql()["member_table_replica"])
+    assert everything.count() == replica.num_rows
     assert members.member_changes_since(spark, small_tables, output).count() == 0
     assert len(list(Path(output, "member_versions").iterdir())) == 1
 
@@ -300,4 +306,6 @@ def test_a_database_table_is_polled_into_messages_once(spark, frame, new_databas
         source.write(frame("id int, qty int", *arrived), "stock", mode="append")
         topic = ingest.table_poll_publish(spark, source, "stock", "id", output, topic_prefix="db_")
     first, second = ("db_stock", 1, "1", '{"id":1,"qty":10}'), ("db_stock", 2, "2", '{"id":2}')
-    assert_rows(topic.selectExpr("topic", "poll_no", "string(key)", "string(value)"), [first, first, second])
+    assert_rows(
+        topic.selectExpr("topic", "poll_no", "string(key)", "string(value)"), [first, first, second]
+    )

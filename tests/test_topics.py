@@ -32,7 +32,9 @@ def topic(frame, tmp_path):
 
 
 def envelope(position: int, op: str, **after: str) -> str:
-    return json.dumps({"after": after or None, "op": op, "ts_ms": 1_500, "source": {"pos": position}})
+    return json.dumps(
+        {"after": after or None, "op": op, "ts_ms": 1_500, "source": {"pos": position}}
+    )
 
 
 @pytest.mark.parametrize(
@@ -44,7 +46,9 @@ def envelope(position: int, op: str, **after: str) -> str:
     ],
 )
 def test_a_partitioned_table_streams_like_a_file(spark, small_tables, tmp_path, job, table, by):
-    read_table(spark, small_tables, table).write.partitionBy(by).parquet(f"{tmp_path}/{table}.parquet")
+    read_table(spark, small_tables, table).write.partitionBy(by).parquet(
+        f"{tmp_path}/{table}.parquet"
+    )
     assert_matches_sql(job(spark, str(tmp_path)), small_tables, expected_sql()[job.__name__])
 
 
@@ -58,7 +62,9 @@ def test_business_messages_come_from_a_topic_as_from_the_table(spark, small_tabl
         F.col("msg_offset").alias("offset"),
         F.timestamp_seconds(since_1970).alias("timestamp"),
     ).write.parquet(f"{tmp_path}/topic")
-    landed = business.topic_file_landing(spark, {"business_messages": FolderTopic(f"{tmp_path}/topic")})
+    landed = business.topic_file_landing(
+        spark, {"business_messages": FolderTopic(f"{tmp_path}/topic")}
+    )
     assert_matches_sql(landed, small_tables, expected_sql()["topic_file_landing"])
 
 
@@ -68,7 +74,9 @@ def test_ratings_and_members_come_from_their_topics(spark, topic):
         "member_changes": topic("changes", ("1", envelope(1, "c", email="a@example.com"))),
         "ratings": topic("ratings", ("9", json.dumps(rating)), ("9", None)),
     }
-    assert_rows(members.ratings_enriched(spark, topics).select("stars", "email"), [(4, "a@example.com")])
+    assert_rows(
+        members.ratings_enriched(spark, topics).select("stars", "email"), [(4, "a@example.com")]
+    )
 
 
 def test_a_change_topic_is_landed_decoded_and_replicated_across_calls(spark, topic, output):
@@ -103,5 +111,7 @@ def test_any_number_of_spellings_make_one_column(spark, frame, output):
 
 def test_the_command_line_takes_a_folder_or_topics():
     topics = json.dumps({"member_changes": {"servers": "broker:9092", "name": "members"}})
-    sources = [build_parser().parse_args(["member_table_replica", text]).source for text in ("in", topics)]
+    sources = [
+        build_parser().parse_args(["member_table_replica", text]).source for text in ("in", topics)
+    ]
     assert sources == ["in", {"member_changes": BrokerTopic("broker:9092", "members")}]
