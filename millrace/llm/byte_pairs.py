@@ -45,7 +45,9 @@ class WordwiseEncoder:
         coded = _strings_of(data, cuts).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         pa.default_memory_pool().release_unused()
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(borders[1:-1])])
+        return np.split(
+            ids.values.to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(borders[1:-1])]
+        )
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Memory fills up once and then stays: frequent words come early."""

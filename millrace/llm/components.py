@@ -19,7 +19,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> Measured:
     links to null or from a node to itself are ignored. Every step is written to ``scratch``.
     """
     pairs = links.toDF("one", "other").where("one != other")
-    edges = pairs.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = pairs.select(
+        F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    )
     while True:
         edges = scratch.keep(edges.distinct()).rows
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.

@@ -127,10 +127,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
-    """Write the documents' token ids to the new folder ``tokens``, and describe them as read back."""
+    """Write all token ids to the new folder ``tokens``, and describe them as read back."""
     folder = Workspace(spark, output_dir).path("tokens")
     tokenizer = tokenizer or _vocabulary("byte_bpe_50k.json")
-    write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
+    write_token_records(
+        read_table(spark, data_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT
+    )
     return read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
@@ -169,7 +171,11 @@ def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
         "ids",
     )
     return decode_pieces(encoded, model).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), "aligned_bytes"
+        "doc_id",
+        "n_tokens",
+        "ids_sha256",
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "aligned_bytes",
     )
 
 

@@ -199,7 +199,9 @@ def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     largest = jaccard.largest_match(size, size - F.col("position") + _witnesses(size) - 1)
     classes = F.sequence(_size_class(smallest), _size_class(F.least(size, largest)))
     posted = words.withColumn("size_class", F.explode(classes))
-    return posted.select("set_id", *_SKETCH, "position", F.hash("word", "size_class").alias("token"))
+    return posted.select(
+        "set_id", *_SKETCH, "position", F.hash("word", "size_class").alias("token")
+    )
 
 
 def _size_class(size: Column) -> Column:
@@ -217,7 +219,9 @@ def _alike(jaccard: _Jaccard) -> Column:
     high, folded = F.expr("coalesce(a.high ^ b.high, 0)"), F.expr("a.folded ^ b.folded")
     differing = F.bit_count(high) + F.bit_count(high.bitwiseXOR(folded))
     by_bitmap = F.shiftright(size + other - differing, 1)
-    return jaccard.reached(by_bitmap, size, other) & jaccard.reached(F.least(size, other), size, other)
+    return jaccard.reached(by_bitmap, size, other) & jaccard.reached(
+        F.least(size, other), size, other
+    )
 
 
 def _may_match(jaccard: _Jaccard) -> Column:
@@ -235,7 +239,9 @@ def _may_match(jaccard: _Jaccard) -> Column:
 
 def _blocks(postings: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Rows of ``block`` and ``set_id``, such that any two sets that match share a block."""
-    lists = postings.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("block"))
+    lists = postings.groupBy("token").agg(
+        F.count("*").alias("sets"), F.min("set_id").alias("block")
+    )
     long_lists = lists.where(F.col("sets") > _SHORT_LIST)
     crowds = postings.join(long_lists, "token").select("block", "set_id")
 
@@ -250,10 +256,6 @@ def _blocks(postings: DataFrame, jaccard: _Jaccard) -> DataFrame:
     return crowds.union(paired).distinct()
 
 
-def _first_places(places: DataFrame) -> DataFrame:
-    return places.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("place"))
-
-
 def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets, each with the words of the line at its ``place``."""
     by_document = sets.groupBy("place.doc_id", "place.text_hash")

@@ -101,7 +101,9 @@ class Tile:
         needed, lists = self._minhash.min_collisions, self._lists_of[one]
         by_length = np.argsort(self._list_lengths[lists])
         prefix, skipped = np.split(by_length, [len(lists) - needed + 1])
-        met = self._posted[spans(self._list_starts[lists[prefix]], self._list_lengths[lists[prefix]])]
+        met = self._posted[
+            spans(self._list_starts[lists[prefix]], self._list_lengths[lists[prefix]])
+        ]
         counts = np.bincount(met, minlength=one)[:one]
         others = np.flatnonzero((counts > 0) & (labels[:one] != labels[one]))
         probed = (self._lists_of[np.ix_(others, skipped)] == lists[skipped]).sum(axis=1)

@@ -211,7 +211,9 @@ def _running_sums(values: Column) -> Column:
         run = F.aggregate(
             numbers,
             F.array(F.element_at(sums, -1)),
-            lambda so_far, number: F.array_append(so_far, F.element_at(so_far, -1) + values[number]),
+            lambda so_far, number: F.array_append(
+                so_far, F.element_at(so_far, -1) + values[number]
+            ),
         )
         return F.concat(sums, F.slice(run, 2, width))
 

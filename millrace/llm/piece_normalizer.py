@@ -18,8 +18,10 @@ _ESCAPED_SPACE = "▁".encode()
 
 
 def without_normalization(model: bytes) -> bytes:
-    """The model for text that is already normalised. Fields that come later override earlier ones."""
-    spec = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_DUMMY_SPACE << 3, 0, _REMOVE_EXTRA_SPACES << 3, 0])
+    """The model for text that is already normalised. Later fields override earlier ones."""
+    spec = bytes(
+        [_CHARACTER_MAP << 3 | 2, 0, _ADD_DUMMY_SPACE << 3, 0, _REMOVE_EXTRA_SPACES << 3, 0]
+    )
     return model + bytes([_MODEL_NORMALIZER << 3 | 2, len(spec)]) + spec
 
 
@@ -28,14 +30,19 @@ class Normalizer:
 
     def __init__(self, model: bytes):
         fields = _fields(model)
-        spec, trainer = (_fields(b"".join(fields[part])) for part in (_MODEL_NORMALIZER, _MODEL_TRAINER))
+        spec, trainer = (
+            _fields(b"".join(fields[part])) for part in (_MODEL_NORMALIZER, _MODEL_TRAINER)
+        )
         self._add_space, self._squeeze, escape = (
-            _last(spec[flag], True) for flag in (_ADD_DUMMY_SPACE, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES)
+            _last(spec[flag], True) for flag in (
+                _ADD_DUMMY_SPACE, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES
+            )
         )
         self._space = _ESCAPED_SPACE if escape else b" "
         self._space_last = _last(trainer[_TRAINER_SPACE_AS_SUFFIX], False)
         compiled = _last(spec[_CHARACTER_MAP], b"")
-        self._map = _CharacterMap(compiled, _user_symbols(fields[_MODEL_PIECES])) if compiled else None
+        pieces = fields[_MODEL_PIECES]
+        self._map = _CharacterMap(compiled, _user_symbols(pieces)) if compiled else None
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and its end the offset in ``source``."""
@@ -50,7 +57,9 @@ class Normalizer:
             text, origins = b" " + text, np.insert(origins, 0, first_offset)
 
         widths = np.where(np.frombuffer(text, np.uint8) == _SPACE, len(self._space), 1)
-        text, origins = text.replace(b" ", self._space), np.append(origins.repeat(widths), len(source))
+        text, origins = text.replace(b" ", self._space), np.append(
+            origins.repeat(widths), len(source)
+        )
         length = len(text)
         while self._squeeze and text.endswith(self._space, 0, length):
             length -= len(self._space)
@@ -124,7 +133,9 @@ class _CharacterMap:
             starts, reached, depth = starts[onward], (nodes ^ labels)[onward], depth + 1
             nodes, complete = reached ^ self._children[reached], self._ends_rule[reached]
             for start, at in zip(starts[complete].tolist(), self._value[nodes[complete]].tolist()):
-                longest[start] = start + depth, self._replacements[at : self._replacements.index(0, at)]
+                longest[start] = start + depth, self._replacements[
+                    at : self._replacements.index(0, at)
+                ]
         return longest
 
 

@@ -61,7 +61,10 @@ def decode_pieces(sequences: DataFrame, model_path: str, *, ids: str = "ids") ->
         processor = SentencePieceProcessor(model_proto=model.value)
         for whole in batches:
             for batch in slices_by_size(whole, pc.list_value_length(whole["text"]), _IDS_AT_ONCE):
-                texts = [processor.decode(row.values.to_numpy()) if len(row) else "" for row in batch["text"]]
+                texts = [
+                    processor.decode(row.values.to_numpy()) if len(row) else ""
+                    for row in batch["text"]
+                ]
                 yield batch.set_column(len(others), "text", pa.array(texts, pa.string()))
 
     present = F.coalesce(F.array_compact(named(ids)), F.array()).cast("array<int>")
@@ -86,6 +89,8 @@ class AlignedEncoder:
         lengths = self._lengths[ids]
         if self._cutter.unk_id() in ids:
             # An unknown piece is as long as the stretch that it replaces.
-            lengths = [len(piece.encode()) for piece in self._cutter.encode_as_pieces(text.decode())]
+            lengths = [
+                len(piece.encode()) for piece in self._cutter.encode_as_pieces(text.decode())
+            ]
         borders = origins[np.insert(np.cumsum(lengths), 0, 0)].astype(np.int32)
         return ids, borders[:-1], borders[1:]

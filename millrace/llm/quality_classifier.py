@@ -32,7 +32,7 @@ def train_quality_model(
     label: str = "quality",
     max_rows: int = 20_000,
 ) -> RuleEnsemble:
-    """Learn from ``labels``, rows of ``key`` and ``label`` (1 good, 0 bad), what good texts are like.
+    """Learn what good texts are like from ``labels``: ``key`` and ``label`` (1 good, 0 bad).
 
     The model reads nothing but statistics of the text. It is fitted on at most ``max_rows``
     labelled documents, chosen by a hash of their ids, and only their statistics leave the cluster.
@@ -43,12 +43,15 @@ def train_quality_model(
     """
     corpus, order = texts_of(docs, key, text), [F.xxhash64("doc_id"), "doc_id"]
     given = labels.select(named(key).alias("doc_id"), named(label).cast("double").alias("label"))
-    usable = given.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").alias("label"))
+    usable = given.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(
+        F.min("label").alias("label")
+    )
     with Scratch(docs.sparkSession) as scratch:
         chosen = scratch.keep(usable.join(corpus, "doc_id", "semi").orderBy(*order).limit(max_rows))
         statistics = text_statistics(F.col("text"), FEATURES).alias("features")
         described = corpus.join(chosen.for_join(), "doc_id").select("doc_id", "label", statistics)
-        sample = described.distinct().orderBy(*order, "features").limit(max_rows).toArrow().flatten()
+        bounded = described.distinct().orderBy(*order, "features").limit(max_rows)
+        sample = bounded.toArrow().flatten()
     features = {name: sample[f"features.{name}"].to_numpy() for name in FEATURES}
     return fit_rule_ensemble(features, sample["label"].to_numpy())
 

@@ -76,7 +76,8 @@ def fit_rule_ensemble(
     """
     prior = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     both_labels = 0 < labels.sum() < len(labels)
-    rules = sorted(set(_boosted_paths(features, labels, prior, trees, depth))) if both_labels else []
+    paths = _boosted_paths(features, labels, prior, trees, depth) if both_labels else ()
+    rules = sorted(set(paths))
     if not rules:
         return RuleEnsemble(prior, {})
     holds = np.column_stack([_holds(rule, features) for rule in rules])
@@ -129,7 +130,9 @@ def _best_split(
     best, best_gain = None, 1.0
     for feature in offered:
         bins, size = feature.bins[rows], len(feature.cuts) + 1
-        sums = [np.bincount(bins, weights, size) for weights in (residual[rows], curvature[rows], None)]
+        sums = [
+            np.bincount(bins, weights, size) for weights in (residual[rows], curvature[rows], None)
+        ]
         below = np.cumsum(sums, axis=1)
         above = below[:, -1:] - below
         fit = below[0] ** 2 / (below[1] + 1) + above[0] ** 2 / (above[1] + 1)

@@ -68,7 +68,9 @@ def pack_shards(
         numbered = sequence_key(items.join(placed, "group"), ["shard", "group", "key"], "number")
 
     firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.expr("number - first"))
+    row = F.col("row").withField("shard", F.col("shard")).withField(
+        "slot", F.expr("number - first")
+    )
     slotted = numbered.join(broadcast_if_small(firsts, size=16 * shards), "shard")
     return slotted.select(row.alias("row")).select("row.*")
 
@@ -85,7 +87,7 @@ def place(demand: np.ndarray, room: np.ndarray) -> int:
 
 
 def _split_oversized(items: DataFrame, shard_bytes: float) -> DataFrame:
-    """Give each key of a group that overflows a shard its own. Such groups are fewer than shards."""
+    """Split by key the groups that overflow a shard. There are fewer of them than shards."""
     totals = items.groupBy("group").agg(F.sum("bytes").alias("total"))
     oversized = [row.group for row in totals.where(F.col("total") > shard_bytes).collect()]
     group = F.col("group")
@@ -110,7 +112,8 @@ def _placements(groups: Measured, shards: int, groups_per_lane: int) -> DataFram
 
 
 def _fill_lanes(groups: DataFrame, lanes: int, room: np.ndarray, schema: str) -> DataFrame:
-    totals = groups.groupBy("lane").agg(*(F.sum(name).alias(name) for name in _DIMENSIONS)).toArrow()
+    sums = [F.sum(name).alias(name) for name in _DIMENSIONS]
+    totals = groups.groupBy("lane").agg(*sums).toArrow()
     # Rounding hides the last bits of the sums, which depend on the order of adding.
     lane_demands = dict(zip(totals["lane"].to_pylist(), _demands(totals).round(7)))
     shares = room / room.sum(axis=0)
@@ -125,7 +128,9 @@ def _fill_lanes(groups: DataFrame, lanes: int, room: np.ndarray, schema: str) ->
                 chosen.append(place(demand, lane_room))
             yield pa.record_batch({"group": batch["group"], "shard": pa.array(chosen, pa.int32())})
 
-    in_order = groups.repartition(lanes, "lane").sortWithinPartitions("lane", F.desc("weight"), "group")
+    in_order = groups.repartition(lanes, "lane").sortWithinPartitions(
+        "lane", F.desc("weight"), "group"
+    )
     return in_order.mapInArrow(fill, schema)
 
 

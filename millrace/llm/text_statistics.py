@@ -59,7 +59,9 @@ def _repeat_words(of: _Parts) -> Column:
     def covered(starts: Column) -> Column:
         # A window adds the words up to the next one. The last has no next, which ``least`` skips.
         added = F.transform(
-            starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW))
+            starts, lambda start, rank: F.least(
+                F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW)
+            )
         )
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 

@@ -8,8 +8,8 @@ All numbers are little-endian. A record is::
     uint32  masked CRC-32 of the payload
 
 A folder holds the files ``part-NNNNNN.rec`` and the Parquet table ``index``, which is written last.
-The executors reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS or an object
-store.
+The executors reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS or an
+object store.
 """
 
 import math
@@ -41,7 +41,9 @@ _MASK_DELTA = 0xA282EAD8
 
 _BATCH_BYTES = 4 * 2**20
 _READ_TASK_BYTES = 64 * 2**20
-_ENTRIES = pa.schema(dict.fromkeys(["doc_id", "part", "offset", "length", "start", "n_tokens"], pa.int64()))
+_ENTRIES = pa.schema(
+    dict.fromkeys(["doc_id", "part", "offset", "length", "start", "n_tokens"], pa.int64())
+)
 
 
 def frame_record(doc_id: int | None, ids: np.ndarray) -> bytes:
@@ -80,18 +82,22 @@ def write_token_records(
     """Encode each whole text, append ``end_id``, and write the records in the order of ``key``.
 
     ``folder`` must be new or empty. Each file holds about ``file_text_bytes`` of text, or less if
-    that leaves cores idle. The index has a row per record: ``doc_id``, ``part`` (the file's number),
-    ``offset`` and ``length`` in bytes, ``n_tokens``, and ``start``, the ids in all records before.
+    that leaves cores idle. The index has a row per record: ``doc_id``, ``part`` (the file's
+    number), ``offset`` and ``length`` in bytes, ``n_tokens``, and ``start``, the ids in all records
+    before.
 
     A null or empty text gives just the end id. Every row gets a record: null ids come first, and
-    rows with one id are ordered by a hash of their texts. An empty table gives an empty index and no files.
-    A file gets its name only when it is complete, so a task that is run again does no harm.
+    rows with one id are ordered by a hash of their texts. An empty table gives an empty index and
+    no files. A file gets its name only when it is complete, so a task that is run again does no
+    harm.
     """
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{target.uri} is not empty")
     target.create()
-    location, definition = target.uri, spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    location, definition = target.uri, spark.sparkContext.broadcast(
+        Path(tokenizer_path).read_text("utf-8")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -112,8 +118,8 @@ def read_token_records(
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of every record, with both checksums verified.
 
-    Records come in the order of the files, or with a ``seed`` in a random order that the seed fixes.
-    Only the index is shuffled; each task then fetches its records at their offsets. With
+    Records come in the order of the files, or with a ``seed`` in a random order that the seed
+    fixes. Only the index is shuffled; each task then fetches its records at their offsets. With
     ``packed``, the ids come as the bytes of little-endian 32-bit integers instead of as an array.
     """
     location = Folder(spark, folder).uri
@@ -142,7 +148,9 @@ def _masked_checksum(data: bytes) -> bytes:
 
 def _task_count(rows: DataFrame, size: Column, task_bytes: int) -> int:
     (total,) = rows.agg(F.sum(size)).first()
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / task_bytes))
+    return max(
+        rows.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / task_bytes)
+    )
 
 
 def _file_name(root: str, part: int) -> str:

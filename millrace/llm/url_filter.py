@@ -81,10 +81,12 @@ def alias_links(pages: DataFrame, *, url: str = "url", html: str = "html") -> Da
     found = pages.select(named(url).alias("source"), F.explode(tags).alias("tag"))
     tag = F.col("tag")
     redirect = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
-    reference = F.when(F.lower(_attribute(tag, "rel")) == "canonical", _attribute(tag, "href")).when(
-        F.lower(_attribute(tag, "http-equiv")) == "refresh", redirect
+    is_canonical = F.lower(_attribute(tag, "rel")) == "canonical"
+    is_redirect = F.lower(_attribute(tag, "http-equiv")) == "refresh"
+    reference = F.when(is_canonical, _attribute(tag, "href")).when(is_redirect, redirect)
+    references = found.select(
+        "source", F.trim(F.regexp_replace(reference, "&amp;", "&")).alias("to")
     )
-    references = found.select("source", F.trim(F.regexp_replace(reference, "&amp;", "&")).alias("to"))
     target = _resolved(F.col("source"), F.col("to")).alias("target")
     return references.where("to != ''").select("source", target)
 
@@ -141,7 +143,9 @@ def _deciding_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
         fitting = (
             F.when(
                 rule.fits(parts[0], parts[1]),
-                F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+                F.struct(
+                    F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+                ),
             )
             for rule in ranked
         )

@@ -30,7 +30,9 @@ def test_leaks_equal_brute_force_for_items_of_all_sizes(frame, documents, block_
 
 def test_odd_rows_on_both_sides(frame, documents):
     item, unnamed = prose(1, 20), prose(2, 20)
-    items = frame(ITEMS, (1, item), (1, item), (2, None), (3, " "), (4, "so short"), (None, unnamed))
+    items = frame(
+        ITEMS, (1, item), (1, item), (2, None), (3, " "), (4, "so short"), (None, unnamed)
+    )
     rows = documents(
         (1, None), (2, ""), (3, item), (3, item), (3, "clean"), (None, item),
         (4, "So short"), (5, "not so short"), (6, unnamed),

@@ -36,7 +36,9 @@ def labelled_tables() -> str:
 
 @pytest.fixture(scope="module")
 def labels(labelled_tables) -> dict[int, int]:
-    return {row["doc_id"]: row["quality"] for row in read_records(f"{labelled_tables}/labels.parquet")}
+    return {
+        row["doc_id"]: row["quality"] for row in read_records(f"{labelled_tables}/labels.parquet")
+    }
 
 
 @pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.benchmark_leaks, jobs.line_dedup])
@@ -46,7 +48,9 @@ def test_job_matches_its_sql(spark, small_tables, job):
 
 def test_shards_hold_every_document_with_its_size_and_checksum(spark, small_tables, texts):
     packed = jobs.balanced_shards(spark, small_tables, shards=4)
-    expected = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts.items()]
+    expected = [
+        (key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in texts.items()
+    ]
     assert_rows(packed.select("doc_id", "size", "text_crc32"), expected)
     sizes = [size for _, size in packed.groupBy("shard").sum("size").collect()]
     assert len(sizes) == 4 and max(sizes) < 1.02 * min(sizes)
@@ -62,7 +66,13 @@ def test_every_page_gets_the_verdict_of_its_rule(spark, small_tables):
 def test_piece_digests_equal_the_librarys(spark, small_tables, texts, vocabularies):
     library = SentencePieceProcessor(model_file=str(vocabularies / "piece_bpe_32k.model"))
     expected = [
-        (key, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)), len(text.encode()))
+        (
+            key,
+            len(ids),
+            sha256(",".join(map(str, ids))),
+            sha256(library.decode(ids)),
+            len(text.encode()),
+        )
         for (key, text), ids in zip(texts.items(), library.encode(list(texts.values())))
     ]
     assert_rows(jobs.piece_round_trip(spark, small_tables), expected)
@@ -82,12 +92,16 @@ def test_personal_data_is_counted_and_listed(spark, small_tables, texts):
     expected = []
     for doc_id, spans in zip(texts, map(plain_spans, texts.values())):
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = (sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        counts = (
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        )
         expected.append((doc_id, *counts, sha256(listed), listed))
     assert_rows(jobs.personal_data_spans(spark, small_tables), expected)
 
 
-def test_quality_rules_are_one_projection_that_agrees_with_the_labels(spark, labelled_tables, labels):
+def test_quality_rules_are_one_projection_that_agrees_with_the_labels(
+    spark, labelled_tables, labels
+):
     verdicts = jobs.quality_verdicts(spark, labelled_tables)
     plan, rows = plan_of(verdicts, "simple"), {row.doc_id: row for row in verdicts.collect()}
     assert not re.search("Python|Arrow|Generate|Aggregate", plan) and plan.count(r"\p{Lu}") == 1
@@ -101,7 +115,9 @@ def test_quality_rules_are_one_projection_that_agrees_with_the_labels(spark, lab
 def test_the_classifier_is_accurate_on_held_out_labels(spark, labelled_tables, labels):
     rows = jobs.quality_scores(spark, labelled_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    hits = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    hits = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert len(hits) > 50 and sum(hits) > 0.95 * len(hits)
 
 
@@ -120,8 +136,12 @@ def test_each_pipeline_stage_takes_effect(spark, frame, tmp_path, output):
     }
     rows = [(key, text, len(text)) for key, text in [*texts.items(), (2, texts[2])]]
     tables = {
-        "documents": with_clashes(frame("doc_id long, text string, n_chars long", *rows), "score", "row"),
-        "labels": frame("doc_id long, quality int", *((key, int(key in good)) for key in range(80))),
+        "documents": with_clashes(
+            frame("doc_id long, text string, n_chars long", *rows), "score", "row"
+        ),
+        "labels": frame(
+            "doc_id long, quality int", *((key, int(key in good)) for key in range(80))
+        ),
         "benchmark": frame("item_id long, text string", (1, item)),
     }
     for name, table in tables.items():
@@ -140,5 +160,7 @@ def test_each_pipeline_stage_takes_effect(spark, frame, tmp_path, output):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]])
 def test_pipeline_stages_take_empty_tables_and_texts(spark, documents, small_tables, rows):
-    counts = [stage(spark, documents(*rows), small_tables).count() for _, stage in corpus_pipeline.STAGES]
+    counts = [
+        stage(spark, documents(*rows), small_tables).count() for _, stage in corpus_pipeline.STAGES
+    ]
     assert counts[0] in (0, len(rows)) and counts[1:] == [len(rows)] * 4

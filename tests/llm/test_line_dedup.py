@@ -35,7 +35,9 @@ def test_result_equals_brute_force_around_the_threshold(documents, percent, coun
         lines += [line, edited(line, seed, at_most + dice.randint(0, 1)), shortened]
     dice.shuffle(lines)
     texts = ["\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7)]
-    result = remove_repeated_lines(documents(*enumerate(texts)), percent / 100, counter_bits=counter_bits)
+    result = remove_repeated_lines(
+        documents(*enumerate(texts)), percent / 100, counter_bits=counter_bits
+    )
     assert_rows(result, brute_force(texts, percent))
 
 

@@ -90,7 +90,9 @@ def test_signatures_collide_as_the_binomial_bound_assumes():
         a, b = map(shingles_of, texts)
         one, other = (minhash.signature(shingle_hashes(text.encode(), 5)) for text in texts)
         chance, count = len(a & b) / len(a | b), minhash.coordinates
-        errors.append(((one == other).sum() - count * chance) / math.sqrt(count * chance * (1 - chance)))
+        errors.append(
+            ((one == other).sum() - count * chance) / math.sqrt(count * chance * (1 - chance))
+        )
     assert abs(np.mean(errors)) < 0.1 and np.std(errors) < 1.1
     chances = [math.comb(128, hits) * 0.85**hits * 0.15 ** (128 - hits) for hits in range(129)]
     needed = minhash.min_collisions

@@ -77,9 +77,9 @@ def test_very_long_runs_and_very_many_spans(documents):
     assert [span[:3] for span in all_of_them] == plain_spans(many)
 
 
-def test_odd_rows_need_neither_python_nor_a_shuffle(documents, tmp_path):
-    documents((None, None), (1, ""), (1, ""), (2, "a@b.c")).write.parquet(path := str(tmp_path / "in"))
-    found = find_personal_data(with_clashes(documents().sparkSession.read.parquet(path), "spans"))
+def test_odd_rows_need_neither_python_nor_a_shuffle(spark, documents, output):
+    documents((None, None), (1, ""), (1, ""), (2, "a@b.c")).write.parquet(output)
+    found = find_personal_data(with_clashes(spark.read.parquet(output), "spans"))
     assert sorted(len(row.spans) for row in found.collect()) == [0, 0, 0, 1]
     assert not re.search("Python|Arrow|Exchange", plan_of(found, "simple"))
     assert find_personal_data(documents()).count() == 0

@@ -12,7 +12,9 @@ from millrace.llm.pieces import AlignedEncoder, decode_pieces, encode_pieces
 from tests.llm.texts import prose, with_clashes
 from tests.support import assert_rows
 
-AWKWARD = [*"   \t\n\xa0\u3000\u200b\x01▁ﬁ①㍿¨é😀𝔘Ａ", "e\u0301", "ｶﾞ", "\u1100\u1161\u11a8", "The", "<s>"]
+AWKWARD = [
+    *"   \t\n\xa0\u3000\u200b\x01▁ﬁ①㍿¨é😀𝔘Ａ", "e\u0301", "ｶﾞ", "\u1100\u1161\u11a8", "The", "<s>"
+]
 
 
 @pytest.fixture(scope="module")
@@ -42,21 +44,24 @@ def assert_like_the_library(model: bytes) -> None:
         source = "".join(dice.choices(AWKWARD, k=dice.randrange(9))).encode()
         ids, begins, ends = (values.tolist() for values in encoder.encode(source))
         expected = library.encode_as_offset_mapping(source)
-        assert (ids, list(zip(begins, ends))) == (expected["ids"], expected["offsets"]), source.decode()
+        assert (ids, list(zip(begins, ends))) == (expected["ids"], expected["offsets"]), source
 
 
 @pytest.mark.parametrize(
     ("rules", "add_space", "squeeze"), list(product([None, "nmt_nfkc_cf"], [0, 1], [0, 1]))
 )
 def test_ids_and_spans_under_every_normalisation(model_path, rules, add_space, squeeze):
-    spec = field(2, character_map(rules) if rules else b"") + field(3, add_space) + field(4, squeeze)
+    compiled = character_map(rules) if rules else b""
+    spec = field(2, compiled) + field(3, add_space) + field(4, squeeze)
     assert_like_the_library(Path(model_path).read_bytes() + field(3, spec))
 
 
 @pytest.mark.parametrize("space_last", [0, 1])
 def test_unknown_and_user_defined_pieces(space_last):
     pieces = [("<unk>", 2), ("①", 4), ("▁", 1), ("e", 1), ("f", 1), ("i", 1), ("fi", 1)]
-    vocabulary = b"".join(field(1, field(1, text.encode()) + field(3, kind)) for text, kind in pieces)
+    vocabulary = b"".join(
+        field(1, field(1, text.encode()) + field(3, kind)) for text, kind in pieces
+    )
     trainer = field(2, field(3, 2) + field(24, space_last))
     assert_like_the_library(vocabulary + trainer + field(3, field(2, character_map("nmt_nfkc"))))
 

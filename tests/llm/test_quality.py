@@ -22,7 +22,9 @@ def sentences(seed: int, length: int = 60) -> str:
     """Made-up prose in which every third word is a stop word."""
     dice = random.Random(seed)
     nouns = ("".join(dice.choices("aeioulmnrst", k=6)) for _ in range(length))
-    return " ".join(noun if at % 3 else dice.choice(["the", "of", "and"]) for at, noun in enumerate(nouns))
+    return " ".join(
+        noun if at % 3 else dice.choice(["the", "of", "and"]) for at, noun in enumerate(nouns)
+    )
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -30,16 +32,22 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_a_plain_version(documents):
     dice = random.Random(0)
-    parts = ["a ", "a ", "b ", "b\n", "A\t", "#", "😀 ", "\xa0", "\r\n", "\n\n", "\x0b", "\x1c", "\x85"]
+    parts = [
+        "a ", "a ", "b ", "b\n", "A\t", "#", "😀 ", "\xa0", "\r\n", "\n\n", "\x0b", "\x1c", "\x85"
+    ]
     texts = ["".join(dice.choices(parts[: 4 + at % 10], k=at % 60)) for at in range(600)]
-    texts += [None, "a " * 5, "a " * 6, f"{sentences(0, 40_000)} {sentences(0, 20_000)}", " " * 200_000]
+    texts += [
+        None, "a " * 5, "a " * 6, f"{sentences(0, 40_000)} {sentences(0, 20_000)}", " " * 200_000
+    ]
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     counted = documents(*enumerate(texts)).select("doc_id", text_statistics(F.col("text"), names))
     assert_rows(counted, enumerate(map(plain_counts, texts)))
@@ -62,7 +70,9 @@ def test_each_rule_names_what_it_rejects(documents):
         ("\n".join(f"- {line}" for line in lines), ["bullet_line_ratio"]),
         ("...\n".join(lines), ["ellipsis_line_ratio"]),
     ]
-    checked = check_quality(with_clashes(documents(*((None, text) for text, _ in cases)), "quality"))
+    checked = check_quality(
+        with_clashes(documents(*((None, text) for text, _ in cases)), "quality")
+    )
     verdicts = checked.select("text", "quality.broken_rules", "quality.kept")
     assert_rows(verdicts, [(text, broken, not broken) for text, broken in cases])
 
@@ -96,7 +106,9 @@ def test_few_rules_recover_a_conjunction_and_compile_to_the_same_scores(frame):
 
 def test_the_classifier_learns_from_a_bounded_sample_despite_odd_rows(frame, documents):
     texts = [sentences(seed).upper() if seed % 4 == 0 else sentences(seed) for seed in range(300)]
-    docs = documents(*enumerate(texts), (1, texts[1]), (None, "x"), (300, None), (301, "y " * 50_000))
+    docs = documents(
+        *enumerate(texts), (1, texts[1]), (None, "x"), (300, None), (301, "y " * 50_000)
+    )
     marks = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(300)]
     labels = frame(LABELS, *marks, (0, 1), (None, 1), (2, None), (3, 7), (999, 0), (300, 0))
     model = train_quality_model(with_clashes(docs, "label", "features"), labels, max_rows=120)

@@ -24,7 +24,9 @@ def test_shards_are_balanced_in_all_dimensions_whatever_the_layout(frame):
     dice, rows = random.Random(0), []
     for doc_id in range(9_000):
         size = int(dice.lognormvariate(7, 1))
-        site = "hot" if doc_id % 3 == 0 else "big" if doc_id % 25 == 0 else str(dice.randrange(9_000))
+        site = "hot" if doc_id % 3 == 0 else "big" if doc_id % 25 == 0 else str(
+            dice.randrange(9_000)
+        )
         rows.append((doc_id, site, size, size // dice.randint(2, 8)))
     packed = pack_shards(frame(ROWS, *rows), 10, **COLUMNS, groups_per_lane=1_500).toPandas()
 
@@ -34,15 +36,24 @@ def test_shards_are_balanced_in_all_dimensions_whatever_the_layout(frame):
     assert spread["bytes"] < 1.01 and spread["tokens"] < 1.05 and spread["doc_id"] < 1.1
     shards_per_site = packed.groupby("site")["shard"].nunique()
     assert list(shards_per_site[shards_per_site > 1].index) == ["hot"]
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in packed.groupby("shard")["slot"])
+    assert all(
+        sorted(slots) == list(range(len(slots))) for _, slots in packed.groupby("shard")["slot"]
+    )
 
-    again = pack_shards(frame(ROWS, *rows[::-1]).repartition(7), 10, **COLUMNS, groups_per_lane=1_500)
+    again = pack_shards(
+        frame(ROWS, *rows[::-1]).repartition(7), 10, **COLUMNS, groups_per_lane=1_500
+    )
     assert_rows(again, packed.itertuples(index=False))
 
 
 def test_nulls_repeats_a_giant_and_clashing_columns(frame):
     rows = frame(
-        ROWS, (1, None, None, None), (None, None, 5, 1), (2, "a", 5, 1), (2, "a", 5, 1), (3, "b", 10**12, 0)
+        ROWS,
+        (1, None, None, None),
+        (None, None, 5, 1),
+        (2, "a", 5, 1),
+        (2, "a", 5, 1),
+        (3, "b", 10**12, 0),
     )
     packed = pack_shards(with_clashes(rows, "shard", "group", "row"), 3, **COLUMNS)
     expected = [(3, 0, 0), (2, 1, 0), (2, 1, 1), (None, 2, 0), (1, 2, 1)]

@@ -10,7 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from millrace.llm import byte_pairs
-from millrace.llm.token_records import frame_record, parse_record, read_token_records, write_token_records
+from millrace.llm.token_records import (
+    frame_record,
+    parse_record,
+    read_token_records,
+    write_token_records,
+)
 from tests.llm.texts import prose, with_clashes
 
 
@@ -24,7 +29,9 @@ def test_wordwise_ids_equal_those_of_whole_texts(vocabularies, monkeypatch, name
     monkeypatch.setattr(byte_pairs, "_REMEMBERED_BYTES", 30_000)
     definition, dice = (vocabularies / name).read_text("utf-8"), random.Random(0)
     library, encoder = Tokenizer.from_str(definition), byte_pairs.WordwiseEncoder(definition)
-    parts = [*"     \n\t\r\xa0\u2003\u3000\x85\x1c\0.!«é😀7", "the", "'s", "'", "ll", "<|endoftext|>"]
+    parts = [
+        *"     \n\t\r\xa0\u2003\u3000\x85\x1c\0.!«é😀7", "the", "'s", "'", "ll", "<|endoftext|>"
+    ]
     for _ in range(6):
         texts = ["".join(dice.choices(parts, k=dice.randrange(14))) for _ in range(500)]
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts[3:]]
@@ -42,7 +49,9 @@ def test_a_record_has_the_documented_layout_and_any_damage_shows():
     assert record == length + masked(length) + payload + masked(payload)
     assert parse_record(frame_record(None, np.array([70_000])))[1].tolist() == [70_000]
     # The records below are corrupted on purpose.
-    flipped = [record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :] for at in range(len(record))]
+    flipped = [
+        record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :] for at in range(len(record))
+    ]
     for damaged in [*flipped, record[:-1], b""]:
         with pytest.raises(ValueError, match="damaged"):
             parse_record(damaged)
@@ -57,7 +66,9 @@ def test_files_are_ordered_and_read_back_in_any_order(spark, documents, tmp_path
 
     library, expected, start = Tokenizer.from_file(tokenizer_path), [], 0
     for doc_id, text in rows:
-        expected.append((doc_id, start, [*library.encode(text or "", add_special_tokens=False).ids, 2]))
+        expected.append(
+            (doc_id, start, [*library.encode(text or "", add_special_tokens=False).ids, 2])
+        )
         start += len(expected[-1][2])
     files = sorted(folder.glob("*.rec"))
     framed = b"".join(frame_record(doc_id, np.array(ids)) for doc_id, _, ids in expected)

@@ -13,7 +13,13 @@ LINKS = "source string, target string"
 def test_the_longest_rule_decides(frame):
     long_path = "/de/" + "x/" * 100_000
     expected = [
-        ("https://WWW.Example.ORG/es/1?a#b", "www.example.org", "/es/1", "example.org/es/", "block"),
+        (
+            "https://WWW.Example.ORG/es/1?a#b",
+            "www.example.org",
+            "/es/1",
+            "example.org/es/",
+            "block",
+        ),
         ("http://example.org/en/15", "example.org", "/en/15", "example.org/en/1", "block"),
         ("http://example.org/en/2", "example.org", "/en/2", "org/", "allow"),
         ("http://myexample.org/es/1", "myexample.org", "/es/1", "org/", "allow"),
@@ -27,14 +33,18 @@ def test_the_longest_rule_decides(frame):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashes(frame("url string", *(row[:1] for row in expected)), "host", "node", "page")
+    pages = with_clashes(
+        frame("url string", *(row[:1] for row in expected)), "host", "node", "page"
+    )
     judged = filter_urls(pages, URL_RULES, frame(LINKS))
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert_rows(judged.select("node", "page").distinct(), [("node", "page")])
 
 
 def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame):
-    rules = [UrlRule("block", "bad.net"), UrlRule("block", "good.net"), UrlRule("allow", "good.net")]
+    rules = [
+        UrlRule("block", "bad.net"), UrlRule("block", "good.net"), UrlRule("allow", "good.net")
+    ]
     pages = frame(
         "page_id int, url string, html string",
         (1, "http://a.net/x/1", '<link rel="canonical" href="../2">'),
@@ -53,10 +63,14 @@ def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame):
 
 def test_link_targets_resolve_as_in_a_browser(frame):
     references = ["https://b.net/y", "//b.net/y", "/y?a=1", "y/z", "?page=2", "#part"]
-    cases = [(base, to) for base in ("http://a.net/d/e?q=/1#f", "http://a.net") for to in references]
+    cases = [
+        (base, to) for base in ("http://a.net/d/e?q=/1#f", "http://a.net") for to in references
+    ]
     linked = [(base, f'<LINK REL="Canonical" HREF="{to}" />') for base, to in cases]
     unlinked = [None, "", "<link " * 50_000, '<link rel="stylesheet" href="/s.css">']
-    pages = frame("url string, html string", *linked, *(("http://a.net/", html) for html in unlinked))
+    pages = frame(
+        "url string, html string", *linked, *(("http://a.net/", html) for html in unlinked)
+    )
     assert_rows(alias_links(pages), [(base, urljoin(base, to)) for base, to in cases])
 
 
