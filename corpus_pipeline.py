@@ -37,7 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     staying = remove_repeated_lines(rows).where(untouched | has_word(F.col("text")))
-    return staying.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    row = F.when(untouched, F.col("row")).otherwise(shortened)
+    return staying.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under its stage's name and reread."""
+    """Apply the stages to ``documents``. Each result is stored under its name and reread."""
     workspace, docs = Workspace(spark, output_dir), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = workspace.store(name, stage(spark, docs, sf_dir))
