@@ -7,7 +7,7 @@ measured size, and otherwise shuffles and splits hot keys between tasks.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of
@@ -46,13 +46,20 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key once, as a join side against which Spark can still split a hot key.
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The aggregates of each key, as a join side against which Spark can still split a hot key.
 
-    After a plain ``distinct`` the join would reuse that shuffle, and Spark never splits a join
+    After a plain ``groupBy`` the join would reuse that shuffle, and Spark never splits a join
     whose partitions an aggregation depends on. Grouping by a struct keeps the two apart.
     """
-    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
+    key = F.struct(*keys).alias("_key")
+    grouped = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, as a join side like that of ``per_key``."""
+    return per_key(rows, keys)
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: Mapping[str, str], flag: str) -> DataFrame:
