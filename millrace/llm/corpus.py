@@ -1,12 +1,13 @@
 """What the corpus operators share: their input, the notion of a word, and exact thresholds."""
 
+import uuid
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import Measured
-from millrace.functions.columns import named, quote_name
+from millrace.functions.columns import named
 from millrace.sources.folders import Folder
 from millrace.sources.parquet import read_table, table_path
 
@@ -62,19 +63,18 @@ def with_findings(docs: DataFrame, findings: Measured, key: str, text: str) -> D
 
     The other columns of ``findings`` replace any of the same name.
     """
-    found = findings.for_join()
-    added = [name for name in found.columns if name not in ("doc_id", "text_hash")]
-    rest = docs.drop(*added)
-    joined = rest.join(found, _same_document(rest, found, key, text), "left")
-    return joined.select(rest["*"], *(found[name] for name in added))
+    added = [name for name in findings.rows.columns if name not in ("doc_id", "text_hash")]
+    return _joined(docs.drop(*added), findings, key, text, "left")
 
 
 def without_found(docs: DataFrame, findings: Measured, key: str, text: str) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are not among the ``findings``."""
-    found = findings.for_join()
-    return docs.join(found, _same_document(docs, found, key, text), "anti")
+    return _joined(docs, findings, key, text, "anti")
 
 
-def _same_document(docs: DataFrame, found: DataFrame, key: str, text: str) -> Column:
-    text_hash = F.xxhash64(F.coalesce(docs[quote_name(text)], F.lit("")))
-    return docs[quote_name(key)].eqNullSafe(found.doc_id) & (text_hash == found.text_hash)
+def _joined(docs: DataFrame, findings: Measured, key: str, text: str, how: str) -> DataFrame:
+    """The hash is taken before the join, so a text that nobody selects is not shuffled with it."""
+    same = f"document_{uuid.uuid4().hex}"
+    own = F.struct(named(key).alias("doc_id"), F.xxhash64(text_or_empty(text)).alias("text_hash"))
+    found = findings.for_join().withColumn(same, F.struct("doc_id", "text_hash"))
+    return docs.withColumn(same, own).join(found.drop("doc_id", "text_hash"), same, how).drop(same)
