@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.execution import Measured, Scratch
+from millrace.operators.joins import per_key
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> Measured:
@@ -46,6 +47,6 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("root"))
+    smallest = per_key(edges, ["high"], F.min("low").alias("root"))
     tied = F.when(F.col("low") == F.col("root"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(tied.alias("high"), F.col("root").alias("low"))

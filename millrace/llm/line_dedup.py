@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.execution import Measured, Scratch, cached, checkpoint_measured, shuffles_released
 from millrace.functions.columns import any_of, let, named
 from millrace.llm.corpus import exact_share, identified_texts, with_findings
+from millrace.operators.joins import per_key
 
 # Lines are ordered by these. The text's hash tells apart rows that share a document id.
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -239,9 +240,7 @@ def _may_match(jaccard: _Jaccard) -> Column:
 
 def _blocks(postings: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Rows of ``block`` and ``set_id``, such that any two sets that match share a block."""
-    lists = postings.groupBy("token").agg(
-        F.count("*").alias("sets"), F.min("set_id").alias("block")
-    )
+    lists = per_key(postings, ["token"], F.count("*").alias("sets"), F.min("set_id").alias("block"))
     long_lists = lists.where(F.col("sets") > _SHORT_LIST)
     crowds = postings.join(long_lists, "token").select("block", "set_id")
 

@@ -26,6 +26,7 @@ from millrace.llm.components import connected_components
 from millrace.llm.corpus import identified_texts, without_found
 from millrace.llm.minhash import MinHash, Tile
 from millrace.llm.shingles import shingle_hashes
+from millrace.operators.joins import per_key
 
 _LINKS = pa.schema({"label": pa.int64(), "merged": pa.int64()})
 
@@ -52,7 +53,7 @@ def near_duplicate_groups(
     with shuffles_released(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         signed = scratch.keep(_signed(corpus, minhash)).rows
         sets = scratch.keep(_distinct_sets(signed)).rows
-        blocks = scratch.keep(_blocks(scratch.keep(_prefixes(sets, minhash)).rows))
+        blocks = scratch.keep(_blocks(scratch.keep(_prefixes(sets, minhash, scratch)).rows))
         texts = scratch.keep(_texts(corpus, sets, blocks, scratch)).rows
         weights = sets.select("set_id", (F.col("n_shingles") + minhash.coordinates).alias("weight"))
         members = weights.join(blocks.for_join(), "set_id")
@@ -97,10 +98,11 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.select(set_id, "digest", "n_shingles", "first.*").drop("no_id")
 
 
-def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _prefixes(sets: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The postings of each set on its shortest shared lists: all but ``min_collisions - 1``."""
     postings = sets.select("set_id", F.explode("signature").alias("list"))
-    shared = postings.join(postings.groupBy("list").count().where("count > 1"), "list")
+    shared_lists = scratch.keep(postings.groupBy("list").count().where("count > 1"))
+    shared = postings.join(shared_lists.for_join(), "list")
     by_length = F.sort_array(F.collect_list(F.struct("count", "list")))
     lists = shared.groupBy("set_id").agg(by_length["list"].alias("lists"))
     length = F.size("lists") - minhash.min_collisions + 1
@@ -110,7 +112,7 @@ def _prefixes(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _blocks(prefixes: DataFrame) -> DataFrame:
     """Rows of ``block`` and ``set_id``. A block is named after its leader, its first set."""
-    lists = prefixes.groupBy("list").agg(F.min("set_id").alias("block"), F.count("*").alias("sets"))
+    lists = per_key(prefixes, ["list"], F.min("set_id").alias("block"), F.count("*").alias("sets"))
     return prefixes.join(lists.where("sets > 1"), "list").select("block", "set_id").distinct()
 
 
@@ -124,7 +126,7 @@ def _texts(corpus: DataFrame, sets: DataFrame, blocks: Measured, scratch: Scratc
 
 def _components(
     members: DataFrame, texts: DataFrame, minhash: MinHash, chunk_values: int, scratch: Scratch
-) -> DataFrame:
+) -> Measured:
     """``set_id`` and ``label``, which connected sets share, for the ``members`` of blocks."""
     chunked = scratch.keep(_chunked(members, ["block"], chunk_values), most=F.max("chunks"))
     every_chunk = F.sequence(F.lit(0), F.col("chunks") - 1)
@@ -137,13 +139,13 @@ def _components(
         cut = scratch.keep(members.where("chunks > 1").drop("chunk", "chunks")).rows
         tiles = scratch.keep(_tiles_across_chunks(cut, chunk_values, scratch)).rows
         members = _relabelled(members, connected_components(_links(tiles, texts, minhash), scratch))
-    return members.select("set_id", "label").distinct()
+    return scratch.keep(members.select("set_id", "label").distinct())
 
 
 def _chunked(members: DataFrame, keys: list[str], chunk_values: int) -> DataFrame:
     """Deal each group of ``keys`` into ``chunks`` parts of bounded weight, named by ``chunk``."""
     count = F.least(F.ceil(F.sum("weight") / chunk_values), F.count("*")).alias("chunks")
-    sized = members.join(members.groupBy(*keys).agg(count), keys)
+    sized = members.join(per_key(members, keys, count), keys)
     return sized.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")))
 
 
@@ -153,10 +155,12 @@ def _tiles_across_chunks(members: DataFrame, chunk_values: int, scratch: Scratch
     The outsiders' chunks come first. A tile is a pair of chunks of which the first is theirs.
     """
     sizes = members.groupBy("block", "label").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "label")).label.alias("largest"))
+    largest = per_key(sizes, ["block"], F.max(F.struct("count", "label")).label.alias("largest"))
     sided = members.join(largest, "block").withColumn("outside", F.expr("label != largest"))
     chunked = scratch.keep(_chunked(sided, ["block", "outside"], chunk_values)).rows
-    counts = chunked.groupBy("block").agg(
+    counts = per_key(
+        chunked,
+        ["block"],
         F.max(F.when(F.col("outside"), F.col("chunks"))).alias("outer"),
         F.max(F.when(~F.col("outside"), F.col("chunks"))).alias("inner"),
     )
@@ -186,13 +190,13 @@ def _relabelled(members: DataFrame, components: Measured) -> DataFrame:
     return found.withColumn("label", F.coalesce("component", "label")).drop("node", "component")
 
 
-def _memberships(signed: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _memberships(signed: DataFrame, sets: DataFrame, components: Measured) -> DataFrame:
     """Hand each component's smallest document id down to its sets, and from there to all rows."""
-    linked = sets.select("set_id", "doc_id").join(components, "set_id")
-    smallest = linked.groupBy("label").agg(F.min("doc_id").alias("smallest"))
-    of_sets = sets.join(components.join(smallest, "label"), "set_id", "left").select(
-        "digest", F.coalesce("smallest", "doc_id").alias("component_id")
+    labelled = sets.join(components.for_join(), "set_id", "left").select(
+        "digest", "doc_id", F.coalesce("label", "set_id").alias("label")
     )
+    smallest = per_key(labelled, ["label"], F.min("doc_id").alias("component_id"))
+    of_sets = labelled.join(smallest, "label").select("digest", "component_id")
     component = F.coalesce("component_id", "doc_id")
     return signed.join(of_sets, "digest", "left").select(
         "doc_id",

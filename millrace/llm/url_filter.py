@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.execution import Measured, Scratch, checkpoint_measured, shuffles_released
 from millrace.functions.columns import let, named
 from millrace.llm.components import connected_components
+from millrace.operators.joins import per_key
 
 # What follows the first "://": host, path and query.
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -164,5 +165,5 @@ def _blocked_aliases(links: DataFrame, rules: Sequence[UrlRule]) -> Measured:
     with shuffles_released(links.sparkSession), Scratch(links.sparkSession) as scratch:
         nodes = connected_components(links.select(*ends), scratch).rows
         first = F.min(_if_blocked(F.col("node"), rules)).alias("blocked_alias")
-        blocked = nodes.groupBy("component").agg(first).where("blocked_alias IS NOT NULL")
+        blocked = per_key(nodes, ["component"], first).where("blocked_alias IS NOT NULL")
         return checkpoint_measured(nodes.join(blocked, "component").select("node", "blocked_alias"))
