@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import is_true
 from millrace.llm.corpus import read_corpus, texts_of, words
 from millrace.llm.decontamination import Benchmark, flag_contaminated
 from millrace.llm.line_dedup import remove_repeated_lines
@@ -147,7 +148,10 @@ def line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> Da
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's learned quality score. The labels of a fifth of them are held out."""
+    """Each document's learned quality score, and whether that is high enough to keep it.
+
+    The labels of a fifth of the ids are ``held_out`` of training. A row without an id is not.
+    """
     docs = read_corpus(spark, data_dir)
     score = quality_score(F.col("text"), quality_model(docs, read_table(spark, data_dir, "labels")))
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
@@ -180,7 +184,7 @@ def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
 
 
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
 
 
 def _vocabulary(name: str) -> str:
