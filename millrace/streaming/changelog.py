@@ -14,8 +14,8 @@ from millrace.sources.versioned import VersionedTable
 class ChangelogTable:
     """Per key, the change that is greatest in ``order_by`` wins, whenever it arrives.
 
-    Changes have the given ``schema``, complete keys and a boolean column ``deleted``. Deletes are
-    kept as markers, so that an older change which comes late cannot revive its key.
+    Changes have the given ``schema``, complete keys and, for ``current``, a boolean column
+    ``deleted``. Deletes are kept as markers, so that a late, older change cannot revive its key.
 
     A batch writes only its own net changes. They are folded into the main part every
     ``fold_every`` batches, so the whole table is not rewritten for each small batch.

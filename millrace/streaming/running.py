@@ -14,13 +14,16 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How streams run. By default they process what has arrived, in one batch, and stop.
+    """How streams run. By default they process what has arrived and stop.
 
-    With ``every``, such as ``"30 seconds"``, they then keep running at that interval.
+    A batch takes ``files_per_batch`` files, or else ``bytes_per_batch``, so that a failure in a
+    long backlog repeats little. With ``every``, such as ``"30 seconds"``, they then keep running at
+    that interval.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    bytes_per_batch: int = 64 * 2**30
 
 
 CATCH_UP = Pace()

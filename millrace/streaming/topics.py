@@ -100,5 +100,7 @@ def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def _files(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
+    if pace.files_per_batch:
+        limit = {"maxFilesPerTrigger": pace.files_per_batch}
     return spark.readStream.format("parquet").schema(schema).options(**limit)
