@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from millrace.execution import Measured, Scratch, cached, checkpoint_measured, shuffles_released
 from millrace.functions.columns import any_of, let, named
 from millrace.llm.corpus import exact_share, identified_texts, with_findings
-from millrace.operators.joins import per_key
 
 # Lines are ordered by these. The text's hash tells apart rows that share a document id.
 _PLACE = ("doc_id", "text_hash", "line_no")
 # Two hashes identify a line's words. Candidates go by the first alone, as they are verified.
 _DIGEST = ("set_id", "set_check")
 _SKETCH = ("size", "folded", "high")
+# Sets of fewer words are told apart well enough by 64 bits.
 _WIDE_BITMAP_FROM = 72
 
 # Posting lists up to this length are expanded into pairs; longer ones are verified as a block.
@@ -64,10 +64,10 @@ def remove_repeated_lines(
         removals = _later_matches(corpus, _Jaccard(exact_share(threshold)), counter_bits, scratch)
 
     lines, numbers = F.split(named(text), "\n"), F.col("removed_lines")
-    return with_findings(docs.withColumn("n_lines", F.lit(0)), removals, key, text).withColumns(
+    counted = docs.withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
+    return with_findings(counted, removals, key, text).withColumns(
         {
             text: F.when(numbers.isNull(), named(text)).otherwise(_without(lines, numbers)),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
             "removed_lines": F.coalesce(numbers, F.array()),
         }
     )
@@ -102,18 +102,20 @@ def _later_matches(
     with cached(_hashed_lines(corpus)) as all_lines:
         lines = all_lines.where(F.size("hashes") > 0)
         rarity = scratch.keep(_word_frequencies(lines, counter_bits)).rows
-        with cached(_distinct_sets(lines, rarity, counter_bits, jaccard)) as sets:
-            repeated = scratch.keep(sets.where("lines > 1").select(*_DIGEST, "place")).for_join()
-            equal = lines.join(repeated, list(_DIGEST)).where(F.struct(*_PLACE) != F.col("place"))
+        sets = scratch.keep(_distinct_sets(lines, rarity, counter_bits, jaccard)).rows
+        sets = sets.withColumn("place", F.struct(*_PLACE))
+        repeated = scratch.keep(sets.where("lines > 1").select(*_DIGEST, "place")).for_join()
+        equal = lines.join(repeated, list(_DIGEST)).where(F.struct(*_PLACE) != F.col("place"))
+        equal = scratch.keep(equal.select(*_PLACE)).rows
 
-            partnered = _self_join(_postings(sets, jaccard), _may_match(jaccard), "semi")
-            blocks = scratch.keep(_blocks(scratch.keep(partnered).rows, jaccard)).for_join()
-            members = _with_words(corpus, sets.join(blocks, "set_id", "semi"), scratch)
-            similar = _self_join(members.join(blocks, "set_id"), _follows_match(jaccard), "semi")
+    partnered = scratch.keep(_self_join(_postings(sets, jaccard), _may_match(jaccard), "semi")).rows
+    blocks = scratch.keep(_blocks(partnered, jaccard, scratch)).for_join()
+    members = _with_words(corpus, sets.join(blocks, "set_id", "semi"), scratch)
+    similar = _self_join(members.join(blocks, "set_id"), _follows_match(jaccard), "semi")
 
-            places = equal.select(*_PLACE).union(similar.select("place.*"))
-            numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
-            return checkpoint_measured(places.groupBy("doc_id", "text_hash").agg(numbers))
+    places = equal.union(similar.select("place.*"))
+    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    return checkpoint_measured(places.groupBy("doc_id", "text_hash").agg(numbers))
 
 
 def _self_join(rows: DataFrame, condition: Column, how: str) -> DataFrame:
@@ -178,13 +180,13 @@ def _distinct_sets(
     ordered = F.sort_array(F.transform("hashes", rare_first))
     sketches = lines.withColumn("levels", rarity.scalar()).select(
         *_DIGEST,
-        F.struct(*_PLACE).alias("place"),
+        *_PLACE,
         size.alias("size"),
         F.aggregate("hashes", zero, flip).alias("folded"),
         F.when(size >= _WIDE_BITMAP_FROM, F.aggregate("hashes", zero, flip_high)).alias("high"),
         F.slice(ordered, 1, jaccard.spare(size) + _witnesses(size)).alias("prefix"),
     )
-    first = F.min(F.struct("place", *_SKETCH, "prefix")).alias("first")
+    first = F.min(F.struct(*_PLACE, *_SKETCH, "prefix")).alias("first")
     sets = sketches.groupBy(*_DIGEST).agg(first, F.count("*").alias("lines"))
     return sets.select(*_DIGEST, "first.*", "lines")
 
@@ -238,10 +240,10 @@ def _may_match(jaccard: _Jaccard) -> Column:
     )
 
 
-def _blocks(postings: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _blocks(postings: DataFrame, jaccard: _Jaccard, scratch: Scratch) -> DataFrame:
     """Rows of ``block`` and ``set_id``, such that any two sets that match share a block."""
-    lists = per_key(postings, ["token"], F.count("*").alias("sets"), F.min("set_id").alias("block"))
-    long_lists = lists.where(F.col("sets") > _SHORT_LIST)
+    lists = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("block"))
+    long_lists = scratch.keep(lists.where(F.col("n") > _SHORT_LIST)).for_join()
     crowds = postings.join(long_lists, "token").select("block", "set_id")
 
     short = postings.join(long_lists, "token", "anti")
