@@ -139,7 +139,7 @@ def test_topic_tables_widen_and_lose_no_value(spark, frame, output):
     rows = tables.table("a/b").read().drop(ORIGIN)
     assert rows.columns == ["n", "__origin", "later", "x.y"]
     assert_rows(rows, [(None,) * 4, ("1", None, None, None), ("one", "0", "[1]", "true")])
-    assert_rows(tables.set_aside.read(), [("a/b", "plain text")])
+    assert_rows(tables.set_aside.read(), [("a/b", "plain text", "invalid")])
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv"])
