@@ -1,7 +1,8 @@
 """Dealing rows into shards by vector bin packing, balanced in bytes, tokens and rows at once.
 
-Groups are placed largest first. Each goes to the shard, among those with room for its bytes, where
-the dot product of its demand and the remaining capacity is highest (Panigrahy et al., 2011).
+Groups are placed in the order of their largest demand. Each goes to the shard, among those with
+room for its bytes, where the dot product of its demand and the remaining capacity is highest
+(Panigrahy et al., 2011).
 
 The rule is sequential, so it is run in two levels. The few heavy groups are placed first. The rest
 is hashed into lanes, which each get their share of every shard's remaining capacity and fill it
@@ -62,7 +63,7 @@ def pack_shards(
         capacity = {name: (measured.figures[name] or 1) / shards for name in _DIMENSIONS}
         items = _split_oversized(measured.rows, capacity["bytes"])
         demands = [(F.sum(name) / capacity[name]).alias(name) for name in _DIMENSIONS]
-        weight = sum(map(F.col, _DIMENSIONS))
+        weight = F.greatest(*_DIMENSIONS)
         groups = scratch.keep(items.groupBy("group").agg(*demands).withColumn("weight", weight))
         placed = scratch.keep(_placements(groups, shards, groups_per_lane)).rows
         numbered = sequence_key(items.join(placed, "group"), ["shard", "group", "key"], "number")
@@ -99,7 +100,7 @@ def _placements(groups: Measured, shards: int, groups_per_lane: int) -> DataFram
     """The ``shard`` of each ``group``. Demands are in units of one shard's capacity."""
     lanes = min(max(1, math.ceil(groups.count / groups_per_lane)), _MOST_LANES)
     # Each dimension adds up to ``shards``, so at most 12 * shards * lanes groups are heavy.
-    is_heavy = F.greatest(*_DIMENSIONS) > 1 / (lanes * _LIGHT_GROUPS_PER_SHARE)
+    is_heavy = F.col("weight") > 1 / (lanes * _LIGHT_GROUPS_PER_SHARE)
     heavy = groups.rows.where(is_heavy).toArrow()
     heavy = heavy.sort_by([("weight", "descending"), ("group", "ascending")])
     room = np.ones((shards, len(_DIMENSIONS)))
