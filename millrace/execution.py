@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any, Self, TypeVar
 
@@ -23,7 +23,6 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = 16 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
@@ -131,18 +130,27 @@ class Scratch:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have each action in the block free its shuffle files when it ends.
 
     Spark otherwise keeps them until the plan is garbage collected, so a chain of checkpoints
     would hold the disk space of all its steps at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @contextmanager
