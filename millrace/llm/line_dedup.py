@@ -3,7 +3,7 @@
 The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) in built-in functions only:
 
 1. Words are counted over the corpus, and each line's words are ordered from rare to common.
-2. Lines with the same words are folded into one set.
+2. Equal lines are folded into one set.
 3. A set is posted under its *prefix*: so many of its rarest words that any match shares one.
 4. Postings of a word meet under the *length* and *positional* filters, and a bitmap filter
    (Sandes, Teodoro and Melo, 2017). None of them can reject a true match.
@@ -13,19 +13,26 @@ A line goes as soon as one earlier match is known. The joins that could meet a l
 similar lines are therefore semi joins, which stop at the first match and emit no pairs.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import Measured, Scratch, cached, checkpoint_measured, shuffles_released
+from millrace.execution import (
+    Measured,
+    Scratch,
+    cached,
+    checkpoint_measured,
+    configured,
+    shuffles_released,
+)
 from millrace.functions.columns import any_of, let, named
 from millrace.llm.corpus import exact_share, identified_texts, with_findings
 
 # Lines are ordered by these. The text's hash tells apart rows that share a document id.
 _PLACE = ("doc_id", "text_hash", "line_no")
-# Two hashes identify a line's words. Candidates go by the first alone, as they are verified.
+# Two hashes identify a line. Candidates go by the first alone, as they are verified.
 _DIGEST = ("set_id", "set_check")
 _SKETCH = ("size", "folded", "high")
 # Sets of fewer words are told apart well enough by 64 bits.
@@ -36,6 +43,14 @@ _SHORT_LIST = 16
 # Bitmaps fill up on long lines, so those must share one more prefix word per 2**6 words.
 _WITNESS_BITS, _MOST_WITNESSES = 6, 4
 
+# The intermediate tables hold hashes, which no encoding shrinks, and the word counters are to fit
+# into the aggregation's fast hash map.
+_SETTINGS = {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+}
+
 
 def remove_repeated_lines(
     docs: DataFrame,
@@ -59,8 +74,8 @@ def remove_repeated_lines(
     Word rarity is counted in ``2**counter_bits`` hashed cells, which every task receives. Their
     number affects how many candidates are looked at, never the result.
     """
-    corpus = identified_texts(docs, key, text)
-    with shuffles_released(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+    spark, corpus = docs.sparkSession, identified_texts(docs, key, text)
+    with shuffles_released(spark), configured(spark, _SETTINGS), Scratch(spark) as scratch:
         removals = _later_matches(corpus, _Jaccard(exact_share(threshold)), counter_bits, scratch)
 
     lines, numbers = F.split(named(text), "\n"), F.col("removed_lines")
@@ -75,24 +90,31 @@ def remove_repeated_lines(
 
 @dataclass(frozen=True)
 class _Jaccard:
-    """The bounds that follow from a similarity threshold, in whole numbers."""
+    """The bounds that follow from a similarity threshold, in whole numbers.
+
+    The filters see 32-bit hashes of words. They assume that ``hidden`` shared words are missing
+    from both sets, so that two words with one hash cannot make them reject a match.
+    """
 
     threshold: Fraction
+    hidden: int = 1
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes match if they have ``overlap`` words in common."""
-        part, whole = self.threshold.as_integer_ratio()
-        return overlap.cast("bigint") * (part + whole) >= (size + other_size).cast("bigint") * part
+        return self._worth(overlap) >= (size + other_size).cast("bigint") * self.threshold.numerator
 
     def spare(self, size: Column) -> Column:
         """How many of a set's words a match can lack at most."""
         part, whole = self.threshold.as_integer_ratio()
-        return F.floor(size.cast("bigint") * (whole - part) / whole).cast("int")
+        return F.floor((size.cast("bigint") + self.hidden) * (whole - part) / whole).cast("int")
 
     def largest_match(self, size: Column, overlap: Column) -> Column:
         """The size of the largest set that can match with only ``overlap`` words in common."""
+        return F.floor(self._worth(overlap) / self.threshold.numerator) - size
+
+    def _worth(self, overlap: Column) -> Column:
         part, whole = self.threshold.as_integer_ratio()
-        return F.floor(overlap.cast("bigint") * (part + whole) / part) - size
+        return overlap.cast("bigint") * (part + whole) + self.hidden * (whole - part)
 
 
 def _later_matches(
@@ -130,21 +152,23 @@ def _lines(text: Column) -> Column:
 
 
 def _hashed_lines(corpus: DataFrame) -> DataFrame:
-    """Each line's place, a digest of its distinct words, and a short hash for each of them.
-
-    Words that share a short hash both stay in the array, so that no filter undercounts.
-    """
+    """Each line's place, its digest, and the distinct hashes of its words."""
     numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
-    words = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
-    lines = corpus.select("doc_id", "text_hash", numbered)
-    return lines.withColumn("words", F.array_remove(words, F.xxhash64(F.lit("")))).select(
+    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.hash(word)))
+    return corpus.select("doc_id", "text_hash", numbered).select(
         *_PLACE,
-        F.xxhash64("words").alias("set_id"),
-        F.xxhash64(F.lit(1), "words").alias("set_check"),
-        F.transform("words", lambda word: F.hash(word)).alias("hashes"),
+        F.xxhash64("line").alias("set_id"),
+        F.xxhash64(F.lit(1), "line").alias("set_check"),
+        hashes.alias("hashes"),
     )
 
 
+def _words(line: Column) -> Column:
+    """Most lines have no stray spaces, and so need no pass that drops empty words."""
+    stray = (line == "") | line.startswith(" ") | line.endswith(" ") | line.contains("  ")
+    return F.when(stray, F.array_remove(F.split(line, " "), "")).otherwise(F.split(line, " "))
+
+
 def _word_frequencies(lines: DataFrame, counter_bits: int) -> DataFrame:
     """One row with an array that has each cell's count, on a log scale, in the top six bits."""
     hashes = lines.select(F.explode("hashes").alias("hash"))
@@ -195,16 +219,21 @@ def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """A row per prefix word of each set, and per size class in which it can meet a match there.
 
     Two sets meet in the class of the smaller one, so most of the length filter is part of the key.
+    To keep the rows narrow, ``extent`` packs the set's size and its words from this one on.
     """
     words = sets.select("set_id", *_SKETCH, F.posexplode_outer("prefix").alias("position", "word"))
     size = F.col("size")
-    smallest = size - jaccard.spare(size)
+    smallest = F.greatest(size - jaccard.spare(size), F.lit(1))
     largest = jaccard.largest_match(size, size - F.col("position") + _witnesses(size) - 1)
     classes = F.sequence(_size_class(smallest), _size_class(F.least(size, largest)))
     posted = words.withColumn("size_class", F.explode(classes))
-    return posted.select(
-        "set_id", *_SKETCH, "position", F.hash("word", "size_class").alias("token")
-    )
+    extent = F.shiftleft(size.cast("bigint"), 32) + (size - F.col("position"))
+    token = F.hash("word", "size_class")
+    return posted.select("set_id", "folded", "high", extent.alias("extent"), token.alias("token"))
+
+
+def _posted_size(side: str) -> Column:
+    return F.shiftright(f"{side}.extent", 32)
 
 
 def _size_class(size: Column) -> Column:
@@ -216,9 +245,8 @@ def _witnesses(size: Column) -> Column:
     return F.least(F.shiftright(size, _WITNESS_BITS) + 1, F.lit(_MOST_WITNESSES))
 
 
-def _alike(jaccard: _Jaccard) -> Column:
-    """Whether the sets ``a`` and ``b`` pass the bitmap filter and the length filter."""
-    size, other = F.col("a.size"), F.col("b.size")
+def _alike(jaccard: _Jaccard, size: Column, other: Column) -> Column:
+    """Whether the sets ``a`` and ``b``, of these sizes, pass the bitmap and length filters."""
     high, folded = F.expr("coalesce(a.high ^ b.high, 0)"), F.expr("a.folded ^ b.folded")
     differing = F.bit_count(high) + F.bit_count(high.bitwiseXOR(folded))
     by_bitmap = F.shiftright(size + other - differing, 1)
@@ -229,12 +257,12 @@ def _alike(jaccard: _Jaccard) -> Column:
 
 def _may_match(jaccard: _Jaccard) -> Column:
     """Whether postings ``a`` and ``b`` can be one of the first shared words of a match."""
-    size, other = F.col("a.size"), F.col("b.size")
-    from_here = F.least(size - F.col("a.position"), other - F.col("b.position"))
+    size, other = _posted_size("a"), _posted_size("b")
+    from_here = F.least(*(F.col(f"{side}.extent").bitwiseAND(2**32 - 1) for side in "ab"))
     by_position = from_here + _witnesses(F.least(size, other)) - 1
     return (
         F.expr("a.token = b.token")
-        & _alike(jaccard)
+        & _alike(jaccard, size, other)
         & jaccard.reached(by_position, size, other)
         & F.expr("a.set_id != b.set_id")
     )
@@ -251,7 +279,7 @@ def _blocks(postings: DataFrame, jaccard: _Jaccard, scratch: Scratch) -> DataFra
     pairs = met.groupBy(
         F.col("a.set_id").alias("block"),
         F.col("b.set_id").alias("other"),
-        _witnesses(F.least("a.size", "b.size")).alias("needed"),
+        _witnesses(F.least(_posted_size("a"), _posted_size("b"))).alias("needed"),
     ).count()
     paired = pairs.where("count >= needed").select("block", F.explode(F.array("block", "other")))
     return crowds.union(paired).distinct()
@@ -268,15 +296,16 @@ def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFra
         return F.transform("sets", lambda one: one.withField("line", lines[one.place.line_no]))
 
     found = corpus.join(asked, same).select(F.inline(let(_lines(corpus.text), with_lines)))
-    words = F.array_remove(F.array_distinct(F.split("line", " ")), "")
+    words = F.array_distinct(_words(F.col("line")))
     return found.distinct().withColumn("words", words).drop("line")
 
 
 def _follows_match(jaccard: _Jaccard) -> Column:
     """Whether set ``a`` matches ``b``, an earlier one of its block."""
     overlap = F.size(F.array_intersect("a.words", "b.words"))
-    verified = jaccard.reached(overlap, F.size("a.words"), F.size("b.words"))
-    return F.expr("a.block = b.block AND b.place < a.place") & _alike(jaccard) & verified
+    verified = replace(jaccard, hidden=0).reached(overlap, F.size("a.words"), F.size("b.words"))
+    alike = _alike(jaccard, F.col("a.size"), F.col("b.size"))
+    return F.expr("a.block = b.block AND b.place < a.place") & alike & verified
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm.texts import edited, prose, with_clashes, words_of
@@ -73,5 +74,14 @@ def test_odd_rows_and_clashing_columns(frame):
     assert_rows(result.select(*others).distinct(), [others])
 
 
+def test_two_words_with_one_hash_neither_hide_nor_make_a_match(spark, documents):
+    words = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    by_hash = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
+    _, one, other = by_hash.where("a != b").first()
+    lines = [f"{one} {other} x y z", f"{one} {other} x y", one, other]
+    result = remove_repeated_lines(documents((1, "\n".join(lines))), counter_bits=4)
+    assert result.first().removed_lines == [1]
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_lines(documents(), counter_bits=4).count() == 0
