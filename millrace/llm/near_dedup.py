@@ -102,7 +102,7 @@ def _prefixes(sets: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The postings of each set on its shortest shared lists: all but ``min_collisions - 1``."""
     postings = sets.select("set_id", F.explode("signature").alias("list"))
     shared_lists = scratch.keep(postings.groupBy("list").count().where("count > 1"))
-    shared = postings.join(shared_lists.for_join(), "list")
+    shared = postings.join(shared_lists.rows, "list")
     by_length = F.sort_array(F.collect_list(F.struct("count", "list")))
     lists = shared.groupBy("set_id").agg(by_length["list"].alias("lists"))
     length = F.size("lists") - minhash.min_collisions + 1
