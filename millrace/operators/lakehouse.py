@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.dates import month_key, months_before
 from millrace.functions.predicates import complete, within_lookback
-from millrace.operators.incremental import IncrementalTable, deliveries_after
+from millrace.operators.incremental import IncrementalTable, delivered_after, deliveries_after
 from millrace.operators.latest import latest_per_key
 from millrace.operators.merges import delete_insert, evolve_schema
 from millrace.operators.shaping import conform, lower_names
@@ -79,15 +79,17 @@ class Lakehouse:
         Each step can be repeated, so a load that stopped midway is simply run again.
         """
         extract = self._staged(staging_path).where(F.col(self._spec.extract_date) == run_date)
-        return self._load(extract, run_date)
+        return self._load(extract, run_date, self._reports(extract))
 
     def catch_up(self, staging_path: str) -> list[LoadReport]:
         """Load all staged extracts after the last curated one, oldest first."""
         if last_run := self.curated.label:
             # That load may have stopped between its merge and its mart.
             self.refresh_mart(date.fromisoformat(last_run))
-        pending = deliveries_after(self._staged(staging_path), self._spec.extract_date, last_run)
-        return [self._load(extract, run_date) for run_date, extract in pending]
+        staged, day = self._staged(staging_path), self._spec.extract_date
+        reports = self._reports(staged.where(delivered_after(day, last_run)))
+        pending = deliveries_after(staged, day, last_run)
+        return [self._load(extract, run_date, reports) for run_date, extract in pending]
 
     def refresh_mart(self, run_date: date) -> None:
         """Rewrite the recent months from the curated table, emptying those it has no rows for."""
@@ -109,14 +111,25 @@ class Lakehouse:
         return self.current().withColumn("month_key", month_key("curated_date"))
 
     def _changelog(self, schema: StructType) -> ChangelogTable:
-        return ChangelogTable(self.curated, schema, self._spec.keys, ["curated_date"])
+        keys = self._spec.keys
+        return ChangelogTable(self.curated, schema, keys, ["curated_date"], in_order=True)
 
-    def _load(self, extract: DataFrame, run_date: date) -> LoadReport:
+    def _reports(self, staged: DataFrame) -> dict[date, LoadReport]:
+        """What each of the ``staged`` extracts holds, from one scan of their keys."""
+        spec = self._spec
+        dated = staged.withColumn("_run_date", F.to_date(spec.extract_date))
+        extracts = dated.withColumnsRenamed(dict(spec.renames)).groupBy("_run_date")
+        keyless = F.count_if(~complete(spec.keys))
+        counts = extracts.agg(F.count("*"), F.count_distinct(*spec.keys), keyless)
+        return {row["_run_date"]: LoadReport(*row) for row in counts.collect()}
+
+    def _load(
+        self, extract: DataFrame, run_date: date, reports: Mapping[date, LoadReport]
+    ) -> LoadReport:
         spec = self._spec
         extract = extract.withColumnsRenamed(dict(spec.renames)).select(*spec.columns)
         keyed = complete(spec.keys)
-        counts = extract.agg(F.count("*"), F.count_distinct(*spec.keys), F.count_if(~keyed))
-        report = LoadReport(run_date, *counts.first())
+        report = reports.get(run_date, LoadReport(run_date, 0, 0, 0))
         logger.info("extract of %s: %d rows, %d distinct keys, %d set aside", *report)
         if report.set_aside:
             self.set_aside.append(extract.where(~keyed), run_date.isoformat())

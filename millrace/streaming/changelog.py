@@ -18,7 +18,9 @@ class ChangelogTable:
     ``deleted``. Deletes are kept as markers, so that a late, older change cannot revive its key.
 
     A batch writes only its own net changes. They are folded into the main part every
-    ``fold_every`` batches, so the whole table is not rewritten for each small batch.
+    ``fold_every`` batches, so the whole table is not rewritten for each small batch. If the
+    caller knows that batches come ``in_order``, each greater than all before it, the main part
+    never wins against them and is read once instead of twice.
     """
 
     def __init__(
@@ -28,12 +30,14 @@ class ChangelogTable:
         keys: Sequence[str],
         order_by: Sequence[str],
         fold_every: int = 16,
+        in_order: bool = False,
     ):
         self.storage = storage
         self._schema = schema
         self._keys = list(keys)
         self._order_by = order_by
         self._fold_every = fold_every
+        self._in_order = in_order
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one batch. A replayed batch changes nothing."""
@@ -63,7 +67,8 @@ class ChangelogTable:
 
     def _folded(self, main: DataFrame, recent: DataFrame) -> DataFrame:
         """Only the main part's rows whose key changed since take part in the aggregation."""
-        changed = recent.select(self._keys)
-        contested = main.join(changed, self._keys, "left_semi").unionByName(recent)
+        changed, contested = recent.select(self._keys), recent
+        if not self._in_order:
+            contested = main.join(changed, self._keys, "left_semi").unionByName(recent)
         winners = latest_per_key(contested, self._keys, self._order_by)
         return main.join(changed, self._keys, "left_anti").unionByName(winners).select(main.columns)

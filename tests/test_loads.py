@@ -250,6 +250,17 @@ def test_a_lake_load_writes_only_its_changes_and_takes_a_corrected_day(spark, fr
     assert_rows(lake.current().groupBy("name").count(), [("corrected", 1), ("old", 49)])
 
 
+def test_catching_up_reports_each_extract_and_reads_the_main_part_once(spark, frame, tmp_path):
+    rows = [(1, JAN, JAN), (1, JAN, JAN), (2, JAN, JAN), (1, FEB, FEB), (None, FEB, FEB)]
+    staged = frame("id int, modified date, extract_date date", *rows, (1, MAR, MAR))
+    staged.write.parquet(f"{tmp_path}/in")
+    lake = Lakehouse(spark, str(tmp_path), LoadSpec(["key"], "modified", renames={"id": "key"}))
+    assert lake.catch_up(f"{tmp_path}/in") == [(JAN, 3, 2, 0), (FEB, 2, 1, 1), (MAR, 1, 1, 0)]
+    assert plan_of(lake.current(), "simple").count("Join") == 1
+    assert lake.load(f"{tmp_path}/in", APR) == (APR, 0, 0, 0)
+    assert_rows(lake.current().select("key", "curated_date"), [(1, MAR), (2, JAN)])
+
+
 def test_upsert_is_one_join(frame):
     merged = merges.upsert(frame(PEOPLE, (1, "a", 1)), frame(PEOPLE, (1, "b", 2)), ["id"])
     assert plan_of(merged, "simple").count("Join") == 1
