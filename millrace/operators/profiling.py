@@ -11,7 +11,7 @@ from millrace.execution import small_table
 from millrace.functions.columns import named
 from millrace.functions.numbers import percent, real_number
 from millrace.operators.latest import top_per_key
-from millrace.operators.quantiles import QUARTILES, exact_quantiles
+from millrace.operators.quantiles import QUARTILES, exact_summary
 from millrace.operators.shaping import by_each_match
 from millrace.operators.unions import union_all
 
@@ -69,18 +69,11 @@ def describe(rows: DataFrame, columns: Sequence[str], scopes: Mapping[str, Colum
     scoped, keys = by_each_match(rows, scopes, "scope"), ["scope", "at"]
     numbers = [real_number(column) for column in columns]
     values = scoped.select("scope", F.posexplode(F.array(*numbers)).alias("at", "value"))
-    moments = (
-        scoped.groupBy("scope")
-        .agg(F.array(*map(_moments, numbers)).alias("all"))
-        .select("scope", F.posexplode("all").alias("at", "moments"))
-        .select(*keys, "moments.*")
-    )
     listed = [(scope, at, name) for scope in scopes for at, name in enumerate(columns)]
     figures = ["value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value"]
     return (
         small_table(rows.sparkSession, listed, "scope string, at int, column_name string")
-        .join(moments, keys, "left")
-        .join(exact_quantiles(values, "value", keys), keys, "left")
+        .join(exact_summary(values, "value", keys), keys, "left")
         .fillna({"value_count": 0})
         .select("scope", "column_name", *figures)
     )
@@ -106,16 +99,6 @@ def approximate_profile(
     )
 
 
-def _moments(value: Column) -> Column:
-    return F.struct(
-        F.count(value).alias("value_count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("stddev"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-    )
-
-
 def _value_counts(rows: DataFrame) -> list[DataFrame]:
     """For each type among the columns, the ``count`` of each ``column_no`` and ``value``."""
     cells = defaultdict(list)

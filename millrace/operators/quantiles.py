@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import Measured, checkpoint_measured
+from millrace.execution import Measured, checkpoint, checkpoint_measured
 from millrace.functions.columns import any_of
 from millrace.functions.numbers import real_number
 from millrace.operators.joins import join_null_safe
@@ -21,6 +21,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # First-pass ranges are logarithmic, so they suit any magnitude unseen; each spans about 0.4%.
 _CELLS_PER_LOG_UNIT = 256
+_SPLITS = 100_000
 
 
 def exact_quantiles(
@@ -29,7 +30,7 @@ def exact_quantiles(
     by: Sequence[str],
     probabilities: Mapping[str, float] = QUARTILES,
     interpolate: bool = True,
-    splits: int = 100_000,
+    splits: int = _SPLITS,
 ) -> DataFrame:
     """One row per group that has values, with a double column for each named probability.
 
@@ -37,23 +38,31 @@ def exact_quantiles(
     linearly, or without ``interpolate`` the observed value just below. Null and NaN are ignored.
     Each further pass cuts a range into at most ``splits`` pieces.
     """
-    values = rows.select(*by, real_number(value).alias("_value")).dropna(subset=["_value"])
-    values = values.withColumn("_cell", _cell(F.col("_value")))
-    positions = {name: (F.col("_total") - 1) * p for name, p in probabilities.items()}
-    wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
+    values = _in_cells(rows, value, by)
+    cells = values.groupBy(*by, "_cell").agg(*_extent())
+    return _selected(values, cells, by, probabilities, interpolate, splits)
 
-    ranges = _count_cells(values, by).where(wanted)
-    while True:
-        unsettled_rows = F.when(F.col("_low") < F.col("_high"), F.col("_rows"))
-        saved = checkpoint_measured(ranges, largest=F.max(unsettled_rows))
-        ranges, largest = saved.rows, saved.figures["largest"]
-        if largest is not None:
-            ranges = _split_ranges(values, by, saved, splits).where(wanted)
-        if largest is None or largest <= splits:
-            break
-    return ranges.groupBy(*by).agg(
-        *(_quantile(at, interpolate).alias(name) for name, at in positions.items())
+
+def exact_summary(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The quartiles, ``value_count``, ``mean``, sample ``stddev``, ``min_value`` and ``max_value``.
+
+    The moments cost no scan of their own: the first counting pass takes them per range, and the
+    spread is that within the ranges plus that between them. Groups without values have no row.
+    """
+    values, group = _in_cells(rows, value, by), Window.partitionBy(*by)
+    within = F.sum("_value").alias("_sum"), F.var_pop("_value").alias("_variance")
+    cells = checkpoint(values.groupBy(*by, "_cell").agg(*_extent(), *within))
+    mean = F.sum("_sum").over(group) / F.sum("_rows").over(group)
+    squares = F.sum(F.expr("_rows * (_variance + pow(_sum / _rows - _mean, 2))"))
+    centred = cells.withColumn("_mean", mean).groupBy(*by)
+    moments = centred.agg(
+        F.sum("_rows").alias("value_count"),
+        F.max("_mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum("_rows") - 1)).alias("stddev"),
+        F.min("_low").alias("min_value"),
+        F.max("_high").alias("max_value"),
     )
+    return join_null_safe(moments, _selected(values, cells, by, QUARTILES, True, _SPLITS), by)
 
 
 def column_quantiles(
@@ -69,17 +78,47 @@ def column_quantiles(
     return {column: known.get(column, Row(**dict.fromkeys(probabilities))) for column in columns}
 
 
+def _in_cells(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    values = rows.select(*by, real_number(value).alias("_value")).dropna(subset=["_value"])
+    return values.withColumn("_cell", _cell(F.col("_value")))
+
+
+def _selected(
+    values: DataFrame,
+    cells: DataFrame,
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+    interpolate: bool,
+    splits: int,
+) -> DataFrame:
+    """Narrow the counted ``cells`` down to the quantiles of the ``values`` in them."""
+    positions = {name: (F.col("_total") - 1) * p for name, p in probabilities.items()}
+    wanted = any_of(_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values())
+
+    ranges = _ranked(cells.select(*by, "_cell", "_low", "_high", "_rows"), by).where(wanted)
+    while True:
+        unsettled_rows = F.when(F.col("_low") < F.col("_high"), F.col("_rows"))
+        saved = checkpoint_measured(ranges, largest=F.max(unsettled_rows))
+        ranges, largest = saved.rows, saved.figures["largest"]
+        if largest is not None:
+            ranges = _split_ranges(values, by, saved, splits).where(wanted)
+        if largest is None or largest <= splits:
+            break
+    return ranges.groupBy(*by).agg(
+        *(_quantile(at, interpolate).alias(name) for name, at in positions.items())
+    )
+
+
 def _cell(value: Column) -> Column:
     """A number shared by the values of one sign and nearly one magnitude; zero has its own."""
     magnitude = F.coalesce(F.rint(F.log(F.abs(value)) * _CELLS_PER_LOG_UNIT), F.lit(0))
     return F.when(F.abs(value) == math.inf, value).otherwise(3 * magnitude + F.signum(value))
 
 
-def _count_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ranked(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """The first ranges: their extremes, their size, and how many values come before them."""
     group = Window.partitionBy(*by)
     before = F.sum("_rows").over(group.orderBy("_low")) - F.col("_rows")
-    cells = values.groupBy(*by, "_cell").agg(*_extent())
     return cells.withColumns({"_before": before, "_total": F.sum("_rows").over(group)})
 
 

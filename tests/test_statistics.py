@@ -13,7 +13,7 @@ from millrace.operators.distributions import histogram, kernel_density
 from millrace.operators.missing import impute_medians
 from millrace.operators.outliers import count_outliers, iqr_bounds, sigma_bounds
 from millrace.operators.profiling import profile
-from millrace.operators.quantiles import exact_quantiles
+from millrace.operators.quantiles import exact_quantiles, exact_summary
 from millrace.operators.regression import fit_linear
 from millrace.plans import payments, staff
 from millrace.plans.expected import expected_sql
@@ -60,6 +60,22 @@ def test_quantiles_are_exact_for_any_spread_of_values(frame, splits):
     assert_rows(found, [(name, *np.quantile(x, at).tolist()) for name, x in groups.items()])
 
 
+def test_moments_put_together_from_ranges_equal_those_of_the_values(frame):
+    chance = np.random.default_rng(5)
+    groups = {
+        "wide": chance.normal(size=500) * 10.0 ** chance.integers(-9, 9, 500),
+        "far from zero": 1e5 + chance.random(1001),
+        None: np.array([0.0, 0.0, -4.0, 9.0]),
+    }
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    rows += [("single", 3.0), ("single", math.nan), ("no values", None)]
+    expected = [("single", 1, 3.0, None, 3.0, 3.0, 3.0, 3.0, 3.0)]
+    for name, x in groups.items():
+        figures = [x.mean(), x.std(ddof=1), *np.quantile(x, [0, 1, 0.25, 0.5, 0.75])]
+        expected.append((name, len(x), *map(float, figures)))
+    assert_rows(exact_summary(frame("g string, x double", *rows), "x", ["g"]), expected)
+
+
 def test_infinite_values_are_ranked_like_any_other(frame):
     rows = frame("x double", *((x,) for x in (-math.inf, -math.inf, 1.0, math.inf, math.inf)))
     assert_rows(exact_quantiles(rows, "x", []), [(-math.inf, 1.0, math.inf)])
