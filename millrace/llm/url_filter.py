@@ -3,6 +3,9 @@
 A blocked page is often reachable under other addresses. Redirects and canonical links tie such
 aliases into connected components, and a block anywhere in a component covers all of it, except for
 the addresses that a rule allows explicitly.
+
+A few rules are compiled into one expression. A published block list, with millions of entries, is
+given as a table instead and met by joins on domains and path prefixes.
 """
 
 import string
@@ -32,6 +35,11 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """The rule as a result names it: its host in lower case, and its path."""
+        return self.host.lower() + self.path
+
     def fits(self, host: Column, path: Column) -> Column:
         """Whether the rule applies to this lower-case host and path."""
         in_domain = F.concat(F.lit("."), host).endswith(f".{self.host.lower()}")
@@ -39,10 +47,13 @@ class UrlRule:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame, *, url: str = "url"
+    pages: DataFrame, rules: Sequence[UrlRule] | DataFrame, links: DataFrame, *, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` to every row.
 
+    ``rules`` is a list, or a table of any size with the columns of a ``UrlRule``. There a null path
+    is ``/``, and a row without a host or with another verdict than allow or block is an error.
+
     ``links`` has two columns of URLs that are aliases: a crawler's redirects, ``alias_links`` or
     both. The URLs in it need not be among the pages.
 
@@ -53,14 +64,15 @@ def filter_urls(
     The new columns replace any of their names. A URL that is null or has no ``://`` has an empty
     host and path, no rule and no aliases. Repeated rows each get the same result.
     """
-    blocked = _blocked_aliases(links, rules).for_join()
+    judge = _RuleTable(rules) if isinstance(rules, DataFrame) else _RuleList(rules)
+    blocked, address = _blocked_aliases(links, judge).for_join(), _address(F.col("url"))
     rows = pages.select(F.struct(*map(named, pages.columns)).alias("page"), named(url).alias("url"))
-    joined = rows.join(blocked, _address(F.col("url")) == blocked.node, "left")
+    ruled = judge.decide(rows, own=F.col("url"), by_address=address)
+    joined = ruled.join(blocked, address == blocked.node, "left")
 
     host, path = _host_and_path(F.col("url"))
-    own = _deciding_rule(F.col("url"), rules)
-    alias = F.coalesce("blocked_alias", _if_blocked(_address(F.col("url")), rules))
-    judged = joined.select("page", "url", own.alias("own"), alias.alias("alias"))
+    alias = F.coalesce("blocked_alias", _if_blocked(address, "by_address"))
+    judged = joined.select("page", "url", "own", alias.alias("alias"))
     by_alias = F.when(F.isnull("alias"), "allow").otherwise("block")
     page = (
         F.col("page")
@@ -136,17 +148,68 @@ def _address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("https://"), server, F.lit("/"), plain, query))
 
 
+class _RuleList:
+    """Rules that are tried in turn on every row, without a shuffle."""
+
+    def __init__(self, rules: Sequence[UrlRule]):
+        self._rules = rules
+
+    def decide(self, rows: DataFrame, **urls: Column) -> DataFrame:
+        """Add under each name the ``rule`` and ``verdict`` for that URL, or null if none fits."""
+        decided = {name: _deciding_rule(url, self._rules) for name, url in urls.items()}
+        return rows.withColumns(decided)
+
+
+class _RuleTable:
+    """Rules that are looked up, so that the work per URL does not grow with their number.
+
+    A URL asks, for each of its domains, which path lengths have rules there, and then for its own
+    path cut to those lengths. The rules of a host are never gathered, however many they are.
+    """
+
+    def __init__(self, rules: DataFrame):
+        path = F.coalesce("path", F.lit("/")).alias("path")
+        tidy = rules.select("verdict", F.lower("host").alias("host"), path).distinct()
+        valid = F.col("verdict").isin("allow", "block") & (F.col("host") != "")
+        self._rules = checkpoint_measured(tidy, valid=F.count_if(valid))
+        if faulty := self._rules.count - self._rules.figures["valid"]:
+            raise ValueError(f"{faulty} URL rules lack a host or a verdict of allow or block")
+        lengths = self._rules.rows.select("host", F.length("path").alias("length"))
+        self._lengths = checkpoint_measured(lengths.distinct())
+
+    def decide(self, rows: DataFrame, **urls: Column) -> DataFrame:
+        """Add under each name the ``rule`` and ``verdict`` for that URL, or null if none fits."""
+        asked = rows.select(F.explode(F.array_distinct(F.array(*urls.values()))).alias("asked"))
+        decisions = checkpoint_measured(self._decisions(asked))
+        for name, url in urls.items():
+            found = decisions.for_join().toDF("asked", name)
+            rows = rows.join(found, url == F.col("asked"), "left").drop("asked")
+        return rows
+
+    def _decisions(self, urls: DataFrame) -> DataFrame:
+        host, path = _host_and_path(F.col("asked"))
+        parts = urls.select("asked", host.alias("host"), path.alias("path"))
+        depths = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
+        domains = parts.withColumn("depth", F.explode(depths)).withColumn(
+            "host", F.expr("substring_index(host, '.', -depth)")
+        )
+        probes = domains.join(self._lengths.for_join(), "host")
+        cut = probes.select("asked", "host", F.left("path", "length").alias("path"))
+        fitting = cut.join(self._rules.for_join(), ["host", "path"])
+        rule = F.concat("host", "path")
+        rank = F.struct(-F.length(rule), "verdict", rule)
+        return fitting.groupBy("asked").agg(F.min_by(F.struct(rule.alias("rule"), "verdict"), rank))
+
+
 def _deciding_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
     """The name and verdict of the rule that decides on the URL, or null."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict))
+    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict, rule.name))
 
     def first_fit(parts: Column) -> Column:
         fitting = (
             F.when(
                 rule.fits(parts[0], parts[1]),
-                F.struct(
-                    F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-                ),
+                F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
             )
             for rule in ranked
         )
@@ -155,15 +218,16 @@ def _deciding_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
     return let(F.array(*_host_and_path(url)), first_fit)
 
 
-def _if_blocked(address: Column, rules: Sequence[UrlRule]) -> Column:
-    return F.when(_deciding_rule(address, rules)["verdict"] == "block", address)
+def _if_blocked(address: Column, decision: str) -> Column:
+    return F.when(F.col(decision)["verdict"] == "block", address)
 
 
-def _blocked_aliases(links: DataFrame, rules: Sequence[UrlRule]) -> Measured:
+def _blocked_aliases(links: DataFrame, judge: _RuleList | _RuleTable) -> Measured:
     """Each linked address (``node``) whose component has a blocked one, and the first of those."""
     ends = [_address(named(name)) for name in links.columns]
     with shuffles_released(links.sparkSession), Scratch(links.sparkSession) as scratch:
         nodes = connected_components(links.select(*ends), scratch).rows
-        first = F.min(_if_blocked(F.col("node"), rules)).alias("blocked_alias")
-        blocked = per_key(nodes, ["component"], first).where("blocked_alias IS NOT NULL")
+        ruled = judge.decide(nodes, own=F.col("node"))
+        first = F.min(_if_blocked(F.col("node"), "own")).alias("blocked_alias")
+        blocked = per_key(ruled, ["component"], first).where("blocked_alias IS NOT NULL")
         return checkpoint_measured(nodes.join(blocked, "component").select("node", "blocked_alias"))

@@ -1,16 +1,26 @@
 """URL rules and their spread over aliases. All addresses are made up for the tests."""
 
+from dataclasses import astuple
 from urllib.parse import urljoin
 
+import pytest
+
 from millrace.llm.jobs import URL_RULES
 from millrace.llm.url_filter import UrlRule, alias_links, filter_urls
 from tests.llm.texts import with_clashes
 from tests.support import assert_rows
 
 LINKS = "source string, target string"
+RULES = "verdict string, host string, path string"
+
+
+@pytest.fixture(params=["list", "table"])
+def given(request, frame):
+    """Hands rules over in each of the two forms."""
+    return list if request.param == "list" else lambda rules: frame(RULES, *map(astuple, rules))
 
 
-def test_the_longest_rule_decides(frame):
+def test_the_longest_rule_decides(frame, given):
     long_path = "/de/" + "x/" * 100_000
     expected = [
         (
@@ -36,12 +46,12 @@ def test_the_longest_rule_decides(frame):
     pages = with_clashes(
         frame("url string", *(row[:1] for row in expected)), "host", "node", "page"
     )
-    judged = filter_urls(pages, URL_RULES, frame(LINKS))
+    judged = filter_urls(pages, given(URL_RULES), frame(LINKS))
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
     assert_rows(judged.select("node", "page").distinct(), [("node", "page")])
 
 
-def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame):
+def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame, given):
     rules = [
         UrlRule("block", "bad.net"), UrlRule("block", "good.net"), UrlRule("allow", "good.net")
     ]
@@ -55,7 +65,7 @@ def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame):
         (6, None, '<link rel="canonical" href="http://bad.net/z">'),
     )
     redirects = frame(LINKS, ("http://hop.net/", "http://bad.net/z"), (None, "http://b.net/"))
-    judged = filter_urls(pages, rules, alias_links(pages).union(redirects))
+    judged = filter_urls(pages, given(rules), alias_links(pages).union(redirects))
     blocked = [(page_id, "block", "https://bad.net/z") for page_id in (1, 2)]
     allowed = [(page_id, "allow", None) for page_id in (3, 4, 5, 6)]
     assert_rows(judged.select("page_id", "verdict", "blocked_alias"), blocked + allowed)
@@ -74,5 +84,27 @@ def test_link_targets_resolve_as_in_a_browser(frame):
     assert_rows(alias_links(pages), [(base, urljoin(base, to)) for base, to in cases])
 
 
-def test_no_pages_and_no_rules(frame):
-    assert filter_urls(frame("url string"), [], frame(LINKS)).count() == 0
+def test_no_pages_and_no_rules(frame, given):
+    assert filter_urls(frame("url string"), given([]), frame(LINKS)).count() == 0
+
+
+def test_a_rule_table_too_large_to_broadcast_with_a_hot_host(spark, frame):
+    numbers = spark.range(200_000)
+    domains = numbers.selectExpr("'block'", "'Site' || id || '.net'", "string(null)")
+    paths = numbers.selectExpr("if(id % 2 = 0, 'block', 'allow')", "'hot.net'", "'/u/' || id")
+    rules = domains.union(paths).union(paths).toDF("verdict", "host", "path")
+    expected = [
+        ("http://www.site199999.net/a", "site199999.net/", "block"),
+        ("http://site200000.net/a", None, "allow"),
+        ("http://hot.net/u/1234/x", "hot.net/u/1234", "block"),
+        ("http://a.b.hot.net/u/12345", "hot.net/u/12345", "allow"),
+        ("http://hot.net/u/", None, "allow"),
+    ]
+    judged = filter_urls(frame("url string", *(row[:1] for row in expected)), rules, frame(LINKS))
+    assert_rows(judged.select("url", "rule", "verdict"), expected)
+
+
+def test_faulty_rows_of_a_rule_table_are_refused(frame):
+    rules = frame(RULES, ("deny", "a.net", "/"), ("block", None, "/"), ("block", "a.net", None))
+    with pytest.raises(ValueError, match="2 URL rules"):
+        filter_urls(frame("url string"), rules, frame(LINKS))
