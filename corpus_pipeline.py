@@ -18,6 +18,10 @@ from millrace.llm.quality_classifier import quality_score
 from millrace.sources.parquet import read_table
 from millrace.workspace import Workspace
 
+# Line dedup cuts lines out of a quoted item, and with each line all shingles that reach into it.
+# What is left can be most of the item's words and yet a small share of its shingles.
+LEAK_THRESHOLD = 0.25
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. A null text is scored as empty."""
@@ -47,8 +51,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark. Texts without words stay."""
-    return drop_contaminated(docs, Benchmark(read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents with ``LEAK_THRESHOLD`` of a benchmark item, or a long passage of one.
+
+    Texts without words stay.
+    """
+    benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"), LEAK_THRESHOLD)
+    return drop_contaminated(docs, benchmark)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

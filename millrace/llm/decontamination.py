@@ -9,6 +9,9 @@ for a partition is all of its hashes up to the partition's largest sketch value,
 the document. Items that collide often enough with it are verified on the shingles themselves.
 
 As k exceeds the number of shingles that a contained item can lack, the sketches miss nothing.
+
+A long passage gives an item away even if it is a small share of it. So every run of that many words
+in an item is indexed too, looked up by its hash and verified on the words.
 """
 
 import math
@@ -16,6 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.execution import Checkpoints, Measured, checkpoint_measured
-from millrace.llm.batches import text_slices, utf8_texts
+from millrace.llm.batches import spans, text_slices, utf8_texts
 from millrace.llm.corpus import exact_share, identified_texts, with_findings, without_found
-from millrace.llm.shingles import shingle_hashes, shingle_set
+from millrace.llm.shingles import combined_hashes, shingle_set, word_hashes
 
 # Sketch values beyond those that a contained item may lack. Each one must collide.
 _SURE_COLLISIONS = 3
@@ -47,8 +51,9 @@ class Benchmark:
     """Test items, as rows of ``item_id`` and ``text``, and when a document leaks one.
 
     It does if it has at least the share ``threshold`` of the item's ``shingle_words``-word
-    shingles, anywhere in its text. An item with fewer words is leaked only by a document of just
-    those words. Items without words are ignored, and repeated rows count once.
+    shingles, anywhere in its text, or any ``run_words`` consecutive words of the item. An item
+    with fewer words than a shingle is leaked only by a document of just those words. Items without
+    words are ignored, and repeated rows count once.
 
     Items are indexed and broadcast in blocks of ``block_bytes`` of text, with one pass over the
     documents per block. The documents are not shuffled for the search.
@@ -58,6 +63,7 @@ class Benchmark:
     threshold: float = 0.8
     shingle_words: int = 5
     block_bytes: int = 8 * 2**20
+    run_words: int = 13
 
 
 def flag_contaminated(
@@ -112,28 +118,56 @@ class _SizePartition:
         return [item for item, count in collisions.items() if count >= self._needed[item]]
 
 
+class _Runs:
+    """The hashes of all runs of one length in some items, in ascending order."""
+
+    def __init__(self, sets: Mapping[int, np.ndarray]):
+        values = np.concatenate(list(sets.values()))
+        holders = np.repeat(np.array(list(sets), np.int32), list(map(len, sets.values())))
+        order = values.argsort()
+        self._values, self._holders = values[order], holders[order]
+
+    def candidates(self, hashes: np.ndarray) -> list[int]:
+        """The items that have a run with one of these hashes."""
+        starts = self._values.searchsorted(hashes)
+        counts = self._values.searchsorted(hashes, "right") - starts
+        return self._holders[spans(starts, counts)].tolist() if counts.any() else []
+
+
 class _Index:
-    """One block of items, partitioned by size."""
+    """One block of items: their sketches, partitioned by size, and their runs."""
 
-    def __init__(self, items: Sequence[Row], threshold: Fraction, width: int):
+    def __init__(self, items: Sequence[Row], threshold: Fraction, width: int, run: int):
         self._items = [(item.item_id, bytes(item.text)) for item in items]
-        self._threshold, self._width = threshold, width
-        by_size = defaultdict(dict)
+        self._threshold, self._width, self._run = threshold, width, run
+        by_size, by_length = defaultdict(dict), defaultdict(dict)
         for number, (_, text) in enumerate(self._items):
-            if size := len(hashes := shingle_hashes(text, width)):
+            words = word_hashes(text)
+            if size := len(hashes := combined_hashes(words, width)):
                 by_size[size.bit_length()][number] = hashes
+            if len(words) >= run:
+                by_length[run][number] = combined_hashes(words, run)
         self._partitions = [_SizePartition(sets, threshold) for sets in by_size.values()]
+        self._runs = {length: _Runs(sets) for length, sets in by_length.items()}
 
     def contained_in(self, text: bytes) -> Iterator[tuple[int | None, float]]:
         """The id and the exact containment of each item that the text leaks."""
-        hashes = shingle_hashes(text, self._width)
-        candidates = [item for part in self._partitions for item in part.candidates(hashes)]
-        present = shingle_set(text, self._width) if candidates else set()
+        if not (candidates := self._candidates(word_hashes(text))):
+            return
+        present = cache(partial(shingle_set, text))
         for item_id, item_text in (self._items[number] for number in candidates):
             shingles = shingle_set(item_text, self._width)
-            if (share := Fraction(len(shingles & present), len(shingles))) >= self._threshold:
+            share = Fraction(len(shingles & present(self._width)), len(shingles))
+            if share >= self._threshold or shingle_set(item_text, self._run) & present(self._run):
                 yield item_id, float(share)
 
+    def _candidates(self, words: np.ndarray) -> set[int]:
+        hashes = combined_hashes(words, self._width)
+        found = {item for part in self._partitions for item in part.candidates(hashes)}
+        for length, runs in self._runs.items():
+            found.update(runs.candidates(combined_hashes(words, length)))
+        return found
+
 
 def _leaks(corpus: DataFrame, benchmark: Benchmark) -> Measured:
     """A row for each document and each item that it leaks."""
@@ -141,7 +175,9 @@ def _leaks(corpus: DataFrame, benchmark: Benchmark) -> Measured:
     passes = Checkpoints(spark)
     for block in _item_blocks(benchmark):
         # Pickled like a task's function, so that executors need not have this package.
-        packed = cloudpickle.dumps(_Index(block, threshold, benchmark.shingle_words))
+        packed = cloudpickle.dumps(
+            _Index(block, threshold, benchmark.shingle_words, benchmark.run_words)
+        )
         index = spark.sparkContext.broadcast(packed)
         passes.add(_search(corpus, index))
         index.destroy()

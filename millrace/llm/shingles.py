@@ -19,10 +19,19 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """A 64-bit hash of each shingle in ``shingle_set``, in ascending order."""
+    return combined_hashes(word_hashes(text), width)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a UTF-8 text, in the order of the text."""
     words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(width, len(words))
-    shingles = hashes[: len(words) - width + 1]
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def combined_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """``shingle_hashes`` from ``word_hashes``, which stay as they are and can serve many widths."""
+    width = min(width, len(hashes))
+    shingles = hashes[: len(hashes) - width + 1].copy()
     for shift in range(1, width):
         shingles = (shingles ^ (shingles >> 29)) * _MIXER + hashes[shift : shift + len(shingles)]
     shingles.sort()

@@ -18,12 +18,27 @@ sets AS (
     FROM split
 ),
 postings AS (SELECT is_item, id, version, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-leaks AS (
-    SELECT doc.id AS doc_id, item.id AS item_id, count(*) / item.size AS containment
+runs AS (
+    SELECT is_item, id, md5(text) AS version, unnest([
+        array_to_string(words[first:first + 12], ' ') FOR first IN generate_series(1, len(words) - 12)
+    ]) AS run
+    FROM split
+),
+passages AS (
+    SELECT DISTINCT doc.id AS doc_id, item.version, true AS has_run
+    FROM runs doc JOIN runs item USING (run)
+    WHERE item.is_item AND NOT doc.is_item
+),
+shared AS (
+    SELECT doc.id AS doc_id, item.id AS item_id, item.version, item.size, count(*) AS hits
     FROM postings doc JOIN postings item USING (shingle)
     WHERE item.is_item AND NOT doc.is_item
     GROUP BY doc.id, item.id, item.version, item.size
-    HAVING 5 * count(*) >= 4 * item.size
+),
+leaks AS (
+    SELECT doc_id, item_id, hits / size AS containment
+    FROM shared LEFT JOIN passages USING (doc_id, version)
+    WHERE 5 * hits >= 4 * size OR has_run
 ),
 found AS (
     SELECT doc_id, list_sort(list_distinct(list(item_id))) AS item_ids, max(containment) AS containment

@@ -3,14 +3,21 @@
 import pytest
 
 from millrace.llm.decontamination import Benchmark, drop_contaminated, flag_contaminated
-from tests.llm.texts import edited, prose, shingles_of, with_clashes
+from tests.llm.texts import edited, prose, shingles_of, with_clashes, words_of
 from tests.support import assert_rows
 
 ITEMS = "item_id long, text string"
 
 
+def runs_of(text: str, length: int) -> set[tuple[str, ...]]:
+    words = words_of(text.lower())
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
+# No text has the longer run, so there the sketches alone have to find every leak.
+@pytest.mark.parametrize("run_words", [13, 100_000])
 @pytest.mark.parametrize("block_bytes", [2**20, 3_000])
-def test_leaks_equal_brute_force_for_items_of_all_sizes(frame, documents, block_bytes):
+def test_leaks_equal_brute_force_for_items_of_all_sizes(frame, documents, block_bytes, run_words):
     items = [prose(seed, length) for seed, length in enumerate([5, 9, 14, 24, 37, 70, 150, 600])]
     texts = [prose(100, 500), f"{prose(101, 40_000)} {items[1].upper()}\n{items[3]}"]
     for seed in range(200):
@@ -21,9 +28,16 @@ def test_leaks_equal_brute_force_for_items_of_all_sizes(frame, documents, block_
     expected = []
     for doc_id, present in enumerate(map(shingles_of, texts)):
         shares = [len(item & present) / len(item) for item in map(shingles_of, items)]
-        leaked = [item_id for item_id, share in enumerate(shares) if share >= 0.8]
+        runs = runs_of(texts[doc_id], run_words)
+        leaked = [
+            item_id
+            for item_id, share in enumerate(shares)
+            if share >= 0.8 or runs & runs_of(items[item_id], run_words)
+        ]
         expected.append((doc_id, bool(leaked), leaked, max(shares) if leaked else None))
-    benchmark = Benchmark(frame(ITEMS, *enumerate(items)), block_bytes=block_bytes)
+    benchmark = Benchmark(
+        frame(ITEMS, *enumerate(items)), block_bytes=block_bytes, run_words=run_words
+    )
     assert 40 < sum(row[1] for row in expected) < 160
     assert_rows(flag_contaminated(documents(*enumerate(texts)), benchmark).drop("text"), expected)
 

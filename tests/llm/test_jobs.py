@@ -46,6 +46,20 @@ def test_job_matches_its_sql(spark, small_tables, job):
     assert_matches_sql(job(spark, small_tables), small_tables, corpus_sql(job.__name__))
 
 
+def test_any_thirteen_consecutive_words_leak_an_item(spark, frame, documents, tmp_path):
+    words = sentences(900, 100).split()
+    quotes = [words[at : at + length] for length in (13, 12) for at in range(101 - length)]
+    texts = [f"before {' '.join(quote)} after" for quote in quotes]
+    items = frame("item_id long, text string", (1, "\n".join(words)))
+    documents(*enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    leaks = jobs.benchmark_leaks(spark, str(tmp_path))
+    verdicts = {13: (True, [1], 9 / 96), 12: (False, [], None)}
+    assert_rows(leaks, [(key, *verdicts[len(quote)]) for key, quote in enumerate(quotes)])
+    assert_matches_sql(leaks, str(tmp_path), corpus_sql("benchmark_leaks"))
+
+
 def test_shards_hold_every_document_with_its_size_and_checksum(spark, small_tables, texts):
     packed = jobs.balanced_shards(spark, small_tables, shards=4)
     expected = [
@@ -158,6 +172,30 @@ def test_each_pipeline_stage_takes_effect(spark, frame, tmp_path, output):
     assert_rows(result.select("doc_id"), [(key,) for key in [*kept, 2]])
 
 
+def test_pipeline_drops_quotes_that_line_dedup_has_cut(spark, frame, documents, tmp_path, output):
+    opening, passage = sentences(900, 85), sentences(901, 15)
+    first, inner, last = sentences(902, 10), sentences(903, 3), sentences(904, 10)
+    items = [f"{opening}\n{passage}", f"{first}\n{inner}\n{last}"]
+    texts = {key: sentences(key).upper() if key % 4 == 0 else sentences(key) for key in range(80)}
+    labels = [(key, int(key % 4 > 0)) for key in texts]
+    texts |= {key: f"{items[0]} {sentences(key)}" for key in (100, 101)}
+    texts |= {key: f"{sentences(key)} {items[1]} {sentences(key + 100)}" for key in (102, 103)}
+    tables = {
+        "documents": documents(*texts.items()),
+        "labels": frame("doc_id long, quality int", *labels),
+        "benchmark": frame("item_id long, text string", *enumerate(items)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path), output)
+
+    arriving = {row["doc_id"]: row["text"] for row in read_records(f"{output}/near_dedup")}
+    assert (arriving[100], arriving[102]) == (texts[100], texts[102])
+    assert arriving[101] == f"{passage} {sentences(101)}"
+    assert arriving[103] == f"{sentences(103)} {first}\n{last} {sentences(203)}"
+    assert_rows(result.select("doc_id"), [(key,) for key, good in labels if good])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, None)]])
 def test_pipeline_stages_take_empty_tables_and_texts(spark, documents, small_tables, rows):
     counts = [
