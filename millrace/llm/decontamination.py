@@ -11,7 +11,8 @@ the document. Items that collide often enough with it are verified on the shingl
 As k exceeds the number of shingles that a contained item can lack, the sketches miss nothing.
 
 A long passage gives an item away even if it is a small share of it. So every run of that many words
-in an item is indexed too, looked up by its hash and verified on the words.
+in an item is indexed too, looked up by its hash and verified on the words. An item shorter than a
+shingle is found the same way, as one run of its own length.
 """
 
 import math
@@ -52,8 +53,8 @@ class Benchmark:
 
     It does if it has at least the share ``threshold`` of the item's ``shingle_words``-word
     shingles, anywhere in its text, or any ``run_words`` consecutive words of the item. An item
-    with fewer words than a shingle is leaked only by a document of just those words. Items without
-    words are ignored, and repeated rows count once.
+    with fewer words than a shingle is leaked by a document that has all of them in a row. Items
+    without words are ignored, and repeated rows count once.
 
     Items are indexed and broadcast in blocks of ``block_bytes`` of text, with one pass over the
     documents per block. The documents are not shuffled for the search.
@@ -143,8 +144,11 @@ class _Index:
         by_size, by_length = defaultdict(dict), defaultdict(dict)
         for number, (_, text) in enumerate(self._items):
             words = word_hashes(text)
-            if size := len(hashes := combined_hashes(words, width)):
-                by_size[size.bit_length()][number] = hashes
+            hashes = combined_hashes(words, width)
+            if len(words) >= width:
+                by_size[len(hashes).bit_length()][number] = hashes
+            elif len(words):
+                by_length[len(words)][number] = hashes
             if len(words) >= run:
                 by_length[run][number] = combined_hashes(words, run)
         self._partitions = [_SizePartition(sets, threshold) for sets in by_size.values()]
@@ -157,7 +161,8 @@ class _Index:
         present = cache(partial(shingle_set, text))
         for item_id, item_text in (self._items[number] for number in candidates):
             shingles = shingle_set(item_text, self._width)
-            share = Fraction(len(shingles & present(self._width)), len(shingles))
+            width = len(next(iter(shingles)))
+            share = Fraction(len(shingles & present(width)), len(shingles))
             if share >= self._threshold or shingle_set(item_text, self._run) & present(self._run):
                 yield item_id, float(share)
 

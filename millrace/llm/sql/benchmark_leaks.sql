@@ -10,12 +10,14 @@ split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM texts
 ),
+widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0),
 sets AS (
     SELECT is_item, id, md5(text) AS version, list_distinct([
-        array_to_string(words[first:first + 4], ' ')
-        FOR first IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
+        array_to_string(words[first:first + width - 1], ' ')
+        FOR first IN generate_series(1, len(words) - width + 1)
     ]) AS shingles
-    FROM split
+    FROM split, widths
+    WHERE NOT is_item OR width = least(len(words), 5)
 ),
 postings AS (SELECT is_item, id, version, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 runs AS (

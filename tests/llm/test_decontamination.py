@@ -54,12 +54,12 @@ def test_odd_rows_on_both_sides(frame, documents):
     flagged = flag_contaminated(with_clashes(rows, "item_ids", "text_hash"), Benchmark(items))
     expected = [
         (1, False, []), (2, False, []), (3, True, [1]), (3, True, [1]), (3, False, []),
-        (None, True, [1]), (4, True, [4]), (5, False, []), (6, True, []),
+        (None, True, [1]), (4, True, [4]), (5, True, [4]), (6, True, []),
     ]
     assert_rows(flagged.select("doc_id", "contaminated", "item_ids"), expected)
     assert flagged.first().text_hash == "text_hash"
     clean = drop_contaminated(rows, Benchmark(items))
-    assert_rows(clean, [(1, None), (2, ""), (3, "clean"), (5, "not so short")])
+    assert_rows(clean, [(1, None), (2, ""), (3, "clean")])
 
 
 def test_empty_tables(frame, documents):

@@ -60,6 +60,28 @@ def test_any_thirteen_consecutive_words_leak_an_item(spark, frame, documents, tm
     assert_matches_sql(leaks, str(tmp_path), corpus_sql("benchmark_leaks"))
 
 
+def test_short_items_are_found_inside_longer_documents(spark, frame, documents, tmp_path):
+    items = ["a", "b c", "d e f", "g h i j", "k l m n o", " ", None]
+    cases = {
+        "x x x A x x x": [0],
+        "b\nc x x x x x": [1],
+        "x d e f": [2],
+        "x x x x g h i j": [3],
+        "k l m n o g h i j d e f b c a": [0, 1, 2, 3, 4],
+        "aa c b d x e f g h i": [],
+        "d e": [],
+        "": [],
+    }
+    documents(*enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = frame("item_id long, text string", *enumerate(items))
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    leaks = jobs.benchmark_leaks(spark, str(tmp_path))
+    found = enumerate(cases.values())
+    assert_rows(leaks, [(key, bool(ids), ids, 1.0 if ids else None) for key, ids in found])
+    assert_matches_sql(leaks, str(tmp_path), corpus_sql("benchmark_leaks"))
+
+
 def test_shards_hold_every_document_with_its_size_and_checksum(spark, small_tables, texts):
     packed = jobs.balanced_shards(spark, small_tables, shards=4)
     expected = [
