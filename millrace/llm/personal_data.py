@@ -7,6 +7,7 @@ which find the same spans as the plain forms but in linear time and without deep
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,7 +165,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
     """The confirmed and scored matches of one recognizer, or null if there are none.
 
     No function returns the positions of all matches. They follow from the lengths of the matches
-    and of the gaps between them, and the gaps also supply the context.
+    and of the gaps between them, and both also supply the context.
     """
 
     def locate(matches: Column, gaps: Column) -> Column:
@@ -173,7 +174,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
                 F.lit(recognizer.kind).alias("kind"),
                 (end - F.length(matches[number])).alias("start"),
                 end.alias("end"),
-                _score(recognizer, gaps[number], gaps[number + 1]).alias("score"),
+                let(_context(matches, gaps, number), partial(_score, recognizer)).alias("score"),
             )
             return F.when(recognizer.confirm(matches[number]), found)
 
@@ -187,10 +188,26 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), confirmed)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+def _context(matches: Column, gaps: Column, number: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters on each side of a match, in lower case.
 
+    Cutting them from the text would count its code points from the start again for every match. So
+    they are joined from that many neighbours on each side, which suffice as no match is empty.
+    """
+    reach = F.lit(CONTEXT_CHARS)
+    earlier = F.transform(
+        F.sequence(F.greatest(number - reach, F.lit(0)), number),
+        lambda gap: F.right(F.concat_ws("", F.get(matches, gap - 1), gaps[gap]), reach),
+    )
+    later = F.transform(
+        F.sequence(number + 1, F.least(number + reach, F.size(matches))),
+        lambda gap: F.left(F.concat_ws("", gaps[gap], F.get(matches, gap)), reach),
+    )
+    before, after = F.concat_ws("", earlier), F.concat_ws("", later)
+    return F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentioned(words: Sequence[str]) -> Column:
         pattern = rf"(?<!\p{{L}})({'|'.join(map(re.escape, words))})(?!\p{{L}})"
         return context.rlike(pattern).cast("int") if words else F.lit(0)

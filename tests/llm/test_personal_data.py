@@ -3,7 +3,7 @@
 import random
 import re
 
-from millrace.llm.personal_data import find_personal_data
+from millrace.llm.personal_data import Recognizer, find_personal_data
 from tests.llm.texts import with_clashes
 from tests.support import plan_of
 
@@ -68,6 +68,33 @@ def test_checksums_confirm_and_context_moves_the_score(documents):
     assert dict(zip(cases, spans_of(documents, list(cases)))) == cases
 
 
+def test_context_reaches_across_neighbouring_matches(documents):
+    # The numbers are made up for the test.
+    cases = {
+        "SSN 123-45-6789, 234-56-7890": [("ssn", 4, 15, 0.6), ("ssn", 17, 28, 0.6)],
+        "123-45-6789, 234-56-7890 (SSN)": [("ssn", 0, 11, 0.6), ("ssn", 13, 24, 0.6)],
+        "call 202-555-0143 or 202-555-0199": [
+            ("local_phone", 5, 17, 0.6),
+            ("local_phone", 21, 33, 0.6),
+        ],
+        "Amex (exp 12/27): 378282246310005": [("short_card", 18, 33, 0.7)],
+        "order 12: 4111111111111111": [("card", 10, 26, 0.55)],
+    }
+    assert dict(zip(cases, spans_of(documents, list(cases)))) == cases
+
+
+def test_context_is_forty_characters_however_dense_the_matches(documents):
+    dice, parts = random.Random(0), ["1", "1" * 25, " ", "é", "😀" * 9, "pin"]
+    texts = ["".join(dice.choices(parts, k=12)) for _ in range(200)]
+    texts.append("1" * 60 + "pin" + "1" * 60)
+    digit = Recognizer("digit", "[0-9]", lambda match: match == "1", 0.3, ("pin",))
+    for row in find_personal_data(documents(*enumerate(texts)), [digit]).collect():
+        places = (match.start() for match in re.finditer("1", row.text))
+        around = {at: f"{row.text[:at][-40:]} {row.text[at + 1 : at + 41]}" for at in places}
+        expected = [at for at, near in around.items() if "pin" in re.findall("[a-zé]+", near)]
+        assert [span.start for span in row.spans] == expected, row.text
+
+
 def test_very_long_runs_and_very_many_spans(documents):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 100_000, "+1" + "(" * 100_000]
     many = "é a@b.co " * 5_000
