@@ -1,6 +1,7 @@
 """Cutting lineage on shared storage, size-checked broadcasts, and overlapping independent work."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,10 @@ BROADCAST_BYTES = 16 * 2**20
 
 _VARYING = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
+# By session and setting: its own value under None, then that of each open ``configured`` block.
+_SETTINGS: dict[tuple[str, str], dict[object, str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -131,17 +136,23 @@ class Scratch:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply session settings for the length of the block.
+
+    Other threads of the session see them too, so they must affect nothing but speed and space.
+    Blocks may overlap in any order: a setting is restored when the last one that uses it ends.
+    """
+    session, block = spark._jsparkSession.sessionUUID(), object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key, value in settings.items():
+                own = {None: spark.conf.get(key, None)}
+                _SETTINGS.setdefault((session, key), own)[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key in settings:
+                _withdraw_setting(spark, session, key, block)
 
 
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
@@ -181,6 +192,18 @@ def run_together(
     return [future.result() for future in futures]
 
 
+def _withdraw_setting(spark: SparkSession, session: str, key: str, block: object) -> None:
+    values = _SETTINGS.get((session, key), {})
+    if values.pop(block, None) is None:
+        return
+    if len(values) == 1:
+        del _SETTINGS[session, key]
+    if (newest := next(reversed(values.values()))) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, newest)
+
+
 def _value_bytes(field: T.StructField) -> Column:
     value, kind = named(field.name), field.dataType
     if isinstance(kind, T.ArrayType) and not isinstance(kind.elementType, _VARYING):
