@@ -1,6 +1,7 @@
 """The daily load of one source table through a lake's layers: staging, curated and mart."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -16,6 +17,7 @@ from millrace.operators.incremental import IncrementalTable, delivered_after, de
 from millrace.operators.latest import latest_per_key
 from millrace.operators.merges import delete_insert, evolve_schema
 from millrace.operators.shaping import conform, lower_names
+from millrace.sources.buckets import Buckets
 from millrace.sources.catalog import external_table
 from millrace.sources.parquet import read_parquet, replace_partitions, stored_partitions
 from millrace.sources.versioned import VersionedTable
@@ -23,6 +25,9 @@ from millrace.streaming.changelog import ChangelogTable
 
 logger = logging.getLogger(__name__)
 
+# About what a value takes in Parquet. It sizes the first load's buckets; folds go by real sizes.
+_VALUE_BYTES = 8
+
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -53,10 +58,10 @@ class LoadReport(NamedTuple):
 class Lakehouse:
     """The folders ``curated``, ``mart`` and ``set_aside`` of one table, under ``folder``.
 
-    A load adds only its changed rows to the curated folder, as to a ``ChangelogTable``, so read the
-    table through ``current``. The mart has a Parquet folder per month of ``curated_date``. A
-    refresh rewrites the month of the run and the ``mart_months`` before it; older months are
-    frozen.
+    The first load is stored in buckets by key. Later ones add only their changed rows, as to a
+    ``ChangelogTable``, so read the table through ``current``. The mart has a Parquet folder per
+    month of ``curated_date``. A refresh rewrites the month of the run and the ``mart_months``
+    before it, and reads only the loads of that time; older months are frozen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: LoadSpec, mart_months: int = 2):
@@ -69,7 +74,17 @@ class Lakehouse:
 
     def current(self) -> DataFrame:
         """The curated table: for each key the row of the last load that wrote it."""
-        return self._changelog(self.curated.read([]).schema).latest()
+        return self._changelog(self.curated.schema).latest()
+
+    def written_since(self, day: date) -> DataFrame:
+        """The curated rows that were last written on or after ``day``.
+
+        A part is named after its last load, and later parts win. So earlier ones are not even read.
+        """
+        dated = [name for name in self.curated.parts if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+        earlier = [name for name in dated if name < day.isoformat()]
+        rows = self._changelog(self.curated.schema).latest(without=earlier)
+        return rows.where(F.col("curated_date") >= day)
 
     def load(self, staging_path: str, run_date: date) -> LoadReport:
         """Merge the extract of ``run_date`` into the curated table and refresh the mart.
@@ -94,22 +109,19 @@ class Lakehouse:
     def refresh_mart(self, run_date: date) -> None:
         """Rewrite the recent months from the curated table, emptying those it has no rows for."""
         start = months_before(run_date, self._mart_months)
-        recent = self._mart_rows().where(F.col("curated_date") >= start)
+        recent = _by_month(self.written_since(start))
         stored = stored_partitions(self._spark, self.mart_path, "month_key")
         in_window = [month for month in stored if month >= f"{start:%Y%m}"]
         replace_partitions(recent, self.mart_path, "month_key", in_window)
 
     def serve_mart(self, name: str) -> DataFrame:
         """Register the mart's folders as the external table ``name`` and return that table."""
-        schema = self._mart_rows().schema
+        schema = _by_month(self.curated.read([])).schema
         return external_table(self._spark, name, self.mart_path, schema, ["month_key"])
 
     def _staged(self, staging_path: str) -> DataFrame:
         return lower_names(read_parquet(self._spark, staging_path))
 
-    def _mart_rows(self) -> DataFrame:
-        return self.current().withColumn("month_key", month_key("curated_date"))
-
     def _changelog(self, schema: StructType) -> ChangelogTable:
         keys = self._spec.keys
         return ChangelogTable(self.curated, schema, keys, ["curated_date"], in_order=True)
@@ -141,19 +153,23 @@ class Lakehouse:
         # A key's latest row is recent whenever any of its rows is, so the filter can go first.
         recent = within_lookback(spec.modified, run_date, spec.lookback_days)
         changes = curate(extract.where(keyed & recent))
-        table = IncrementalTable(self.curated, "append_new_columns")
-        if not table.loaded:
-            table.full_refresh(curate(extract.where(keyed)), run_date)
+        if not IncrementalTable(self.curated).loaded:
+            rows = curate(extract.where(keyed))
+            size = report.distinct_keys * len(rows.columns) * _VALUE_BYTES
+            buckets = Buckets.for_size(spec.keys, size)
+            self.curated.replace(buckets.arrange(rows), run_date.isoformat(), buckets)
         elif run_date > date.fromisoformat(self.curated.label):
-            schema = evolve_schema(
-                self.curated.read([]).schema, changes.schema, "append_new_columns"
-            )
+            schema = evolve_schema(self.curated.schema, changes.schema, "append_new_columns")
             self._changelog(schema).merge(conform(changes, schema), run_date.isoformat())
         else:
             # A day that is loaded again cannot win by its date, so it is merged for good.
-            merged = delete_insert(
-                self.current(), conform(changes, self.current().schema), spec.keys
-            )
-            self.curated.replace(merged, self.curated.label)
+            schema = self.curated.schema
+            merged = delete_insert(self.current(), conform(changes, schema), spec.keys)
+            buckets = self._changelog(schema).buckets(self.curated.parts.values())
+            self.curated.replace(buckets.arrange(merged), self.curated.label, buckets)
         self.refresh_mart(run_date)
         return report
+
+
+def _by_month(curated: DataFrame) -> DataFrame:
+    return curated.withColumn("month_key", month_key("curated_date"))

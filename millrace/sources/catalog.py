@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from millrace.execution import small_table
-from millrace.functions.columns import quote_name
+from millrace.functions.columns import quote_name, sql_string
 from millrace.sources.folders import Folder
 from millrace.sources.versioned import VersionedTable
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create the catalog schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {sql_string(location)}")
 
 
 def external_table(
@@ -38,7 +38,7 @@ def external_table(
     layout = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {table} ({columns.toDDL()}) USING parquet {layout} "
-        f"LOCATION {_literal(Folder(spark, location).uri)}"
+        f"LOCATION {sql_string(Folder(spark, location).uri)}"
     )
     if partition_by:
         spark.catalog.recoverPartitions(table)
@@ -54,7 +54,7 @@ def serve_table(storage: VersionedTable, name: str) -> DataFrame:
     (location,) = storage.parts.values()
     if spark.catalog.tableExists(table) and spark.table(table).dtypes == rows.dtypes:
         _require_external(spark, table)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(location)}")
         return spark.table(table)
     return external_table(spark, name, location, rows.schema)
 
@@ -103,7 +103,3 @@ def _require_external(spark: SparkSession, table: str) -> None:
 
 def _identifier(name: str) -> str:
     return ".".join(map(quote_name, name.split(".")))
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,8 +15,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.sources.buckets import Buckets
 from millrace.sources.folders import Folder
-from millrace.sources.parquet import read_parquet
+from millrace.sources.parquet import read_parquet, write_parquet
 
 _NOTE = "_contents.json"
 _PART = "table_part"
@@ -57,6 +58,11 @@ class VersionedTable:
         """The location of each part by its name, oldest first."""
         return {name: f"{self._folder.uri}/{path}" for name, path in self._parts().items()}
 
+    @property
+    def schema(self) -> StructType:
+        """The columns that the last completed write gave the table."""
+        return StructType.fromJson(self._written().schema)
+
     def holds(self, label: str) -> bool:
         """Whether ``label`` belongs to the last write or to an appended part."""
         contents = self._contents()
@@ -64,20 +70,20 @@ class VersionedTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table as it stands now, or only those of the named ``parts`` that it has."""
-        contents = self._contents()
-        if contents is None:
-            raise FileNotFoundError(f"no table has been written at {self._folder.uri}")
+        contents = self._written()
         names = contents.parts if parts is None else contents.parts.keys() & set(parts)
         paths = sorted(f"{self._folder.uri}/{contents.parts[name]}" for name in names)
         return read_parquet(self.spark, *paths, schema=StructType.fromJson(contents.schema))
 
-    def read_or_empty(self, schema: StructType) -> DataFrame:
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows of the given schema before the first write."""
         return self.read() if self.exists() else read_parquet(self.spark, schema=schema)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, label, kept={})
+    def replace(
+        self, rows: DataFrame, label: str | None = None, buckets: Buckets | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, if wanted in the ``buckets`` they are arranged for."""
+        self._write(rows, label, kept={}, save=buckets.write if buckets else write_parquet)
 
     def replace_if(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
         """Make ``rows`` the whole table, unless ``check`` raises on them as written."""
@@ -115,11 +121,12 @@ class VersionedTable:
         kept: dict[str, str],
         part: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        save: Callable[[DataFrame, str], None] = write_parquet,
     ) -> None:
         version = f"{max(map(int, self._versions()), default=0) + 1:08d}"
         target = f"{self._folder.make(version)}/rows"
         if part is None:
-            rows.write.parquet(target)
+            save(rows, target)
             written = {label or version: f"{version}/rows"}
         else:
             rows.withColumnRenamed(part, _PART).write.partitionBy(_PART).parquet(target)
@@ -153,6 +160,11 @@ class VersionedTable:
     def _contents(self) -> _Contents | None:
         return next(iter(self._recent(1).values()), None)
 
+    def _written(self) -> _Contents:
+        if (contents := self._contents()) is None:
+            raise FileNotFoundError(f"no table has been written at {self._folder.uri}")
+        return contents
+
     def _parts(self) -> dict[str, str]:
         contents = self._contents()
         return contents.parts if contents else {}

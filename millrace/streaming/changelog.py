@@ -1,12 +1,15 @@
 """A table that holds the current row of each key of a change stream."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.latest import latest_per_key
+from millrace.operators.unions import union_all
+from millrace.sources.buckets import Buckets
+from millrace.sources.folders import Folder
 from millrace.sources.parquet import read_parquet
 from millrace.sources.versioned import VersionedTable
 
@@ -18,9 +21,10 @@ class ChangelogTable:
     ``deleted``. Deletes are kept as markers, so that a late, older change cannot revive its key.
 
     A batch writes only its own net changes. They are folded into the main part every
-    ``fold_every`` batches, so the whole table is not rewritten for each small batch. If the
-    caller knows that batches come ``in_order``, each greater than all before it, the main part
-    never wins against them and is read once instead of twice.
+    ``fold_every`` batches, so the whole table is not rewritten for each small batch. A folded main
+    part is bucketed by key, so that neither a read nor the next fold shuffles it. If the caller
+    knows that batches come ``in_order``, each greater than all before it, the main part never wins
+    against them and is read once instead of twice.
     """
 
     def __init__(
@@ -41,34 +45,38 @@ class ChangelogTable:
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply one batch. A replayed batch changes nothing."""
-        if self.storage.holds(label):
-            return
-        net = latest_per_key(changes, self._keys, self._order_by)
-        parts = list(self.storage.parts.values())
-        if len(parts) < self._fold_every:
-            self.storage.append(net, label)
-        else:
-            recent = self._read(parts[1:]).unionByName(net)
-            self.storage.replace(self._folded(self._read(parts[:1]), recent), label)
+        self.storage.append(latest_per_key(changes, self._keys, self._order_by), label)
+        if len(parts := list(self.storage.parts.values())) > self._fold_every:
+            buckets = self.buckets(parts)
+            folded = union_all(map(buckets.arrange, self._winners(parts)))
+            self.storage.replace(folded, self.storage.label, buckets)
 
-    def latest(self) -> DataFrame:
-        """The deciding change of every key ever seen, deletes included."""
+    def latest(self, without: Collection[str] = ()) -> DataFrame:
+        """The deciding change of every key, deletes included, if wanted ``without`` some parts."""
         # The parts are listed once, since the stream that keeps the table may fold it meanwhile.
-        parts = list(self.storage.parts.values())
-        main = self._read(parts[:1])
-        return self._folded(main, self._read(parts[1:])) if len(parts) > 1 else main
+        parts = [path for name, path in self.storage.parts.items() if name not in without]
+        return union_all(self._winners(parts)) if parts else self._read([])
 
     def current(self) -> DataFrame:
         """The rows of the keys that are not deleted, as the table stands now."""
         return self.latest().where(~F.col("deleted")).drop("deleted")
 
+    def buckets(self, locations: Collection[str]) -> Buckets:
+        """The layout for a main part that is as large as these parts together."""
+        size = sum(Folder(self.storage.spark, location).size() for location in locations)
+        return Buckets.for_size(self._keys, size)
+
     def _read(self, locations: Sequence[str]) -> DataFrame:
         return read_parquet(self.storage.spark, *locations, schema=self._schema)
 
-    def _folded(self, main: DataFrame, recent: DataFrame) -> DataFrame:
-        """Only the main part's rows whose key changed since take part in the aggregation."""
-        changed, contested = recent.select(self._keys), recent
+    def _winners(self, parts: Sequence[str]) -> list[DataFrame]:
+        """The first part's rows whose key has not changed since, and the winners of the others."""
+        main = self.buckets(parts).read(self.storage.spark, parts[0], self._schema)
+        if len(parts) == 1:
+            return [main]
+        contested = self._read(parts[1:])
+        changed = contested.select(self._keys)
         if not self._in_order:
-            contested = main.join(changed, self._keys, "left_semi").unionByName(recent)
-        winners = latest_per_key(contested, self._keys, self._order_by)
-        return main.join(changed, self._keys, "left_anti").unionByName(winners).select(main.columns)
+            contested = contested.unionByName(main.join(changed, self._keys, "left_semi"))
+        untouched = main.join(changed, self._keys, "left_anti").select(main.columns)
+        return [untouched, latest_per_key(contested, self._keys, self._order_by)]
