@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame
 
 from millrace import plans
 from millrace.session import build_session
-from millrace.streaming.topics import BrokerTopic, Source
+from millrace.sources.databases import Database
+from millrace.streaming.consumers import ConsumerGroup
+from millrace.streaming.topics import BrokerTopic, FolderTopic, Source, Subscription
 
 Job = Callable[..., DataFrame]
 
 _EPILOG = """Settings such as a database, a store or a pace are JSON objects. Write @FILE to read
 one from a file, which keeps passwords out of the process list. A key is always given as a file.
-The source of a stream job is a data folder, or an object that gives a broker's topic per table."""
+The source of a stream job is a data folder, or an object that gives a topic per table. A topic is a
+folder, an object with its "path" and "partitions", or one with a broker's "servers" and a "name".
+To read a folder as a consumer group, add "group" and "starting"."""
 
 _PARSERS: dict[object, Callable[[str], Any]] = {
     str: str,
@@ -90,6 +94,10 @@ def _argument_settings(annotation: Any) -> dict[str, Any] | None:
     """How ``argparse`` reads a value of this type; none if it cannot."""
     if annotation == Source:
         return {"type": _source}
+    if annotation == str | Database:
+        return {"type": lambda text: Database(**_json_object(text)) if _is_json(text) else text}
+    if annotation in (BrokerTopic, FolderTopic, Subscription):
+        return {"type": lambda text: _topic(_json_object(text) if _is_json(text) else text)}
     origin, inner = typing.get_origin(annotation), typing.get_args(annotation)
     if origin is types.UnionType:
         return _argument_settings(inner[0])
@@ -107,9 +115,24 @@ def _argument_settings(annotation: Any) -> dict[str, Any] | None:
 
 
 def _source(text: str) -> Source:
-    if not text.startswith(("{", "@")):
+    if not _is_json(text):
         return text
-    return {table: BrokerTopic(**topic) for table, topic in _json_object(text).items()}
+    return {table: _topic(topic) for table, topic in _json_object(text).items()}
+
+
+def _topic(settings: str | dict[str, Any]) -> Subscription:
+    if isinstance(settings, str):
+        return FolderTopic(settings)
+    if "servers" in settings:
+        return BrokerTopic(**settings)
+    if "group" not in settings:
+        return FolderTopic(**settings)
+    group, starting = settings.pop("group"), settings.pop("starting", "earliest")
+    return ConsumerGroup(FolderTopic(**settings), group, starting)
+
+
+def _is_json(text: str) -> bool:
+    return text.startswith(("{", "@"))
 
 
 def _json_object(text: str) -> dict[str, Any]:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.execution import broadcast_if_small, checkpoint, small_table
+from millrace.execution import Scratch, broadcast_if_small, checkpoint, small_table
 from millrace.functions.columns import ColumnOrName
 from millrace.functions.numbers import floor_divide
+from millrace.operators.joins import join_null_safe
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -42,6 +43,47 @@ def sequence_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     )
 
 
+def number_in_groups(
+    rows: DataFrame, group: str, name: str, firsts: Sequence[int], scratch: Scratch
+) -> tuple[DataFrame, list[int]]:
+    """Number the rows of each of a few groups without gaps, in the order in which they come.
+
+    ``group`` holds indexes into ``firsts``, the number at which each group begins. The numbers at
+    which they go on are returned too. Nothing is shuffled, so a group may have any size: each task
+    numbers its own share of a group, which is then shifted by the shares of the tasks before it.
+    """
+    arrived = rows.withColumn("_arrival", F.monotonically_increasing_id())
+    serial = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    grouped = arrived.sortWithinPartitions(group, "_arrival").drop("_arrival")
+    placed = scratch.keep(grouped.withColumns(serial)).rows
+    shares = placed.groupBy("_task", group).agg(F.min("_serial"), F.count("*")).collect()
+    shifts, next_numbers = [], list(firsts)
+    for task, index, first_serial, size in sorted(shares):
+        shifts.append((task, index, next_numbers[index] - first_serial))
+        next_numbers[index] += size
+    shift = small_table(rows.sparkSession, shifts, f"_task int, {group} int, _shift bigint")
+    shifted = placed.join(broadcast_if_small(shift, size=24 * len(shifts)), ["_task", group])
+    return shifted.select(*rows.columns, F.expr("_serial + _shift").alias(name)), next_numbers
+
+
+def position_in_key(
+    rows: DataFrame, keys: Sequence[str], order: str, name: str, block_size: int = 2**16
+) -> DataFrame:
+    """Add a column that numbers each key's rows from 1 by ``order``, distinct whole numbers.
+
+    A plain ``row_number`` sorts all rows of a key in one task. Here they are numbered inside blocks
+    of ``block_size`` values of ``order``, and shifted by the key's rows in the blocks before.
+    """
+    blocked = rows.withColumn("_block", floor_divide(F.col(order), block_size))
+    block = [*keys, "_block"]
+    through = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
+    shifts = blocked.groupBy(block).count().withColumn("_shift", through - F.col("count"))
+    in_block = F.row_number().over(Window.partitionBy(block).orderBy(order))
+    later_blocks = shifts.where("_shift > 0").drop("count")
+    shifted = join_null_safe(blocked.withColumn(name, in_block), later_blocks, block, "left")
+    return shifted.select(*rows.columns, (F.coalesce("_shift", F.lit(0)) + F.col(name)).alias(name))
+
+
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,7 @@
 """Two broker topics: a changelog of business profiles, and those businesses' transactions."""
 
 from millrace.plans.business.landing import topic_file_landing, topic_table_sink
+from millrace.plans.business.polled import polled_profiles_run
 from millrace.plans.business.transactions import (
     business_profiles_table,
     business_transactions_enriched,
@@ -13,6 +14,7 @@ __all__ = [
     "business_transactions_enriched",
     "business_transactions_live_join",
     "business_transactions_parse",
+    "polled_profiles_run",
     "topic_file_landing",
     "topic_table_sink",
 ]

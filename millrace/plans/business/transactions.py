@@ -70,9 +70,7 @@ def business_transactions_enriched(
     output = workspace.table("enriched_transactions")
 
     def enrich(transactions: DataFrame, label: str) -> None:
-        current = profiles.current().select("business_id", *PROFILE_FIELDS)
-        joined = transactions.join(current, "business_id")
-        append_batch(output, joined.select(*TRANSACTION_FIELDS, *PROFILE_FIELDS), label)
+        append_batch(output, with_current_profile(transactions, profiles), label)
 
     streams = {
         "profiles": _profile_stream(messages, profiles),
@@ -107,6 +105,12 @@ def business_transactions_live_join(
     return output.read()
 
 
+def with_current_profile(transactions: DataFrame, profiles: ChangelogTable) -> DataFrame:
+    """The transactions whose business is in the table as it stands now, with its profile."""
+    current = profiles.current().select("business_id", *PROFILE_FIELDS)
+    return transactions.join(current, "business_id").select(*TRANSACTION_FIELDS, *PROFILE_FIELDS)
+
+
 def _with_profile_at_turn(
     transactions: DataFrame, arriving: DataFrame, stored: DataFrame
 ) -> DataFrame:

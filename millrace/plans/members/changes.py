@@ -22,10 +22,7 @@ def member_replica(
     workspace: Workspace, source: Source, pace: Pace
 ) -> tuple[ChangelogTable, DataStreamWriter]:
     """The stored member table, and the stream that keeps it current once it is run."""
-    envelopes = _envelopes(workspace.spark, source, pace)
-    changes = capture.as_changelog(envelopes, ["member_id", "log_pos"])
-    members = ChangelogTable(workspace.table("members"), changes.schema, ["member_id"], ["log_pos"])
-    return members, each_batch(changes, members.merge)
+    return _replica(workspace, _envelopes(workspace.spark, source, pace))
 
 
 def member_table_replica(
@@ -74,16 +71,18 @@ def change_topic_ingest(
     """Consume a topic of JSON change envelopes into raw files, a typed log and the member replica.
 
     The log has a folder per ``outcome``: changes with both row images, tombstones, and quarantined
-    messages, which keep their partition, offset and value. The result has a row per message.
+    messages, which keep their partition, offset and value. The replica follows the log, so each
+    message is decoded once. The result has a row per message.
     """
     workspace, messages = Workspace(spark, output_dir), topic.subscribe(spark, pace)
     refused = F.when(F.col("outcome") == "quarantined", F.col("value"))
     decoded = _decoded(messages).withColumn("value", refused)
     log = FileSink(workspace.path("change_log"), partition_by=["outcome"])
+    logged = log.stream(spark, decoded.schema, pace).where(F.col("outcome") == "change")
     streams = {
         "raw_messages": FileSink(workspace.path("raw_messages")).writer(messages),
         "change_log": log.writer(decoded),
-        "members": member_replica(workspace, {"member_changes": topic}, pace)[1],
+        "logged_members": _replica(workspace, logged)[1],
     }
     run_streams(workspace, streams, pace)
     return log.read(spark, decoded.schema).select(
@@ -121,6 +120,12 @@ def portable_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _replica(workspace: Workspace, envelopes: DataFrame) -> tuple[ChangelogTable, DataStreamWriter]:
+    changes = capture.as_changelog(envelopes, ["member_id", "log_pos"])
+    members = ChangelogTable(workspace.table("members"), changes.schema, ["member_id"], ["log_pos"])
+    return members, each_batch(changes, members.merge)
+
+
 def _decoded(messages: DataFrame) -> DataFrame:
     return capture.decode_envelopes(messages, "member_id", MEMBER_ROW)
 

@@ -1,6 +1,8 @@
 """Listing a folder and keeping small notes in it, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -69,6 +71,23 @@ class Folder:
         self._made.add(name)
         return f"{self.uri}/{name}"
 
+    @contextmanager
+    def drafted(self, name: str) -> Iterator[str]:
+        """Give the block the name of a hidden subfolder to fill, which then becomes ``name``.
+
+        Where a folder is renamed in one step, as on HDFS or a mount, readers see all of it or none.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.make(draft)
+        try:
+            yield draft
+            taken = self.holds(name) or not self._files.rename(*map(self._child, (draft, name)))
+            # Hadoop moves a folder into one that has taken the name in the meantime.
+            if taken or self.holds(f"{name}/{draft}"):
+                raise FileExistsError(f"{self.uri}/{name}")
+        finally:
+            self.discard_own(keep=self._made - {draft})
+
     def discard_own(self, keep: set[str]) -> None:
         """Remove the subfolders that this very object made, other than those in ``keep``."""
         for name in self._made - keep:

@@ -1,31 +1,87 @@
-"""Fetching what is new in a source that cannot be streamed."""
+"""Fetching what is new in a source that cannot be streamed, into a table or a topic.
 
-from collections.abc import Callable
+A poll takes the rows whose whole-number id is above a cursor, or all rows if there is none yet.
+Its upper end is fixed first, so rows that arrive meanwhile are left for the next. Both bounds are
+pushed into the source, be it files or a database.
+"""
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.cursor import Cursor
+from millrace.sources.databases import Database
+from millrace.sources.parquet import read_table
 from millrace.sources.versioned import VersionedTable
+from millrace.streaming.topics import Topic, to_messages
+
+
+class Poll(NamedTuple):
+    """Where a poller stands. ``until`` is the upper end of a poll that has begun but not ended."""
+
+    producer: str
+    poll_no: int = 0
+    cursor: int | None = None
+    until: int | None = None
+
 
+def polled_table(
+    spark: SparkSession, source: str | Database, table: str, id_column: str
+) -> DataFrame:
+    """A table of a data folder, or of a database, which tasks then read by ranges of the id."""
+    if isinstance(source, Database):
+        return source.read(spark, table, source.extent(spark, table, id_column))
+    return read_table(spark, source, table)
 
-def poll_incrementing(
-    source: DataFrame,
-    target: VersionedTable,
-    id_column: str,
-    render: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> int | None:
-    """Append the source rows above the highest id fetched so far, and return the new cursor.
 
-    The upper end is fixed first, so rows that arrive during the poll are left for the next. The
-    cursor is the label of the appended rows: it is saved once they are stored and never before.
-    Both bounds are pushed into the source, be it files or a database. ``render`` turns the fetched
-    rows into those that are stored.
+def poll_incrementing(source: DataFrame, target: VersionedTable, id_column: str) -> int | None:
+    """Append the new source rows to a table, and return the new cursor.
+
+    The cursor is the label of the appended rows: it is saved once they are stored and never before.
     """
-    row_id = F.col(id_column)
     cursor = None if target.label is None else int(target.label)
-    unseen = source if cursor is None else source.where(row_id > cursor)
-    highest = unseen.agg(F.max(row_id)).first()[0]
-    if highest is None:
+    until = _highest(source, id_column, cursor)
+    if until is None:
         return cursor
-    target.append(render(unseen.where((row_id <= highest) | row_id.isNull())), str(highest))
-    return highest
+    target.append(_fetched(source, id_column, cursor, until), str(until))
+    return until
+
+
+def poll_into_topic(source: DataFrame, topic: Topic, id_column: str, position: Cursor) -> Poll:
+    """Publish the new source rows as JSON messages, keyed by the id, with the header ``poll_no``.
+
+    A poll notes its number and upper end, sends, and only then moves the cursor. After a stop in
+    between, the next call repeats that very send and nothing more, however the source has grown.
+    So the topic can tell whether it has it already. Polls that find nothing are counted too.
+    """
+
+    def saved(poll: Poll) -> Poll:
+        position.save(json.dumps(poll._asdict()))
+        return poll
+
+    poll = Poll(**json.loads(last)) if (last := position.load()) else Poll(uuid.uuid4().hex)
+    if poll.until is None:
+        until = _highest(source, id_column, poll.cursor)
+        poll = saved(poll._replace(poll_no=poll.poll_no + 1, until=until))
+    if poll.until is None:
+        return poll
+    rows = _fetched(source, id_column, poll.cursor, poll.until)
+    topic.send(to_messages(rows, id_column, poll_no=poll.poll_no), poll.producer, poll.poll_no)
+    return saved(poll._replace(cursor=poll.until, until=None))
+
+
+def _unseen(source: DataFrame, id_column: str, cursor: int | None) -> DataFrame:
+    return source if cursor is None else source.where(F.col(id_column) > cursor)
+
+
+def _highest(source: DataFrame, id_column: str, cursor: int | None) -> int | None:
+    (highest,) = _unseen(source, id_column, cursor).agg(F.max(id_column)).first()
+    return None if highest is None else int(highest)
+
+
+def _fetched(source: DataFrame, id_column: str, cursor: int | None, until: int) -> DataFrame:
+    row_id = F.col(id_column)
+    return _unseen(source, id_column, cursor).where((row_id <= until) | row_id.isNull())

@@ -35,12 +35,14 @@ def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     After a failure Spark replays the last batch under the same label, by which a table can skip
     it. The label includes the stream's identity, because batch numbers restart with a new stream.
     """
+    return stream.writeStream.foreachBatch(
+        lambda batch, number: handle(batch, f"{stream_id(batch)}-{number}")
+    )
 
-    def labelled(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
 
-    return stream.writeStream.foreachBatch(labelled)
+def stream_id(batch: DataFrame) -> str:
+    """The identity of the stream whose batch is being handled. It lasts as long as its position."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def run_streams(

@@ -18,6 +18,8 @@ from millrace.sources.folders import Folder
 from millrace.sources.json_files import EXACT_TIMES, read_json
 from millrace.sources.parquet import read_parquet
 from millrace.sources.versioned import VersionedTable
+from millrace.streaming.running import CATCH_UP, Pace
+from millrace.streaming.topics import parquet_stream
 
 _WRITE_OPTIONS = {"parquet": {}, "json": EXACT_TIMES, "csv": WRITE_OPTIONS}
 _READERS = {"parquet": read_parquet, "json": read_json, "csv": read_csv}
@@ -59,9 +61,18 @@ class FileSink:
         if self.format == "csv":
             # In a stream's output Spark would look for declared partition columns in the header.
             declared = StructType([f for f in schema if f.name not in self.partition_by])
-        rows = conform(_READERS[self.format](spark, self.path, schema=declared), schema)
+        return self._as_written(_READERS[self.format](spark, self.path, schema=declared), schema)
+
+    def stream(self, spark: SparkSession, schema: StructType, pace: Pace = CATCH_UP) -> DataFrame:
+        """The rows of a Parquet sink as a stream, so that a later step can follow this one."""
+        Folder(spark, self.path).create()
+        partitions_last = sorted(schema, key=lambda field: field.name in self.partition_by)
+        rows = parquet_stream(spark, StructType(partitions_last), pace).load(self.path)
+        return self._as_written(rows, schema)
+
+    def _as_written(self, rows: DataFrame, schema: StructType) -> DataFrame:
         decoded = {name: F.url_decode(name) for name in self._text_partitions(schema)}
-        return rows.replace(_EMPTY_TEXT, "", list(decoded)).withColumns(decoded)
+        return conform(rows, schema).replace(_EMPTY_TEXT, "", list(decoded)).withColumns(decoded)
 
     def _text_partitions(self, schema: StructType) -> list[str]:
         return [name for name in self.partition_by if schema[name].dataType == StringType()]

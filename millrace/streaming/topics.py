@@ -1,20 +1,28 @@
 """Where streams come from: arriving files and topics of keyed messages."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from millrace.execution import Scratch
+from millrace.operators.ordering import number_in_groups
+from millrace.operators.shaping import conform
 from millrace.sources.folders import Folder
 from millrace.sources.json_files import EXACT_TIMES
 from millrace.sources.parquet import read_table, table_path
-from millrace.streaming.running import CATCH_UP, Pace
+from millrace.streaming.running import CATCH_UP, Pace, stream_id
 
-_MESSAGE = """
-    key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"""
+_SENT = """
+    key binary, value binary, topic string, timestamp timestamp,
+    headers array<struct<key: string, value: binary>>"""
+_MESSAGE = f"{_SENT}, partition int, offset bigint"
+_NOTE = "_send.json"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -24,23 +32,112 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CAT
         # Spark streams a folder or a pattern, and only a pattern can stand for a single file.
         folder, _, leaf = path.rpartition("/")
         path = f"{folder}/{{{leaf}}}"
-    return _files(spark, read_table(spark, data_dir, name).schema, pace).load(path)
+    return parquet_stream(spark, read_table(spark, data_dir, name).schema, pace).load(path)
+
+
+def parquet_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
+    """A reader of arriving Parquet files, in batches of the size that the pace allows."""
+    limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
+    if pace.files_per_batch:
+        limit = {"maxFilesPerTrigger": pace.files_per_batch}
+    return spark.readStream.format("parquet").schema(schema).options(**limit)
+
+
+class _Progress(NamedTuple):
+    """How far a folder topic has come: its sends, next offsets and each producer's last number."""
+
+    sends: int
+    offsets: list[int]
+    producers: dict[str, int]
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as files, for where there is no broker. Each message is delivered once."""
+    """A partitioned topic kept as Parquet files, for where there is no broker.
+
+    Messages with equal keys share a partition, and those without a key are dealt in turn. Each
+    partition's offsets count from 0 without gaps. The partitions only number the messages: any
+    number of tasks write and read one, so a hot key slows nothing down.
+
+    Each send is a subfolder that appears at once, which takes a file system that renames folders in
+    one step. Of two sends at the same time one fails and can be repeated.
+    """
 
     path: str
+    partitions: int = 8
+
+    def __post_init__(self):
+        if self.partitions < 1:
+            raise ValueError(f"a topic has at least one partition, not {self.partitions}")
+
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def send(self, messages: DataFrame, producer: str, number: int) -> None:
+        """Publish a table of ``key`` and ``value``, all or nothing, in the order of its rows.
+
+        ``topic``, ``timestamp`` and ``headers`` are taken along if they are there. A producer gives
+        its sends rising numbers. One with a number that it has reached before is a repeat and is
+        ignored, so after a stop at any point it is simply made again.
+        """
+        folder = Folder(messages.sparkSession, self.path)
+        before = self._progress(folder)
+        if producer in before.producers and number <= before.producers[producer]:
+            return
+        if len(before.offsets) != self.partitions:
+            raise ValueError(f"{self.name} has {len(before.offsets)} partitions for good")
+        with Scratch(messages.sparkSession) as scratch:
+            numbered, ends = number_in_groups(
+                self._addressed(messages), "partition", "offset", before.offsets, scratch
+            )
+            if ends == before.offsets:
+                return
+            after = _Progress(before.sends + 1, ends, before.producers | {producer: number})
+            with folder.drafted(f"{after.sends:010d}") as draft:
+                numbered.write.parquet(f"{folder.uri}/{draft}", mode="append")
+                folder.write_text(f"{draft}/{_NOTE}", json.dumps(after._asdict()))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer of a stream of ``key`` and ``value`` to the topic."""
-        return messages.writeStream.format("parquet").option("path", self.path)
+        """A writer of a stream of ``key`` and ``value`` to the topic, with a send per batch."""
+        return messages.writeStream.foreachBatch(
+            lambda batch, number: self.send(batch, stream_id(batch), number)
+        )
 
     def subscribe(self, spark: SparkSession, pace: Pace = CATCH_UP) -> DataFrame:
-        """All messages, in a broker's columns. Those that the files lack are null."""
+        """All messages from the earliest, once each and in a broker's columns.
+
+        Sends arrive in their order, but a batch can end inside one: go by ``offset`` where order
+        matters. Parquet files that another tool puts into the folder are delivered as they are.
+        """
         Folder(spark, self.path).create()
-        return _files(spark, _MESSAGE, pace).load(self.path)
+        return parquet_stream(spark, _MESSAGE, pace).load(self.path, recursiveFileLookup=True)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages so far, as a table."""
+        Folder(spark, self.path).create()
+        return spark.read.schema(_MESSAGE).parquet(self.path, recursiveFileLookup=True)
+
+    def end_offsets(self, spark: SparkSession) -> list[int]:
+        """For each partition, the offset that its next message will get."""
+        return self._progress(Folder(spark, self.path)).offsets
+
+    def _progress(self, folder: Folder) -> _Progress:
+        if sends := [name for name in folder.names() if name.isdigit()]:
+            return _Progress(**json.loads(folder.read_text(f"{sends[-1]}/{_NOTE}")))
+        return _Progress(0, [0] * self.partitions, {})
+
+    def _addressed(self, messages: DataFrame) -> DataFrame:
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+        lot = F.when(F.isnull("key"), turn).otherwise(F.xxhash64("key"))
+        return conform(messages, StructType.fromDDL(_SENT)).withColumns(
+            {
+                "topic": F.coalesce("topic", F.lit(self.name)),
+                "timestamp": F.coalesce("timestamp", F.current_timestamp()),
+                "partition": F.pmod(lot, F.lit(self.partitions)).cast("int"),
+            }
+        )
 
 
 @dataclass(frozen=True)
@@ -52,23 +149,39 @@ class BrokerTopic:
     starting: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def send(self, messages: DataFrame, producer: str, number: int) -> None:
+        """Publish a table of ``key`` and ``value``. The connector cannot tell a repeated send."""
+        messages.write.format("kafka").options(**self._connection, topic=self.name).save()
+
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer of a stream of ``key`` and ``value`` to the topic."""
         return messages.writeStream.format("kafka").options(**self._connection, topic=self.name)
 
     def subscribe(self, spark: SparkSession, pace: Pace = CATCH_UP) -> DataFrame:
         """The topic's messages. Batches are sized by the option ``maxOffsetsPerTrigger``."""
-        reader = spark.readStream.format("kafka").options(**self._connection)
+        reader = spark.readStream.format("kafka").options(**self._connection, includeHeaders=True)
         return reader.options(subscribe=self.name, startingOffsets=self.starting).load()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the broker still holds, as a table."""
+        reader = spark.read.format("kafka").options(**self._connection, includeHeaders=True)
+        return reader.load(subscribe=self.name)
+
     @property
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
+class Subscription(Protocol):
+    """Whatever gives a stream of messages: a topic, or a consumer group's view of one."""
+
+    def subscribe(self, spark: SparkSession, pace: Pace = CATCH_UP) -> DataFrame:
+        """The messages, in a broker's columns."""
+
+
 Topic = BrokerTopic | FolderTopic
 # What a stream job reads: a data folder, or the topic that carries each table.
-Source = str | Mapping[str, Topic]
+Source = str | Mapping[str, Subscription]
 
 
 def stream_source(
@@ -84,23 +197,31 @@ def stream_source(
     return decode(source[name].subscribe(spark, pace))
 
 
-def to_messages(rows: DataFrame, key: str) -> DataFrame:
+def to_messages(rows: DataFrame, key: str, **headers: object) -> DataFrame:
     """Each row as a UTF-8 JSON message of all its columns, keyed by the text of one."""
-    return rows.select(
+    messages = rows.select(
         F.col(key).cast("string").cast("binary").alias("key"),
         F.to_json(F.struct("*"), EXACT_TIMES).cast("binary").alias("value"),
     )
+    entries = [
+        F.struct(F.lit(name).alias("key"), F.lit(str(value).encode()).alias("value"))
+        for name, value in headers.items()
+    ]
+    return messages.withColumn("headers", F.array(*entries)) if entries else messages
 
 
 def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """Undo ``to_messages``, keeping the key as ``message_key``. A damaged message is an error."""
-    row = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
-    keyed = messages.select(F.col("key").cast("string").alias("message_key"), row.alias("row"))
-    return keyed.select("message_key", "row.*")
+    key = F.col("key").cast("string").alias("message_key")
+    return messages.select(key, message_row(schema).alias("row")).select("message_key", "row.*")
 
 
-def _files(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
-    limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
-    if pace.files_per_batch:
-        limit = {"maxFilesPerTrigger": pace.files_per_batch}
-    return spark.readStream.format("parquet").schema(schema).options(**limit)
+def message_row(schema: StructType | str) -> Column:
+    """The row in a message's JSON value as a struct; null without a value, an error if damaged."""
+    return F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
+
+
+def header(name: str) -> Column:
+    """The text of a message's last header of that name; null if it has none."""
+    entries = F.filter("headers", lambda entry: entry["key"] == name)
+    return F.try_element_at(entries, F.lit(-1))["value"].cast("string")

@@ -2,13 +2,16 @@
 
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,23 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).where(F.raise_error(F.rand().cast("string")).isNull())
 
 
+@contextmanager
+def outage(
+    owner: type, method: str, after: int = 1, raised: type[Exception] = OSError
+) -> Iterator[None]:
+    """Expect a made-up error to stop the block, right ``after`` so many calls have ended."""
+    original, calls = getattr(owner, method), count(1)
+
+    def call_then_fail(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        if next(calls) == after:
+            raise OSError("made-up outage")
+        return result
+
+    with mock.patch.object(owner, method, call_then_fail), pytest.raises(raised, match="made-up"):
+        yield
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The text that ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
