@@ -6,17 +6,23 @@ standard JSON object, and a member of the wrong type is null on its own. Of memb
 same name, at any depth, the last counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.strings import parse_digits
 from millrace.operators.shaping import with_costly_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default one string of 20 million characters, or number of 1,000 digits, voids the text.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
+}
 _SEAL = "_seal"
-# Spark's JSON parser refuses a string of more characters than this.
-_LONGEST_STRING = 20_000_000
+# Spark refuses a variant of more bytes than this.
+_LARGEST_VARIANT = 128 * 2**20
 
 
 def decode_objects(
@@ -29,14 +35,37 @@ def decode_objects(
     they can be.
     """
     fields = T.StructType.fromDDL(schema)
-    untyped = T.StructType([T.StructField(key, T.VariantType()) for key in fields.names])
-    members = F.col(name)
-    typed = [
-        typed_member(members[field.name], field.dataType, quoted_integers).alias(field.name)
-        for field in fields
-    ]
-    parsed = _parse(rows, text, untyped.add(_SEAL, T.StringType()), name)
-    return with_costly_column(parsed, name, F.when(members.isNotNull(), F.struct(*typed)))
+    parsed = _parse(rows, text, _untyped(fields).add(_SEAL, T.StringType()), name)
+    return with_costly_column(parsed, name, _typed(F.col(name), fields, quoted_integers))
+
+
+def decode_elements(
+    rows: DataFrame, text: str, schema: str, quoted_integers: bool = False
+) -> DataFrame:
+    """In place of each text that is a JSON array, a row per element, which decodes on its own.
+
+    ``element_no`` counts from 0. An object becomes the ``document``, as in ``decode_objects``. Any
+    other element keeps its JSON as ``raw`` and has the ``reason`` ``null_element`` or
+    ``not_object``. A text that is not one whole array gives a single row without a number, whose
+    reason is ``not_array`` if it does not begin as one, and else that of ``refusal_reason``.
+    """
+    fields, elements = T.StructType.fromDDL(schema), F.col("_elements")
+    parsed = _parse(rows, text, T.ArrayType(T.VariantType()), "_elements")
+    refusal = F.when(F.col(text).rlike(r"\A\s*\["), refusal_reason(text)).otherwise("not_array")
+    judged = parsed.withColumn("reason", F.when(elements.isNull(), refusal)).drop(text)
+    single = judged.where(elements.isNull() | (F.size(elements) > 0)).select(
+        *judged.drop("_elements").columns, F.posexplode_outer(elements).alias("element_no", "raw")
+    )
+    members = with_costly_column(single, "document", F.col("raw").try_cast(_untyped(fields)))
+    is_null = F.isnull("raw") | F.is_variant_null("raw")
+    oddity = F.when(is_null, "null_element").when(F.isnull("document"), "not_object")
+    return members.withColumns(
+        {
+            "reason": F.coalesce("reason", oddity),
+            "raw": F.when(F.isnull("document"), F.to_json("raw")),
+            "document": _typed(F.col("document"), fields, quoted_integers),
+        }
+    )
 
 
 def decode_members(rows: DataFrame, text: str, name: str = "members") -> DataFrame:
@@ -51,15 +80,22 @@ def decode_members(rows: DataFrame, text: str, name: str = "members") -> DataFra
 
 def refusal_reason(text: str) -> Column:
     """Why a text did not decode: it is ``invalid``, or ``too_large`` for the parser to tell."""
-    return F.when(F.length(text) > _LONGEST_STRING, "too_large").otherwise("invalid")
+    return F.when(F.octet_length(text) > _LARGEST_VARIANT, "too_large").otherwise("invalid")
+
+
+def _untyped(fields: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(name, T.VariantType()) for name in fields.names])
 
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let variants take objects with a repeated name. Spark offers that only for a session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _typed(members: Column, fields: T.StructType, quoted_integers: bool) -> Column:
+    typed = [
+        _typed_member(members[field.name], field.dataType, quoted_integers).alias(field.name)
+        for field in fields
+    ]
+    return F.when(members.isNotNull(), F.struct(*typed))
 
 
-def typed_member(member: Column, data_type: T.DataType, quoted_integers: bool) -> Column:
+def _typed_member(member: Column, data_type: T.DataType, quoted_integers: bool) -> Column:
     """A variant as ``data_type`` by the rules of ``decode_objects``; null if it does not fit."""
     if isinstance(data_type, (T.StringType, T.BooleanType)):
         same_type = F.schema_of_variant(member) == data_type.simpleString().upper()
@@ -78,9 +114,13 @@ def _parse(rows: DataFrame, text: str, shape: T.DataType, name: str) -> DataFram
 
     The seal is a hash of the text, so the text cannot hold it.
     """
-    allow_repeated_members(rows.sparkSession)
+    # Spark offers this only for a whole session, and reads it when the rows are computed.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    if isinstance(shape, T.ArrayType):
+        opening, closing, found = ',["', '"]]', F.get(F.get(name, 1), 0)
+    else:
+        opening, closing, found = f',{{"{_SEAL}":"', '"}]', F.get(name, 1)[_SEAL]
+    sealed = F.concat(F.lit("["), text, F.lit(opening), seal, F.lit(closing))
     parsed = with_costly_column(rows, name, F.from_json(sealed, T.ArrayType(shape), _STANDARD_JSON))
-    intact = F.get(name, 1)[_SEAL].cast("string") == seal
-    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
+    return parsed.withColumn(name, F.when(found.cast("string") == seal, F.get(name, 0)))

@@ -1,7 +1,7 @@
 """Turning the raw answers of a news site's API into tables of posts and comments."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +41,14 @@ def posts_clean_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the posts: markup stripped, words counted, dates parsed and nested fields lifted."""
-    return _load(Workspace(spark, output_dir), data_dir, "posts", POST, _clean_posts)
+    return _load(Workspace(spark, output_dir), data_dir, "posts", POST, clean_posts)
 
 
 def comments_clean_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load one row of plain text per comment that has an id and a content."""
-    return _load(Workspace(spark, output_dir), data_dir, "comments", COMMENT_PAGE, _clean_comments)
+    return _load(Workspace(spark, output_dir), data_dir, "comments", COMMENT_PAGE, clean_comments)
 
 
 def post_children(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,12 +79,54 @@ def post_children(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Workspace(spark, output_dir).store("posts/children", children)
 
 
+def clean_posts(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each post in its served form, after the columns ``keep`` that say where it came from."""
+    comments = F.coalesce("comments.comments.content", F.array().cast("array<string>"))
+    return posts.withColumn("content", strip_tags("content")).select(
+        *keep,
+        "post_id",
+        "title",
+        parse_iso_time("date_gmt").alias("date_gmt"),
+        parse_iso_time("modified_gmt").alias("modified_gmt"),
+        "content",
+        word_count("content").alias("word_count"),
+        F.col("author.display_name").alias("author"),
+        F.col("featured_image.source").alias("featured_image"),
+        F.col("seo.title").alias("seo_title"),
+        F.col("seo.description").alias("seo_description"),
+        F.coalesce("sponsor.name", F.lit("")).alias("sponsor"),
+        html_to_texts(comments).alias("comments"),
+    )
+
+
+def clean_comments(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each comment with an id and a content as plain text, after its page's columns ``keep``."""
+    comments = pages.select("*", F.posexplode("comments").alias("item_no", "comment"))
+    return comments.where(F.isnotnull("comment.id") & F.isnotnull("comment.content")).select(
+        *keep,
+        "item_no",
+        "post_id",
+        F.col("comment.id").alias("comment_id"),
+        F.col("total").alias("thread_total"),
+        html_to_text("comment.content").alias("clean_comment"),
+    )
+
+
+def stage_as_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the CSV files at ``path``, with lists as JSON text, and return what they hold."""
+    lists = {f.name: f.dataType for f in rows.schema if isinstance(f.dataType, ArrayType)}
+    flat = rows.withColumns({name: F.to_json(name) for name in lists})
+    write_csv(flat, path, partition_by=partition_by)
+    staged = read_csv(rows.sparkSession, path, flat.schema)
+    return staged.withColumns({name: F.from_json(name, shape) for name, shape in lists.items()})
+
+
 def _load(
     workspace: Workspace,
     data_dir: str,
     endpoint: str,
     schema: str,
-    clean: Callable[[DataFrame], DataFrame],
+    clean: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
     """Take an endpoint through its folders ``raw``, ``quarantine``, ``staged`` and ``serving``."""
     responses = _responses(workspace.spark, data_dir, endpoint)
@@ -94,7 +136,8 @@ def _load(
     with cached(decoded.withColumn("body", F.when(refused, F.col("body")))) as decoded:
         undecodable = decoded.where(refused).withColumn("reason", refusal_reason("body"))
         write_parquet(undecodable.drop("document"), workspace.path(endpoint, "quarantine"))
-        staged = _stage_as_csv(clean(_documents(decoded)), workspace.path(endpoint, "staged"))
+        cleaned = clean(_documents(decoded), ["fetched_on", "response_id"])
+        staged = stage_as_csv(cleaned, workspace.path(endpoint, "staged"), ["fetched_on"])
     served = workspace.reload(f"{endpoint}/serving", staged.drop("fetched_on"))
     logger.info("the table of %s now has %d rows", endpoint, served.count())
     return served
@@ -109,48 +152,6 @@ def _documents(decoded: DataFrame) -> DataFrame:
     return readable.select("response_id", "post_id", "fetched_on", "document.*")
 
 
-def _stage_as_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV files per fetch date, with lists as JSON text, and return what they hold."""
-    lists = {f.name: f.dataType for f in rows.schema if isinstance(f.dataType, ArrayType)}
-    flat = rows.withColumns({name: F.to_json(name) for name in lists})
-    write_csv(flat, path, partition_by=["fetched_on"])
-    staged = read_csv(rows.sparkSession, path, flat.schema)
-    return staged.withColumns({name: F.from_json(name, shape) for name, shape in lists.items()})
-
-
-def _clean_posts(posts: DataFrame) -> DataFrame:
-    comments = F.coalesce("comments.comments.content", F.array().cast("array<string>"))
-    return posts.withColumn("content", strip_tags("content")).select(
-        "response_id",
-        "post_id",
-        "title",
-        parse_iso_time("date_gmt").alias("date_gmt"),
-        parse_iso_time("modified_gmt").alias("modified_gmt"),
-        "content",
-        word_count("content").alias("word_count"),
-        F.col("author.display_name").alias("author"),
-        F.col("featured_image.source").alias("featured_image"),
-        F.col("seo.title").alias("seo_title"),
-        F.col("seo.description").alias("seo_description"),
-        F.coalesce("sponsor.name", F.lit("")).alias("sponsor"),
-        html_to_texts(comments).alias("comments"),
-        "fetched_on",
-    )
-
-
-def _clean_comments(pages: DataFrame) -> DataFrame:
-    comments = pages.select("*", F.posexplode("comments").alias("item_no", "comment"))
-    return comments.where(F.isnotnull("comment.id") & F.isnotnull("comment.content")).select(
-        "response_id",
-        "item_no",
-        "post_id",
-        F.col("comment.id").alias("comment_id"),
-        F.col("total").alias("thread_total"),
-        html_to_text("comment.content").alias("clean_comment"),
-        "fetched_on",
-    )
-
-
 def _unnumbered(text: Column) -> Column:
     return F.struct(F.lit(None).cast("bigint").alias("id"), text.alias("name"))
 

@@ -4,18 +4,16 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from millrace.execution import cached
-from millrace.operators.documents import allow_repeated_members, typed_member
-from millrace.sources.json_files import read_json
+from millrace.sources.json_files import read_json_arrays
 from millrace.sources.parquet import write_parquet
 from millrace.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# Read as variants, so that one member of an unexpected type does not void its whole file.
-THREAD = "id variant, total variant, per_page variant, current_page variant, comments variant"
+THREAD = "id bigint, total bigint, per_page bigint, current_page bigint, comments array<variant>"
+QUARANTINED = ["path", "element_no", "reason", "raw"]
 
 
 def comment_threads_load(
@@ -23,41 +21,34 @@ def comment_threads_load(
 ) -> DataFrame:
     """Replace the table of comment threads by the non-empty threads in landed JSON array files.
 
-    ``raw_dir`` has a folder per day, whose name ends in the date. The paths of files that do not
-    decode go to the folder ``quarantine``. A comment is usable if it has an id and a content.
+    ``raw_dir`` has a folder per day, whose name ends in the date. Files that do not decode and
+    elements that are no objects go to the folder ``quarantine``, with their path and a reason. A
+    comment is usable if it has an id and a content.
     """
     workspace = Workspace(spark, output_dir)
-    allow_repeated_members(spark)
-    elements = read_json(
-        spark, raw_dir, StructType.fromDDL(THREAD), multiline=True, undecodable="raw", nested=True
-    )
+    elements = read_json_arrays(spark, raw_dir, THREAD, quoted_integers=True)
     with cached(_described(elements)) as threads:
-        broken_files = threads.where("undecodable").select("path").distinct()
-        write_parquet(broken_files, workspace.path("comment_threads", "quarantine"))
-        filled = threads.where("comment_count > 0 AND NOT undecodable").drop("path", "undecodable")
+        refused = threads.where(F.isnotnull("reason")).select(QUARANTINED)
+        write_parquet(refused, workspace.path("comment_threads", "quarantine"))
+        filled = threads.where("comment_count > 0").drop(*QUARANTINED)
         stored = workspace.reload("comment_threads/serving", filled)
     logger.info("the table of comment threads now has %d rows", stored.count())
     return stored
 
 
 def _described(elements: DataFrame) -> DataFrame:
-    def number(name: str) -> Column:
-        return typed_member(F.col(name), LongType(), quoted_integers=True)
-
     def usable(comment: Column) -> Column:
         comment_id, content = (
             F.try_variant_get(comment, at, "string") for at in ("$.id", "$.content")
         )
         return comment_id.isNotNull() & content.isNotNull()
 
-    path, comments = F.col("_metadata.file_path"), F.col("comments").try_cast("array<variant>")
-    folder_date = F.regexp_extract(path, r"(\d{4}-\d\d-\d\d)/[^/]*$", 1)
+    folder_date = F.regexp_extract("path", r"(\d{4}-\d\d-\d\d)/[^/]*$", 1)
     return elements.select(
         folder_date.try_cast("date").alias("ingest_date"),
-        number("id").alias("post_id"),
-        *(number(name).alias(name) for name in ("total", "per_page", "current_page")),
-        F.array_size(comments).alias("comment_count"),
-        F.array_size(F.filter(comments, usable)).alias("usable_comments"),
-        path.alias("path"),
-        F.isnotnull("raw").alias("undecodable"),
+        F.col("document.id").alias("post_id"),
+        *(f"document.{name}" for name in ("total", "per_page", "current_page")),
+        F.array_size("document.comments").alias("comment_count"),
+        F.array_size(F.filter("document.comments", usable)).alias("usable_comments"),
+        *QUARANTINED,
     )

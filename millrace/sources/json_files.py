@@ -1,8 +1,13 @@
 """JSON files and records that keep times to the microsecond."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.execution import small_table
+from millrace.operators.documents import decode_elements
+from millrace.sources.folders import Folder
+
 # Spark's writers stop at milliseconds by default. Its readers take these forms unaided.
 EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,3 +39,31 @@ def read_json(
         return reader.json(path, schema, mode="FAILFAST")
     widened = StructType([*schema, StructField(undecodable, StringType())])
     return reader.json(path, widened, mode="PERMISSIVE", columnNameOfCorruptRecord=undecodable)
+
+
+def read_json_arrays(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    *,
+    quoted_integers: bool = False,
+    max_file_bytes: int = 2**30,
+) -> DataFrame:
+    """A row per element of the UTF-8 files below a folder, each of which holds one JSON array.
+
+    Beside its file's ``path`` a row has the columns of ``decode_elements``, so an odd element costs
+    only itself, and a file that does not decode gives one row with its ``reason``. A task decodes a
+    file in one piece. One of more than ``max_file_bytes`` is therefore not opened, and has the
+    reason ``too_large``. A missing folder, an empty file and an empty array give no row.
+    """
+    if not Folder(spark, folder).holds("."):
+        return decode_elements(small_table(spark, [], "path string, text string"), "text", schema)
+    path, fits = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= max_file_bytes
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(fits)
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    elements = decode_elements(
+        files.select(path.alias("path"), text.alias("text")), "text", schema, quoted_integers
+    )
+    oversized = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(~fits)
+    unopened = oversized.select(path.alias("path"), F.lit("too_large").alias("reason"))
+    return elements.unionByName(unopened, allowMissingColumns=True)

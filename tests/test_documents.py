@@ -129,5 +129,5 @@ def test_a_repeated_nested_name_leaves_its_neighbours_alone(frame):
 
 
 def test_a_body_beyond_the_parsers_limit_is_reported_as_too_large(frame):
-    bodies = frame("size int", (5,), (20_000_001,)).selectExpr("repeat('x', size) AS text")
+    bodies = frame("size int", (5,), (2**27 + 1,)).selectExpr("repeat('x', size) AS text")
     assert column(bodies, refusal_reason("text")) == ["invalid", "too_large"]
