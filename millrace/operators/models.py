@@ -1,32 +1,44 @@
-"""Models: Python functions from tables to a table, published under a name."""
+"""Models: Python functions from tables to a table, built in the order of their dependencies.
 
-from collections.abc import Callable, Mapping, Sequence
+Models may be listed in any order. They are built level by level, and those of one level side by
+side. Whatever is wrong with their declaration is refused before anything is written.
+"""
+
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from millrace.execution import run_together
 from millrace.operators.data_tests import DataTest, failed, require_passed, run_tests
+from millrace.operators.dependencies import Dependencies, DependencyError, Selection
 from millrace.sources.catalog import publish_view, serve_table
+from millrace.sources.folders import Folder
+from millrace.sources.parquet import read_table, table_path
 from millrace.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` receives the sources or earlier models named in ``inputs``, in that order.
+    """``build`` receives the sources or other models named in ``inputs``, in that order.
 
-    A stored model becomes a table in the workspace's schema, and any other a session view.
+    A model that is not ``stored`` is computed as a part of each model that reads it.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
-    stored: bool = False
+    stored: bool = True
     tests: Sequence[DataTest] = ()
 
 
 class BuildOutcome(NamedTuple):
-    """What became of a model: ``pass``, ``warn``, ``fail``, or ``skipped`` without any counts."""
+    """What became of a model: ``pass``, ``warn``, ``fail``, or ``skipped`` without any counts.
+
+    The rows of a model that is not stored are not counted.
+    """
 
     model_name: str
     status: str
@@ -34,53 +46,100 @@ class BuildOutcome(NamedTuple):
     failures: int | None = None
 
 
+def dependencies_of(models: Sequence[Model], sources: Collection[str]) -> Dependencies:
+    """How the models depend on each other, given the names of the source tables."""
+    return Dependencies([(model.name, model.inputs) for model in models], sources)
+
+
+def read_sources(
+    spark: SparkSession, data_dir: str, models: Sequence[Model]
+) -> dict[str, DataFrame]:
+    """The tables of a data folder that the models read."""
+    wanted = {name for model in models for name in model.inputs} - {model.name for model in models}
+    present = [name for name in wanted if Folder(spark, table_path(data_dir, name)).holds(".")]
+    return {name: read_table(spark, data_dir, name) for name in present}
+
+
 def build_models(
     workspace: Workspace, sources: Mapping[str, DataFrame], models: Sequence[Model]
 ) -> dict[str, DataFrame]:
-    """Build or rebuild the models in the order given, and return each as read by its name.
+    """Build or rebuild the models, publish them, and return each as read by its name.
 
-    A table is written aside and tested before its name is switched over. If the write or a test
-    fails, readers keep getting the previous table.
+    A stored model becomes a table in the workspace's schema, and any other a session view. A table
+    is written aside and tested before its name is switched over. If the write or a test fails, the
+    build ends there and readers keep getting the previous table.
     """
-    built = dict(sources)
-    for model in models:
-        rows = model.build(*(built[name] for name in model.inputs))
-        if model.stored:
-            storage = workspace.table(model.name)
-            storage.replace(rows)
-            require_passed(run_tests(storage.read(), model.tests))
-            built[model.name] = serve_table(storage, f"{workspace.schema}.{model.name}")
-        else:
+    levels, by_name = dependencies_of(models, sources).by_level(), _by_name(models)
+    built, schema = dict(sources), workspace.schema
+
+    def publish(name: str) -> DataFrame:
+        model = by_name[name]
+        rows = model.build(*(built[parent] for parent in model.inputs))
+        if not model.stored:
             require_passed(run_tests(rows, model.tests))
-            built[model.name] = publish_view(rows, model.name)
-    return {model.name: built[model.name] for model in models}
+            return publish_view(rows, name)
+        storage = workspace.table(name)
+        storage.replace(rows)
+        require_passed(run_tests(storage.read(), model.tests))
+        return serve_table(storage, f"{schema}.{name}")
+
+    for names in levels:
+        built.update(zip(names, run_together(workspace.spark, publish, names)))
+    return {name: built[name] for name in by_name}
 
 
 def build_gated(
-    workspace: Workspace, sources: Mapping[str, DataFrame], models: Sequence[Model]
+    workspace: Workspace,
+    sources: Mapping[str, DataFrame],
+    models: Sequence[Model],
+    selection: Selection = Selection(),
+    label: str | None = None,
 ) -> list[BuildOutcome]:
-    """Store and test the models in the order given, holding back all that a failure reaches.
+    """Store and test the selected models under ``label``, holding back all that a failure reaches.
 
     A model whose tests fail is stored for inspection. Whatever lies downstream of it is neither
-    computed nor written, so it keeps its earlier table. A warning holds nothing back.
+    computed nor written, so it keeps its earlier table. A warning holds nothing back. A table that
+    is not selected is read as it was stored, and has to be there if a selected model needs it.
     """
-    usable, held_back, outcomes = dict(sources), set(), []
-    for model in models:
-        outcome = BuildOutcome(model.name, "skipped")
-        if held_back.isdisjoint(model.inputs):
-            rows = model.build(*(usable[name] for name in model.inputs))
-            usable[model.name] = workspace.reload(model.name, rows)
-            outcome = _tested(model, usable[model.name])
-        if outcome.status in ("fail", "skipped"):
-            held_back.add(model.name)
-        outcomes.append(outcome)
+    graph, by_name = dependencies_of(models, sources), _by_name(models)
+    selected = graph.selected(selection)
+    inlined = {model.name for model in models if not model.stored}
+    needed = sorted(graph.read_by(selected, through=inlined) - inlined)
+    if missing := ", ".join(name for name in needed if not workspace.table(name).exists()):
+        raise DependencyError(f"needed, but neither stored nor selected: {missing}")
+
+    def computed(model: Model) -> DataFrame:
+        return model.build(*map(rows_of, model.inputs))
+
+    @cache
+    def rows_of(name: str) -> DataFrame:
+        if name not in by_name:
+            return sources[name]
+        return computed(by_name[name]) if name in inlined else workspace.table(name).read()
+
+    def build(name: str) -> BuildOutcome:
+        if name in held_back:
+            return BuildOutcome(name, "skipped")
+        if name not in inlined:
+            workspace.table(name).replace(computed(by_name[name]), label)
+        return _tested(by_name[name], rows_of(name))
+
+    held_back, outcomes = set(), []
+    for names in graph.by_level():
+        held_back |= {name for name in names if held_back.intersection(by_name[name].inputs)}
+        built = run_together(workspace.spark, build, [name for name in names if name in selected])
+        held_back |= {outcome.model_name for outcome in built if outcome.status == "fail"}
+        outcomes += built
     return outcomes
 
 
-def _tested(model: Model, stored: DataFrame) -> BuildOutcome:
-    tests = run_tests(stored, model.tests)
+def _by_name(models: Sequence[Model]) -> dict[str, Model]:
+    return {model.name: model for model in models}
+
+
+def _tested(model: Model, rows: DataFrame) -> BuildOutcome:
+    tests = run_tests(rows, model.tests)
     warned = any(test.status == "warn" for test in tests)
     status = "fail" if failed(tests) else "warn" if warned else "pass"
-    return BuildOutcome(
-        model.name, status, stored.count(), sum(test.failures or 0 for test in tests)
-    )
+    row_count = rows.count() if model.stored else None
+    return BuildOutcome(model.name, status, row_count, sum(test.failures or 0 for test in tests))

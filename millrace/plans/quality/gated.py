@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from millrace.execution import small_table
 from millrace.operators.data_tests import DataTest, DataTestError, in_range, not_null, unique
 from millrace.operators.latest import latest_per_key
-from millrace.operators.models import Model, build_gated
-from millrace.sources.parquet import read_table
+from millrace.operators.models import Model, build_gated, read_sources
 from millrace.streaming.capture import as_changelog
 from millrace.workspace import Workspace
 
@@ -72,11 +71,11 @@ def gated_model_build(
 ) -> DataFrame:
     """Build and test dependent tables. A failed test holds back all downstream; a warning does not.
 
-    An input that is no model is a table of the data folder. If any test fails, the build as a whole
-    is logged as failed; with ``strict`` it raises, once all that can be built has been.
+    The models may come in any order, and an input that is no model is a table of the data folder.
+    If any test fails, the build as a whole is logged as failed; with ``strict`` it raises, once all
+    that can be built has been.
     """
-    tables = {name for model in models for name in model.inputs} - {model.name for model in models}
-    sources = {name: read_table(spark, data_dir, name) for name in tables}
+    sources = read_sources(spark, data_dir, models)
     outcomes = build_gated(Workspace(spark, output_dir), sources, models)
     if failing := ", ".join(outcome.model_name for outcome in outcomes if outcome.status == "fail"):
         logger.error("the build failed at %s", failing)

@@ -1,6 +1,8 @@
 """Keys, series and named models over the orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quote_name
@@ -10,7 +12,7 @@ from millrace.operators.joins import Lookup, denormalize
 from millrace.operators.models import Model, build_models
 from millrace.operators.nesting import collect_sorted
 from millrace.operators.ordering import sequence_key
-from millrace.operators.timeseries import fill_days
+from millrace.operators.timeseries import date_spine, fill_days
 from millrace.sources.catalog import create_view, describe_schema, external_table
 from millrace.sources.parquet import read_table, table_path
 from millrace.workspace import Workspace
@@ -28,15 +30,15 @@ def order_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every day from the first order to the last, with its keys, periods and order count."""
     orders = read_table(spark, data_dir, "orders")
     daily = orders.groupBy(F.to_date("o_orderdate").alias("day")).agg(F.count("*").alias("orders"))
-    return fill_days(daily, "day").select(
-        day_key("day").alias("day_key"),
-        "day",
-        month_key("day").alias("month_key"),
-        F.year("day").alias("year"),
-        period_start("day", "week").alias("week_start"),
-        period_end("day", "quarter").alias("quarter_end"),
-        "orders",
-    )
+    return fill_days(daily, "day").select(*_calendar_columns(), "orders")
+
+
+def date_dimension(
+    spark: SparkSession, first: date, last: date, output_dir: str | None = None
+) -> DataFrame:
+    """Store every day of a range, future ones too, with its keys and periods."""
+    days = date_spine(spark, first, last).select(_calendar_columns())
+    return Workspace(spark, output_dir).store("date_dimension", days)
 
 
 def repeat_transaction_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +79,8 @@ def model_build(
         DataTest("not_null_order_key", not_null("o_orderkey")),
     ]
     models = [
-        Model("orders_with_customers", _with_customers, ["orders", "customer"]),
-        Model("order_book", lambda view: view, ["orders_with_customers"], True, key_tests),
+        Model("orders_with_customers", _with_customers, ["orders", "customer"], stored=False),
+        Model("order_book", lambda view: view, ["orders_with_customers"], tests=key_tests),
     ]
     workspace = Workspace(spark, output_dir, schema)
     sources = {name: read_table(spark, data_dir, name) for name in ("orders", "customer")}
@@ -103,6 +105,17 @@ def catalog_columns(
     return describe_schema(spark, schema)
 
 
+def _calendar_columns() -> list[Column]:
+    return [
+        day_key("day").alias("day_key"),
+        F.col("day"),
+        month_key("day").alias("month_key"),
+        F.year("day").alias("year"),
+        period_start("day", "week").alias("week_start"),
+        period_end("day", "quarter").alias("quarter_end"),
+    ]
+
+
 def _with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return denormalize(orders, Lookup(customers, {"o_custkey": "c_custkey"})).select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "c_name", "c_mktsegment"

@@ -111,7 +111,7 @@ def user_function_model(
             rows = function(rows)
         return rows.select("row_id", *(function.name for function in functions))
 
-    model = Model("employee_features", build, ["extracts"], stored=True)
+    model = Model("employee_features", build, ["extracts"])
     sources = {"extracts": read_extracts(spark, data_dir)}
     return build_models(Workspace(spark, output_dir, schema), sources, [model])[model.name]
 
