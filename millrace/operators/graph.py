@@ -5,12 +5,23 @@ checkpointed in the shared folder: plans stay short, and a lost executor costs o
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.execution import Checkpoints, broadcast_if_small, row_bytes
-from millrace.operators.unions import union_all
+from millrace.execution import (
+    Checkpoints,
+    Measured,
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_measured,
+    row_bytes,
+)
+from millrace.operators.joins import distinct_keys
+from millrace.operators.unions import union_all, union_superset
+
+_ENDS = ["parent_id", "child_id"]
 
 
 def all_paths(links: DataFrame, flags: Sequence[str] = ()) -> DataFrame:
@@ -80,6 +91,101 @@ def levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return union_all(evidence).groupBy("node").agg(level.alias("level"))
 
 
+def cycle_links(links: DataFrame) -> DataFrame:
+    """The links that lie on a cycle, with the smallest node of all cycles that are tied to it.
+
+    That ``cycle_id`` names a strongly connected component. Two nodes of one component are reached
+    from the same nodes and reach the same nodes. So links whose ends differ in the smallest of
+    either are dropped, until there are no such links (Orzan, 2004).
+    """
+    kept = _without_loose_ends(links.select(_ENDS))
+    while kept.count:
+        marks = _smallest_around(kept).for_join()
+        parents, children = (marks.toDF(end, "cycle_id", "below") for end in _ENDS)
+        alike = kept.rows.join(parents, "parent_id").join(children, children.columns, "semi")
+        marked = checkpoint_measured(alike.select(*_ENDS, "cycle_id"))
+        if marked.count == kept.count:
+            return marked.rows
+        kept = _without_loose_ends(marked.rows.select(_ENDS))
+    return kept.rows.withColumn("cycle_id", F.col("parent_id"))
+
+
+def longest_paths(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the greatest ``distance`` of a path that ends there.
+
+    A path visits no node twice, as in ``all_paths``, but none is listed: above all cycles the
+    answer is the node's level, however many routes lead to it.
+    """
+    links = checkpoint(links.select(_ENDS).where("parent_id != child_id"))
+    depths = checkpoint_measured(
+        levels(links.selectExpr("parent_id AS node"), links).toDF("node", "distance"),
+        tangled=F.count_if(F.isnull("distance")),
+    )
+    if not depths.figures["tangled"]:
+        return depths.rows
+    settled, tangled = (depths.rows.where(f"distance IS {kind}") for kind in ("NOT NULL", "NULL"))
+    leaving = links.join(depths.for_join().toDF("parent_id", "distance"), "parent_id")
+    arrivals = leaving.selectExpr("child_id AS node", "coalesce(distance + 1, 0) AS distance")
+    starts = arrivals.join(tangled, "node", "semi")
+    return settled.union(_longest_walks(checkpoint(leaving.where("distance IS NULL")), starts))
+
+
+def _longest_walks(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Walk on from each start ``node``, at its ``distance``, through a graph with cycles.
+
+    A path never comes back to a component that it has left, so a walk remembers only what it has
+    visited in its present one. Of the walks that agree in that, only the longest goes on. The work
+    is exponential in the size of a densely linked component, as the problem is, and else linear.
+    """
+    links = checkpoint(links.select(_ENDS).join(cycle_links(links), _ENDS, "left"))
+    steps, farthest = Checkpoints(links.sparkSession), F.max("distance").alias("distance")
+    walks = starts.withColumn("visited", F.array("node"))
+    while (frontier := steps.add(walks.groupBy("node", "visited").agg(farthest))).count:
+        onward = links.join(frontier.for_join(), F.col("parent_id") == F.col("node"))
+        remembered = F.when(F.isnotnull("cycle_id"), F.col("visited")).otherwise(F.array())
+        walks = onward.where(~F.array_contains("visited", F.col("child_id"))).select(
+            F.col("child_id").alias("node"),
+            F.sort_array(F.array_append(remembered, F.col("child_id"))).alias("visited"),
+            (F.col("distance") + 1).alias("distance"),
+        )
+    return steps.all().rows.groupBy("node").agg(farthest)
+
+
+def _without_loose_ends(links: DataFrame) -> Measured:
+    """The links that remain once those without a link before or after them have all gone."""
+    kept, previous_count = checkpoint_measured(links), None
+    while kept.count not in (0, previous_count):
+        entered, left = (
+            broadcast_if_small(distinct_keys(kept.rows, [end]).toDF(other), kept.size)
+            for end, other in (("child_id", "parent_id"), ("parent_id", "child_id"))
+        )
+        tied = kept.rows.join(entered, "parent_id", "semi").join(left, "child_id", "semi")
+        kept, previous_count = checkpoint_measured(tied.select(_ENDS)), kept.count
+    return kept
+
+
+def _smallest_around(links: Measured) -> Measured:
+    """Each node with the smallest node ``above`` and ``below`` it, itself included."""
+    nodes = links.rows.selectExpr("parent_id AS node").distinct()
+    marks = nodes.selectExpr("node", "node AS above", "node AS below")
+    while True:
+        down = links.for_join().join(marks, F.col("parent_id") == F.col("node"))
+        up = links.for_join().join(marks, F.col("child_id") == F.col("node"))
+        offers = union_superset(
+            [
+                marks.withColumn("known", F.struct("above", "below")),
+                down.selectExpr("child_id AS node", "above"),
+                up.selectExpr("parent_id AS node", "below"),
+            ]
+        )
+        smallest = (F.min(name).alias(name) for name in ("above", "below", "known"))
+        least = offers.groupBy("node").agg(*smallest)
+        step = checkpoint_measured(least, news=F.count_if(F.expr("known != struct(above, below)")))
+        marks = step.rows.drop("known")
+        if not step.figures["news"]:
+            return replace(step, rows=marks)
+
+
 def _continued(heads: DataFrame, tails: DataFrame, flags: Sequence[str]) -> DataFrame:
     """Each head followed by each tail that starts at its end and shares no other node with it."""
     rest = F.slice("tail.path", 2, F.col("tail.distance"))

@@ -12,6 +12,7 @@ from millrace.plans.lineage.audits import (
 )
 from millrace.plans.lineage.coverage import lineage_coverage, lineage_test_summary
 from millrace.plans.lineage.structure import (
+    lineage_cycles,
     lineage_edges,
     lineage_levels,
     lineage_paths,
@@ -24,6 +25,7 @@ __all__ = [
     "lineage_chained_views",
     "lineage_convention_audit",
     "lineage_coverage",
+    "lineage_cycles",
     "lineage_directory_audit",
     "lineage_edge_audit",
     "lineage_edges",

@@ -118,14 +118,14 @@ def lineage_convention_audit(
 
     leaves = with_has_children(links.where("child_type = 'model'"), "child_id", resources)
     fanouts = leaves.where("NOT has_children").groupBy("parent_id").count()
-    chains = rules.chained_views(resources, all_paths(links.where("parent_is_view")), conventions)
+    chains = rules.longest_view_chains(resources, links)
     by_name = {
         "naming_violation": advised(*rules.naming_rule(conventions)),
         "layer_directory": advised(*rules.folder_rule(conventions)),
     }
     by_links = {
         "model_fanout": fanouts.where(F.col("count") >= conventions.fanout_leaves),
-        "chained_views": chains.where("too_long").groupBy("child_id").max("distance"),
+        "chained_views": chains.where(F.col("distance") >= conventions.chain_links),
     }
     measures = {name: rows.toDF("resource_id", "measure") for name, rows in by_links.items()}
     layers = resources.select("resource_id", "layer")

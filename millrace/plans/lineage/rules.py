@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.execution import checkpoint_measured
 from millrace.functions.columns import is_true
 from millrace.functions.strings import matches_wildcards
+from millrace.operators.graph import longest_paths
 from millrace.operators.joins import flag_matches
 from millrace.operators.nesting import collect_sorted
 from millrace.operators.shaping import by_each_match
@@ -171,6 +172,12 @@ def chained_views(
     return into_models.select("path", "parent_id", "child_id", "distance", too_long)
 
 
+def longest_view_chains(resources: DataFrame, links: DataFrame) -> DataFrame:
+    """Each model that ends a chain of views, with the ``distance`` of the longest such chain."""
+    ends = longest_paths(links.where("parent_is_view")).toDF("resource_id", "distance")
+    return ends.where("distance > 0").join(resources.where(of_type("model")), "resource_id", "semi")
+
+
 def mark_exceptions(findings: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Add ``excepted``, from a table of ``rule_name``, ``column_name`` and ``pattern``.
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import checkpoint
-from millrace.operators.graph import distances, levels
+from millrace.operators.graph import cycle_links, distances, levels
+from millrace.operators.joins import per_key
 from millrace.plans.lineage.resources import edges_of, links_of, of_type, paths_of, read_resources
 from millrace.workspace import Workspace
 
@@ -44,6 +45,17 @@ def lineage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels(nodes, links_of(resources)).toDF("resource_id", "build_level")
 
 
+def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the dependency cycles, which keep a graph from being built, by the links that form them.
+
+    Cycles that share a resource count as one. ``cycle_id`` is its first resource by id, and
+    ``cycle_size`` the number of its resources.
+    """
+    links = cycle_links(links_of(read_resources(spark, data_dir)))
+    sizes = per_key(links, ["cycle_id"], F.count_distinct("child_id").alias("cycle_size"))
+    return links.join(sizes, "cycle_id")
+
+
 def lineage_selection(
     spark: SparkSession,
     data_dir: str,

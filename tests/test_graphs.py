@@ -3,6 +3,8 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from millrace import execution
@@ -50,6 +52,46 @@ def test_distances_per_origin(links, frame):
     assert_rows(graph.distances(links, starts), [(*ends, steps) for ends, steps in fewest.items()])
 
 
+def test_cycles_are_named_by_their_smallest_node(frame):
+    # Two cycles share the node 5. A chain leads from them to a third, and 1 reads itself.
+    tied = [(5, 3), (3, 5), (5, 9), (9, 8), (8, 5)]
+    between = [(9, 0), (0, 2), (2, 7), (8, 1), (6, 10), (11, 3)]
+    links = frame("parent_id int, child_id int", *tied, *between, (7, 6), (6, 7), (1, 1))
+    expected = [*((*link, 3) for link in tied), (7, 6, 6), (6, 7, 6), (1, 1, 1)]
+    assert_rows(graph.cycle_links(links), expected)
+    assert graph.cycle_links(frame("parent_id int, child_id int", *between)).count() == 0
+
+
+def test_longest_paths_equal_the_listed_ones_in_graphs_with_cycles(frame):
+    dice = random.Random(1)
+    islands = [range(first, first + 6) for first in range(0, 240, 6)]
+    pairs = {tuple(dice.choices(nodes, k=2)) for nodes in islands for _ in range(9)}
+    paths = [[node] for node in {node for pair in pairs if pair[0] != pair[1] for node in pair}]
+    for path in paths:
+        onward = {child for parent, child in pairs if parent == path[-1]} - set(path)
+        paths += [[*path, child] for child in onward]
+    longest = {path[-1]: len(path) - 1 for path in paths}
+    assert_rows(graph.longest_paths(frame("parent_id int, child_id int", *pairs)), longest.items())
+
+
+def test_the_longest_of_a_billion_view_chains_is_found(spark, small_tables, tmp_path):
+    parents = {"top0": []}
+    for step in range(30):
+        parents |= {f"{side}{step}": [f"top{step}"] for side in ("left", "right")}
+        parents[f"top{step + 1}"] = [f"left{step}", f"right{step}"]
+    common = {"resource_type": "model", "package_name": "shop", "materialization": "view"}
+    nodes = [
+        common | {"unique_id": name, "node_name": name, "file_path": "a.sql", "depends_on": own}
+        for name, own in parents.items()
+    ]
+    schema = pq.read_schema(f"{small_tables}/lineage_nodes.parquet")
+    pq.write_table(pa.Table.from_pylist(nodes, schema), tmp_path / "lineage_nodes.parquet")
+    findings = lineage.lineage_convention_audit(spark, str(tmp_path))
+    too_long = findings.where("rule_name = 'chained_views'")
+    chains = dict(too_long.select("resource_id", "measure").collect())
+    assert (len(chains), chains["left1"], chains["top30"]) == (87, 3, 60)
+
+
 def test_levels_are_null_on_and_below_cycles(links, frame):
     on_cycle = {path[0] for path in PATHS if (path[-1], path[0]) in LINKS}
 
