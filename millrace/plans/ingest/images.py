@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.execution import checkpoint, checkpoint_measured
+from millrace.execution import checkpoint_measured
 from millrace.functions.images import binarize
 from millrace.sources.blobs import list_labelled_files, read_blobs
 from millrace.workspace import Workspace
@@ -13,9 +13,7 @@ def blob_table_load(
     spark: SparkSession, folder: str, output_dir: str | None = None, pattern: str = "*"
 ) -> DataFrame:
     """Reload a table of file names and raw bytes, and list each stored file's size and digest."""
-    # Small files make many tiny tasks; rebalancing packs them into files of a useful size.
-    blobs = read_blobs(spark, folder, pattern).hint("rebalance")
-    stored = Workspace(spark, output_dir).reload("blobs", blobs)
+    stored = Workspace(spark, output_dir).reload("blobs", read_blobs(spark, folder, pattern))
     return stored.select(
         "file_name",
         F.length("content").cast("bigint").alias("size_bytes"),
@@ -25,11 +23,10 @@ def blob_table_load(
 
 def labelled_file_index(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Index a ``split/label/file`` tree, with the number of files in each file's class."""
-    files = checkpoint(list_labelled_files(spark, root).hint("rebalance"))
-    keys = ["split_name", "category"]
+    files, keys = list_labelled_files(spark, root), ["split_name", "category"]
     classes = checkpoint_measured(files.groupBy(keys).agg(F.count("*").alias("class_files")))
     counted = files.join(classes.for_join(), keys)
-    index = counted.select(*files.columns, "class_files")
+    index = counted.select(F.col("path").alias("image_path"), *keys, "class_files")
     return Workspace(spark, output_dir).store("file_index", index)
 
 

@@ -1,48 +1,143 @@
-"""Folders of opaque files, such as images, as tables."""
+"""Folders of opaque files, such as images, as tables.
 
+Spark's own file sources hold the whole listing in one process, which ends at some millions of
+files. Here the executors list and read, and the listing is a table like any other. They reach the
+files through ``pyarrow.fs``, so those may lie on a shared mount, HDFS or an object store.
+"""
+
+import math
+import os
+import re
 from collections.abc import Iterator
+from fnmatch import translate
+from itertools import count, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.execution import small_table
+from millrace.execution import Checkpoints, small_table
 from millrace.functions.strings import file_name
+from millrace.operators.ordering import sequence_key
 from millrace.sources.folders import Folder, open_in_task
 
+# A folder is an entry without a size.
+_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64()})
+_CONTENTS = pa.schema({"path": pa.string(), "content": pa.binary()})
+_FOLDERS_PER_TASK = 256
+_ENTRIES_PER_BATCH = 10_000
+_BATCH_BYTES = 16 * 2**20
+# Opening a file takes about as long as reading so many bytes.
+_OPENING_BYTES = 64 * 2**10
+
+
+def list_files(spark: SparkSession, root: str, depth: int | None = None) -> DataFrame:
+    """The ``path``, relative to the root, and the ``size`` of each file; none is opened.
+
+    The tree is listed level by level, and each level's folders are dealt over the tasks anew. So a
+    large branch spreads out wherever it lies. ``depth`` limits how many folders deep that goes.
+    Entries that begin with a dot or an underscore are hidden, and so is all below them.
+    """
+    root, cores = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
+    levels, folders = Checkpoints(spark), small_table(spark, [("",)], "path string")
+    for level_no in count():
+        level = levels.add(_entries(folders, root), folders=F.count_if(F.isnull("size")))
+        if not (found := level.figures["folders"]) or level_no == depth:
+            return levels.all().rows.where(F.isnotnull("size"))
+        tasks = max(min(found, cores), math.ceil(found / _FOLDERS_PER_TASK))
+        folders = level.rows.where(F.isnull("size")).select("path").repartition(tasks)
+
+
+def read_files(files: DataFrame, root: str, task_bytes: int = 128 * 2**20) -> DataFrame:
+    """The ``path`` and raw ``content`` of the listed files, about ``task_bytes`` of them per task.
+
+    Files are dealt in turn, from the largest to the smallest. No task therefore gets more than
+    another by more than one file. It holds only a few megabytes, or one larger file, at a time.
+    """
+    spark = files.sparkSession
+    root = Folder(spark, root).uri
+    ranked = sequence_key(files.select("path", "size"), [F.desc("size"), "path"], "rank")
+    (work,) = ranked.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((work or 0) / task_bytes))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = open_in_task(root)
+        rows, held = [], 0
+        for path in _paths(batches):
+            with storage.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                rows.append({"path": path, "content": stream.read()})
+            held += len(rows[-1]["content"]) + len(path)
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+                rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _CONTENTS)
+
+    dealt = ranked.repartitionById(tasks, (F.col("rank") % tasks).cast("int"))
+    return dealt.select("path").mapInArrow(read, from_arrow_schema(_CONTENTS))
+
 
 def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_name`` and raw ``content`` of each non-empty file whose name fits the glob."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
-    return files.select(file_name("path").alias("file_name"), "content")
+    """``file_name`` and raw ``content`` of each non-empty file in a folder that fits the glob."""
+    files = list_files(spark, folder, depth=0).where((F.col("size") > 0) & named_like(pattern))
+    return read_files(files, folder).withColumnRenamed("path", "file_name")
 
 
 def list_labelled_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a ``split/label/file`` tree, from their paths alone; no file is opened.
+    """The files of a ``split/label/file`` tree, from their paths alone.
 
-    ``image_path`` is relative to the root, and ``split_name`` and ``category`` are its first two
-    parts. Hidden entries and files above the label folders are not part of the set. The executors
-    list the tree level by level, so the listing is never held in one place.
+    ``split_name`` and ``category`` are the first two parts of a ``path``. A label's files may lie
+    in further folders; those above the label folders are not part of the set.
     """
-    root, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
-    splits = _entries(small_table(spark, [("",)], "path string"), root, FileType.Directory)
-    labels = _entries(splits, root, FileType.Directory).repartition(tasks)
     parts = F.split("path", "/")
-    return _entries(labels, root, FileType.File).select(
-        F.col("path").alias("image_path"), parts[0].alias("split_name"), parts[1].alias("category")
-    )
+    files = list_files(spark, root).where(F.size(parts) > 2)
+    return files.withColumns({"split_name": parts[0], "category": parts[1]})
+
+
+def named_like(pattern: str) -> Column:
+    """Whether the name in ``path`` fits a glob of ``*``, ``?``, ``[a-z]`` and ``{png,jpg}``."""
+    choices = "|".join(map(translate, _spelled_out(pattern)))
+    return file_name("path").rlike(rf"\A(?:{choices})")
+
+
+def _spelled_out(pattern: str) -> Iterator[str]:
+    if braces := re.search(r"\{([^{}]*)\}", pattern):
+        for choice in braces[1].split(","):
+            yield from _spelled_out(pattern[: braces.start()] + choice + pattern[braces.end() :])
+    else:
+        yield pattern
 
 
-def _entries(folders: DataFrame, root: str, kind: FileType) -> DataFrame:
-    """The folders directly in each folder, or the files at any depth, relative to ``root``."""
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _entries(folders: DataFrame, root: str) -> DataFrame:
+    """The visible files and folders that lie directly in each of the ``folders``."""
 
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = open_in_task(root)
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            below = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=kind == FileType.File)
-            found = (entry.path for entry in files.get_file_info(below) if entry.type == kind)
-            paths = pa.array([path.removeprefix(f"{base}/") for path in found], pa.string())
-            yield pa.record_batch({"path": paths})
-
-    return folders.mapInArrow(listing, "path string").where(~F.col("path").rlike("(^|/)[._]"))
+        storage, base = open_in_task(root)
+        entries = (
+            {"path": f"{folder}/{name}".removeprefix("/"), "size": size}
+            for folder in _paths(batches)
+            for name, size in _names_and_sizes(storage, f"{base}/{folder}".removesuffix("/"))
+            if not name.startswith((".", "_"))
+        )
+        while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
+
+    return folders.mapInArrow(listing, from_arrow_schema(_ENTRIES))
+
+
+def _names_and_sizes(storage: FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """A mounted folder is listed as a stream. Other file systems give all its names at once."""
+    if isinstance(storage, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_dir() or entry.is_file():
+                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
+    else:
+        for entry in storage.get_file_info(FileSelector(folder)):
+            if entry.type in (FileType.Directory, FileType.File):
+                yield entry.base_name, entry.size if entry.is_file else None
