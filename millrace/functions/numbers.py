@@ -1,5 +1,6 @@
 """Exact money arithmetic and ratios that survive a zero divisor."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def total_cents(amount: ColumnOrName) -> Column:
     return F.sum(cents(amount, MONEY_TOTAL)).cast(MONEY_TOTAL)
 
 
+def is_amount(value: ColumnOrName) -> Column:
+    """Whether the value has ``cents``: it is neither NaN nor infinite. Nothing is converted."""
+    return F.abs(as_column(value)) < math.inf
+
+
 def real_number(value: ColumnOrName) -> Column:
     """The value in double precision, with NaN read as null."""
     return F.nanvl(as_column(value).cast("double"), F.lit(None).cast("double"))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import checkpoint_measured
 from millrace.functions.dates import moment
 from millrace.operators.latest import latest_with_ties
 from millrace.sources.cursor import Cursor
@@ -64,11 +65,9 @@ def member_changes_since(
     (next_version,) = log.agg(F.max(position)).first()
 
     changes = log.where((position > version) & (position <= next_version))
-    net = capture.net_changes(changes, ["member_id"], "log_pos")
-    export = net.withColumn("next_version", F.lit(next_version).cast("bigint"))
-    if export.isEmpty():
-        export = export.limit(0)
-    else:
+    net = checkpoint_measured(capture.net_changes(changes, ["member_id"], "log_pos"))
+    export = net.rows.withColumn("next_version", F.lit(next_version).cast("bigint"))
+    if net.count:
         folder = workspace.path("member_versions", f"since_{version}_until_{next_version}")
         write_json(export.orderBy(F.desc("change_version")), folder)
         export = read_json(spark, folder, export.schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import period_start
-from millrace.functions.numbers import MONEY_TOTAL, cents, total_cents
+from millrace.functions.numbers import MONEY_TOTAL, cents, is_amount, total_cents
 from millrace.operators.joins import Lookup, denormalize, flag_matches
 from millrace.operators.nesting import children_as_json, json_pages
 from millrace.sources.parquet import read_table
@@ -26,7 +26,7 @@ def customer_rfm(
     orders = read_table(spark, data_dir, "orders")
     per_customer = orders.groupBy("o_custkey").agg(
         pick("o_orderdate").alias("paid_at"),
-        F.count(cents("o_totalprice", MONEY_TOTAL)).alias("payments"),
+        F.count_if(is_amount("o_totalprice")).alias("payments"),
         total_cents("o_totalprice").alias("paid"),
     )
     names = Lookup(read_table(spark, data_dir, "customer"), {"o_custkey": "c_custkey"})
