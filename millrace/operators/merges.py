@@ -40,11 +40,6 @@ def newer_than(source: DataFrame, target: DataFrame, time: str) -> DataFrame:
     return source.where(newest.isNull() | (F.col(time) > newest))
 
 
-def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert the source rows with a new key and leave all target rows alone."""
-    return target.unionByName(without_keys_of(source, target, keys))
-
-
 def delete_insert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete the target rows with a key of the source, then insert all source rows."""
     return without_keys_of(target, source, keys).unionByName(source)

@@ -1,5 +1,6 @@
 """Getting outside data in: CSV files, spreadsheets, folders of files and other databases."""
 
+from millrace.plans.ingest.batches import batch_merge
 from millrace.plans.ingest.images import blob_table_load, labelled_file_index
 from millrace.plans.ingest.replication import (
     database_replication,
@@ -9,6 +10,7 @@ from millrace.plans.ingest.replication import (
 from millrace.plans.ingest.tabular import csv_to_parquet_landing, seed_load
 
 __all__ = [
+    "batch_merge",
     "blob_table_load",
     "csv_to_parquet_landing",
     "database_replication",

@@ -6,6 +6,7 @@ from millrace.plans.quality.checks import (
     history_range_check,
     load_audit,
     source_freshness,
+    table_comparison,
 )
 from millrace.plans.quality.gated import gated_model_build
 
@@ -16,4 +17,5 @@ __all__ = [
     "history_range_check",
     "load_audit",
     "source_freshness",
+    "table_comparison",
 ]

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from millrace.execution import small_table
 from millrace.operators import data_tests
-from millrace.operators.audits import broken_ranges, compare_versions, freshness, recent_changes
+from millrace.operators.audits import (
+    broken_ranges,
+    compare_tables,
+    compare_versions,
+    freshness,
+    recent_changes,
+)
 from millrace.operators.data_tests import DataTest
 from millrace.operators.incremental import delivery_dates
 from millrace.operators.unions import union_tagged
@@ -116,6 +122,11 @@ def extract_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumnsRenamed({"earlier": "earlier_date", "later": "later_date"})
 
 
+def table_comparison(spark: SparkSession, old_dir: str, new_dir: str, table: str) -> DataFrame:
+    """Reconcile a table of two data folders, as after a migration, on the columns they share."""
+    return compare_tables(read_table(spark, old_dir, table), read_table(spark, new_dir, table))
+
+
 def history_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find member versions whose validity is empty, overlaps the next or leaves a gap before it.
 

@@ -47,9 +47,25 @@ def test_upsert_inserts_where_the_extra_condition_fails(frame):
     assert_rows(merged, [(1, "a", 10), (1, "x", 1), (2, "y", 2)])
 
 
-def test_insert_missing_leaves_matches_alone(frame):
-    target, source = frame(PEOPLE, (1, "a", 1)), frame(PEOPLE, (1, "x", 2), (2, "y", 3))
-    assert_rows(merges.insert_missing(target, source, ["id"]), [(1, "a", 1), (2, "y", 3)])
+@pytest.mark.parametrize(
+    ("strategy", "first"),
+    [
+        ("insert_missing", [(1, "a", 1)]),
+        ("upsert", [(1, "x", 2)]),
+        ("delete_insert", [(1, "x", 2)]),
+        ("apply_changes", []),
+    ],
+)
+def test_each_strategy_merges_a_batch_once(spark, frame, tmp_path, output, strategy, first):
+    def merged(run: date, *rows: tuple):
+        frame(PEOPLE, *rows).write.parquet(f"{tmp_path}/people.parquet", mode="overwrite")
+        return ingest.batch_merge(
+            spark, str(tmp_path), "people", output, run, ["id"], strategy, is_delete="name = 'x'"
+        )
+
+    merged(JAN, (1, "a", 1))
+    merged(FEB, (1, "x", 2), (2, "y", 3))
+    assert_rows(merged(FEB, (1, "x", 2), (2, "y", 3)), [*first, (2, "y", 3)])
 
 
 def test_conform_casts_pads_and_drops(frame):

@@ -1,12 +1,13 @@
 """Versioned tables, named tables and models: a failed write never shows."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from millrace.operators.data_tests import DataTest, DataTestError, unique
 from millrace.operators.models import Model, build_models
-from millrace.plans import sales, trips
+from millrace.plans import quality, sales, trips
 from millrace.sources.catalog import external_table
 from millrace.sources.cursor import Cursor
 from millrace.sources.parquet import read_table
@@ -119,3 +120,15 @@ def test_a_report_goes_to_the_callers_store(spark, small_tables, output):
     report = trips.hail_top_routes(spark, small_tables, store=store, top=2)
     assert report.count() == 2
     assert_rows(store.read(spark), report)
+
+
+def test_a_date_dimension_covers_the_callers_range(spark):
+    days = sales.date_dimension(spark, date(2024, 2, 28), date(2024, 3, 1))
+    assert_rows(days.select("day_key"), [(20240228,), (20240229,), (20240301,)])
+
+
+def test_a_table_is_reconciled_between_two_folders(spark, small_tables, tmp_path):
+    kept = read_table(spark, small_tables, "region").where("r_regionkey > 0")
+    kept.write.parquet(f"{tmp_path}/region.parquet")
+    compared = quality.table_comparison(spark, small_tables, str(tmp_path), "region")
+    assert_rows(compared, [(1, 1, 0, 4, 1)])
