@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Any, Self, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,10 +165,10 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs; Spark recomputes what gets lost."""
     try:
-        yield rows.persist()
+        yield rows.persist(StorageLevel.DISK_ONLY) if on_disk else rows.persist()
     finally:
         rows.unpersist()
 
