@@ -1,11 +1,22 @@
 """Helpers for the Arrow batches inside tasks, which keep a task's memory bounded by bytes."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from millrace.execution import configured
+
+BATCH_BYTES = 4 * 2**20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions in the block send Python ``BATCH_BYTES`` at a time, plus one row."""
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
 
 
 def slices_by_size(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
@@ -28,6 +39,19 @@ def utf8_texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
     return batch["text"].cast(pa.large_binary()).to_pylist()
 
 
+def bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings, without a copy, and the borders of each string in them."""
+    _, offsets, content = strings.buffers()
+    borders = np.frombuffer(offsets, np.int32, len(strings) + 1, offset=4 * strings.offset)
+    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def strings_of(data: np.ndarray, borders: np.ndarray) -> pa.StringArray:
+    """The bytes between each border and the next as a string, without a copy."""
+    offsets = pa.py_buffer(borders.astype(np.int32))
+    return pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(data))
+
+
 def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """An Arrow column of one list per array; there must be at least one."""
     offsets = np.cumsum([0, *map(len, rows)])

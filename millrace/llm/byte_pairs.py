@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from millrace.llm.batches import bytes_of, strings_of
+
 _REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 64
 
@@ -38,11 +40,11 @@ class WordwiseEncoder:
         """The ids of each text. There must be at least one, and none may be null."""
         if self._token_bytes is None:
             return list(map(self._encode_whole, texts.to_pylist()))
-        data, borders = _bytes_of(texts.cast(pa.string()))
+        data, borders = bytes_of(texts.cast(pa.string()))
         is_cut = _before_word(data)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        coded = _strings_of(data, cuts).dictionary_encode()
+        coded = strings_of(data, cuts).dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         pa.default_memory_pool().release_unused()
         return np.split(
@@ -65,10 +67,10 @@ class WordwiseEncoder:
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         """Encode many words in one call where tokens cannot span them, and part the ids again."""
-        data, borders = _bytes_of(words)
+        data, borders = bytes_of(words)
         parted_anyway = _before_word(data)[borders]
         parted_anyway[::_WORDS_PER_CALL] = False
-        runs = _strings_of(data, borders[~parted_anyway]).to_pylist()
+        runs = strings_of(data, borders[~parted_anyway]).to_pylist()
         ids = np.concatenate([np.empty(0, np.int32), *map(self._encode_whole, runs)])
         id_borders = np.cumsum(self._token_bytes[ids]).searchsorted(borders, "right")
         return pa.ListArray.from_arrays(id_borders.astype(np.int32), ids)
@@ -78,18 +80,6 @@ class WordwiseEncoder:
         return np.array(encoded.ids, np.int32)
 
 
-def _bytes_of(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings, without a copy, and the borders of each string in them."""
-    _, offsets, content = strings.buffers()
-    borders = np.frombuffer(offsets, np.int32, len(strings) + 1, offset=4 * strings.offset)
-    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
-
-
-def _strings_of(data: np.ndarray, borders: np.ndarray) -> pa.StringArray:
-    offsets = pa.py_buffer(borders.astype(np.int32))
-    return pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(data))
-
-
 def _before_word(data: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether a space stands there that surely precedes a word."""
     marks, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))

@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a data folder, with their production settings.
 
-A job returns one row per document or page. Where the operator's output is bulky, such as token ids,
-the job returns counts and digests of it, by which two runs can be compared.
+Most jobs return one row per document or page. Where the operator's output is bulky, such as token
+ids, the job returns counts and digests of it, by which two runs can be compared.
 """
 
 import os
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import is_true
 from millrace.llm.corpus import read_corpus, texts_of, words
 from millrace.llm.decontamination import Benchmark, flag_contaminated
+from millrace.llm.filter_audit import audit_filters, judge_texts
+from millrace.llm.lexical_search import search
 from millrace.llm.line_dedup import remove_repeated_lines
 from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import near_duplicate_groups
+from millrace.llm.packing import pack_sequences, pieces_of
 from millrace.llm.personal_data import find_personal_data
 from millrace.llm.pieces import decode_pieces, encode_pieces
 from millrace.llm.quality_classifier import quality_score, train_quality_model
@@ -28,6 +31,7 @@ from millrace.workspace import Workspace
 
 MIN_QUALITY_SCORE = 0.3
 END_OF_DOCUMENT = 2
+PACKING_SEPARATOR = 0
 
 URL_RULES = (
     UrlRule("allow", "org"),
@@ -158,6 +162,61 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove of each language, at every step of each of their 120 orders.
+
+    A document fails A with under 100 words, B if under 80% of its words are distinct, C if over 10%
+    of its characters are capitals A to Z, D with any of ``#$%&*|``, and E as a later copy.
+    ``good_lost`` and ``toxic_lost`` count the removed documents that some label marks so.
+    """
+    tests = {
+        "A": lambda text: F.size(words(text)) < 100,
+        "B": lambda text: _under(F.size(F.array_distinct(words(text))), 80, F.size(words(text))),
+        "C": lambda text: _under(F.length(_without_capitals(text)), 90, F.length(text)),
+        "D": lambda text: text.rlike("[#$%&*|]"),
+    }
+    good, toxic = F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic")
+    marks = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(good, toxic)
+    return audit_filters(
+        judge_texts(read_corpus(spark, data_dir), tests, part="lang").join(marks, "doc_id", "left"),
+        {name: F.col("fails")[name] for name in tests} | {"E": F.col("later_copy")},
+        part="part",
+        losses={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The documents that match each item of the table ``benchmark`` best, with their scores."""
+    return search(read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark"), top)
+
+
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer: str | None = None,
+    length: int = 1024,
+) -> DataFrame:
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids.
+
+    The last sequence is padded unless its length is a power of two. With an ``output_dir`` the
+    sequences are stored there as the table ``sequences``.
+    """
+    sequences = pack_sequences(
+        read_corpus(spark, data_dir),
+        tokenizer or _vocabulary("byte_bpe_50k.json"),
+        PACKING_SEPARATOR,
+        length,
+        unpadded=[2**power for power in range(length.bit_length())],
+    )
+    if output_dir is not None:
+        sequences = Workspace(spark, output_dir).store("sequences", sequences)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces_of(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """The classifier, trained on the labels that are not held out."""
     return train_quality_model(docs, labels.where(~_held_out()))
@@ -183,6 +242,14 @@ def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
     )
 
 
+def _under(count: Column, percent: int, whole: Column) -> Column:
+    return 100 * count.cast("bigint") < percent * whole.cast("bigint")
+
+
+def _without_capitals(text: Column) -> Column:
+    return F.regexp_replace(text, "[A-Z]+", "")
+
+
 def _held_out() -> Column:
     return is_true(F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
 
