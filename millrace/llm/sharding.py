@@ -39,13 +39,15 @@ def pack_shards(
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps) to every row.
 
-    ``size`` and ``tokens`` name the columns with a row's bytes and tokens; null counts as 0. Bytes
-    come out nearly equal, and tokens and rows as equal as that allows. Rows that agree in ``group``
-    (null too) share a shard and stand together, ordered by ``key``. Only a group with more bytes
-    than a whole shard is split, into its keys. Repeated rows each get a slot.
-
-    The two new columns replace any of their names. The result does not depend on the order or the
-    partitioning of the rows: ties go to the lowest shard.
+    ``size`` and ``tokens`` name the columns with a row's bytes and tokens; null counts as 0. Rows
+    that agree in ``group`` (null too) always share a shard and stand together, ordered by ``key``.
+    Bytes come out as equal as that allows: a shard exceeds its share by less than the largest group
+    (of each lane, where there are several). Tokens and rows are balanced as far as they then can
+    be. To spread a group that is larger than a shard, name a finer ``group``.
+
+    Repeated rows each get a slot, and an empty table stays empty. The two new columns replace any
+    of their names. The result does not depend on the order or the partitioning of the rows: ties go
+    to the lowest shard.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
@@ -61,7 +63,7 @@ def pack_shards(
     with shuffles_released(spark), Scratch(spark) as scratch:
         measured = scratch.keep(weighed, **{name: F.sum(name) for name in _DIMENSIONS})
         capacity = {name: (measured.figures[name] or 1) / shards for name in _DIMENSIONS}
-        items = _split_oversized(measured.rows, capacity["bytes"])
+        items = measured.rows
         demands = [(F.sum(name) / capacity[name]).alias(name) for name in _DIMENSIONS]
         weight = F.greatest(*_DIMENSIONS)
         groups = scratch.keep(items.groupBy("group").agg(*demands).withColumn("weight", weight))
@@ -87,15 +89,6 @@ def place(demand: np.ndarray, room: np.ndarray) -> int:
     return int(shard)
 
 
-def _split_oversized(items: DataFrame, shard_bytes: float) -> DataFrame:
-    """Split by key the groups that overflow a shard. There are fewer of them than shards."""
-    totals = items.groupBy("group").agg(F.sum("bytes").alias("total"))
-    oversized = [row.group for row in totals.where(F.col("total") > shard_bytes).collect()]
-    group = F.col("group")
-    split = F.when(group.isin(oversized), F.xxhash64(group, "key")).otherwise(group)
-    return items.withColumn("group", split)
-
-
 def _placements(groups: Measured, shards: int, groups_per_lane: int) -> DataFrame:
     """The ``shard`` of each ``group``. Demands are in units of one shard's capacity."""
     lanes = min(max(1, math.ceil(groups.count / groups_per_lane)), _MOST_LANES)

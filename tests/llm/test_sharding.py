@@ -1,12 +1,14 @@
 """Vector bin packing into shards."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from millrace.llm import jobs
 from millrace.llm.sharding import pack_shards, place
-from tests.llm.texts import with_clashes
+from tests.llm.texts import prose, with_clashes
 from tests.support import assert_rows
 
 ROWS = "doc_id long, site string, bytes long, tokens long"
@@ -24,9 +26,7 @@ def test_shards_are_balanced_in_all_dimensions_whatever_the_layout(frame):
     dice, rows = random.Random(0), []
     for doc_id in range(9_000):
         size = int(dice.lognormvariate(7, 1))
-        site = "hot" if doc_id % 3 == 0 else "big" if doc_id % 25 == 0 else str(
-            dice.randrange(9_000)
-        )
+        site = "big" if doc_id % 25 == 0 else str(dice.randrange(9_000))
         rows.append((doc_id, site, size, size // dice.randint(2, 8)))
     packed = pack_shards(frame(ROWS, *rows), 10, **COLUMNS, groups_per_lane=1_500).toPandas()
 
@@ -34,8 +34,7 @@ def test_shards_are_balanced_in_all_dimensions_whatever_the_layout(frame):
     spread = loads.max() / loads.min()
     assert list(loads.index) == list(range(10))
     assert spread["bytes"] < 1.01 and spread["tokens"] < 1.05 and spread["doc_id"] < 1.1
-    shards_per_site = packed.groupby("site")["shard"].nunique()
-    assert list(shards_per_site[shards_per_site > 1].index) == ["hot"]
+    assert set(packed.groupby("site")["shard"].nunique()) == {1}
     assert all(
         sorted(slots) == list(range(len(slots))) for _, slots in packed.groupby("shard")["slot"]
     )
@@ -46,6 +45,40 @@ def test_shards_are_balanced_in_all_dimensions_whatever_the_layout(frame):
     assert_rows(again, packed.itertuples(index=False))
 
 
+def test_one_lane_equals_a_plain_sequential_packer(frame):
+    dice, shards = random.Random(1), 7
+    sizes = [int(dice.lognormvariate(12, 1)) for _ in range(600)]
+    rows = [(at, str(at // 2), size, dice.randrange(10**5)) for at, size in enumerate(sizes)]
+    totals = np.array([sum(sizes), sum(row[3] for row in rows), len(rows)])
+    demands = defaultdict(lambda: np.zeros(3))
+    for _, site, size, tokens in rows:
+        demands[site] += [size, tokens, 1]
+    demands = {site: demand / (totals / shards) for site, demand in demands.items()}
+    hashes = dict(frame(ROWS, *rows).selectExpr("site", "xxhash64(site)").collect())
+
+    rooms, expected = [np.ones(3) for _ in range(shards)], {}
+    for site in sorted(demands, key=lambda site: (-max(demands[site]), hashes[site])):
+        fitting = [shard for shard in range(shards) if rooms[shard][0] >= demands[site][0]]
+        emptiest = max(range(shards), key=lambda shard: rooms[shard][0])
+        shard = max(fitting, key=lambda shard: rooms[shard] @ demands[site], default=emptiest)
+        rooms[shard] -= demands[site]
+        expected[site] = shard
+    packed = pack_shards(frame(ROWS, *rows), shards, **COLUMNS)
+    assert dict(packed.select("site", "shard").collect()) == expected
+
+
+def test_copies_stay_together_in_forty_shards_however_many_they_are(spark, documents, tmp_path):
+    texts = [prose(0 if seed % 3 == 0 else seed, 40) for seed in range(600)]
+    texts += [None, "", prose(1, 100_000)]
+    documents(*enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = jobs.balanced_shards(spark, str(tmp_path)).toPandas().sort_values("doc_id")
+    assert list(packed["size"]) == [len(text or "") + 16 for text in texts]
+    groups, loads = packed.groupby("text_crc32"), packed.groupby("shard")["size"].sum()
+    assert set(groups["shard"].nunique()) == {1} and list(loads.index) == list(range(40))
+    assert list(loads.nlargest(2)) == list(groups["size"].sum().nlargest(2))
+    assert loads.nlargest(3).min() - loads.min() < 2 * packed["size"].median()
+
+
 def test_nulls_repeats_a_giant_and_clashing_columns(frame):
     rows = frame(
         ROWS,
