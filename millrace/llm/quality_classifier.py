@@ -38,8 +38,8 @@ def train_quality_model(
     labelled documents, chosen by a hash of their ids, and only their statistics leave the cluster.
 
     Labels other than 0 and 1, null ids and ids without a document are ignored. A document with
-    several labels takes the lowest, and repeated rows count once. Without any usable label the
-    model scores every text 0.5.
+    several labels takes the lowest, and repeated rows count once. Other columns are ignored.
+    Without any usable label, as for an empty table, the model scores every text 0.5.
     """
     corpus, order = texts_of(docs, key, text), [F.xxhash64("doc_id"), "doc_id"]
     given = labels.select(named(key).alias("doc_id"), named(label).cast("double").alias("label"))

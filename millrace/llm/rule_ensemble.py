@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import all_of
+from millrace.llm.lasso import lasso_logistic, sigmoid
 
 _BINS = 64
 _LEARNING_RATE = 0.3
 _MIN_LEAF_ROWS = 3
-_LASSO_STEPS = 500
 
 
 class Condition(NamedTuple):
@@ -81,7 +81,7 @@ def fit_rule_ensemble(
     if not rules:
         return RuleEnsemble(prior, {})
     holds = np.column_stack([_holds(rule, features) for rule in rules])
-    intercept, weights = _lasso_logistic(holds, labels, prior, penalty)
+    intercept, weights = lasso_logistic(holds, labels, penalty)
     return RuleEnsemble(intercept, {rule: float(w) for rule, w in zip(rules, weights) if w})
 
 
@@ -89,10 +89,6 @@ def _holds(rule: Rule, features: Features) -> np.ndarray:
     return np.logical_and.reduce([condition.holds(features) for condition in rule])
 
 
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(odds / 2)) / 2
-
-
 def _boosted_paths(
     features: Features, labels: np.ndarray, prior: float, trees: int, depth: int
 ) -> Iterator[Rule]:
@@ -100,7 +96,7 @@ def _boosted_paths(
     random, binned = np.random.default_rng(0), [_Binned(*item) for item in features.items()]
     odds = np.full(len(labels), prior)
     for _ in range(trees):
-        chance = _sigmoid(odds)
+        chance = sigmoid(odds)
         residual, curvature = labels - chance, chance * (1 - chance)
         offered = random.choice(binned, math.ceil(len(binned) / 2), replace=False)
         nodes = [((), np.arange(len(labels)))]
@@ -141,32 +137,3 @@ def _best_split(
             best = Condition(feature.name, True, float(feature.cuts[gains.argmax()]))
             best_gain = gains.max()
     return best
-
-
-def _lasso_logistic(
-    holds: np.ndarray, labels: np.ndarray, prior: float, penalty: float
-) -> tuple[float, np.ndarray]:
-    """Intercept and weights that minimise the mean log loss plus ``penalty`` times their L1 norm.
-
-    This is greedy coordinate descent: each step moves the weight that is furthest from its optimum
-    by a soft-thresholded Newton step of limited size, and the intercept with it.
-    """
-    design = np.ascontiguousarray(holds.T, np.float32)
-    intercept, weights, odds = prior, np.zeros(len(design)), np.full(len(labels), prior)
-    for _ in range(_LASSO_STEPS):
-        chance = _sigmoid(odds)
-        residual, curvature = (labels - chance) / len(labels), chance * (1 - chance) / len(labels)
-        pull, mass = design @ residual.astype(np.float32), design @ curvature.astype(np.float32)
-        centre = mass / curvature.sum()
-        stiffness = np.maximum(mass * (1 - centre), 1e-9)
-        free = weights * stiffness + pull - centre * residual.sum()
-        moves = np.sign(free) * np.maximum(np.abs(free) - penalty, 0) / stiffness - weights
-        rule = np.argmax(moves**2 * stiffness)
-        if moves[rule] ** 2 * stiffness[rule] < 1e-7:
-            break
-        move = np.clip(moves[rule], -1, 1)
-        shift = np.clip(residual.sum() / curvature.sum(), -1, 1) - move * centre[rule]
-        weights[rule] += move
-        intercept += shift
-        odds += move * design[rule] + shift
-    return float(intercept), weights
