@@ -24,7 +24,10 @@ LEAK_THRESHOLD = 0.25
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is scored as empty."""
+    """Drop the documents that the quality classifier rejects.
+
+    A text of any length is scored whole, and a null one as empty. Without labels, all stay.
+    """
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(docs["text"], model) >= jobs.MIN_QUALITY_SCORE)
 
@@ -53,14 +56,17 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with ``LEAK_THRESHOLD`` of a benchmark item, or a long passage of one.
 
-    Texts without words stay.
+    Texts without words stay. The items that cost the most documents are named in the log.
     """
     benchmark = Benchmark(read_table(spark, sf_dir, "benchmark"), LEAK_THRESHOLD)
     return drop_contaminated(docs, benchmark)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's number of pieces, and digests of their ids and of their decoded text."""
+    """Each document's number of pieces, and digests of their ids and of their decoded text.
+
+    A null text counts as empty and has no pieces. A very long one is encoded whole.
+    """
     return jobs.piece_digests(docs)
 
 

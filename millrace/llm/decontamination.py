@@ -3,48 +3,56 @@
 An item of 30 words has a tiny Jaccard similarity with the 20,000-word page that quotes it, so the
 measure here is *containment*: the share of the item's shingles that the document has.
 
-Items are partitioned by size, in powers of two. Each item is sketched by its smallest shingle
-hashes (a bottom-k MinHash), where k follows from the partition's upper size. A document's sketch
-for a partition is all of its hashes up to the partition's largest sketch value, so it grows with
-the document. Items that collide often enough with it are verified on the shingles themselves.
-
-As k exceeds the number of shingles that a contained item can lack, the sketches miss nothing.
-
-A long passage gives an item away even if it is a small share of it. So every run of that many words
-in an item is indexed too, looked up by its hash and verified on the words. An item shorter than a
-shingle is found the same way, as one run of its own length.
+1. Items are partitioned by size, in powers of two. Each is sketched by its smallest shingle hashes
+   (a bottom-k MinHash), where k follows from the partition's upper size. As k exceeds the number of
+   shingles that a contained item can lack, the sketches miss nothing. An item of fewer words than a
+   shingle takes is one shingle of its own width, in the smallest partition.
+2. A long passage gives an item away even if it is a small share of it. So all its runs of that many
+   words form a second sketch, of which one collision is enough.
+3. The corpus is hashed once. The sketches stay in a table, and only a sieve of them is sent to the
+   tasks. The hashes that pass it are joined to that table, and collisions are counted.
+4. Documents that collide often enough with an item get its text, and are verified on the words.
 """
 
+import logging
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.execution import Checkpoints, Measured, checkpoint_measured
-from millrace.llm.batches import spans, text_slices, utf8_texts
-from millrace.llm.corpus import exact_share, identified_texts, with_findings, without_found
-from millrace.llm.shingles import combined_hashes, shingle_set, word_hashes
+from millrace.execution import Measured, Scratch, checkpoint_measured, shuffles_released
+from millrace.llm.batches import small_batches, text_slices, utf8_texts
+from millrace.llm.corpus import (
+    exact_share,
+    has_word,
+    identified_texts,
+    with_findings,
+    without_found,
+)
+from millrace.llm.shingles import shingle_hashes, shingle_set, window_hashes, word_hashes
+from millrace.llm.sieve import Sieve
+from millrace.operators.joins import join_null_safe
+
+logger = logging.getLogger(__name__)
 
 # Sketch values beyond those that a contained item may lack. Each one must collide.
 _SURE_COLLISIONS = 3
+_HASHED_AT_ONCE = 2**19
+_ITEMS_IN_LOG = 5
 
-_LEAKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "item_id": pa.int64(),
-        "containment": pa.float64(),
-    }
+_DOCUMENT = ["doc_id", "text_hash"]
+_SKETCHES = pa.schema(
+    {"item": pa.int64(), "width": pa.int32(), "needed": pa.int32(), "values": pa.list_(pa.int64())}
 )
+_LEAKS = pa.schema(dict.fromkeys([*_DOCUMENT, "item_id"], pa.int64()) | {"containment": "double"})
 
 
 @dataclass(frozen=True)
@@ -53,11 +61,12 @@ class Benchmark:
 
     It does if it has at least the share ``threshold`` of the item's ``shingle_words``-word
     shingles, anywhere in its text, or any ``run_words`` consecutive words of the item. An item
-    with fewer words than a shingle is leaked by a document that has all of them in a row. Items
-    without words are ignored, and repeated rows count once.
+    with fewer words than a shingle is leaked by a document that has all of them in a row, so a
+    common phrase costs many: see ``hits_per_item``. Items without words are ignored, and repeated
+    rows count once.
 
-    Items are indexed and broadcast in blocks of ``block_bytes`` of text, with one pass over the
-    documents per block. The documents are not shuffled for the search.
+    The table may have any size. The sieve takes at most ``sieve_bytes``, and a document is verified
+    against about ``block_bytes`` of items at a time. Neither has an effect on the result.
     """
 
     items: DataFrame
@@ -65,6 +74,7 @@ class Benchmark:
     shingle_words: int = 5
     block_bytes: int = 8 * 2**20
     run_words: int = 13
+    sieve_bytes: int = 64 * 2**20
 
 
 def flag_contaminated(
@@ -73,11 +83,12 @@ def flag_contaminated(
     """Add to every row ``contaminated``, the sorted ``item_ids`` it leaks, and ``containment``.
 
     ``containment`` is the highest among those items, and null in a clean row. The three replace
-    columns of their names. A null or empty text is clean, and each row is judged by its own text,
-    whether its id is null or repeated. An item without an id is not listed, but does contaminate.
+    columns of their names. A null or empty text is clean, a very long one is searched whole, and
+    each row is judged by its own text, whether its id is null or repeated. An item without an id is
+    not listed, but does contaminate. An empty table stays empty; without items all rows are clean.
     """
     leaks = _leaks(identified_texts(docs, key, text), benchmark).rows
-    findings = leaks.groupBy("doc_id", "text_hash").agg(
+    findings = leaks.groupBy(_DOCUMENT).agg(
         F.lit(True).alias("contaminated"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("containment").alias("containment"),
@@ -90,128 +101,131 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: Benchmark, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``flag_contaminated`` finds clean."""
-    return without_found(docs, _leaks(identified_texts(docs, key, text), benchmark), key, text)
-
-
-class _SizePartition:
-    """The sketches of items of similar size, as lists of items per hash value."""
-
-    def __init__(self, sets: Mapping[int, np.ndarray], threshold: Fraction):
-        def may_lack(size: int) -> int:
-            return math.floor(size * (1 - threshold))
-
-        length = may_lack(max(map(len, sets.values()))) + _SURE_COLLISIONS
-        self._holders: dict[int, list[int]] = defaultdict(list)
-        self._needed: dict[int, int] = {}
-        for item, hashes in sets.items():
-            self._needed[item] = min(length, len(hashes)) - may_lack(len(hashes))
-            for value in hashes[:length].tolist():
-                self._holders[value].append(item)
-        self._ceiling = np.uint64(max(self._holders))
-
-    def candidates(self, hashes: np.ndarray) -> list[int]:
-        """The items that a document with these ascending shingle hashes may contain."""
-        sketch = hashes[: hashes.searchsorted(self._ceiling, "right")].tolist()
-        if self._holders.keys().isdisjoint(sketch):
-            return []
-        collisions = Counter(item for value in sketch for item in self._holders.get(value, ()))
-        return [item for item, count in collisions.items() if count >= self._needed[item]]
-
-
-class _Runs:
-    """The hashes of all runs of one length in some items, in ascending order."""
-
-    def __init__(self, sets: Mapping[int, np.ndarray]):
-        values = np.concatenate(list(sets.values()))
-        holders = np.repeat(np.array(list(sets), np.int32), list(map(len, sets.values())))
-        order = values.argsort()
-        self._values, self._holders = values[order], holders[order]
-
-    def candidates(self, hashes: np.ndarray) -> list[int]:
-        """The items that have a run with one of these hashes."""
-        starts = self._values.searchsorted(hashes)
-        counts = self._values.searchsorted(hashes, "right") - starts
-        return self._holders[spans(starts, counts)].tolist() if counts.any() else []
-
-
-class _Index:
-    """One block of items: their sketches, partitioned by size, and their runs."""
-
-    def __init__(self, items: Sequence[Row], threshold: Fraction, width: int, run: int):
-        self._items = [(item.item_id, bytes(item.text)) for item in items]
-        self._threshold, self._width, self._run = threshold, width, run
-        by_size, by_length = defaultdict(dict), defaultdict(dict)
-        for number, (_, text) in enumerate(self._items):
-            words = word_hashes(text)
-            hashes = combined_hashes(words, width)
-            if len(words) >= width:
-                by_size[len(hashes).bit_length()][number] = hashes
-            elif len(words):
-                by_length[len(words)][number] = hashes
-            if len(words) >= run:
-                by_length[run][number] = combined_hashes(words, run)
-        self._partitions = [_SizePartition(sets, threshold) for sets in by_size.values()]
-        self._runs = {length: _Runs(sets) for length, sets in by_length.items()}
-
-    def contained_in(self, text: bytes) -> Iterator[tuple[int | None, float]]:
-        """The id and the exact containment of each item that the text leaks."""
-        if not (candidates := self._candidates(word_hashes(text))):
-            return
+    """The rows of ``docs``, unchanged, that ``flag_contaminated`` finds clean.
+
+    A warning names the items that cost the most documents.
+    """
+    leaks = _leaks(identified_texts(docs, key, text), benchmark)
+    if leaks.count:
+        worst = _hits(leaks.rows).orderBy(F.desc("documents"), "item_id").take(_ITEMS_IN_LOG)
+        listed = ", ".join(f"{hit.documents} for item {hit.item_id}" for hit in worst)
+        logger.warning("dropping documents that leak the benchmark, most of all %s", listed)
+    return without_found(docs, leaks, key, text)
+
+
+def hits_per_item(
+    docs: DataFrame, benchmark: Benchmark, *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Each leaked ``item_id`` with the number of ``documents`` that leak it."""
+    return _hits(_leaks(identified_texts(docs, key, text), benchmark).rows)
+
+
+class _Test(NamedTuple):
+    """A benchmark's settings, without its table, as they travel to the tasks."""
+
+    threshold: Fraction
+    width: int
+    run: int
+
+    def sketches(self, item: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each sketch of an item: its words per shingle, the collisions needed, and its values."""
+        words, hashes = len(item.split()), shingle_hashes(item, self.width)
+        partition_size = 2 ** len(hashes).bit_length() - 1
+        smallest = hashes[: self._may_lack(partition_size) + _SURE_COLLISIONS]
+        yield min(words, self.width), len(smallest) - self._may_lack(len(hashes)), smallest
+        if words >= self.run:
+            yield self.run, 1, shingle_hashes(item, self.run)
+
+    def leaked(self, text: bytes, items: list[dict]) -> Iterator[dict]:
+        """The id and the exact containment of each of the items that the text leaks."""
         present = cache(partial(shingle_set, text))
-        for item_id, item_text in (self._items[number] for number in candidates):
-            shingles = shingle_set(item_text, self._width)
+        for item in items:
+            shingles = shingle_set(item["text"], self.width)
             width = len(next(iter(shingles)))
             share = Fraction(len(shingles & present(width)), len(shingles))
-            if share >= self._threshold or shingle_set(item_text, self._run) & present(self._run):
-                yield item_id, float(share)
+            if share >= self.threshold or shingle_set(item["text"], self.run) & present(self.run):
+                yield {"item_id": item["item_id"], "containment": float(share)}
+
+    def _may_lack(self, size: int) -> int:
+        return math.floor(size * (1 - self.threshold))
 
-    def _candidates(self, words: np.ndarray) -> set[int]:
-        hashes = combined_hashes(words, self._width)
-        found = {item for part in self._partitions for item in part.candidates(hashes)}
-        for length, runs in self._runs.items():
-            found.update(runs.candidates(combined_hashes(words, length)))
-        return found
+
+def _hits(leaks: DataFrame) -> DataFrame:
+    return leaks.groupBy("item_id").agg(F.count_distinct(F.struct(*_DOCUMENT)).alias("documents"))
 
 
 def _leaks(corpus: DataFrame, benchmark: Benchmark) -> Measured:
     """A row for each document and each item that it leaks."""
-    spark, threshold = corpus.sparkSession, exact_share(benchmark.threshold)
-    passes = Checkpoints(spark)
-    for block in _item_blocks(benchmark):
-        # Pickled like a task's function, so that executors need not have this package.
-        packed = cloudpickle.dumps(
-            _Index(block, threshold, benchmark.shingle_words, benchmark.run_words)
+    spark = corpus.sparkSession
+    test = _Test(exact_share(benchmark.threshold), benchmark.shingle_words, benchmark.run_words)
+    worded = benchmark.items.where(has_word(F.col("text")))
+    distinct = worded.selectExpr("bigint(item_id) AS item_id", "binary(text) AS text").distinct()
+    with shuffles_released(spark), small_batches(spark), Scratch(spark) as scratch:
+        items = scratch.keep(distinct.withColumn("item", F.monotonically_increasing_id()))
+        sketches = scratch.keep(_sketches(items.rows, test), widths=F.collect_set("width"))
+        probes = _probes(corpus, sketches, benchmark.sieve_bytes)
+        met = probes.join(sketches.for_join(), "value")
+        collisions = met.groupBy(*_DOCUMENT, "item", "width", "needed").count()
+        candidates = collisions.where("count >= needed").select(*_DOCUMENT, "item")
+        pairs = scratch.keep(candidates.distinct())
+
+        blocks = max(math.ceil(items.size / benchmark.block_bytes), 1)
+        offered = (
+            pairs.rows.join(items.for_join(), "item")
+            .groupBy(*_DOCUMENT, F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+            .agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
         )
-        index = spark.sparkContext.broadcast(packed)
-        passes.add(_search(corpus, index))
-        index.destroy()
-    return passes.all()
-
-
-def _item_blocks(benchmark: Benchmark) -> Iterator[list[Row]]:
-    """The items in at least one block. Only a block of a single item can exceed the size."""
-    items = benchmark.items.where("text IS NOT NULL")
-    block, size = [], 0
-    for item in items.select("item_id", F.col("text").cast("binary")).distinct().toLocalIterator():
-        if block and size + len(item.text) > benchmark.block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 8
-    yield block
-
-
-def _search(corpus: DataFrame, index: Broadcast) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = cloudpickle.loads(index.value)
+        suspects = join_null_safe(corpus, pairs.for_join(), _DOCUMENT, "semi")
+        return checkpoint_measured(_verified(join_null_safe(suspects, offered, _DOCUMENT), test))
+
+
+def _sketches(items: DataFrame, test: _Test) -> DataFrame:
+    """A row per ``value`` of each sketch."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows = [
+                (item, width, needed, values.view(np.int64))
+                for item, text in zip(batch["item"].to_pylist(), utf8_texts(batch))
+                for width, needed, values in test.sketches(text)
+            ]
+            yield pa.record_batch(list(zip(*rows)), _SKETCHES)
+
+    sketches = items.mapInArrow(sketch, from_arrow_schema(_SKETCHES))
+    return sketches.select("item", "width", "needed", F.explode("values").alias("value"))
+
+
+def _probes(corpus: DataFrame, sketches: Measured, sieve_bytes: int) -> DataFrame:
+    """Each document with each ``value`` among its shingle hashes that may be in a sketch.
+
+    A batch is hashed as one text. The shingles that span two documents can only add candidates.
+    """
+    widths, sieve = sketches.figures["widths"], Sieve.of(sketches, "value", sieve_bytes)
+    sieve_words = corpus.sparkSession.sparkContext.broadcast(sieve.words)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _HASHED_AT_ONCE):
+            per_text = list(map(word_hashes, utf8_texts(batch)))
+            words, ends = np.concatenate(per_text), np.cumsum(list(map(len, per_text)))
+            for width in widths:
+                hashes = window_hashes(words, width)
+                starts = Sieve(sieve_words.value).passing(hashes)
+                found = [ends.searchsorted(starts, "right"), hashes[starts].view(np.int64)]
+                owners, values = np.unique(found, axis=1)
+                yield batch.select(_DOCUMENT).take(owners).append_column("value", pa.array(values))
+
+    return corpus.mapInArrow(probe, "doc_id long, text_hash long, value long")
+
+
+def _verified(suspects: DataFrame, test: _Test) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows = zip(batch.drop_columns("text").to_pylist(), utf8_texts(batch))
+            rows = zip(batch.select(_DOCUMENT).to_pylist(), utf8_texts(batch), batch["items"])
             leaks = [
-                document | {"item_id": item_id, "containment": share}
-                for document, text in rows
-                for item_id, share in items.contained_in(text)
+                document | leak
+                for document, text, items in rows
+                for leak in test.leaked(text, items.as_py())
             ]
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
-    return corpus.mapInArrow(search, from_arrow_schema(_LEAKS))
+    return suspects.mapInArrow(verify, from_arrow_schema(_LEAKS))

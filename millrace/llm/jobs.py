@@ -4,12 +4,15 @@ Most jobs return one row per document or page. Where the operator's output is bu
 ids, the job returns counts and digests of it, by which two runs can be compared.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.execution import checkpoint
 from millrace.functions.columns import is_true
+from millrace.llm.batches import small_batches
 from millrace.llm.corpus import read_corpus, texts_of, words
 from millrace.llm.decontamination import Benchmark, flag_contaminated
 from millrace.llm.filter_audit import audit_filters, judge_texts
@@ -19,7 +22,7 @@ from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import near_duplicate_groups
 from millrace.llm.packing import pack_sequences, pieces_of
 from millrace.llm.personal_data import find_personal_data
-from millrace.llm.pieces import decode_pieces, encode_pieces
+from millrace.llm.pieces import Encoding, round_trip_pieces
 from millrace.llm.quality_classifier import quality_score, train_quality_model
 from millrace.llm.quality_rules import check_quality
 from millrace.llm.rule_ensemble import RuleEnsemble
@@ -224,22 +227,16 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
 
 def piece_digests(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Encode and decode each text. ``aligned_bytes`` is how much of it the pieces' spans cover."""
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string, aligned_bytes long"
     model = model or _vocabulary("piece_bpe_32k.model")
-    covered = F.try_element_at("ends", F.lit(-1)) - F.get("begins", 0)
-    encoded = encode_pieces(docs, model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.coalesce(covered, F.lit(0)).cast("bigint").alias("aligned_bytes"),
-        "ids",
-    )
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        "n_tokens",
-        "ids_sha256",
-        F.sha2("text", 256).alias("decoded_sha256"),
-        "aligned_bytes",
-    )
+    with small_batches(docs.sparkSession):
+        return checkpoint(round_trip_pieces(docs, model, _digests, columns))
+
+
+def _digests(encoding: Encoding, decoded: str) -> tuple[int, str, str, int]:
+    listed = ",".join(map(str, encoding.ids.tolist()))
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, decoded))
+    return len(encoding.ids), *digests, int((encoding.ends - encoding.begins).sum())
 
 
 def _under(count: Column, percent: int, whole: Column) -> Column:

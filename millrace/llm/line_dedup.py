@@ -5,15 +5,22 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) in built-in functions only:
 1. Words are counted over the corpus, and each line's words are ordered from rare to common.
 2. Equal lines are folded into one set.
 3. A set is posted under its *prefix*: so many of its rarest words that any match shares one.
-4. Postings of a word meet under the *length* and *positional* filters, and a bitmap filter
-   (Sandes, Teodoro and Melo, 2017). None of them can reject a true match.
-5. The sets that remain get their words back, and Jaccard similarity is verified on those.
+4. A list that is too long is split by the next word that a match shares, and so on.
+5. Postings of a list meet under the *length* and *positional* filters, and a bitmap filter
+   (Sandes, Teodoro and Melo, 2017).
+6. The sets that remain get their words back, and Jaccard similarity is verified on those.
+
+The filters see a hash for each distinct word. Words with one hash stay two words, so a collision
+can add a candidate, but never hide a match.
 
 A line goes as soon as one earlier match is known. The joins that could meet a large group of
-similar lines are therefore semi joins, which stop at the first match and emit no pairs.
+similar lines are therefore semi joins, which stop at the first match and emit no pairs. Such a
+group cannot be split by words. It is verified in chunks, and only the few lines without a match in
+their own chunk go on to meet the other chunks.
 """
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +36,8 @@ from millrace.execution import (
 )
 from millrace.functions.columns import any_of, let, named
 from millrace.llm.corpus import exact_share, identified_texts, with_findings
+from millrace.operators.joins import per_key
+from millrace.operators.unions import union_all
 
 # Lines are ordered by these. The text's hash tells apart rows that share a document id.
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -42,6 +51,10 @@ _WIDE_BITMAP_FROM = 72
 _SHORT_LIST = 16
 # Bitmaps fill up on long lines, so those must share one more prefix word per 2**6 words.
 _WITNESS_BITS, _MOST_WITNESSES = 6, 4
+# A list is keyed by at most so many words. A set that is sent to a chunk costs so many postings.
+_MOST_KEY_WORDS, _POSTINGS_PER_SET = 4, 16
+# A prefix word is its frequency level, a signed number of six bits, on top of its hash.
+_HASH_BITS, _LEVEL_ZERO = 26, 32
 
 # The intermediate tables hold hashes, which no encoding shrinks, and the word counters are to fit
 # into the aggregation's fast hash map.
@@ -59,6 +72,7 @@ def remove_repeated_lines(
     key: str = "doc_id",
     text: str = "text",
     counter_bits: int = 18,
+    longest_list: int = 1024,
 ) -> DataFrame:
     """Remove every line whose words are at least ``threshold`` similar to an earlier line's.
 
@@ -70,13 +84,15 @@ def remove_repeated_lines(
     and ``removed_lines`` (line numbers from 0), which replace columns of those names. Lines
     without words always stay. A null text stays null and has no lines. Repeated rows are one
     document and get the same result; different texts under one id are ordered by their hashes.
+    Texts and lines of any length are compared whole, and an empty table stays empty.
 
-    Word rarity is counted in ``2**counter_bits`` hashed cells, which every task receives. Their
-    number affects how many candidates are looked at, never the result.
+    Word rarity is counted in ``2**counter_bits`` hashed cells, which every task receives. Under one
+    join key, about ``longest_list`` lines meet at most. Neither has an effect on the result.
     """
     spark, corpus = docs.sparkSession, identified_texts(docs, key, text)
+    jaccard = _Jaccard(exact_share(threshold))
     with shuffles_released(spark), configured(spark, _SETTINGS), Scratch(spark) as scratch:
-        removals = _later_matches(corpus, _Jaccard(exact_share(threshold)), counter_bits, scratch)
+        removals = _later_matches(corpus, jaccard, counter_bits, longest_list, scratch)
 
     lines, numbers = F.split(named(text), "\n"), F.col("removed_lines")
     counted = docs.withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
@@ -90,14 +106,9 @@ def remove_repeated_lines(
 
 @dataclass(frozen=True)
 class _Jaccard:
-    """The bounds that follow from a similarity threshold, in whole numbers.
-
-    The filters see 32-bit hashes of words. They assume that ``hidden`` shared words are missing
-    from both sets, so that two words with one hash cannot make them reject a match.
-    """
+    """The bounds that follow from a similarity threshold, in whole numbers."""
 
     threshold: Fraction
-    hidden: int = 1
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes match if they have ``overlap`` words in common."""
@@ -106,22 +117,21 @@ class _Jaccard:
     def spare(self, size: Column) -> Column:
         """How many of a set's words a match can lack at most."""
         part, whole = self.threshold.as_integer_ratio()
-        return F.floor((size.cast("bigint") + self.hidden) * (whole - part) / whole).cast("int")
+        return F.floor(size.cast("bigint") * (whole - part) / whole).cast("int")
 
     def largest_match(self, size: Column, overlap: Column) -> Column:
         """The size of the largest set that can match with only ``overlap`` words in common."""
         return F.floor(self._worth(overlap) / self.threshold.numerator) - size
 
     def _worth(self, overlap: Column) -> Column:
-        part, whole = self.threshold.as_integer_ratio()
-        return overlap.cast("bigint") * (part + whole) + self.hidden * (whole - part)
+        return overlap.cast("bigint") * sum(self.threshold.as_integer_ratio())
 
 
 def _later_matches(
-    corpus: DataFrame, jaccard: _Jaccard, counter_bits: int, scratch: Scratch
+    corpus: DataFrame, jaccard: _Jaccard, counter_bits: int, longest: int, scratch: Scratch
 ) -> Measured:
     """For each document that has any, the numbers of its lines that match an earlier one."""
-    with cached(_hashed_lines(corpus)) as all_lines:
+    with cached(_hashed_lines(corpus), on_disk=True) as all_lines:
         lines = all_lines.where(F.size("hashes") > 0)
         rarity = scratch.keep(_word_frequencies(lines, counter_bits)).rows
         sets = scratch.keep(_distinct_sets(lines, rarity, counter_bits, jaccard)).rows
@@ -130,10 +140,11 @@ def _later_matches(
         equal = lines.join(repeated, list(_DIGEST)).where(F.struct(*_PLACE) != F.col("place"))
         equal = scratch.keep(equal.select(*_PLACE)).rows
 
-    partnered = scratch.keep(_self_join(_postings(sets, jaccard), _may_match(jaccard), "semi")).rows
-    blocks = scratch.keep(_blocks(partnered, jaccard, scratch)).for_join()
-    members = _with_words(corpus, sets.join(blocks, "set_id", "semi"), scratch)
-    similar = _self_join(members.join(blocks, "set_id"), _follows_match(jaccard), "semi")
+    postings, unsplit = _bounded_lists(_postings(sets, jaccard), longest, scratch)
+    partnered = scratch.keep(_self_join(postings, _may_match(jaccard), "semi")).rows
+    blocks = scratch.keep(union_all([_blocks(partnered, jaccard, scratch), *unsplit]).distinct())
+    members = _with_lines(corpus, sets.join(blocks.for_join(), "set_id", "semi"), scratch)
+    similar = _verified(scratch.keep(members).rows, blocks, jaccard, longest, scratch)
 
     places = equal.union(similar.select("place.*"))
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
@@ -152,9 +163,9 @@ def _lines(text: Column) -> Column:
 
 
 def _hashed_lines(corpus: DataFrame) -> DataFrame:
-    """Each line's place, its digest, and the distinct hashes of its words."""
+    """Each line's place, its digest, and the hashes of its distinct words."""
     numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.hash(word)))
+    hashes = F.transform(F.array_distinct(_words(F.col("line"))), lambda word: F.hash(word))
     return corpus.select("doc_id", "text_hash", numbered).select(
         *_PLACE,
         F.xxhash64("line").alias("set_id"),
@@ -176,7 +187,9 @@ def _word_frequencies(lines: DataFrame, counter_bits: int) -> DataFrame:
     counts = cells.union(lines.sparkSession.range(2**counter_bits)).groupBy("cell").count()
     packed = F.shiftleft("cell", 6) + F.least(F.floor(F.log2("count") * 2), F.lit(63))
     in_order = F.sort_array(F.collect_list(packed))
-    levels = F.transform(in_order, lambda cell: F.shiftleft((cell % 64 - 32).cast("int"), 26))
+    levels = F.transform(
+        in_order, lambda cell: F.shiftleft((cell % 64 - _LEVEL_ZERO).cast("int"), _HASH_BITS)
+    )
     return counts.agg(levels.alias("levels"))
 
 
@@ -208,7 +221,7 @@ def _distinct_sets(
         size.alias("size"),
         F.aggregate("hashes", zero, flip).alias("folded"),
         F.when(size >= _WIDE_BITMAP_FROM, F.aggregate("hashes", zero, flip_high)).alias("high"),
-        F.slice(ordered, 1, jaccard.spare(size) + _witnesses(size)).alias("prefix"),
+        F.slice(ordered, 1, _prefix_length(size, jaccard) + _MOST_KEY_WORDS - 1).alias("prefix"),
     )
     first = F.min(F.struct(*_PLACE, *_SKETCH, "prefix")).alias("first")
     sets = sketches.groupBy(*_DIGEST).agg(first, F.count("*").alias("lines"))
@@ -219,17 +232,88 @@ def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """A row per prefix word of each set, and per size class in which it can meet a match there.
 
     Two sets meet in the class of the smaller one, so most of the length filter is part of the key.
-    To keep the rows narrow, ``extent`` packs the set's size and its words from this one on.
+    ``reach`` is the first position beyond those posted, and ``prefix`` begins at ``prefix_from``.
     """
-    words = sets.select("set_id", *_SKETCH, F.posexplode_outer("prefix").alias("position", "word"))
     size = F.col("size")
+    sets = sets.select("set_id", *_SKETCH, "prefix", _prefix_length(size, jaccard).alias("reach"))
+    leading = F.posexplode_outer(F.slice("prefix", 1, F.col("reach")))
     smallest = F.greatest(size - jaccard.spare(size), F.lit(1))
     largest = jaccard.largest_match(size, size - F.col("position") + _witnesses(size) - 1)
     classes = F.sequence(_size_class(smallest), _size_class(F.least(size, largest)))
+    words = sets.select("*", F.lit(0).alias("prefix_from"), leading.alias("position", "word"))
     posted = words.withColumn("size_class", F.explode(classes))
-    extent = F.shiftleft(size.cast("bigint"), 32) + (size - F.col("position"))
-    token = F.hash("word", "size_class")
-    return posted.select("set_id", "folded", "high", extent.alias("extent"), token.alias("token"))
+    return posted.withColumn("token", F.hash("word", "size_class"))
+
+
+def _bounded_lists(
+    postings: DataFrame, longest: int, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Postings on lists of at most ``longest`` sets, and as blocks the lists that stay longer.
+
+    A long list is split unless that costs more than verifying it, or the last split has not halved
+    it. Only a word that is frequent enough can have a long list, so no other is counted.
+    """
+    level = F.shiftright("word", _HASH_BITS) + _LEVEL_ZERO
+    postings = postings.withColumn("split_from", F.lit(None).cast("bigint"))
+    counted, bounded, unsplit = postings.where(level >= int(2 * math.log2(longest))), [], []
+    for key_words in range(1, _MOST_KEY_WORDS + 1):
+        length, branches = F.count("*"), F.sum(F.col("reach") - F.col("position"))
+        halved = F.coalesce(2 * length <= F.max("split_from"), F.lit(True))
+        cheaper = branches / length <= _POSTINGS_PER_SET * length / longest
+        lists = counted.groupBy("token").agg(
+            length.alias("length"),
+            F.min("set_id").alias("block"),
+            (halved & cheaper & F.lit(key_words < _MOST_KEY_WORDS)).alias("split"),
+        )
+        long_lists = scratch.keep(lists.where(F.col("length") > longest))
+        if not long_lists.count:
+            bounded.append(_narrow(postings, key_words))
+            break
+        bounded.append(_narrow(postings.join(long_lists.for_join(), "token", "anti"), key_words))
+        listed = scratch.keep(_with_next_words(counted.join(long_lists.for_join(), "token"))).rows
+        unsplit.append(listed.where(F.isnull("next_words")).select("block", "set_id"))
+        postings = counted = _extended(listed.where(F.isnotnull("next_words")))
+    return union_all(bounded), unsplit
+
+
+def _with_next_words(postings: DataFrame) -> DataFrame:
+    """In place of the whole prefix, its part after the posted word, if the list is to be split."""
+    skipped = F.col("position") + 1 - F.col("prefix_from")
+    after = F.when(F.col("split"), F.slice("prefix", skipped + 1, F.size("prefix")))
+    kept = ("set_id", *_SKETCH, "reach", "position", "token", "length", "block")
+    return postings.select(*kept, after.alias("next_words"))
+
+
+def _extended(postings: DataFrame) -> DataFrame:
+    """Each posting under its key and every word that can be the next one shared with a match.
+
+    That word lies at most one place beyond the former reach. Where the set ends before, the missing
+    word is a key too, under which sets meet that share nothing more.
+    """
+    first = F.col("position") + 1
+    branched = postings.select(
+        "set_id",
+        *_SKETCH,
+        "token",
+        F.col("next_words").alias("prefix"),
+        first.alias("prefix_from"),
+        (F.col("reach") + 1).alias("reach"),
+        F.col("length").alias("split_from"),
+        F.explode(F.sequence(first, "reach")).alias("position"),
+    )
+    word = F.get("prefix", F.col("position") - F.col("prefix_from"))
+    return branched.withColumn("token", F.hash("token", word))
+
+
+def _narrow(postings: DataFrame, key_words: int) -> DataFrame:
+    """What the join needs. ``extent`` packs the set's size and the most that it can still share."""
+    size = F.col("size")
+    extent = F.shiftleft(size.cast("bigint"), 32) + (size - F.col("position") + key_words - 1)
+    return postings.select("set_id", "folded", "high", extent.alias("extent"), "token")
+
+
+def _prefix_length(size: Column, jaccard: _Jaccard) -> Column:
+    return jaccard.spare(size) + _witnesses(size)
 
 
 def _posted_size(side: str) -> Column:
@@ -282,11 +366,11 @@ def _blocks(postings: DataFrame, jaccard: _Jaccard, scratch: Scratch) -> DataFra
         _witnesses(F.least(_posted_size("a"), _posted_size("b"))).alias("needed"),
     ).count()
     paired = pairs.where("count >= needed").select("block", F.explode(F.array("block", "other")))
-    return crowds.union(paired).distinct()
+    return crowds.union(paired)
 
 
-def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets, each with the words of the line at its ``place``."""
+def _with_lines(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sets, each with the ``line`` at its ``place``."""
     by_document = sets.groupBy("place.doc_id", "place.text_hash")
     asked = by_document.agg(F.collect_list(F.struct("set_id", "place", *_SKETCH)).alias("sets"))
     asked = scratch.keep(asked).for_join()
@@ -296,16 +380,47 @@ def _with_words(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFra
         return F.transform("sets", lambda one: one.withField("line", lines[one.place.line_no]))
 
     found = corpus.join(asked, same).select(F.inline(let(_lines(corpus.text), with_lines)))
-    words = F.array_distinct(_words(F.col("line")))
-    return found.distinct().withColumn("words", words).drop("line")
+    return found.distinct()
+
+
+def _verified(
+    members: DataFrame, blocks: Measured, jaccard: _Jaccard, longest: int, scratch: Scratch
+) -> DataFrame:
+    """The ``place`` of each set that matches an earlier one of a block that they share."""
+
+    def chunks_of(rows: DataFrame, name: str) -> DataFrame:
+        return per_key(rows, ["block"], F.ceil(F.count("*") / longest).alias(name))
+
+    def own(count: str) -> Column:
+        return F.pmod("set_id", F.coalesce(count, F.lit(1)))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    large = scratch.keep(chunks_of(blocks.rows, "chunks").where("chunks > 1"))
+    sized = members.join(blocks.for_join(), "set_id").join(large.for_join(), "block", "left")
+    sets = sized.withColumn("words", F.array_distinct(_words(F.col("line")))).drop("line")
+    chunked, follows = sets.withColumn("chunk", own("chunks")), _follows_match(jaccard)
+    matched = _self_join(chunked, follows, "semi").select("place")
+    if not large.count:
+        return matched
+
+    found = scratch.keep(matched)
+    unmatched = sets.where("chunks > 1").join(found.for_join(), "place", "anti")
+    parts = scratch.keep(chunks_of(unmatched, "parts")).for_join()
+    asking = unmatched.join(parts, "block").withColumn("chunk", every("chunks"))
+    asked = chunked.join(parts, "block").withColumn("part", every("parts")).hint("merge")
+    tiles = asking.withColumn("part", own("parts")).alias("a")
+    across = tiles.join(asked.alias("b"), F.expr("a.part = b.part") & follows, "semi")
+    return found.rows.union(across.select("place"))
 
 
 def _follows_match(jaccard: _Jaccard) -> Column:
-    """Whether set ``a`` matches ``b``, an earlier one of its block."""
-    overlap = F.size(F.array_intersect("a.words", "b.words"))
-    verified = replace(jaccard, hidden=0).reached(overlap, F.size("a.words"), F.size("b.words"))
-    alike = _alike(jaccard, F.col("a.size"), F.col("b.size"))
-    return F.expr("a.block = b.block AND b.place < a.place") & alike & verified
+    """Whether set ``a`` matches ``b``, an earlier one in its chunk of a block."""
+    size, other = F.col("a.size"), F.col("b.size")
+    verified = jaccard.reached(F.size(F.array_intersect("a.words", "b.words")), size, other)
+    together = F.expr("a.block = b.block AND a.chunk = b.chunk AND b.place < a.place")
+    return together & _alike(jaccard, size, other) & verified
 
 
 def _without(lines: Column, numbers: Column) -> Column:

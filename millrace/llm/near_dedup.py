@@ -9,19 +9,24 @@
 5. The links become connected components.
 
 A block of any size is first compared chunk by chunk with its leader, which settles a group of close
-copies in linear time. Only the sets that then stand outside the block's largest component are
-compared with the other chunks. No candidate is dropped, and no task sees more than two chunks.
+copies in linear time. A block that this does not settle is a *crowd*, such as the pages of one
+template, which collide often without being near copies. Its chunks do not all meet each other. It
+is broken up by the exact prefix filter on its shingles (Xiao, Wang, Lin and Yu, 2008), and only the
+sets that can still join another component are compared. No link is lost, and no task sees more than
+two chunks.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millrace.execution import Measured, Scratch, checkpoint, checkpoint_measured, shuffles_released
-from millrace.llm.batches import list_array, text_slices, utf8_texts
+from millrace.functions.numbers import floor_divide
+from millrace.llm.batches import list_array, small_batches, text_slices, utf8_texts
 from millrace.llm.components import connected_components
 from millrace.llm.corpus import identified_texts, without_found
 from millrace.llm.minhash import MinHash, Tile
@@ -44,13 +49,14 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that a chain of near copies leads to, and only the document
     with that id is ``kept``. A null or wordless text has no shingles and is linked with nothing.
     Repeated rows each get the same result, and different texts under one id are judged apart. A
-    row without an id links others, but is kept only if no row of its component has an id.
+    row without an id links others, but is kept only if no row of its component has an id. Other
+    columns are left out, and an empty table stays empty.
 
     A chunk holds about ``chunk_values`` shingles and signature values, or one longer text. That
     bounds a task's memory and has no effect on the result.
     """
-    corpus = identified_texts(docs, key, text)
-    with shuffles_released(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+    spark, corpus = docs.sparkSession, identified_texts(docs, key, text)
+    with shuffles_released(spark), small_batches(spark), Scratch(spark) as scratch:
         signed = scratch.keep(_signed(corpus, minhash)).rows
         sets = scratch.keep(_distinct_sets(signed)).rows
         blocks = scratch.keep(_blocks(scratch.keep(_prefixes(sets, minhash, scratch)).rows))
@@ -135,13 +141,64 @@ def _components(
     tiles = members.select("set_id", "label", "block", F.explode(own_chunks).alias("tile"))
     members = _relabelled(members, connected_components(_links(tiles, texts, minhash), scratch))
 
-    if (chunked.figures["most"] or 1) > 1:
-        cut = scratch.keep(members.where("chunks > 1").drop("chunk", "chunks")).rows
-        tiles = scratch.keep(_tiles_across_chunks(cut, chunk_values, scratch)).rows
-        members = _relabelled(members, connected_components(_links(tiles, texts, minhash), scratch))
+    if (chunked.figures["most"] or 1) > 1 and (crowds := scratch.keep(_crowds(members))).count:
+        narrowed = scratch.keep(_narrowed(crowds, texts, minhash, scratch))
+        if narrowed.count:
+            tiles = scratch.keep(_tiles_across_chunks(narrowed.rows, chunk_values, scratch)).rows
+            links = _links(tiles, texts, minhash)
+            members = _relabelled(members, connected_components(links, scratch))
     return scratch.keep(members.select("set_id", "label").distinct())
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """The sets of the blocks that have several chunks and are not yet one component."""
+    cut = members.where("chunks > 1")
+    unsettled = per_key(cut, ["block"], F.expr("min(label) != max(label) AS mixed")).where("mixed")
+    return cut.join(unsettled, "block", "semi").select("set_id", "label", "weight").distinct()
+
+
+def _narrowed(crowds: Measured, texts: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
+    """Smaller blocks, in which any two near copies of different labels still meet.
+
+    With shingles ordered from rare to common, near copies share one of their first few. Fewer still
+    will do for the smaller set, which is the ``host`` of those. So sets meet under a shingle only
+    if one is its host, and pages that lead with enough shingles of their own do not meet at all.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = [shingle_hashes(text, minhash.shingle_words) for text in utf8_texts(batch)]
+            shingles = list_array([hashes.view("int64") for hashes in sets])
+            yield pa.record_batch({"set_id": batch["set_id"], "shingles": shingles})
+
+    def leading(overlap: Fraction) -> Column:
+        """How many shared shingles it takes to include one of an overlap of that share."""
+        size = F.col("weight") - minhash.coordinates
+        return F.size("shared") + floor_divide(-size * overlap.numerator, overlap.denominator) + 1
+
+    crowded = texts.join(crowds.for_join(), "set_id", "semi")
+    sets = scratch.keep(crowded.mapInArrow(hashed, "set_id long, shingles array<long>")).rows
+    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    counts = scratch.keep(postings.groupBy("shingle").count().where("count > 1")).rows
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    ordered = postings.join(counts, "shingle").groupBy("set_id").agg(by_rarity.alias("shared"))
+
+    prefix = F.slice("shared", 1, F.greatest(leading(minhash.share), F.lit(0)).cast("int"))
+    hosted = leading(2 * minhash.share / (1 + minhash.share)).alias("hosted")
+    leads = ordered.join(crowds.for_join(), "set_id").select(
+        *crowds.rows.columns, hosted, F.posexplode(prefix).alias("position", "shingle")
+    )
+    prefixes = scratch.keep(leads.withColumn("host", F.expr("position < hosted"))).rows
+    lists = per_key(
+        prefixes,
+        ["shingle"],
+        F.expr("min(set_id) FILTER (WHERE host) AS block"),
+        F.expr("min(label) != max(label) AS mixed"),
+    )
+    met = prefixes.join(lists.where("mixed AND block IS NOT NULL"), "shingle")
+    return met.groupBy("block", *crowds.rows.columns).agg(F.bool_or("host").alias("host"))
+
+
 def _chunked(members: DataFrame, keys: list[str], chunk_values: int) -> DataFrame:
     """Deal each group of ``keys`` into ``chunks`` parts of bounded weight, named by ``chunk``."""
     count = F.least(F.ceil(F.sum("weight") / chunk_values), F.count("*")).alias("chunks")
@@ -150,13 +207,23 @@ def _chunked(members: DataFrame, keys: list[str], chunk_values: int) -> DataFram
 
 
 def _tiles_across_chunks(members: DataFrame, chunk_values: int, scratch: Scratch) -> DataFrame:
-    """Tiles in which each set outside its block's largest component meets every other member.
+    """Tiles in which the outsiders of each block meet every other member.
 
-    The outsiders' chunks come first. A tile is a pair of chunks of which the first is theirs.
+    A missing link has a host at one end, and at one end a set outside the largest component. The
+    outsiders are whichever of these are fewer. Their chunks come first, and a tile is a pair of
+    chunks of which the first is theirs.
     """
-    sizes = members.groupBy("block", "label").count()
-    largest = per_key(sizes, ["block"], F.max(F.struct("count", "label")).label.alias("largest"))
-    sided = members.join(largest, "block").withColumn("outside", F.expr("label != largest"))
+    sizes = members.groupBy("block", "label").agg(
+        F.count("*").alias("sets"), F.count_if("host").alias("hosts")
+    )
+    choices = per_key(
+        sizes,
+        ["block"],
+        F.expr("max(struct(sets, label)).label AS largest"),
+        F.expr("sum(hosts) < sum(sets) - max(sets) AS few_hosts"),
+    )
+    outsider = F.expr("if(few_hosts, host, label != largest)")
+    sided = members.join(choices, "block").withColumn("outside", outsider)
     chunked = scratch.keep(_chunked(sided, ["block", "outside"], chunk_values)).rows
     counts = per_key(
         chunked,

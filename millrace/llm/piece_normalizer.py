@@ -9,9 +9,10 @@ import numpy as np
 # Field numbers in a model file, which is a protocol buffer.
 _MODEL_PIECES, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE = 1, 3
-_TRAINER_SPACE_AS_SUFFIX = 24
+_TRAINER_ALGORITHM, _TRAINER_SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _TYPE_USER_DEFINED = 4
+_ALGORITHM_BPE = 2
 
 _SPACE = ord(" ")
 _ESCAPED_SPACE = "▁".encode()
@@ -25,6 +26,12 @@ def without_normalization(model: bytes) -> bytes:
     return model + bytes([_MODEL_NORMALIZER << 3 | 2, len(spec)]) + spec
 
 
+def merges_pairs(model: bytes) -> bool:
+    """Whether the model cuts text by byte-pair encoding."""
+    trainer = _fields(b"".join(_fields(model)[_MODEL_TRAINER]))
+    return _last(trainer[_TRAINER_ALGORITHM], None) == _ALGORITHM_BPE
+
+
 class Normalizer:
     """Rewrites text as a model does before it cuts it into pieces."""
 
@@ -57,9 +64,8 @@ class Normalizer:
             text, origins = b" " + text, np.insert(origins, 0, first_offset)
 
         widths = np.where(np.frombuffer(text, np.uint8) == _SPACE, len(self._space), 1)
-        text, origins = text.replace(b" ", self._space), np.append(
-            origins.repeat(widths), len(source)
-        )
+        text = text.replace(b" ", self._space)
+        origins = np.append(origins.repeat(widths), np.int32(len(source)))
         length = len(text)
         while self._squeeze and text.endswith(self._space, 0, length):
             length -= len(self._space)

@@ -5,34 +5,47 @@ library then cuts the normalised text, and the pieces' borders are projected bac
 alignment. Ids are exactly those that the library gives for the original text.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from millrace.functions.columns import named
 from millrace.llm.batches import list_array, slices_by_size, text_slices, utf8_texts
 from millrace.llm.corpus import texts_of
-from millrace.llm.piece_normalizer import Normalizer, without_normalization
+from millrace.llm.piece_normalizer import Normalizer, merges_pairs, without_normalization
 
 _IDS_AT_ONCE = 2**20
+_STRETCH_BYTES = 2**14
+_WORD_START = re.compile("(?<!▁)▁".encode())
+
+
+class Encoding(NamedTuple):
+    """A text's ids. Piece ``i`` stands for its UTF-8 bytes from ``begins[i]`` up to ``ends[i]``."""
+
+    ids: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
 
 def encode_pieces(
     docs: DataFrame, model_path: str, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For every row: ``doc_id`` and the arrays ``ids``, ``begins`` and ``ends``.
+    """For every row: ``doc_id`` and the arrays ``ids``, ``begins`` and ``ends`` of its encoding.
 
-    Piece ``i`` stands for the bytes from ``begins[i]`` to before ``ends[i]`` of the text in UTF-8.
     Where several pieces come from one character, the last has its span and the others are empty.
     No begin or end id is added, and nothing is sampled. A null or empty text has no pieces. Each
-    row is encoded whole and on its own, whatever its id; other columns are left out.
+    row is encoded whole and on its own, whatever its id; other columns are left out, and an empty
+    table stays empty. A very long text takes about 25 times its size while it is aligned.
 
     The model file is read on this machine and sent to the executors.
     """
@@ -42,12 +55,43 @@ def encode_pieces(
         encoder = AlignedEncoder(model.value)
         for batch in text_slices(batches):
             columns = map(list_array, zip(*map(encoder.encode, utf8_texts(batch))))
-            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "ids", "begins", "ends"])
+            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", *Encoding._fields])
 
     schema = "doc_id long, ids array<int>, begins array<int>, ends array<int>"
     return texts_of(docs, key, text).mapInArrow(encode, schema)
 
 
+def round_trip_pieces(
+    docs: DataFrame,
+    model_path: str,
+    report: Callable[[Encoding, str], tuple],
+    columns: str,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """For every row: ``doc_id`` and the ``columns`` that ``report`` makes of its round trip.
+
+    ``report`` gets what ``encode_pieces`` and then ``decode_pieces`` would give, one text at a
+    time. Unlike those two in a row, this takes one Python process per task, which no id leaves.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    schema = StructType.fromDDL(f"doc_id long, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = AlignedEncoder(model.value)
+        decoder = SentencePieceProcessor(model_proto=model.value)
+        for batch in text_slices(batches):
+            reports = [
+                report(encoding, decoder.decode(encoding.ids) if len(encoding.ids) else "")
+                for encoding in map(encoder.encode, utf8_texts(batch))
+            ]
+            yield pa.record_batch([batch["doc_id"], *zip(*reports)], arrow_schema)
+
+    return texts_of(docs, key, text).mapInArrow(round_trip, schema)
+
+
 def decode_pieces(sequences: DataFrame, model_path: str, *, ids: str = "ids") -> DataFrame:
     """Put ``text``, the decoded ``ids``, in place of that column and of any other called ``text``.
 
@@ -79,18 +123,36 @@ class AlignedEncoder:
         self._normalize = Normalizer(model)
         self._cutter = cutter = SentencePieceProcessor(model_proto=without_normalization(model))
         every_id = list(range(len(cutter)))
-        lengths = [len(piece.encode()) for piece in cutter.id_to_piece(every_id)]
-        self._lengths = np.where(cutter.is_byte(every_id), 1, lengths)
-
-    def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pieces = [piece.encode() for piece in cutter.id_to_piece(every_id)]
+        self._lengths = np.where(cutter.is_byte(every_id), 1, list(map(len, pieces)))
+        # Pairs are merged only into known pieces, so then no merge reaches over a word's start.
+        self._by_words = (
+            merges_pairs(model)
+            and "▁".encode() in pieces
+            and not any(_WORD_START.search(piece, 1) for piece in pieces)
+        )
+
+    def encode(self, source: bytes) -> Encoding:
         """The ids of a UTF-8 text, and where each piece begins and ends in it."""
         text, origins = self._normalize(source)
-        ids = np.array(self._cutter.encode(text), np.int32)
-        lengths = self._lengths[ids]
-        if self._cutter.unk_id() in ids:
-            # An unknown piece is as long as the stretch that it replaces.
-            lengths = [
-                len(piece.encode()) for piece in self._cutter.encode_as_pieces(text.decode())
-            ]
-        borders = origins[np.insert(np.cumsum(lengths), 0, 0)].astype(np.int32)
-        return ids, borders[:-1], borders[1:]
+        ids, borders = [], [origins[:1]]
+        for start, stretch in self._stretches(text):
+            ids.append(np.array(self._cutter.encode(stretch), np.int32))
+            borders.append(origins[start + self._piece_lengths(stretch, ids[-1]).cumsum()])
+        projected = np.concatenate(borders, dtype=np.int32)
+        return Encoding(np.concatenate(ids), projected[:-1], projected[1:])
+
+    def _stretches(self, text: bytes) -> Iterator[tuple[int, bytes]]:
+        """A long text cut before words, where that changes no id: the library needs much memory."""
+        start = 0
+        while self._by_words and (word := _WORD_START.search(text, start + _STRETCH_BYTES)):
+            yield start, text[start : word.start()]
+            start = word.start()
+        yield start, text[start:]
+
+    def _piece_lengths(self, text: bytes, ids: np.ndarray) -> np.ndarray:
+        if self._cutter.unk_id() not in ids:
+            return self._lengths[ids]
+        # An unknown piece is as long as the stretch that it replaces.
+        pieces = self._cutter.encode_as_pieces(text.decode())
+        return np.array([len(piece.encode()) for piece in pieces])

@@ -19,7 +19,8 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     """A 64-bit hash of each shingle in ``shingle_set``, in ascending order."""
-    return combined_hashes(word_hashes(text), width)
+    shingles = np.sort(window_hashes(word_hashes(text), width))
+    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -28,11 +29,10 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def combined_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """``shingle_hashes`` from ``word_hashes``, which stay as they are and can serve many widths."""
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """From ``word_hashes``, the hash of the shingle that starts at each word, repeats included."""
     width = min(width, len(hashes))
-    shingles = hashes[: len(hashes) - width + 1].copy()
+    shingles = hashes[: len(hashes) - width + 1]
     for shift in range(1, width):
         shingles = (shingles ^ (shingles >> 29)) * _MIXER + hashes[shift : shift + len(shingles)]
-    shingles.sort()
-    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+    return shingles

@@ -2,7 +2,12 @@
 
 import pytest
 
-from millrace.llm.decontamination import Benchmark, drop_contaminated, flag_contaminated
+from millrace.llm.decontamination import (
+    Benchmark,
+    drop_contaminated,
+    flag_contaminated,
+    hits_per_item,
+)
 from tests.llm.texts import edited, prose, shingles_of, with_clashes, words_of
 from tests.support import assert_rows
 
@@ -62,6 +67,26 @@ def test_odd_rows_on_both_sides(frame, documents):
     assert_rows(clean, [(1, None), (2, ""), (3, "clean")])
 
 
+def test_hits_are_reported_and_a_larger_benchmark_takes_no_more_scans(
+    spark, frame, documents, caplog
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    texts = [f"{prose(seed, 20)} the end" for seed in range(5)] + ["clean"]
+    docs = documents(*enumerate(texts)).mapInArrow(counted, "doc_id long, text string")
+    items = frame(ITEMS, (0, "The"), *((seed, prose(seed, 20)) for seed in range(4, 500)))
+    benchmark = Benchmark(items, block_bytes=500, sieve_bytes=64)
+    assert_rows(hits_per_item(docs, benchmark), [(0, 5), (4, 1)])
+    assert rows_read.value == 2 * len(texts)
+    assert_rows(drop_contaminated(docs, benchmark), [(5, "clean")])
+    assert "5 for item 0, 1 for item 4" in caplog.text
+
+
 def test_empty_tables(frame, documents):
     assert flag_contaminated(documents(), Benchmark(frame(ITEMS, (1, "a")))).count() == 0
     assert drop_contaminated(documents((1, "a")), Benchmark(frame(ITEMS))).count() == 1

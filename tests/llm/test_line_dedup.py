@@ -1,13 +1,16 @@
 """Removal of repeated lines, against brute force."""
 
 import random
+from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.llm import line_dedup
 from millrace.llm.line_dedup import remove_repeated_lines
 from tests.llm.texts import edited, prose, with_clashes, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, column
 
 
 def brute_force(texts: list[str], percent: int) -> list[tuple]:
@@ -24,8 +27,8 @@ def brute_force(texts: list[str], percent: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("percent", "counter_bits"), [(80, 12), (55, 2)])
-def test_result_equals_brute_force_around_the_threshold(documents, percent, counter_bits):
+@pytest.mark.parametrize(("percent", "bits", "longest"), [(80, 12, 1024), (80, 12, 6), (55, 2, 20)])
+def test_result_equals_brute_force_around_the_threshold(documents, percent, bits, longest):
     dice = random.Random(percent)
     lines = [prose(seed, dice.randint(1, 12), vocabulary=14) for seed in range(400)]
     lines += [edited(prose(1, 40), seed, seed % 12) for seed in range(150)]
@@ -37,11 +40,35 @@ def test_result_equals_brute_force_around_the_threshold(documents, percent, coun
     dice.shuffle(lines)
     texts = ["\n".join(lines[at : at + 7]) for at in range(0, len(lines), 7)]
     result = remove_repeated_lines(
-        documents(*enumerate(texts)), percent / 100, counter_bits=counter_bits
+        documents(*enumerate(texts)), percent / 100, counter_bits=bits, longest_list=longest
     )
     assert_rows(result, brute_force(texts, percent))
 
 
+def test_lines_of_one_template_meet_on_short_lists_only(documents):
+    dice = random.Random(0)
+    records = [[f"f{field}={dice.randrange(12)}" for field in range(12)] for _ in range(1_500)]
+    lines = [" ".join(record) for record in records]
+    lines += [edited(line, seed, 1 + seed % 2) for seed, line in enumerate(lines[:100])]
+    lines += [" ".join(record[:10]) for record in records[100:150]]
+    texts = ["\n".join(lines[at::50]) for at in range(50)]
+    plain_lists, lengths = line_dedup._bounded_lists, []
+
+    def measured_lists(postings, *arguments):
+        bounded, unsplit = plain_lists(postings, *arguments)
+        for rows in (postings, bounded):
+            lengths.append(np.array(column(rows.groupBy("token").count(), "count")))
+        assert not any(blocks.count() for blocks in unsplit)
+        return bounded, unsplit
+
+    with mock.patch.object(line_dedup, "_bounded_lists", measured_lists):
+        docs = documents(*enumerate(texts))
+        result = remove_repeated_lines(docs, counter_bits=12, longest_list=16)
+    assert_rows(result, brute_force(texts, 80))
+    before, after = lengths
+    assert after.max() <= 16 and (after**2).sum() < (before**2).sum() / 5
+
+
 def test_odd_rows_and_clashing_columns(frame):
     long = prose(0, 50_000)
     rows = frame(
@@ -74,13 +101,15 @@ def test_odd_rows_and_clashing_columns(frame):
     assert_rows(result.select(*others).distinct(), [others])
 
 
-def test_two_words_with_one_hash_neither_hide_nor_make_a_match(spark, documents):
+def test_words_with_one_hash_neither_hide_nor_make_a_match(spark, documents):
     words = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
     by_hash = words.groupBy(F.hash("word")).agg(F.min("word").alias("a"), F.max("word").alias("b"))
-    _, one, other = by_hash.where("a != b").first()
-    lines = [f"{one} {other} x y z", f"{one} {other} x y", one, other]
-    result = remove_repeated_lines(documents((1, "\n".join(lines))), counter_bits=4)
-    assert result.first().removed_lines == [1]
+    (_, one, other), (_, third, fourth) = by_hash.where("a != b").take(2)
+    twice = f"{one} {other} {third} {fourth}"
+    lines = [f"{one} {other} x y z", f"{one} {other} x y", one, other, twice, f"{twice} extra"]
+    tied = [(2, "first\nsame"), (2, "second\nsame")]
+    result = remove_repeated_lines(documents((1, "\n".join(lines)), *tied), counter_bits=4)
+    assert_rows(result.select("doc_id", "removed_lines"), [(1, [1, 5]), (2, []), (2, [1])])
 
 
 def test_an_empty_table_stays_empty(documents):

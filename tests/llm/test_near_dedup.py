@@ -3,11 +3,13 @@
 import math
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from millrace.execution import Scratch
+from millrace.llm import near_dedup
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import MinHash
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -40,6 +42,25 @@ def test_groups_equal_brute_force_when_blocks_are_cut_into_many_chunks(documents
     assert_rows(groups.drop("text_hash"), brute_force(texts, 85))
 
 
+def test_pages_of_one_template_are_not_all_sent_to_each_other(documents):
+    template = prose(0, 264)
+    pages = [f"{template} {prose(seed, 36)}" for seed in range(1, 301)]
+    texts = pages + [f"{page} again" for page in pages[:40]]
+    plain_links, copies = near_dedup._links, []
+
+    def counted_links(tiles, *arguments):
+        copies.append(tiles.count())
+        return plain_links(tiles, *arguments)
+
+    with mock.patch.object(near_dedup, "_links", counted_links):
+        groups = near_duplicate_groups(
+            documents(*enumerate(texts)), MinHash(0.85), chunk_values=5_000
+        )
+    assert_rows(groups.drop("text_hash"), brute_force(texts, 85))
+    # After the pass with the leaders, at most the twins meet, each pair in a block of its own.
+    assert sum(copies[1:]) <= 3 * 40
+
+
 def test_the_threshold_is_exact_and_odd_rows_have_defined_results(documents):
     def first_words(seed: int, count: int) -> str:
         return " ".join(prose(seed, 24).split()[:count])

@@ -1,6 +1,7 @@
 """SentencePiece encoding with source spans, against the library's own ids and offsets."""
 
 import random
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
@@ -8,9 +9,9 @@ import pytest
 import sentencepiece
 from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.pieces import AlignedEncoder, decode_pieces, encode_pieces
+from millrace.llm.pieces import AlignedEncoder, decode_pieces, encode_pieces, round_trip_pieces
 from tests.llm.texts import prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 AWKWARD = [
     *"   \t\n\xa0\u3000\u200b\x01▁ﬁ①㍿¨é😀𝔘Ａ", "e\u0301", "ｶﾞ", "\u1100\u1161\u11a8", "The", "<s>"
@@ -78,6 +79,28 @@ def test_spans_tile_the_text_and_decoding_restores_it(documents, model_path):
     assert_rows(decoded, [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_a_text_of_megabytes_equals_the_librarys_in_proportional_memory(model_path):
+    dice = random.Random(0)
+    lines = (prose(seed, 40) + "".join(dice.choices(AWKWARD, k=9)) for seed in range(10_000))
+    source, model = "".join(lines).encode(), Path(model_path).read_bytes()
+    encoder = AlignedEncoder(model)
+    tracemalloc.start()
+    ids, begins, ends = encoder.encode(source)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(source) > 2.5 * 2**20 and peak < 30 * len(source)
+    assert ids.tolist() == SentencePieceProcessor(model_proto=model).encode(source)
+    assert (begins[0], ends[-1]) == (0, len(source)) and (ends >= begins).all()
+
+
+def test_a_round_trip_takes_one_python_pass(documents, model_path):
+    rows = with_clashes(documents((1, None), (None, "a b"), (None, "a b")), "pieces")
+    report, columns = (lambda encoding, text: (len(encoding.ends), text)), "pieces int, text string"
+    trips = round_trip_pieces(rows, model_path, report, columns)
+    assert plan_of(trips, "simple").count("MapInArrow") == 1
+    assert_rows(trips, [(1, 0, ""), (None, 2, "a b"), (None, 2, "a b")])
+
+
 def test_null_ids_and_empty_tables(frame, documents, model_path):
     sequences = frame("ids array<int>", (None,), ([],), ([None, 264],))
     assert_rows(decode_pieces(sequences, model_path), [("",), ("",), ("a",)])
