@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from itertools import accumulate, chain, groupby
 from pathlib import Path
 
@@ -87,9 +88,9 @@ def write_token_records(
     before.
 
     A null or empty text gives just the end id. Every row gets a record: null ids come first, and
-    rows with one id are ordered by a hash of their texts. An empty table gives an empty index and
-    no files. A file gets its name only when it is complete, so a task that is run again does no
-    harm.
+    rows with one id are ordered by a hash of their texts. A very long text is one record, and other
+    columns are ignored. An empty table gives an empty index and no files. A file gets its name only
+    when it is complete, so a task that is run again does no harm.
     """
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.names():
@@ -162,8 +163,8 @@ def _write_file(
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's file and yield its index entries, whose starts count from the file's."""
     (files, root), part = open_in_task(location), TaskContext.get().partitionId()
-    draft, offset, start = f"{root}/_draft-{uuid.uuid4().hex}", 0, 0
-    with files.open_output_stream(draft, buffer_size=2**20) as stream:
+    offset = start = 0
+    with _drafted(files, root, part) as stream:
         for batch in batches:
             entries = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
@@ -171,7 +172,20 @@ def _write_file(
                 entries.append((doc_id, part, offset, length, start, len(ids) + 1))
                 offset, start = offset + length, start + len(ids) + 1
             yield pa.record_batch(list(zip(*entries)), schema=_ENTRIES)
-    files.move(draft, _file_name(root, part))
+
+
+@contextmanager
+def _drafted(files: FileSystem, root: str, part: int) -> Iterator[pa.NativeFile]:
+    """A hidden file that gets the part's name when the block ends, or is removed if it fails."""
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    try:
+        with files.open_output_stream(draft, buffer_size=2**20) as stream:
+            yield stream
+        files.move(draft, _file_name(root, part))
+    except BaseException:
+        with suppress(OSError):
+            files.delete_file(draft)
+        raise
 
 
 def _with_global_starts(entries: DataFrame) -> DataFrame:
@@ -183,13 +197,19 @@ def _with_global_starts(entries: DataFrame) -> DataFrame:
     return shifted.withColumn("start", F.expr("start + before")).select(*_ENTRIES.names)
 
 
-def _fetch(files: FileSystem, root: str, entries: pa.RecordBatch) -> Iterator[bytes]:
-    """The records of these index entries. Those that follow each other in a file take one read."""
+def _fetch(files: FileSystem, root: str, entries: pa.RecordBatch) -> list[bytes]:
+    """The records of these index entries, in their order.
+
+    Each file is opened once and read from front to back. Neighbouring records take one read.
+    """
     parts, offsets, lengths = (entries[name].to_numpy() for name in ("part", "offset", "length"))
-    drift = offsets + lengths - np.cumsum(lengths)
-    for (part, _), run in groupby(range(len(entries)), lambda row: (parts[row], drift[row])):
-        rows = list(run)
+    stored, records = np.lexsort((offsets, parts)), [b""] * len(entries)
+    for part, of_part in groupby(stored, parts.__getitem__):
+        rows = np.array(list(of_part))
+        gaps = np.flatnonzero(offsets[rows[1:]] != offsets[rows[:-1]] + lengths[rows[:-1]])
         with files.open_input_file(_file_name(root, part)) as file:
-            data = file.read_at(lengths[rows].sum(), offsets[rows[0]])
-        for position, length in zip(offsets[rows] - offsets[rows[0]], lengths[rows]):
-            yield data[position : position + length]
+            for run in np.split(rows, gaps + 1):
+                data = file.read_at(lengths[run].sum(), offsets[run[0]])
+                for row, position in zip(run, offsets[run] - offsets[run[0]]):
+                    records[row] = data[position : position + lengths[row]]
+    return records

@@ -3,13 +3,15 @@
 import random
 import struct
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
-from millrace.llm import byte_pairs
+from millrace.llm import byte_pairs, token_records
 from millrace.llm.token_records import (
     frame_record,
     parse_record,
@@ -87,3 +89,31 @@ def test_files_are_ordered_and_read_back_in_any_order(spark, documents, tmp_path
 def test_an_empty_table_gives_an_empty_index(spark, documents, output, tokenizer_path):
     write_token_records(documents(), output, tokenizer_path, end_id=2)
     assert read_token_records(spark, output).count() == 0
+
+
+def test_texts_under_one_id_keep_their_order_however_the_rows_lie(
+    spark, documents, tmp_path, tokenizer_path
+):
+    rows, results = [(1, prose(seed, 5)) for seed in range(6)], []
+    for name, given in (("forward", rows), ("backward", rows[::-1])):
+        write_token_records(documents(*given), str(tmp_path / name), tokenizer_path, end_id=2)
+        results.append(read_token_records(spark, str(tmp_path / name)).collect())
+    assert len(results[0]) == 6 and results[0] == results[1]
+
+
+def test_a_failed_write_leaves_no_file(tmp_path):
+    with pytest.raises(OSError, match="made-up"):
+        with token_records._drafted(LocalFileSystem(), str(tmp_path), 0) as stream:
+            stream.write(b"half a record")
+            raise OSError("made-up outage")
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_shuffled_batch_opens_each_file_once(tmp_path):
+    for part, content in enumerate([b"aabbbcdd", b"eeeff"]):
+        (tmp_path / f"part-{part:06d}.rec").write_bytes(content)
+    entries = {"part": [1, 0, 0, 1, 0], "offset": [3, 6, 0, 0, 2], "length": [2, 2, 2, 3, 3]}
+    files = mock.Mock(wraps=LocalFileSystem())
+    records = token_records._fetch(files, str(tmp_path), pa.record_batch(entries))
+    assert records == [b"ff", b"dd", b"aa", b"eee", b"bbb"]
+    assert files.open_input_file.call_count == 2
