@@ -62,7 +62,8 @@ def filter_urls(
     allowed otherwise. Scheme, user, default port and fragment make no difference between aliases.
 
     The new columns replace any of their names. A URL that is null or has no ``://`` has an empty
-    host and path, no rule and no aliases. Repeated rows each get the same result.
+    host and path, no rule and no aliases. A URL of any length is judged whole, repeated rows each
+    get the same result, and an empty table stays empty.
     """
     judge = _RuleTable(rules) if isinstance(rules, DataFrame) else _RuleList(rules)
     blocked, address = _blocked_aliases(links, judge).for_join(), _address(F.col("url"))

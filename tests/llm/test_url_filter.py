@@ -1,13 +1,15 @@
 """URL rules and their spread over aliases. All addresses are made up for the tests."""
 
+import random
 from dataclasses import astuple
-from urllib.parse import urljoin
+from itertools import pairwise
+from urllib.parse import urljoin, urlsplit
 
 import pytest
 
 from millrace.llm.jobs import URL_RULES
 from millrace.llm.url_filter import UrlRule, alias_links, filter_urls
-from tests.llm.texts import with_clashes
+from tests.llm.texts import smallest_reachable, with_clashes
 from tests.support import assert_rows
 
 LINKS = "source string, target string"
@@ -71,6 +73,53 @@ def test_blocks_spread_over_aliases_but_not_to_allowed_urls(frame, given):
     assert_rows(judged.select("page_id", "verdict", "blocked_alias"), blocked + allowed)
 
 
+def plain_verdicts(urls: list[str], rules: list[UrlRule], links: list[tuple]) -> list[tuple]:
+    def own(url: str) -> UrlRule | None:
+        parts = urlsplit(url)
+        fitting = [
+            rule
+            for rule in rules
+            if f".{parts.netloc}".endswith(f".{rule.host}") and parts.path.startswith(rule.path)
+        ]
+        return min(fitting, key=lambda rule: (-len(rule.name), rule.verdict), default=None)
+
+    component, first_blocked = smallest_reachable(urls, links), {}
+    for url in sorted(urls):
+        if own(url) and own(url).verdict == "block":
+            first_blocked.setdefault(component[url], url)
+
+    def judged(url: str) -> tuple:
+        if rule := own(url):
+            return url, rule.name, rule.verdict, None
+        alias = first_blocked.get(component[url])
+        return url, None, "block" if alias else "allow", alias
+
+    return list(map(judged, urls))
+
+
+def test_verdicts_equal_plain_rules_over_chains_cycles_and_a_hub(frame, given):
+    dice = random.Random(0)
+    hosts = dice.choices(["a.net", "b.net", "good.net", "www.bad.net"], [46, 46, 5, 3], k=5_000)
+    urls = [f"https://{host}/{dice.choice('xyz')}/{number}" for number, host in enumerate(hosts)]
+    rules = [
+        UrlRule("block", "bad.net"),
+        UrlRule("allow", "bad.net", "/x/"),
+        UrlRule("allow", "good.net"),
+        UrlRule("block", "good.net", "/z/1"),
+    ]
+    chain, hub, scattered = urls[:150], urls[150:900], urls[1_500:]
+    cycles = [urls[start : start + 12] for start in range(900, 1_500, 12)]
+    links = [*pairwise(chain), *((url, hub[0]) for url in hub)]
+    links += [link for cycle in cycles for link in pairwise([*cycle, cycle[0]])]
+    links += [tuple(dice.choices(scattered, k=2)) for _ in range(1_400)]
+    # Every third address is only passed through, and is no page.
+    expected = [row for at, row in enumerate(plain_verdicts(urls, rules, links)) if at % 3]
+    pages = frame("url string", *(row[:1] for row in expected))
+    judged = filter_urls(pages, given(rules), frame(LINKS, *links, *links[::9]))
+    assert_rows(judged.select("url", "rule", "verdict", "blocked_alias"), expected)
+    assert 500 < sum(alias is not None for *_, alias in expected) < 2_000
+
+
 def test_link_targets_resolve_as_in_a_browser(frame):
     references = ["https://b.net/y", "//b.net/y", "/y?a=1", "y/z", "?page=2", "#part"]
     cases = [
