@@ -250,30 +250,39 @@ def _bounded_lists(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """Postings on lists of at most ``longest`` sets, and as blocks the lists that stay longer.
 
-    A long list is split unless that costs more than verifying it, or the last split has not halved
-    it. Only a word that is frequent enough can have a long list, so no other is counted.
+    A long list is split unless that costs more than verifying it, the last split has not halved it,
+    or its sets go on with one word, as near copies do. Only a word that is frequent enough can have
+    a long list, so no other is looked at.
     """
-    level = F.shiftright("word", _HASH_BITS) + _LEVEL_ZERO
-    postings = postings.withColumn("split_from", F.lit(None).cast("bigint"))
-    counted, bounded, unsplit = postings.where(level >= int(2 * math.log2(longest))), [], []
+    frequent = F.shiftright("word", _HASH_BITS) + _LEVEL_ZERO >= int(2 * math.log2(longest))
+    counted = postings.where(frequent).withColumn("split_from", F.lit(None).cast("bigint"))
+    bounded, unsplit = [_narrow(postings.where(~frequent), 1)], []
     for key_words in range(1, _MOST_KEY_WORDS + 1):
-        length, branches = F.count("*"), F.sum(F.col("reach") - F.col("position"))
-        halved = F.coalesce(2 * length <= F.max("split_from"), F.lit(True))
-        cheaper = branches / length <= _POSTINGS_PER_SET * length / longest
-        lists = counted.groupBy("token").agg(
-            length.alias("length"),
-            F.min("set_id").alias("block"),
-            (halved & cheaper & F.lit(key_words < _MOST_KEY_WORDS)).alias("split"),
-        )
-        long_lists = scratch.keep(lists.where(F.col("length") > longest))
+        long_lists = scratch.keep(_long_lists(counted, longest, key_words < _MOST_KEY_WORDS))
         if not long_lists.count:
-            bounded.append(_narrow(postings, key_words))
+            bounded.append(_narrow(counted, key_words))
             break
-        bounded.append(_narrow(postings.join(long_lists.for_join(), "token", "anti"), key_words))
+        bounded.append(_narrow(counted.join(long_lists.for_join(), "token", "anti"), key_words))
         listed = scratch.keep(_with_next_words(counted.join(long_lists.for_join(), "token"))).rows
-        unsplit.append(listed.where(F.isnull("next_words")).select("block", "set_id"))
-        postings = counted = _extended(listed.where(F.isnotnull("next_words")))
-    return union_all(bounded), unsplit
+        varied = scratch.keep(_varied_lists(listed.where(F.isnotnull("next_words")), longest))
+        unsplit.append(listed.join(varied.for_join(), "token", "anti").select("block", "set_id"))
+        if not varied.count:
+            break
+        counted = _extended(listed.join(varied.for_join(), "token", "semi"))
+    return union_all(bounded) if unsplit else _narrow(postings, 1), unsplit
+
+
+def _long_lists(postings: DataFrame, longest: int, may_split: bool) -> DataFrame:
+    """Each list of over ``longest`` sets: its ``length``, ``block`` and whether to ``split`` it."""
+    length, branches = F.count("*"), F.sum(F.col("reach") - F.col("position"))
+    halved = F.coalesce(2 * length <= F.max("split_from"), F.lit(True))
+    cheaper = branches / length <= _POSTINGS_PER_SET * length / longest
+    lists = postings.groupBy("token").agg(
+        length.alias("length"),
+        F.min("set_id").alias("block"),
+        (halved & cheaper & F.lit(may_split)).alias("split"),
+    )
+    return lists.where(F.col("length") > longest)
 
 
 def _with_next_words(postings: DataFrame) -> DataFrame:
@@ -284,6 +293,13 @@ def _with_next_words(postings: DataFrame) -> DataFrame:
     return postings.select(*kept, after.alias("next_words"))
 
 
+def _varied_lists(postings: DataFrame, longest: int) -> DataFrame:
+    """The lists of which half the sets, or over ``longest``, differ from the usual next word."""
+    branches = postings.groupBy("token", "length", F.get("next_words", 0)).count()
+    lists = branches.groupBy("token", "length").agg(F.expr("length - max(count) AS others"))
+    return lists.where(f"2 * others >= length OR others > {longest}").select("token")
+
+
 def _extended(postings: DataFrame) -> DataFrame:
     """Each posting under its key and every word that can be the next one shared with a match.
 
