@@ -56,10 +56,12 @@ _MOST_KEY_WORDS, _POSTINGS_PER_SET = 4, 16
 # A prefix word is its frequency level, a signed number of six bits, on top of its hash.
 _HASH_BITS, _LEVEL_ZERO = 26, 32
 
-# The intermediate tables hold hashes, which no encoding shrinks, and the word counters are to fit
-# into the aggregation's fast hash map.
+# The intermediate tables hold hashes, which no encoding shrinks and no statistics help to skip. The
+# word counters are to fit into the aggregation's fast hash map.
 _SETTINGS = {
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
 }
@@ -155,17 +157,18 @@ def _self_join(rows: DataFrame, condition: Column, how: str) -> DataFrame:
     return rows.alias("a").join(rows.alias("b"), condition, how)
 
 
-def _lines(text: Column) -> Column:
-    """The lower-cased lines, with all white space inside them turned into spaces."""
-    other_spaces = any_of(text.contains(space) for space in "\t\v\f\r")
+def _plain(text: Column) -> Column:
+    """In lower case, and with all white space inside the lines turned into spaces."""
+    content = text.cast("binary")
+    other_spaces = any_of(F.contains(content, F.lit(space.encode())) for space in "\t\v\f\r")
     spaced = F.when(other_spaces, F.regexp_replace(text, r"[\s&&[^\n]]", " ")).otherwise(text)
-    return F.split(F.lower(spaced), "\n")
+    return F.lower(spaced)
 
 
 def _hashed_lines(corpus: DataFrame) -> DataFrame:
     """Each line's place, its digest, and the hashes of its distinct words."""
-    numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
-    hashes = F.transform(F.array_distinct(_words(F.col("line"))), lambda word: F.hash(word))
+    numbered = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line")
+    hashes = F.transform(_distinct_words(F.col("line")), lambda word: F.hash(word))
     return corpus.select("doc_id", "text_hash", numbered).select(
         *_PLACE,
         F.xxhash64("line").alias("set_id"),
@@ -174,10 +177,8 @@ def _hashed_lines(corpus: DataFrame) -> DataFrame:
     )
 
 
-def _words(line: Column) -> Column:
-    """Most lines have no stray spaces, and so need no pass that drops empty words."""
-    stray = (line == "") | line.startswith(" ") | line.endswith(" ") | line.contains("  ")
-    return F.when(stray, F.array_remove(F.split(line, " "), "")).otherwise(F.split(line, " "))
+def _distinct_words(line: Column) -> Column:
+    return F.array_except(F.split(line, " "), F.lit([""]))
 
 
 def _word_frequencies(lines: DataFrame, counter_bits: int) -> DataFrame:
@@ -395,8 +396,8 @@ def _with_lines(corpus: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFra
     def with_lines(lines: Column) -> Column:
         return F.transform("sets", lambda one: one.withField("line", lines[one.place.line_no]))
 
-    found = corpus.join(asked, same).select(F.inline(let(_lines(corpus.text), with_lines)))
-    return found.distinct()
+    found = corpus.join(asked, same).select(F.inline(let(F.split(corpus.text, "\n"), with_lines)))
+    return found.withColumn("line", _plain(F.col("line"))).distinct()
 
 
 def _verified(
@@ -415,7 +416,7 @@ def _verified(
 
     large = scratch.keep(chunks_of(blocks.rows, "chunks").where("chunks > 1"))
     sized = members.join(blocks.for_join(), "set_id").join(large.for_join(), "block", "left")
-    sets = sized.withColumn("words", F.array_distinct(_words(F.col("line")))).drop("line")
+    sets = sized.withColumn("words", _distinct_words(F.col("line"))).drop("line")
     chunked, follows = sets.withColumn("chunk", own("chunks")), _follows_match(jaccard)
     matched = _self_join(chunked, follows, "semi").select("place")
     if not large.count:
