@@ -6,5 +6,12 @@ from millrace.plans.messaging.groups import (
     topic_consumer_groups,
     topic_publish,
 )
+from millrace.plans.messaging.tables import topic_replica
 
-__all__ = ["consumer_lag", "topic_consume", "topic_consumer_groups", "topic_publish"]
+__all__ = [
+    "consumer_lag",
+    "topic_consume",
+    "topic_consumer_groups",
+    "topic_publish",
+    "topic_replica",
+]

@@ -1,7 +1,7 @@
 """Fetching what is new in a source that cannot be streamed, into a table or a topic.
 
 A poll takes the rows whose whole-number id is above a cursor, or all rows if there is none yet.
-Its upper end is fixed first, so rows that arrive meanwhile are left for the next. Both bounds are
+Its upper end is fixed first, so rows that arrive meanwhile are left for the next. The cursor is
 pushed into the source, be it files or a database.
 """
 
@@ -9,11 +9,14 @@ import json
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import is_true
+from millrace.functions.predicates import complete
 from millrace.sources.cursor import Cursor
 from millrace.sources.databases import Database
+from millrace.sources.json_files import EXACT_TIMES
 from millrace.sources.parquet import read_table
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.topics import Topic, to_messages
@@ -24,8 +27,8 @@ class Poll(NamedTuple):
 
     producer: str
     poll_no: int = 0
-    cursor: int | None = None
-    until: int | None = None
+    cursor: int | list | None = None
+    until: int | list | None = None
 
 
 def polled_table(
@@ -43,16 +46,22 @@ def poll_incrementing(source: DataFrame, target: VersionedTable, id_column: str)
     The cursor is the label of the appended rows: it is saved once they are stored and never before.
     """
     cursor = None if target.label is None else int(target.label)
-    until = _highest(source, id_column, cursor)
-    if until is None:
+    order = _ById(source, id_column)
+    if (until := order.highest(cursor)) is None:
         return cursor
-    target.append(_fetched(source, id_column, cursor, until), str(until))
+    target.append(order.between(cursor, until), str(until))
     return until
 
 
-def poll_into_topic(source: DataFrame, topic: Topic, id_column: str, position: Cursor) -> Poll:
+def poll_into_topic(
+    source: DataFrame, topic: Topic, id_column: str, position: Cursor, modified: str | None = None
+) -> Poll:
     """Publish the new source rows as JSON messages, keyed by the id, with the header ``poll_no``.
 
+    With ``modified``, a time or version that every write of a row raises, updated rows are new too.
+    The cursor is then the last pair of that value and the id, so rows of one instant are not lost
+    if they straddle two polls. No poll sees a delete, or a change that is dated before the cursor.
+
     A poll notes its number and upper end, sends, and only then moves the cursor. After a stop in
     between, the next call repeats that very send and nothing more, however the source has grown.
     So the topic can tell whether it has it already. Polls that find nothing are counted too.
@@ -62,26 +71,73 @@ def poll_into_topic(source: DataFrame, topic: Topic, id_column: str, position: C
         position.save(json.dumps(poll._asdict()))
         return poll
 
-    poll = Poll(**json.loads(last)) if (last := position.load()) else Poll(uuid.uuid4().hex)
+    order = _ByChange(source, id_column, modified) if modified else _ById(source, id_column)
+    poll = _last_poll(position)
+    if any(not isinstance(mark, order.mark | None) for mark in (poll.cursor, poll.until)):
+        raise ValueError("a table is polled either by its id or by its modification time, for good")
     if poll.until is None:
-        until = _highest(source, id_column, poll.cursor)
-        poll = saved(poll._replace(poll_no=poll.poll_no + 1, until=until))
+        poll = saved(poll._replace(poll_no=poll.poll_no + 1, until=order.highest(poll.cursor)))
     if poll.until is None:
         return poll
-    rows = _fetched(source, id_column, poll.cursor, poll.until)
+    rows = order.between(poll.cursor, poll.until)
     topic.send(to_messages(rows, id_column, poll_no=poll.poll_no), poll.producer, poll.poll_no)
     return saved(poll._replace(cursor=poll.until, until=None))
 
 
-def _unseen(source: DataFrame, id_column: str, cursor: int | None) -> DataFrame:
-    return source if cursor is None else source.where(F.col(id_column) > cursor)
+def finished_polls(position: Cursor) -> int:
+    """How many calls of ``poll_into_topic`` have come to their end."""
+    poll = _last_poll(position)
+    return poll.poll_no if poll.until is None else poll.poll_no - 1
+
+
+def _last_poll(position: Cursor) -> Poll:
+    return Poll(**json.loads(last)) if (last := position.load()) else Poll(uuid.uuid4().hex)
+
+
+class _ById:
+    """A source's rows in the order of their id, which is their mark."""
+
+    mark = int
+
+    def __init__(self, source: DataFrame, id_column: str):
+        self._source, self._id = source, F.col(id_column)
+
+    def highest(self, cursor: int | None) -> int | None:
+        """The last mark, if there is one after the cursor."""
+        (highest,) = self._after(cursor).agg(F.max(self._id)).first()
+        return None if highest is None else int(highest)
+
+    def between(self, cursor: int | None, until: int) -> DataFrame:
+        """The rows after the cursor and up to a mark. The first poll takes those without one."""
+        return self._after(cursor).where((self._id <= until) | self._id.isNull())
+
+    def _after(self, cursor: int | None) -> DataFrame:
+        return self._source if cursor is None else self._source.where(self._id > cursor)
+
+
+class _ByChange:
+    """A source's rows in the order of modification and id. A mark has both, as JSON values."""
+
+    mark = list
+
+    def __init__(self, source: DataFrame, id_column: str, modified: str):
+        self._source, self._columns = source, [modified, id_column]
 
+    def highest(self, cursor: list | None) -> list | None:
+        """The last mark, if there is one after the cursor."""
+        last = F.to_json(F.max(F.struct(*self._columns)), EXACT_TIMES)
+        (text,) = self._after(cursor).where(complete(self._columns)).agg(last).first()
+        return None if text is None else list(json.loads(text, parse_float=str).values())
 
-def _highest(source: DataFrame, id_column: str, cursor: int | None) -> int | None:
-    (highest,) = _unseen(source, id_column, cursor).agg(F.max(id_column)).first()
-    return None if highest is None else int(highest)
+    def between(self, cursor: list | None, until: list) -> DataFrame:
+        """The rows after the cursor and up to a mark. The first poll takes those without one."""
+        return self._after(cursor).where(~is_true(self._beyond(until)))
 
+    def _after(self, cursor: list | None) -> DataFrame:
+        return self._source if cursor is None else self._source.where(self._beyond(cursor))
 
-def _fetched(source: DataFrame, id_column: str, cursor: int | None, until: int) -> DataFrame:
-    row_id = F.col(id_column)
-    return _unseen(source, id_column, cursor).where((row_id <= until) | row_id.isNull())
+    def _beyond(self, mark: list) -> Column:
+        fields = self._source.select(self._columns).schema
+        last_time, last_id = (F.lit(value).cast(f.dataType) for value, f in zip(mark, fields))
+        time, row_id = map(F.col, self._columns)
+        return (time >= last_time) & ((time > last_time) | (row_id > last_id))
