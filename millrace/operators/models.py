@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.execution import run_together
-from millrace.operators.data_tests import DataTest, failed, require_passed, run_tests
+from millrace.operators.data_tests import DataTest, DataTestError, failed, require_passed, run_tests
 from millrace.operators.dependencies import Dependencies, DependencyError, Selection
+from millrace.operators.upkeep import Run, Upkeep
 from millrace.sources.catalog import publish_view, serve_table
 from millrace.sources.folders import Folder
 from millrace.sources.parquet import read_table, table_path
@@ -24,7 +25,8 @@ from millrace.workspace import Workspace
 class Model:
     """``build`` receives the sources or other models named in ``inputs``, in that order.
 
-    A model that is not ``stored`` is computed as a part of each model that reads it.
+    A model that is not ``stored`` is computed as a part of each model that reads it. A stored one
+    replaces its table, unless it has an ``upkeep`` that carries the table on from run to run.
     """
 
     name: str
@@ -32,6 +34,11 @@ class Model:
     inputs: Sequence[str]
     stored: bool = True
     tests: Sequence[DataTest] = ()
+    upkeep: Upkeep | None = None
+
+    def __post_init__(self):
+        if self.upkeep and not self.stored:
+            raise ValueError(f"{self.name} is not stored, so it has no table to keep up")
 
 
 class BuildOutcome(NamedTuple):
@@ -70,6 +77,7 @@ def build_models(
     build ends there and readers keep getting the previous table.
     """
     levels, by_name = dependencies_of(models, sources).by_level(), _by_name(models)
+    _require_datable(workspace, models, None)
     built, schema = dict(sources), workspace.schema
 
     def publish(name: str) -> DataFrame:
@@ -94,12 +102,16 @@ def build_gated(
     models: Sequence[Model],
     selection: Selection = Selection(),
     label: str | None = None,
+    run: Run | None = None,
 ) -> list[BuildOutcome]:
     """Store and test the selected models under ``label``, holding back all that a failure reaches.
 
     A model whose tests fail is stored for inspection. Whatever lies downstream of it is neither
     computed nor written, so it keeps its earlier table. A warning holds nothing back. A table that
     is not selected is read as it was stored, and has to be there if a selected model needs it.
+
+    Models with an upkeep need the ``run``, and are labelled with its date. That may be the date of
+    their last run, which then is repeated, but no earlier one.
     """
     graph, by_name = dependencies_of(models, sources), _by_name(models)
     selected = graph.selected(selection)
@@ -107,6 +119,7 @@ def build_gated(
     needed = sorted(graph.read_by(selected, through=inlined) - inlined)
     if missing := ", ".join(name for name in needed if not workspace.table(name).exists()):
         raise DependencyError(f"needed, but neither stored nor selected: {missing}")
+    _require_datable(workspace, [by_name[name] for name in sorted(selected)], run)
 
     def computed(model: Model) -> DataFrame:
         return model.build(*map(rows_of, model.inputs))
@@ -120,9 +133,12 @@ def build_gated(
     def build(name: str) -> BuildOutcome:
         if name in held_back:
             return BuildOutcome(name, "skipped")
-        if name not in inlined:
-            workspace.table(name).replace(computed(by_name[name]), label)
-        return _tested(by_name[name], rows_of(name))
+        model = by_name[name]
+        if model.upkeep:
+            model.upkeep.store(computed(model), workspace.table(name), run)
+        elif model.stored:
+            workspace.table(name).replace(computed(model), label)
+        return _tested(model, rows_of(name))
 
     held_back, outcomes = set(), []
     for names in graph.by_level():
@@ -133,6 +149,20 @@ def build_gated(
     return outcomes
 
 
+def require_built(outcomes: Sequence[BuildOutcome]) -> None:
+    """Raise if the tests of any model have failed."""
+    if failing := ", ".join(outcome.model_name for outcome in outcomes if outcome.status == "fail"):
+        raise DataTestError(f"data tests failed on {failing}")
+
+
+def _require_datable(workspace: Workspace, models: Sequence[Model], run: Run | None) -> None:
+    for model in (model for model in models if model.upkeep):
+        if run is None:
+            raise DependencyError(f"{model.name} is kept from run to run, and needs a run date")
+        if (last := workspace.table(model.name).label or "") > run.day.isoformat():
+            raise DependencyError(f"{model.name} is at {last}, and cannot go back to {run.day}")
+
+
 def _by_name(models: Sequence[Model]) -> dict[str, Model]:
     return {model.name: model for model in models}
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from millrace.execution import small_table
 from millrace.operators.data_tests import DataTest, DataTestError, in_range, not_null, unique
 from millrace.operators.latest import latest_per_key
 from millrace.operators.models import Model, build_gated, read_sources
+from millrace.operators.upkeep import Run
 from millrace.streaming.capture import as_changelog
 from millrace.workspace import Workspace
 
@@ -68,15 +70,19 @@ def gated_model_build(
     output_dir: str | None = None,
     models: Sequence[Model] = REVIEW_MODELS,
     strict: bool = False,
+    run_date: date | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Build and test dependent tables. A failed test holds back all downstream; a warning does not.
 
     The models may come in any order, and an input that is no model is a table of the data folder.
     If any test fails, the build as a whole is logged as failed; with ``strict`` it raises, once all
-    that can be built has been.
+    that can be built has been. Incremental and snapshot models need a ``run_date``, and a
+    ``full_refresh`` starts the former over.
     """
     sources = read_sources(spark, data_dir, models)
-    outcomes = build_gated(Workspace(spark, output_dir), sources, models)
+    run = Run(run_date, full_refresh) if run_date else None
+    outcomes = build_gated(Workspace(spark, output_dir), sources, models, run=run)
     if failing := ", ".join(outcome.model_name for outcome in outcomes if outcome.status == "fail"):
         logger.error("the build failed at %s", failing)
         if strict:

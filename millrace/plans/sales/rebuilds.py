@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import run_together, small_table
-from millrace.operators.data_tests import DataTestError
 from millrace.operators.dependencies import Selection
 from millrace.operators.joins import Lookup, denormalize
-from millrace.operators.models import Model, build_gated, dependencies_of, read_sources
+from millrace.operators.models import (
+    Model,
+    build_gated,
+    dependencies_of,
+    read_sources,
+    require_built,
+)
 from millrace.operators.unions import union_superset
 from millrace.workspace import Workspace
 
@@ -73,9 +78,7 @@ def downstream_model_rebuild(
     tables = {model.name: workspace.table(model.name) for model in models if model.stored}
     run_no = max((int(table.label or 0) for table in tables.values()), default=0) + 1
     selection = Selection(changed, downstream=True, upstream=upstream, depth=depth, exclude=exclude)
-    outcomes = build_gated(workspace, sources, models, selection, str(run_no))
-    if failing := ", ".join(outcome.model_name for outcome in outcomes if outcome.status == "fail"):
-        raise DataTestError(f"data tests failed on {failing}")
+    require_built(build_gated(workspace, sources, models, selection, str(run_no)))
 
     def described(name: str) -> tuple:
         if not tables[name].exists():
