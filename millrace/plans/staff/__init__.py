@@ -7,6 +7,7 @@ from millrace.plans.staff.analysis import (
     pay_rate_regression,
     user_function_model,
 )
+from millrace.plans.staff.feed import employee_change_feed
 from millrace.plans.staff.incremental import (
     incremental_append,
     incremental_delete_insert,
@@ -21,6 +22,7 @@ from millrace.plans.staff.lake import (
     lakehouse_load,
     pay_history_load,
 )
+from millrace.plans.staff.models import staff_model_runs
 from millrace.plans.staff.privacy import protect_id_numbers
 from millrace.plans.staff.snapshots import (
     snapshot_by_check,
@@ -32,6 +34,7 @@ from millrace.plans.staff.snapshots import (
 __all__ = [
     "department_dimension_load",
     "department_history_load",
+    "employee_change_feed",
     "employee_lakehouse_load",
     "employee_mart_refresh",
     "employee_roster_changes",
@@ -49,5 +52,6 @@ __all__ = [
     "snapshot_by_source_time",
     "snapshot_by_timestamp",
     "snapshot_hard_deletes",
+    "staff_model_runs",
     "user_function_model",
 ]
