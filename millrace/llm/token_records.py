@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.execution import Scratch, broadcast_if_small, shuffles_released, small_table
-from millrace.llm.batches import list_array, slices_by_size, text_slices
+from millrace.llm.batches import list_array, slices_by_size, small_batches, text_slices
 from millrace.llm.byte_pairs import WordwiseEncoder
 from millrace.llm.corpus import texts_of
 from millrace.sources.folders import Folder, open_in_task
@@ -109,7 +109,7 @@ def write_token_records(
     parts = _task_count(corpus, F.octet_length("text"), file_text_bytes)
     order = ["doc_id", F.xxhash64("text")]
     in_order = corpus.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    with shuffles_released(spark), Scratch(spark) as scratch:
+    with shuffles_released(spark), small_batches(spark), Scratch(spark) as scratch:
         entries = scratch.keep(in_order.mapInArrow(write, from_arrow_schema(_ENTRIES))).rows
         _with_global_starts(entries).write.parquet(f"{location}/index")
 
