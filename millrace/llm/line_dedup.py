@@ -57,13 +57,14 @@ _MOST_KEY_WORDS, _POSTINGS_PER_SET = 4, 16
 _HASH_BITS, _LEVEL_ZERO = 26, 32
 
 # The intermediate tables hold hashes, which no encoding shrinks and no statistics help to skip. The
-# word counters are to fit into the aggregation's fast hash map.
+# word counters are to fit into the aggregation's fast hash map, as plain arrays.
 _SETTINGS = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
 }
 
 
@@ -182,10 +183,15 @@ def _distinct_words(line: Column) -> Column:
 
 
 def _word_frequencies(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array that has each cell's count, on a log scale, in the top six bits."""
+    """One row with an array that has each cell's count, on a log scale, in the top six bits.
+
+    Every cell starts at one. That is added to the counts, since a union with the words themselves
+    would end the generated code before the aggregation and make a row of each word.
+    """
     hashes = lines.select(F.explode("hashes").alias("hash"))
-    cells = hashes.select(F.col("hash").bitwiseAND(2**counter_bits - 1).alias("cell"))
-    counts = cells.union(lines.sparkSession.range(2**counter_bits)).groupBy("cell").count()
+    used = hashes.groupBy(F.col("hash").bitwiseAND(2**counter_bits - 1).alias("cell")).count()
+    ones = lines.sparkSession.range(2**counter_bits).withColumn("count", F.lit(1))
+    counts = used.union(ones).groupBy("cell").agg(F.sum("count").alias("count"))
     packed = F.shiftleft("cell", 6) + F.least(F.floor(F.log2("count") * 2), F.lit(63))
     in_order = F.sort_array(F.collect_list(packed))
     levels = F.transform(
