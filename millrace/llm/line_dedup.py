@@ -238,15 +238,16 @@ def _distinct_sets(
 def _postings(sets: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """A row per prefix word of each set, and per size class in which it can meet a match there.
 
-    Two sets meet in the class of the smaller one, so most of the length filter is part of the key.
+    Two sets meet in the class of the larger one, so most of the length filter is part of the key.
+    Only a set's very first words can begin a match with a larger set, so few are posted twice.
     ``reach`` is the first position beyond those posted, and ``prefix`` begins at ``prefix_from``.
     """
     size = F.col("size")
     sets = sets.select("set_id", *_SKETCH, "prefix", _prefix_length(size, jaccard).alias("reach"))
     leading = F.posexplode_outer(F.slice("prefix", 1, F.col("reach")))
-    smallest = F.greatest(size - jaccard.spare(size), F.lit(1))
-    largest = jaccard.largest_match(size, size - F.col("position") + _witnesses(size) - 1)
-    classes = F.sequence(_size_class(smallest), _size_class(F.least(size, largest)))
+    overlap = F.least(size - F.col("position") + _witnesses(size) - 1, size)
+    largest = F.greatest(jaccard.largest_match(size, overlap), size)
+    classes = F.sequence(_size_class(size), _size_class(largest))
     words = sets.select("*", F.lit(0).alias("prefix_from"), leading.alias("position", "word"))
     posted = words.withColumn("size_class", F.explode(classes))
     return posted.withColumn("token", F.hash("word", "size_class"))
@@ -344,7 +345,8 @@ def _posted_size(side: str) -> Column:
 
 
 def _size_class(size: Column) -> Column:
-    return F.log2(size).cast("int")
+    """Two classes for each doubling of the size."""
+    return (F.log2(size) * 2).cast("int")
 
 
 def _witnesses(size: Column) -> Column:
