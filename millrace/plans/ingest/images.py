@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.execution import checkpoint_measured
 from millrace.functions.images import binarize
+from millrace.operators.file_mirror import FileMirror
 from millrace.sources.blobs import list_labelled_files, read_blobs
 from millrace.workspace import Workspace
 
@@ -21,6 +22,20 @@ def blob_table_load(
     )
 
 
+def blob_table_sync(
+    spark: SparkSession, root: str, output_dir: str, pattern: str = "*"
+) -> DataFrame:
+    """Bring a table of raw files up to date with a tree, reading only new and changed files.
+
+    The result has every path ever loaded: whether it was last ``added``, ``changed`` or
+    ``removed``, in which run, and its size and digest. ``FileMirror.files`` gives the contents.
+    """
+    mirror = FileMirror(spark, Workspace(spark, output_dir).path("mirrored_files"))
+    mirror.sync(root, pattern)
+    size = F.col("size").alias("size_bytes")
+    return mirror.index().select("path", "change", "run_no", size, "content_sha256")
+
+
 def labelled_file_index(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
     """Index a ``split/label/file`` tree, with the number of files in each file's class."""
     files, keys = list_labelled_files(spark, root), ["split_name", "category"]

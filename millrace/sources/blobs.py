@@ -23,8 +23,8 @@ from millrace.functions.strings import file_name
 from millrace.operators.ordering import sequence_key
 from millrace.sources.folders import Folder, open_in_task
 
-# A folder is an entry without a size.
-_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64()})
+# A folder is an entry without a size or a time.
+_ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 _CONTENTS = pa.schema({"path": pa.string(), "content": pa.binary()})
 _FOLDERS_PER_TASK = 256
 _ENTRIES_PER_BATCH = 10_000
@@ -34,7 +34,12 @@ _OPENING_BYTES = 64 * 2**10
 
 
 def list_files(spark: SparkSession, root: str, depth: int | None = None) -> DataFrame:
-    """The ``path``, relative to the root, and the ``size`` of each file; none is opened.
+    """The ``path``, relative to the root, and the ``size`` of each file; none is opened."""
+    return list_dated_files(spark, root, depth).drop("modified_ns")
+
+
+def list_dated_files(spark: SparkSession, root: str, depth: int | None = None) -> DataFrame:
+    """Each file's relative ``path``, its ``size``, and ``modified_ns``, when it was last written.
 
     The tree is listed level by level, and each level's folders are dealt over the tasks anew. So a
     large branch spreads out wherever it lies. ``depth`` limits how many folders deep that goes.
@@ -119,9 +124,9 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     def listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = open_in_task(root)
         entries = (
-            {"path": f"{folder}/{name}".removeprefix("/"), "size": size}
+            {"path": f"{folder}/{name}".removeprefix("/"), "size": size, "modified_ns": time}
             for folder in _paths(batches)
-            for name, size in _names_and_sizes(storage, f"{base}/{folder}".removesuffix("/"))
+            for name, size, time in _described(storage, f"{base}/{folder}".removesuffix("/"))
             if not name.startswith((".", "_"))
         )
         while rows := list(islice(entries, _ENTRIES_PER_BATCH)):
@@ -130,14 +135,18 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     return folders.mapInArrow(listing, from_arrow_schema(_ENTRIES))
 
 
-def _names_and_sizes(storage: FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+def _described(storage: FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
     """A mounted folder is listed as a stream. Other file systems give all its names at once."""
     if isinstance(storage, LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                if entry.is_dir() or entry.is_file():
-                    yield entry.name, None if entry.is_dir() else entry.stat().st_size
+                if entry.is_dir():
+                    yield entry.name, None, None
+                elif entry.is_file():
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
     else:
         for entry in storage.get_file_info(FileSelector(folder)):
-            if entry.type in (FileType.Directory, FileType.File):
-                yield entry.base_name, entry.size if entry.is_file else None
+            if entry.type == FileType.Directory:
+                yield entry.base_name, None, None
+            elif entry.is_file:
+                yield entry.base_name, entry.size, entry.mtime_ns
