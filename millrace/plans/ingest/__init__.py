@@ -1,10 +1,11 @@
 """Getting outside data in: CSV files, spreadsheets, folders of files and other databases."""
 
 from millrace.plans.ingest.batches import batch_merge
-from millrace.plans.ingest.images import blob_table_load, labelled_file_index
+from millrace.plans.ingest.images import blob_table_load, blob_table_sync, labelled_file_index
 from millrace.plans.ingest.replication import (
     database_replication,
     incrementing_extract,
+    table_compare_publish,
     table_poll_publish,
 )
 from millrace.plans.ingest.tabular import csv_to_parquet_landing, seed_load
@@ -12,10 +13,12 @@ from millrace.plans.ingest.tabular import csv_to_parquet_landing, seed_load
 __all__ = [
     "batch_merge",
     "blob_table_load",
+    "blob_table_sync",
     "csv_to_parquet_landing",
     "database_replication",
     "incrementing_extract",
     "labelled_file_index",
     "seed_load",
+    "table_compare_publish",
     "table_poll_publish",
 ]

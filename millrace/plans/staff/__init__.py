@@ -7,7 +7,7 @@ from millrace.plans.staff.analysis import (
     pay_rate_regression,
     user_function_model,
 )
-from millrace.plans.staff.feed import employee_change_feed
+from millrace.plans.staff.feed import employee_change_feed, employee_feed_repair
 from millrace.plans.staff.incremental import (
     incremental_append,
     incremental_delete_insert,
@@ -35,6 +35,7 @@ __all__ = [
     "department_dimension_load",
     "department_history_load",
     "employee_change_feed",
+    "employee_feed_repair",
     "employee_lakehouse_load",
     "employee_mart_refresh",
     "employee_roster_changes",

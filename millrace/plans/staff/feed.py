@@ -1,11 +1,16 @@
-"""The staff table as a feed of changes, and how far a replica kept from that feed drifts."""
+"""The staff table as a feed of changes, how far a replica kept from it drifts, and its repair."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.incremental import delivery_dates
+from millrace.operators.latest import latest_per_key
 from millrace.plans.staff.extracts import EMPLOYEE, newest_rows, read_extracts
 from millrace.sources.cursor import Cursor
+from millrace.streaming.differences import publish_differences
 from millrace.streaming.polling import finished_polls, poll_into_topic
 from millrace.streaming.replicas import mirror_topic
 from millrace.streaming.running import CATCH_UP, Pace
@@ -32,19 +37,46 @@ def employee_change_feed(
     workspace, extracts = Workspace(spark, output_dir), read_extracts(spark, data_dir)
     topic = topic or FolderTopic(workspace.path("topics", "employees"))
     position = Cursor(spark, workspace.position("employee_polls"))
-
-    def employees(extract: DataFrame) -> DataFrame:
-        return newest_rows(extract, [EMPLOYEE], [EMPLOYEE, *PUBLISHED])
-
     days = delivery_dates(extracts, "extract_date")
     for day in days[finished_polls(position) :]:
-        polled = employees(extracts.where(F.col("extract_date") == day))
+        polled = _employees(extracts, [day])
         poll_into_topic(polled, topic, EMPLOYEE, position, modified="modifieddate")
-    source = employees(extracts.where(F.col("extract_date").isin(days[-1:])))
+    source = _employees(extracts, days[-1:])
     replica = mirror_topic(workspace, "employee_replica", topic, source.schema, pace)
     return _reconciled(replica, source)
 
 
+def employee_feed_repair(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    max_deletes: int | None = None,
+) -> DataFrame:
+    """Run the staff feed, then publish what its polls have missed, so that the replica is exact.
+
+    The result is the replica, which now equals the last extract, and the employees deleted from it,
+    whose other columns are null. ``repair`` is ``insert``, ``update`` or ``delete`` where the last
+    word on an employee came from a comparison, and null where it came from a poll.
+    """
+    workspace, extracts = Workspace(spark, output_dir), read_extracts(spark, data_dir)
+    topic = topic or FolderTopic(workspace.path("topics", "employees"))
+    employee_change_feed(spark, data_dir, workspace.root, topic)
+    source = _employees(extracts, delivery_dates(extracts, "extract_date")[-1:])
+    publish_differences(source, topic, EMPLOYEE, max_deletes)
+    replica = mirror_topic(workspace, "employee_replica", topic, source.schema)
+
+    employee = F.col("key").cast("string").cast(source.schema[EMPLOYEE].dataType).alias(EMPLOYEE)
+    messages = topic.read(spark).select(employee, "offset", header("change").alias("repair"))
+    last = latest_per_key(messages, [EMPLOYEE], ["offset"]).drop("offset")
+    return last.join(replica.select("row.*"), EMPLOYEE, "left")
+
+
+def _employees(extracts: DataFrame, days: Sequence[date]) -> DataFrame:
+    rows = extracts.where(F.col("extract_date").isin(days))
+    return newest_rows(rows, [EMPLOYEE], [EMPLOYEE, *PUBLISHED])
+
+
 def _reconciled(replica: DataFrame, source: DataFrame) -> DataFrame:
     copied = replica.select(f"row.{EMPLOYEE}", "row", header("poll_no").alias("poll_no"))
     actual = source.select(EMPLOYEE, F.struct("*").alias("actual"))
