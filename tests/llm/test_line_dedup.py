@@ -45,6 +45,18 @@ def test_result_equals_brute_force_around_the_threshold(documents, percent, bits
     assert_rows(result, brute_force(texts, percent))
 
 
+def test_the_largest_possible_match_of_every_size_is_found(documents):
+    texts = []
+    for size in range(1, 150):
+        for extra in (size // 4, size // 4 + 1):
+            words = [f"{len(texts)}.{number}" for number in range(size + extra)]
+            lines = [" ".join(words[:size]), " ".join(words)]
+            texts.append("\n".join(lines if size % 2 else reversed(lines)))
+    expected = brute_force(texts, 80)
+    assert [removed for *_, removed in expected] == [[1], []] * 149
+    assert_rows(remove_repeated_lines(documents(*enumerate(texts))), expected)
+
+
 def test_lines_of_one_template_meet_on_short_lists_only(documents):
     dice = random.Random(0)
     records = [[f"f{field}={dice.randrange(12)}" for field in range(12)] for _ in range(1_500)]
