@@ -5,6 +5,7 @@ from millrace.plans.ingest.images import blob_table_load, blob_table_sync, label
 from millrace.plans.ingest.replication import (
     database_replication,
     incrementing_extract,
+    overlapping_poll_publish,
     table_compare_publish,
     table_poll_publish,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "database_replication",
     "incrementing_extract",
     "labelled_file_index",
+    "overlapping_poll_publish",
     "seed_load",
     "table_compare_publish",
     "table_poll_publish",
