@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.execution import cached
-from millrace.sources.json_files import read_json_arrays
+from millrace.sources.json_files import read_json_arrays, stream_json_arrays
 from millrace.sources.parquet import write_parquet
+from millrace.streaming.running import CATCH_UP, Pace, each_batch, run_streams
+from millrace.streaming.sinks import append_batch
 from millrace.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -28,14 +30,51 @@ def comment_threads_load(
     workspace = Workspace(spark, output_dir)
     elements = read_json_arrays(spark, raw_dir, THREAD, quoted_integers=True)
     with cached(_described(elements)) as threads:
-        refused = threads.where(F.isnotnull("reason")).select(QUARANTINED)
-        write_parquet(refused, workspace.path("comment_threads", "quarantine"))
-        filled = threads.where("comment_count > 0").drop(*QUARANTINED)
-        stored = workspace.reload("comment_threads/serving", filled)
+        write_parquet(_refused(threads), workspace.path("comment_threads", "quarantine"))
+        stored = workspace.reload("comment_threads/serving", _filled(threads))
     logger.info("the table of comment threads now has %d rows", stored.count())
     return stored
 
 
+def comment_threads_stream(
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_file_bytes: int = 2**30,
+) -> DataFrame:
+    """Append the non-empty comment threads of newly landed JSON array files, each file once.
+
+    The table has the rows of ``comment_threads_load``, but a run costs only what has arrived since
+    the last one, in whichever day's folder. Odd elements, and files that do not decode or have over
+    ``max_file_bytes``, are appended to the table ``quarantine``. A run that stopped is simply made
+    again: neither table takes a batch twice.
+    """
+    workspace = Workspace(spark, output_dir)
+    serving = workspace.table("streamed_threads/serving")
+    quarantine = workspace.table("streamed_threads/quarantine")
+    elements = stream_json_arrays(
+        spark, raw_dir, THREAD, pace.file_limit, quoted_integers=True, max_file_bytes=max_file_bytes
+    )
+
+    def store(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            append_batch(quarantine, _refused(batch), label)
+            append_batch(serving, _filled(batch), label)
+
+    threads = _described(elements)
+    run_streams(workspace, {"streamed_threads": each_batch(threads, store)}, pace)
+    return serving.read_or_empty(_filled(threads).schema)
+
+
+def _filled(threads: DataFrame) -> DataFrame:
+    return threads.where("comment_count > 0").drop(*QUARANTINED)
+
+
+def _refused(threads: DataFrame) -> DataFrame:
+    return threads.where(F.isnotnull("reason")).select(QUARANTINED)
+
+
 def _described(elements: DataFrame) -> DataFrame:
     def usable(comment: Column) -> Column:
         comment_id, content = (

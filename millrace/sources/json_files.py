@@ -1,5 +1,7 @@
 """JSON files and records that keep times to the microsecond."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,6 +15,9 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a stream passes over files that are a week older than its newest, as copies can be.
+_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -58,12 +63,40 @@ def read_json_arrays(
     """
     if not Folder(spark, folder).holds("."):
         return decode_elements(small_table(spark, [], "path string, text string"), "text", schema)
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _elements(texts, files, schema, quoted_integers, max_file_bytes)
+
+
+def stream_json_arrays(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    batch_limit: Mapping[str, int],
+    *,
+    quoted_integers: bool = False,
+    max_file_bytes: int = 2**30,
+) -> DataFrame:
+    """The rows of ``read_json_arrays`` as a stream that reads each file once, whatever its date.
+
+    ``batch_limit`` is a pace's ``file_limit``. A file is known by its path, so it has to appear
+    whole and is not read again if it changes. Names that begin with ``_`` or ``.`` are passed over
+    and can serve for files that are still being written.
+    """
+    Folder(spark, folder).create()
+    options = {**batch_limit, **_OF_ANY_AGE, "recursiveFileLookup": True}
+    texts = spark.readStream.options(**options).text(folder, wholetext=True)
+    files = spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options)
+    return _elements(texts, files, schema, quoted_integers, max_file_bytes)
+
+
+def _elements(
+    texts: DataFrame, files: DataFrame, schema: str, quoted_integers: bool, max_file_bytes: int
+) -> DataFrame:
+    """Decode the ``texts`` that fit, and name the others from ``files``, which opens none."""
     path, fits = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= max_file_bytes
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(fits)
     text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    elements = decode_elements(
-        files.select(path.alias("path"), text.alias("text")), "text", schema, quoted_integers
-    )
-    oversized = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(~fits)
-    unopened = oversized.select(path.alias("path"), F.lit("too_large").alias("reason"))
+    opened = texts.where(fits).select(path.alias("path"), text.alias("text"))
+    elements = decode_elements(opened, "text", schema, quoted_integers)
+    unopened = files.where(~fits).select(path.alias("path"), F.lit("too_large").alias("reason"))
     return elements.unionByName(unopened, allowMissingColumns=True)

@@ -25,6 +25,13 @@ class Pace:
     every: str | None = None
     bytes_per_batch: int = 64 * 2**30
 
+    @property
+    def file_limit(self) -> dict[str, int]:
+        """The option that sizes the batches of a stream of files."""
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
+
 
 CATCH_UP = Pace()
 

@@ -37,10 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CAT
 
 def parquet_stream(spark: SparkSession, schema: StructType | str, pace: Pace) -> DataStreamReader:
     """A reader of arriving Parquet files, in batches of the size that the pace allows."""
-    limit = {"maxBytesPerTrigger": pace.bytes_per_batch}
-    if pace.files_per_batch:
-        limit = {"maxFilesPerTrigger": pace.files_per_batch}
-    return spark.readStream.format("parquet").schema(schema).options(**limit)
+    return spark.readStream.format("parquet").schema(schema).options(**pace.file_limit)
 
 
 class _Progress(NamedTuple):
