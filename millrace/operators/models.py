@@ -27,6 +27,7 @@ class Model:
 
     A model that is not ``stored`` is computed as a part of each model that reads it. A stored one
     replaces its table, unless it has an ``upkeep`` that carries the table on from run to run.
+    Raise its ``revision`` when its code or tests change, so that ``build_stale`` builds it again.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Model:
     stored: bool = True
     tests: Sequence[DataTest] = ()
     upkeep: Upkeep | None = None
+    revision: int = 1
 
     def __post_init__(self):
         if self.upkeep and not self.stored:
@@ -77,7 +79,7 @@ def build_models(
     build ends there and readers keep getting the previous table.
     """
     levels, by_name = dependencies_of(models, sources).by_level(), _by_name(models)
-    _require_datable(workspace, models, None)
+    require_datable(workspace, models, None)
     built, schema = dict(sources), workspace.schema
 
     def publish(name: str) -> DataFrame:
@@ -119,7 +121,7 @@ def build_gated(
     needed = sorted(graph.read_by(selected, through=inlined) - inlined)
     if missing := ", ".join(name for name in needed if not workspace.table(name).exists()):
         raise DependencyError(f"needed, but neither stored nor selected: {missing}")
-    _require_datable(workspace, [by_name[name] for name in sorted(selected)], run)
+    require_datable(workspace, [by_name[name] for name in sorted(selected)], run)
 
     def computed(model: Model) -> DataFrame:
         return model.build(*map(rows_of, model.inputs))
@@ -155,7 +157,8 @@ def require_built(outcomes: Sequence[BuildOutcome]) -> None:
         raise DataTestError(f"data tests failed on {failing}")
 
 
-def _require_datable(workspace: Workspace, models: Sequence[Model], run: Run | None) -> None:
+def require_datable(workspace: Workspace, models: Sequence[Model], run: Run | None) -> None:
+    """Raise if a model with an upkeep gets no run date, or one before its last."""
     for model in (model for model in models if model.upkeep):
         if run is None:
             raise DependencyError(f"{model.name} is kept from run to run, and needs a run date")

@@ -15,7 +15,7 @@ from millrace.plans.sales.orders import (
     order_surrogate_keys,
     repeat_transaction_series,
 )
-from millrace.plans.sales.rebuilds import downstream_model_rebuild
+from millrace.plans.sales.rebuilds import downstream_model_rebuild, stale_model_rebuild
 from millrace.plans.sales.reports import sales_warehouse_run
 
 __all__ = [
@@ -34,4 +34,5 @@ __all__ = [
     "sales_fact_build",
     "sales_mart",
     "sales_warehouse_run",
+    "stale_model_rebuild",
 ]

@@ -15,11 +15,13 @@ from millrace.operators.models import (
     read_sources,
     require_built,
 )
+from millrace.operators.staleness import build_stale
 from millrace.operators.unions import union_superset
 from millrace.workspace import Workspace
 
 _COUNT = "order_count"
 _REPORT = "model_name string, build_level int, last_run int, row_count bigint, order_total bigint"
+_REFRESHES = "model_name string, status string, row_count bigint, failures bigint, action string"
 
 
 def _matched(sales: DataFrame, clients: DataFrame) -> DataFrame:
@@ -89,3 +91,26 @@ def downstream_model_rebuild(
         return name, levels[name], int(tables[name].label or 0), *figures
 
     return small_table(spark, run_together(spark, described, tables), _REPORT)
+
+
+def stale_model_rebuild(
+    spark: SparkSession,
+    sources: str | Mapping[str, DataFrame],
+    output_dir: str,
+    versions: Mapping[str, str] | None = None,
+    models: Sequence[Model] = ORDER_MODELS,
+) -> DataFrame:
+    """Find out which sources have changed, and rebuild models only as far as their rows differ.
+
+    ``sources`` is a data folder, or the tables by name. Each is scanned once, unless ``versions``
+    gives it a text that changes with its rows. A failed data test fails the run, and the next run
+    takes up that model and those that it held back.
+
+    The result has each model's test status and rows, and the ``action`` taken: ``kept`` as it was,
+    or built and found ``changed`` or the ``same``.
+    """
+    if isinstance(sources, str):
+        sources = read_sources(spark, sources, models)
+    refreshes = build_stale(Workspace(spark, output_dir), sources, models, versions)
+    require_built([refresh.outcome for refresh in refreshes])
+    return small_table(spark, [(*outcome, action) for action, outcome in refreshes], _REFRESHES)
