@@ -78,6 +78,13 @@ class Measured:
         """The rows, marked for broadcast if they are small enough."""
         return broadcast_if_small(self.rows, self.size)
 
+    def for_large_join(self) -> DataFrame:
+        """``for_join`` against a large table: unless the rows are small, both sides are shuffled.
+
+        Left to itself, Spark broadcasts whichever has small files, however much they unpack to.
+        """
+        return self.for_join() if self.size <= BROADCAST_BYTES else self.rows.hint("merge")
+
 
 class Checkpoints:
     """The checkpointed results of a loop's steps, which all have the same columns."""

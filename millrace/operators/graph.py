@@ -54,15 +54,19 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``starts`` has the column ``node``. Its other columns, which hold no nulls, are carried along,
     and each combination of them is a search of its own.
+
+    Only a small frontier is broadcast, so a node is collected at most once per search. The visited
+    nodes are needed again at every step and keep growing, so they stay on the executors.
     """
     carried = [column for column in starts.columns if column != "node"]
     visited = Checkpoints(links.sparkSession)
     frontier = visited.add(starts.distinct().withColumn("steps", F.lit(0)))
     while frontier.count:
-        reached = links.join(frontier.for_join(), F.col("parent_id") == F.col("node")).select(
+        onward = links.join(frontier.for_large_join(), F.col("parent_id") == F.col("node"))
+        reached = onward.select(
             F.col("child_id").alias("node"), *carried, (F.col("steps") + 1).alias("steps")
         )
-        new = reached.distinct().join(visited.all().for_join(), starts.columns, "left_anti")
+        new = reached.distinct().join(visited.all().rows.hint("merge"), starts.columns, "left_anti")
         frontier = visited.add(new)
     return visited.all().rows
 

@@ -77,7 +77,8 @@ def links_of(resources: DataFrame) -> DataFrame:
     built = resources.where(~of_type("test"))
     children = built.select(*_end("child"), F.explode("parents").alias("parent_id"))
     parents = built.select(*_end("parent"), F.col("is_view").alias("parent_is_view"))
-    return children.join(parents, "parent_id")
+    # Both sides grow with the graph, and their ids pack so well that Spark takes them for small.
+    return children.join(parents.hint("merge"), "parent_id")
 
 
 def with_has_children(rows: DataFrame, resource: str, resources: DataFrame) -> DataFrame:

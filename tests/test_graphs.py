@@ -11,8 +11,9 @@ from millrace import execution
 from millrace.operators import graph
 from millrace.plans import lineage
 from millrace.plans.lineage.audits import EXCEPTION_SCHEMA, RULE_NAMES
+from millrace.plans.lineage.resources import links_of, read_resources
 from millrace.plans.lineage.rules import mark_exceptions
-from tests.support import assert_rows, read_records
+from tests.support import assert_rows, plan_of, read_records
 
 NODES = range(24)
 CHANCE = random.Random(6)
@@ -52,6 +53,25 @@ def test_distances_per_origin(links, frame):
     assert_rows(graph.distances(links, starts), [(*ends, steps) for ends, steps in fewest.items()])
 
 
+@pytest.mark.parametrize(("allowed", "broadcasts"), [(execution.BROADCAST_BYTES, 1), (0, 0)])
+def test_a_search_broadcasts_only_a_small_frontier(links, frame, monkeypatch, allowed, broadcasts):
+    plans, add = [], execution.Checkpoints.add
+
+    def add_with_plan(steps, rows):
+        plans.append(plan_of(rows, "simple"))
+        return add(steps, rows)
+
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", allowed)
+    monkeypatch.setattr(execution.Checkpoints, "add", add_with_plan)
+    reached = graph.distances(links, frame("node int", (18,)))
+    assert_rows(reached, [(18, 0), (19, 1), (17, 2), (20, 2)])
+    assert [plan.count("BroadcastExchange") for plan in plans[1:]] == [broadcasts] * 3
+
+
+def test_links_are_found_without_broadcasting_the_resources(spark, small_tables):
+    assert "Broadcast" not in plan_of(links_of(read_resources(spark, small_tables)))
+
+
 def test_cycles_are_named_by_their_smallest_node(frame):
     # Two cycles share the node 5. A chain leads from them to a third, and 1 reads itself.
     tied = [(5, 3), (3, 5), (5, 9), (9, 8), (8, 5)]
