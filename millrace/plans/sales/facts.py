@@ -58,17 +58,20 @@ def order_wide_table(
     customer's nation is unknown. The result replaces a Parquet folder, and the table
     ``order_lines`` of ``database`` if one is given. Name in ``splittable`` the exports whose fields
     hold no line breaks, so that many tasks can share one large file.
+
+    Orders and their customers widen a line most, so they are attached after its last shuffle. The
+    lines of an order then also lie together, where their repeated values take little space.
     """
     exports = read_exports(spark, exports_dir, EXPORT_SCHEMAS, splittable)
+    # Spark goes by file size, so it would broadcast these even when large, if they come compressed.
+    parts, customers = (exports[name].hint("merge") for name in ("part", "customer"))
     home = exports["nation"].select("n_nationkey", F.col("n_name").alias("customer_nation"))
-    orders = denormalize(
-        exports["orders"], Lookup(exports["customer"], {"o_custkey": "c_custkey"}, "inner")
-    )
+    orders = denormalize(exports["orders"], Lookup(customers, {"o_custkey": "c_custkey"}, "inner"))
     wide = denormalize(
         exports["lineitem"],
-        Lookup(orders, {"l_orderkey": "o_orderkey"}, "inner"),
-        Lookup(exports["part"], {"l_partkey": "p_partkey"}),
+        Lookup(parts, {"l_partkey": "p_partkey"}),
         Lookup(exports["supplier"], {"l_suppkey": "s_suppkey"}),
+        Lookup(orders, {"l_orderkey": "o_orderkey"}, "inner"),
         Lookup(exports["nation"], {"s_nationkey": "n_nationkey"}),
         Lookup(exports["region"], {"n_regionkey": "r_regionkey"}),
         Lookup(home, {"c_nationkey": "n_nationkey"}, "inner"),

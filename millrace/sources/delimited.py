@@ -33,12 +33,23 @@ _UNUSED_TEXT = "\x00\uffffnull\uffff\x00"
 _CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?\Z", re.IGNORECASE)
 # A file whose fields may span lines is read by one task, so no file should grow very large.
 _ROWS_PER_FILE = 250_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, path: str, sep: str = ",", partition_by: Sequence[str] = ()) -> None:
-    """Replace the export at ``path`` with CSV files that each have a header line."""
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    sep: str = ",",
+    partition_by: Sequence[str] = (),
+    compressed: bool = False,
+) -> None:
+    """Replace the export at ``path`` with CSV files that each have a header line.
+
+    ``compressed`` files are gzipped. ``read_csv`` reads them like plain ones, one task to a file.
+    """
+    options = WRITE_OPTIONS | _FAST_GZIP if compressed else WRITE_OPTIONS
     rows.write.partitionBy(*partition_by).options(
-        **WRITE_OPTIONS, sep=sep, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static"
+        **options, sep=sep, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static"
     ).csv(path, mode="overwrite")
 
 

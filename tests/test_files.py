@@ -41,6 +41,20 @@ def test_csv_gives_back_exactly_what_was_written(spark, frame, output):
     assert_rows(read_csv(spark, output, rows.schema), rows)
 
 
+def test_a_compressed_export_is_small_and_gives_back_its_rows(spark, frame, tmp_path):
+    # Made-up awkward text: a separator, a quote, line ends and an accent.
+    texts = [None, "", ' a,"b"\r\nc\xe9\n']
+    rows = frame("id int, text string", *enumerate(texts * 1000))
+    write_csv(rows, f"{tmp_path}/plain.csv")
+    write_csv(rows, f"{tmp_path}/packed.csv", compressed=True)
+    plain, packed = (
+        sum(file.stat().st_size for file in files_under(tmp_path / name))
+        for name in ("plain.csv", "packed.csv")
+    )
+    assert packed < plain / 2
+    assert_rows(read_exports(spark, str(tmp_path), {"packed": rows.schema})["packed"], rows)
+
+
 def test_landing_refuses_other_files_and_keeps_the_table(spark, tmp_path, output):
     delivery = tmp_path / "delivery"
     delivery.mkdir()

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a cluster."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,10 @@ from millrace.operators.joins import Lookup, denormalize, flag_matches
 from millrace.operators.latest import latest_per_key, top_per_key
 from millrace.operators.merges import without_keys_of
 from millrace.plans import lineage, members, payments, quality, sales, trips
+from millrace.plans.sales.facts import EXPORT_SCHEMAS
+from millrace.sources.delimited import write_csv
+from millrace.sources.parquet import read_table
+from millrace.workspace import Workspace
 from tests.support import plan_of
 
 # A small table then behaves like a huge one: nothing is broadcast, and any imbalance is skew.
@@ -77,6 +82,19 @@ def test_no_row_pairing_python_or_gathering_of_values(spark, small_tables, job):
         assert operator not in plan
 
 
+def test_lines_are_shuffled_without_orders(spark, small_tables, output, settings, monkeypatch):
+    for name in EXPORT_SCHEMAS:
+        write_csv(read_table(spark, small_tables, name), f"{output}/{name}.csv")
+    # Only suppliers, nations and regions are then small enough for a broadcast.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    monkeypatch.setattr(Workspace, "store", lambda workspace, name, rows: rows)
+    plan = plan_of(sales.order_wide_table(spark, output))
+    shuffles = re.findall(r"\) Exchange\nInput (.*)", plan)
+    of_lines = [columns for columns in shuffles if "l_quantity" in columns]
+    assert len(of_lines) == 2
+    assert not any("o_totalprice" in columns or "c_name" in columns for columns in of_lines)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
     plan = plan_of(members.portable_text_columns(spark, small_tables))
     assert "PushedFilters: [IsNotNull(after_row)]" in plan
